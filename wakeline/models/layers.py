@@ -1,0 +1,243 @@
+"""The layers of the window networks, as they run on one mini-batch inside a task.
+
+A network's weights are one flat vector, so that Spark can average them across tasks. A layer is
+called with its part of that vector and returns its output and a function that takes the loss
+gradient of the output to those of the input and the weights.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+
+Backward = Callable[[np.ndarray], tuple[np.ndarray, list[np.ndarray]]]
+
+
+def logistic(z: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-z)), in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * z)
+
+
+def _rows(array: np.ndarray) -> np.ndarray:
+    return array.reshape(-1, array.shape[-1])
+
+
+class Layer:
+    """`dropout` is the generator of the dropout masks while training, and None while predicting."""
+
+    shapes: tuple[tuple[int, ...], ...] = ()
+
+    def initial_weights(self, random: np.random.Generator) -> list[np.ndarray]:
+        """Glorot-normal matrices and zero vectors."""
+        return [random.normal(0, (len(shape) == 2) * math.sqrt(2 / sum(shape)), shape) for shape in self.shapes]
+
+    def unflatten(self, flat: np.ndarray) -> list[np.ndarray]:
+        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes]))
+        return [part.reshape(shape) for part, shape in zip(parts, self.shapes)]
+
+    def __call__(
+        self, weights: list[np.ndarray], x: np.ndarray, dropout: np.random.Generator | None
+    ) -> tuple[np.ndarray, Backward]:
+        raise NotImplementedError
+
+
+class Dense(Layer):
+    def __init__(self, inputs: int, outputs: int, gain: float = 1.0):
+        self.shapes, self.gain = ((inputs, outputs), (outputs,)), gain
+
+    def initial_weights(self, random):
+        return [self.gain * part for part in super().initial_weights(random)]
+
+    def __call__(self, weights, x, dropout):
+        matrix, bias = weights
+
+        def backward(grad):
+            return (_rows(grad) @ matrix.T).reshape(x.shape), [_rows(x).T @ _rows(grad), _rows(grad).sum(axis=0)]
+
+        return (_rows(x) @ matrix + bias).reshape(*x.shape[:-1], -1), backward
+
+
+class Tanh(Layer):
+    def __call__(self, weights, x, dropout):
+        y = np.tanh(x)
+        return y, lambda grad: (grad * (1 - y * y), [])
+
+
+class Dropout(Layer):
+    def __init__(self, rate: float):
+        self.rate = rate
+
+    def __call__(self, weights, x, dropout):
+        mask = 1 if dropout is None else (dropout.random(x.shape, x.dtype) >= self.rate) / x.dtype.type(1 - self.rate)
+        return x * mask, lambda grad: (grad * mask, [])
+
+
+class Normalize(Layer):
+    """Layer normalization; the dense layer that follows supplies scale and shift."""
+
+    def __call__(self, weights, x, dropout):
+        mean = np.full((x.shape[-1], 1), 1 / x.shape[-1], x.dtype)
+        centred = x - x @ mean
+        spread = np.sqrt(centred**2 @ mean + 1e-5)
+        y = centred / spread
+        return y, lambda grad: ((grad - grad @ mean - y * ((grad * y) @ mean)) / spread, [])
+
+
+class AddPositions(Layer):
+    """A learned offset per step, by which attention can tell the rows' order."""
+
+    def __init__(self, length: int, width: int):
+        self.shapes = ((length, width),)
+
+    def __call__(self, weights, x, dropout):
+        return x + weights[0], lambda grad: (grad, [grad.sum(axis=0)])
+
+
+class Flatten(Layer):
+    def __call__(self, weights, x, dropout):
+        return x.reshape(len(x), -1), lambda grad: (grad.reshape(x.shape), [])
+
+
+class LastStep(Layer):
+    def __call__(self, weights, x, dropout):
+        return x[:, -1], lambda grad: (np.pad(grad[:, None], ((0, 0), (x.shape[1] - 1, 0), (0, 0))), [])
+
+
+class Attend(Layer):
+    """Scaled dot-product attention. Its input holds each step's queries, keys and values."""
+
+    def __init__(self, heads: int):
+        self.heads = heads
+
+    def __call__(self, weights, x, dropout):
+        count, length, _ = x.shape
+        query, key, value = np.ascontiguousarray(x.reshape(count, length, 3, self.heads, -1).transpose(2, 0, 3, 1, 4))
+        scale = query.shape[-1] ** -0.5
+        # Keys run along the second-last axis, over which NumPy reduces much faster.
+        scores = key @ (scale * query).mT
+        shares = np.exp(scores - scores.max(axis=-2, keepdims=True))
+        shares /= shares.sum(axis=-2, keepdims=True)
+
+        def backward(grad):
+            grad = grad.reshape(count, length, self.heads, -1).swapaxes(1, 2)
+            by_share = value @ grad.mT
+            by_score = scale * shares * (by_share - (by_share * shares).sum(axis=-2, keepdims=True))
+            parts = np.array([by_score.mT @ key, by_score @ query, shares @ grad])
+            return parts.transpose(1, 3, 0, 2, 4).reshape(x.shape), []
+
+        return (shares.mT @ value).swapaxes(1, 2).reshape(count, length, -1), backward
+
+
+def gru_cell(given: np.ndarray, recalled: np.ndarray, memory: np.ndarray):
+    """One GRU step, whose memory is its output."""
+    reset, keep = logistic(given[:2] + recalled[:2])
+    proposal = np.tanh(given[2] + reset * recalled[2])
+    output = proposal + keep * (memory - proposal)
+
+    def backward(by_output, by_memory):
+        grad = by_output + by_memory
+        by_proposal = grad * (1 - keep) * (1 - proposal**2)
+        gates = by_proposal * recalled[2] * reset * (1 - reset), grad * (memory - proposal) * keep * (1 - keep)
+        return np.hstack([*gates, by_proposal]), np.hstack([*gates, by_proposal * reset]), grad * keep
+
+    return output, output, backward
+
+
+def lstm_cell(given: np.ndarray, recalled: np.ndarray, memory: np.ndarray):
+    """One LSTM step, whose memory is its cell state."""
+    admit, keep, reveal = logistic(given[:3] + recalled[:3])
+    proposal = np.tanh(given[3] + recalled[3])
+    cell = keep * memory + admit * proposal
+    squashed = np.tanh(cell)
+
+    def backward(by_output, by_memory):
+        grad = by_memory + by_output * reveal * (1 - squashed**2)
+        by_admit, by_keep = grad * proposal * admit * (1 - admit), grad * memory * keep * (1 - keep)
+        by_reveal, by_proposal = by_output * squashed * reveal * (1 - reveal), grad * admit * (1 - proposal**2)
+        gates = np.hstack([by_admit, by_keep, by_reveal, by_proposal])
+        return gates, gates, grad * keep
+
+    return reveal * squashed, cell, backward
+
+
+class Recur(Layer):
+    """Runs a cell along the steps. Its input holds each step's contribution to the cell's `gates`."""
+
+    def __init__(self, cell: Callable, gates: int, hidden: int):
+        self.cell, self.hidden, self.shapes = cell, hidden, ((hidden, gates * hidden),)
+
+    def _by_gate(self, array: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(array.reshape(len(array), -1, self.hidden).swapaxes(0, 1))
+
+    def __call__(self, weights, x, dropout):
+        (matrix,) = weights
+        memory = np.zeros((len(x), self.hidden), x.dtype)
+        outputs, steps_back = [memory], []
+        for given in x.swapaxes(0, 1):
+            output, memory, step_back = self.cell(self._by_gate(given), self._by_gate(outputs[-1] @ matrix), memory)
+            outputs.append(output)
+            steps_back.append(step_back)
+
+        def backward(grad):
+            by_input, by_matrix, by_output, by_memory = np.empty_like(x), 0, 0, 0
+            for step in reversed(range(len(steps_back))):
+                by_input[:, step], by_recalled, by_memory = steps_back[step](grad[:, step] + by_output, by_memory)
+                by_matrix, by_output = by_matrix + outputs[step].T @ by_recalled, by_recalled @ matrix.T
+            return by_input, [by_matrix]
+
+        return np.stack(outputs[1:], axis=1), backward
+
+
+class Chain(Layer):
+    """Layers applied one after the other."""
+
+    def __init__(self, *layers: Layer):
+        self.layers, self.shapes = layers, tuple(shape for layer in layers for shape in layer.shapes)
+
+    def initial_weights(self, random):
+        return [part for layer in self.layers for part in layer.initial_weights(random)]
+
+    def _with_weights(self, weights: list[np.ndarray]) -> list[tuple[Layer, list[np.ndarray]]]:
+        remaining = iter(weights)
+        return [(layer, [next(remaining) for _ in layer.shapes]) for layer in self.layers]
+
+    def __call__(self, weights, x, dropout):
+        backwards = []
+        for layer, own in self._with_weights(weights):
+            x, backward = layer(own, x, dropout)
+            backwards.append(backward)
+
+        def chain_backward(grad):
+            by_weights = []
+            for layer_backward in reversed(backwards):
+                grad, by_own = layer_backward(grad)
+                by_weights = by_own + by_weights
+            return grad, by_weights
+
+        return x, chain_backward
+
+
+class Residual(Chain):
+    """A chain whose output is added to its input."""
+
+    def __call__(self, weights, x, dropout):
+        y, chain_backward = super().__call__(weights, x, dropout)
+
+        def backward(grad):
+            by_input, by_weights = chain_backward(grad)
+            return grad + by_input, by_weights
+
+        return x + y, backward
+
+
+class Heads(Chain):
+    """Layers applied side by side, each giving one output."""
+
+    def __call__(self, weights, x, dropout):
+        outputs, backwards = zip(*[layer(own, x, dropout) for layer, own in self._with_weights(weights)])
+
+        def backward(grad):
+            by_inputs, by_weights = zip(*[back(grad[:, [head]]) for head, back in enumerate(backwards)])
+            return sum(by_inputs), sum(by_weights, [])
+
+        return np.hstack(outputs), backward

@@ -1,0 +1,211 @@
+"""Neural window models, trained data-parallel on Spark.
+
+An epoch is one job: every task runs mini-batch AdamW over its share of the shuffled windows, from
+the same starting state, and Spark averages the resulting states (local SGD; Stich, ICLR 2019).
+Tasks hold nothing between epochs, so one that is lost is simply run again.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wakeline.models import layers
+from wakeline.models.examples import Examples, Fitted, sum_over_tasks
+from wakeline.models.layers import Chain, Dense, Dropout, Layer, Residual, Tanh
+from wakeline.models.tuning import EarlyStopping, Epoch
+from wakeline.operators.splits import DEFAULT_SEED, TRAIN, VALIDATION, in_subset
+from wakeline.session import map_concurrently, materialize
+
+NETWORK_KINDS = ("feedforward", "multi_head", "gru", "lstm", "attention")
+# Each recurrent cell, with its number of gates.
+CELLS = {"gru": (layers.gru_cell, 3), "lstm": (layers.lstm_cell, 4)}
+
+BLOCK_ROWS = 2048
+MOMENTUM, VARIANCE_MOMENTUM, EPSILON = 0.9, 0.999, 1e-8
+MAX_GRADIENT_NORM = 1.0
+# Output layers start near zero, so an untrained network predicts the targets' centre.
+OUTPUT_GAIN = 0.01
+
+
+@dataclass(frozen=True)
+class NetworkSettings:
+    hidden: int = 32
+    depth: int = 2
+    heads: int = 4
+    dropout: float = 0.1
+    learning_rate: float = 0.003
+    weight_decay: float = 0.01
+    batch_size: int = 256
+    max_epochs: int = 12
+    patience: int = 3
+    min_delta: float = 0.01
+    refit_epochs: int = 1
+    seed: int = DEFAULT_SEED
+
+
+@dataclass(frozen=True)
+class Network:
+    """An architecture and its flat weights."""
+
+    kind: str
+    length: int
+    width: int
+    outputs: int
+    hidden: int
+    depth: int
+    heads: int
+    dropout: float
+    weights: np.ndarray | None = None
+
+    def architecture(self) -> Chain:
+        if self.kind == "multi_head":
+            return Chain(*self._body(), layers.Heads(*[self._head(1) for _ in range(self.outputs)]))
+        return Chain(*self._body(), self._head(self.outputs))
+
+    def initialized(self, seed: int) -> "Network":
+        parts = self.architecture().initial_weights(np.random.default_rng(seed))
+        return replace(self, weights=np.concatenate(parts, axis=None, dtype=np.float32))
+
+    def forward(self, x: np.ndarray, dropout: np.random.Generator | None) -> tuple[np.ndarray, layers.Backward]:
+        chain = self.architecture()
+        steps = x.astype(self.weights.dtype).reshape(len(x), self.length, self.width)
+        return chain(chain.unflatten(self.weights), steps, dropout)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.forward(x, None)[0]
+
+    def _hidden_layer(self, inputs: int, outputs: int) -> Chain:
+        return Chain(Dense(inputs, outputs), Tanh(), Dropout(self.dropout))
+
+    def _head(self, outputs: int) -> Chain:
+        return Chain(self._hidden_layer(self.hidden, self.hidden), Dense(self.hidden, outputs, OUTPUT_GAIN))
+
+    def _body(self) -> list[Layer]:
+        """From a window to `hidden` values."""
+        hidden, later_widths = self.hidden, [self.hidden] * (self.depth - 1)
+        if self.kind in CELLS:
+            cell, gates = CELLS[self.kind]
+            widths = [self.width, *later_widths]
+            stack = [Chain(Dense(width, gates * hidden), layers.Recur(cell, gates, hidden)) for width in widths]
+            return [*stack, layers.LastStep(), Dropout(self.dropout)]
+        if self.kind == "attention":
+            encoder = Chain(
+                Residual(Dense(hidden, 3 * hidden), layers.Attend(self.heads), Dense(hidden, hidden)),
+                layers.Normalize(),
+                Residual(self._hidden_layer(hidden, 2 * hidden), Dense(2 * hidden, hidden)),
+                layers.Normalize(),
+            )
+            embedding = Dense(self.width, hidden), layers.AddPositions(self.length, hidden)
+            return [*embedding, *[encoder] * self.depth, layers.LastStep()]
+        widths = [self.length * self.width, *later_widths]
+        return [layers.Flatten(), *[self._hidden_layer(width, hidden) for width in widths]]
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], columns: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The inputs and the chosen target columns of each block."""
+    for batch in batches:
+        for rows, x, y in zip(*batch.columns):
+            x, y = (np.frombuffer(blob.as_buffer(), np.float32).reshape(rows.as_py(), -1) for blob in (x, y))
+            yield x, y[:, columns]
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """A network in training, with the optimizer's running moments and its step count."""
+
+    network: Network
+    moments: np.ndarray
+    steps: float = 0.0
+    train_loss: float = np.nan
+
+
+@dataclass
+class NetworkLearner:
+    kind: str
+    examples: Examples
+    settings: NetworkSettings
+
+    def fit(self, targets: tuple[str, ...], refit: bool = False) -> Fitted:
+        """Train until validation stalls and keep the best epoch; `refit` goes on from there on all windows."""
+        settings, columns = self.settings, self.examples.positions(targets)
+        train, validation = self._blocks
+        shape = self.examples.length, self.examples.width, len(targets)
+        network = Network(self.kind, *shape, settings.hidden, settings.depth, settings.heads, settings.dropout)
+        network = network.initialized(settings.seed)
+        best = progress = _Progress(network, np.zeros((2, len(network.weights)), np.float32))
+        best_errors, history = np.full(len(targets), np.inf), []
+        stopping = EarlyStopping(settings.patience, settings.min_delta)
+        while len(history) < settings.max_epochs and not stopping.exhausted:
+            progress = _train_epoch(train, columns, progress, settings)
+            errors = _mean_squared_errors(validation, columns, progress.network)
+            loss = float(errors.sum())
+            history.append(Epoch(len(history) + 1, progress.train_loss, loss, stopping.record(loss))._asdict())
+            if loss < best_errors.sum():
+                best, best_errors = progress, errors
+        for _ in range(settings.refit_epochs if refit else 0):
+            best = _train_epoch(train.unionByName(validation), columns, best, settings)
+        return Fitted(best.network, best_errors.tolist(), {"history": history})
+
+    @cached_property
+    def _blocks(self) -> list[DataFrame]:
+        """Training and validation windows, shuffled once and packed so that epochs read them cheaply."""
+        windows, read = self.examples.windows, self.examples.reader()
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), BLOCK_ROWS):
+                    x, y = (matrix.astype(np.float32) for matrix in read(batch.slice(start, BLOCK_ROWS)))
+                    yield pa.record_batch({"rows": [len(x)], "x": [x.tobytes()], "y": [y.tobytes()]})
+
+        def packed(rows: DataFrame) -> DataFrame:
+            return materialize(rows.select("x", "y").mapInArrow(pack, "rows bigint, x binary, y binary"))
+
+        draw = F.xxhash64("window_id", F.lit(self.settings.seed))
+        shuffled = windows.where(in_subset(TRAIN)).repartition(draw).sortWithinPartitions(draw)
+        return map_concurrently(windows.sparkSession, packed, [shuffled, windows.where(in_subset(VALIDATION))])
+
+
+def _train_epoch(blocks: DataFrame, columns: list[int], start: _Progress, settings: NetworkSettings) -> _Progress:
+    """Each task trains on its own blocks; their states are averaged, weighted by their windows."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        random = np.random.default_rng([settings.seed, int(start.steps), TaskContext.get().partitionId()])
+        weights, (velocity, variance) = start.network.weights.copy(), start.moments.copy()
+        network, steps, windows, loss = replace(start.network, weights=weights), start.steps, 0, 0.0
+        for x, y in _unpack(batches, columns):
+            for chosen in np.array_split(random.permutation(len(x)), -(-len(x) // settings.batch_size)):
+                predicted, backward = network.forward(x[chosen], random)
+                error = predicted - y[chosen]
+                gradient = np.concatenate(backward(2 * error / len(chosen))[1], axis=None)
+                gradient /= max(1.0, np.linalg.norm(gradient) / MAX_GRADIENT_NORM)
+                steps, windows, loss = steps + 1, windows + len(chosen), loss + float(np.sum(error**2))
+                velocity += (1 - MOMENTUM) * (gradient - velocity)
+                variance += (1 - VARIANCE_MOMENTUM) * (gradient**2 - variance)
+                spread = np.sqrt(variance / (1 - VARIANCE_MOMENTUM**steps)) + EPSILON
+                direction = velocity / (1 - MOMENTUM**steps) / spread
+                weights -= settings.learning_rate * (direction + settings.weight_decay * weights)
+        return {0: np.r_[windows, loss, windows * np.concatenate([[steps], weights, velocity, variance])]}
+
+    sums = sum_over_tasks(blocks, task).get(0)
+    if sums is None or not sums[0]:
+        raise ValueError("There are no windows from which to learn")
+    means = sums / sums[0]
+    state = means[3:].astype(np.float32).reshape(3, -1)
+    return _Progress(replace(start.network, weights=state[0]), state[1:], float(means[2]), float(means[1]))
+
+
+def _mean_squared_errors(blocks: DataFrame, columns: list[int], network: Network) -> np.ndarray:
+    def task(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        sums = np.zeros(1 + len(columns))
+        for x, y in _unpack(batches, columns):
+            sums += np.r_[len(x), np.sum((network.predict(x) - y) ** 2, axis=0)]
+        return {0: sums}
+
+    sums = sum_over_tasks(blocks, task)[0]
+    return sums[1:] / sums[0]
