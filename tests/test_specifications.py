@@ -6,6 +6,8 @@ from tests.support import assert_same_rows, sql_rows
 from wakeline.plans import (
     audit,
     audit_sql,
+    backtests,
+    backtests_sql,
     evaluation,
     evaluation_sql,
     features,
@@ -73,7 +75,7 @@ SPECIFICATIONS = {
     evaluation.error_histogram: evaluation_sql.ERROR_HISTOGRAM,
     evaluation.score_by_horizon_day: evaluation_sql.HORIZON_SCORES,
     evaluation.worst_forecast_vessels: evaluation_sql.COSTLIEST_VESSELS,
-    evaluation.backtest_last_position: evaluation_sql.LAST_POSITION_BACKTEST,
+    backtests.backtest_last_position: backtests_sql.LAST_POSITION_BACKTEST,
 }
 each_job = pytest.mark.parametrize("job", SPECIFICATIONS, ids=lambda job: job.__name__)
 

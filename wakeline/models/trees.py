@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 from wakeline.functions.numeric import vector
 from wakeline.models.tuning import EarlyStopping
 from wakeline.operators.splits import DEFAULT_SEED, contiguous_fold, fold_sizes
-from wakeline.operators.statistics import regression_errors
 from wakeline.session import map_concurrently, materialize
 
 # MLlib's trees take no nulls. A value below all real ones lets them split the missing off.
 MISSING = -1e9
 # Fewer rows per task cost more in scheduling than they gain; more would not stay cached.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 2_000_000
-# These bound the size of a forest, which has to fit into every task, however large the data is.
-MAX_FOREST_LEAVES, MAX_FOREST_BINS = 4096, 512
+# This bounds the size of a forest, which has to fit into every task however large the data is.
+MAX_FOREST_LEAVES = 4096
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Unless `leaf_size` is given, a tree's leaves and bins grow with the square root of the row count."""
+    """Unless `leaf_size` is given, a tree's leaves and bins grow with the cube root of the row count."""
 
     trees: int = 15
     max_depth: int = 25
@@ -67,13 +66,14 @@ class ForestSettings:
     seed: int = DEFAULT_SEED
 
     def estimator(self, row_count: int) -> RandomForestRegressor:
-        detail = max(2, math.isqrt(row_count))
+        leaves = min(round(10 * math.cbrt(row_count)), MAX_FOREST_LEAVES)
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="all",
-            minInstancesPerNode=self.leaf_size or max(1, row_count // min(2 * detail, MAX_FOREST_LEAVES)),
-            maxBins=min(detail, MAX_FOREST_BINS),
+            minInstancesPerNode=self.leaf_size or max(1, row_count // leaves),
+            maxBins=leaves // 2,
+            cacheNodeIds=True,
             seed=self.seed,
         )
 
@@ -121,12 +121,9 @@ def predict_each(models: Sequence[Model], rows: DataFrame) -> DataFrame:
     return rows
 
 
-def measure(model: Model, rows: DataFrame, metric: str) -> float:
-    """The model's `mae`, `mse`, `rmse` or `r2` on the rows; NaN where that is undefined."""
-    actual, predicted = F.col(model.getLabelCol()), F.col(model.getPredictionCol())
-    pairs = model.transform(rows).select(actual.alias("actual"), predicted.alias("predicted"))
-    value = regression_errors(pairs, []).select(metric).first()[0]
-    return math.nan if value is None else value
+def mean_absolute_error(model: Model, rows: DataFrame) -> float | None:
+    error = F.col(model.getPredictionCol()) - F.col(model.getLabelCol())
+    return model.transform(rows).agg(F.avg(F.abs(error))).first()[0]
 
 
 def importance_table(spark: SparkSession, models: Sequence[Model], features: Sequence[str]) -> DataFrame:
@@ -138,22 +135,35 @@ def importance_table(spark: SparkSession, models: Sequence[Model], features: Seq
 
 
 def cross_validate(
-    data: TrainingSet, position: str, folds: int, settings: Sequence[BoostingSettings], targets: Sequence[str], metric: str
+    data: TrainingSet, position: str, folds: int, settings: Sequence[BoostingSettings], targets: Sequence[str]
 ) -> np.ndarray:
-    """Per setting and fold, the metric of the fit to the other folds, averaged over the targets.
+    """Per setting, fold and target, the mean squared error of the fit to the other folds.
 
-    The folds are contiguous in `position`, which numbers the rows from 0.
+    The folds are contiguous in `position`, which numbers the rows from 0. Settings that differ only in
+    their number of trees share one fit, since the shorter model is the start of the longer.
     """
-    spark, fold_of_row = data.rows.sparkSession, contiguous_fold(position, data.count, folds)
-    sizes = fold_sizes(data.count, folds)
+    fold_of_row, sizes = contiguous_fold(position, data.count, folds), fold_sizes(data.count, folds)
+    families = {replace(setting, trees=0): setting for setting in sorted(settings, key=lambda s: s.trees)}
+    fits = list(itertools.product(families, range(folds), targets))
 
-    def trial(choice: tuple[BoostingSettings, int, str]) -> float:
-        setting, fold, target = choice
+    def errors_per_tree(fit: tuple[BoostingSettings, int, str]) -> list[float]:
+        family, fold, target = fit
         others = TrainingSet(data.rows.where(fold_of_row != fold), data.count - sizes[fold])
-        return measure(others.fit(setting, target), data.rows.where(fold_of_row == fold), metric)
+        model = others.fit(families[family], target)
+        return model.evaluateEachIteration(data.rows.where(fold_of_row == fold), "squared")
 
-    scores = map_concurrently(spark, trial, itertools.product(settings, range(folds), targets))
-    return np.reshape(scores, (len(settings), folds, len(targets))).mean(axis=2)
+    curves = dict(zip(fits, map_concurrently(data.rows.sparkSession, errors_per_tree, fits)))
+    errors = [
+        curves[replace(setting, trees=0), fold, target][setting.trees - 1]
+        for setting, fold, target in itertools.product(settings, range(folds), targets)
+    ]
+    return np.reshape(errors, (len(settings), folds, len(targets)))
+
+
+def fold_variances(data: TrainingSet, position: str, folds: int, targets: Sequence[str]) -> np.ndarray:
+    """Per fold of `cross_validate` and target, the error of predicting the fold's own mean."""
+    by_fold = data.rows.groupBy(contiguous_fold(position, data.count, folds)).agg(*map(F.var_pop, targets))
+    return np.array(sorted(by_fold.collect()))[:, 1:]
 
 
 class BoostingStep(NamedTuple):

@@ -44,30 +44,29 @@ def stack(reports: DataFrame, requests: DataFrame) -> DataFrame:
     return measured.unionByName(keyed(requests, REQUEST), allowMissingColumns=True)
 
 
-def absolute_features(stacked: DataFrame, order: tuple[str, ...] = STACK_ORDER) -> DataFrame:
+def absolute_features(stacked: DataFrame, order: tuple[str, ...] = STACK_ORDER) -> Ordered:
     """The raw measurements, with `time_diff`: the whole seconds between a row and the next."""
-    ahead = Ordered.of(stacked, VESSEL, order).lead(next_time="row_time").rows
+    ahead = Ordered.of(stacked, VESSEL, order).lead(next_time="row_time")
     return ahead.select(*ROW_KEY, F.abs(whole_seconds("row_time", "next_time")).alias("time_diff"), *ais.MEASUREMENTS)
 
 
-def move_features(stacked: DataFrame) -> DataFrame:
+def move_features(stacked: DataFrame) -> Ordered:
     """The cleaned `INPUTS` and `DIFFERENCES` of every row, and whether it is `complete`.
 
     Status is filled along the track. Speed is in knots, filled with the vessel's mean or else the
     fleet's. A difference is this row's coordinate minus the next row's.
     """
-    speed = ais.known_speed()
     rows = (
         Ordered.of(stacked, VESSEL, STACK_ORDER)
+        .with_columns(speed=ais.known_speed(), has_speed=ais.known_speed().isNotNull().cast("int"))
         .lead(next_time="row_time", next_lat="latitude", next_lon="longitude")
         .running(
             last_status=latest("navstat"),
             first_status=earliest("navstat"),
-            speed_sum=total(speed, Span.WHOLE),
-            speeds=total(speed.isNotNull().cast("int"), Span.WHOLE),
+            speed_sum=total("speed", Span.WHOLE),
+            speeds=total("has_speed", Span.WHOLE),
         )
         .with_columns(navstat=F.coalesce("last_status", "first_status"))
-        .rows
     )
     features = rows.select(
         *ROW_KEY,
@@ -75,13 +74,13 @@ def move_features(stacked: DataFrame) -> DataFrame:
         "navstat",
         *[indicator("navstat", status).alias(name) for status, name in zip(MODELLED_STATUSES, STATUS_INDICATORS)],
         "cog",
-        (F.coalesce(speed, F.try_divide("speed_sum", "speeds"), _fleet_speed(stacked)) / 10).alias("sog"),
+        (F.coalesce("speed", F.try_divide("speed_sum", "speeds"), _fleet_speed(stacked)) / 10).alias("sog"),
         ais.turn_rate().alias("rot_calculated"),
         *[component.alias(name) for name, component in ais.heading_components().items()],
         (F.col("longitude") - F.col("next_lon")).alias("long_diff"),
         (F.col("latitude") - F.col("next_lat")).alias("lat_diff"),
     )
-    return features.withColumn("complete", all_present(["navstat", *SCALED]))
+    return features.with_columns(complete=all_present(["navstat", *SCALED]))
 
 
 def _fleet_speed(stacked: DataFrame) -> Column:

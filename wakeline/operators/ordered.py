@@ -81,55 +81,63 @@ def earliest(value: ColumnOrName) -> Fold:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where oversized groups are cut: a sorted array literal of (group, position) pairs."""
+    """Where oversized groups are cut: sorted (group, position) points, as the levels of a search tree."""
 
     hot: HotGroups
     order: tuple[str, ...]
-    points: Column
+    levels: tuple[Column, ...]
     count: int
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut at evenly spaced rows of a sample, so bursts and runs of equal times are split too."""
         hot = find_hot_groups(rows, keys)
-        points = rows.where(hot.contains_row).select(fingerprint(keys).alias("group"), F.struct(*order).alias("at"))
-        text, count = "[]", 0
+        points = rows.where(hot.contains_row).select(_point(keys, order).alias("point"))
+        chosen = []
         if hot.slices:
             stride = sample_stride(hot.rows_per_slice)
-            rank = F.row_number().over(Window.partitionBy("group").orderBy("at"))
+            rank = F.row_number().over(Window.partitionBy("point.group").orderBy("point"))
             sample = points.sample(stride / hot.rows_per_slice, SAMPLE_SEED).withColumn("rank", rank)
-            chosen = F.sort_array(F.collect_list(F.struct("group", "at")))
-            text, count = sample.where(F.col("rank") % stride == 0).agg(F.to_json(chosen, _EXACT_TIMES), F.count("*")).first()
-        return cls(hot, tuple(order), F.from_json(F.lit(text), ArrayType(points.schema), _EXACT_TIMES), count)
+            spaced = sample.where(F.col("rank") % stride == 0)
+            spaced = spaced.select("point.group", "rank", F.to_json("point", _EXACT_TIMES))
+            chosen = [text for _, _, text in sorted(spaced.collect())]
+        levels = []
+        for height in reversed(range(max(len(chosen), 1).bit_length())):
+            level = ",".join(chosen[2**height - 1 :: 2 ** (height + 1)])
+            levels.append(F.from_json(F.lit(f"[{level}]"), ArrayType(points.schema[0].dataType), _EXACT_TIMES))
+        return cls(hot, tuple(order), tuple(levels), len(chosen))
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice: the number of cuts before it, which is constant within an uncut group."""
+        located = rows.withColumn("_point", _point(self.hot.keys, self.order))
+        return self._count_cuts(located, SLICE, lambda cut: cut < F.col("_point")).drop("_point")
+
+    def with_every_slice(self, per_group: DataFrame) -> DataFrame:
+        """Repeat each group's row for each of its slices."""
+        group = fingerprint(self.hot.keys)
+        rows = self._count_cuts(per_group, "_first", lambda cut: cut["group"] < group)
+        rows = self._count_cuts(rows, "_last", lambda cut: cut["group"] <= group)
+        return rows.withColumn(SLICE, F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
 
-    @property
-    def slice_of_row(self) -> Column:
-        row = F.struct(fingerprint(self.hot.keys).alias("group"), F.struct(*self.order).alias("at"))
-        number = self._count_while(lambda cut: cut < row)
-        return F.when(self.hot.contains_row, number).otherwise(0) if self.hot.keys else number
+    def _count_cuts(self, rows: DataFrame, name: str, holds: Callable[[Column], Column]) -> DataFrame:
+        """Binary search, unrolled into one projection per level so that it stays in generated code."""
+        count = F.lit(0)
+        for level in self.levels:
+            rows = rows.withColumn(name, 2 * count + F.when(holds(F.get(level, count)), 1).otherwise(0))
+            count = F.col(name)
+        return rows
 
-    @property
-    def slices_of_group(self) -> Column:
-        group = fingerprint(self.hot.keys)
-        first = self._count_while(lambda cut: cut["group"] < group)
-        last = self._count_while(lambda cut: cut["group"] <= group)
-        return F.when(self.hot.contains_row, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
-
-    def _count_while(self, holds: Callable[[Column], Column]) -> Column:
-        """Binary search for the number of leading cuts that satisfy a condition."""
-        strides = F.lit([2**bit for bit in reversed(range(max(self.count, 1).bit_length()))])
-        return F.aggregate(
-            strides,
-            F.lit(0),
-            lambda n, stride: F.when(holds(F.get(self.points, n + stride - 1)), n + stride).otherwise(n),
-        )
+
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(fingerprint(keys).alias("group"), *order)
 
 
 @dataclass(frozen=True)
 class Ordered:
     """Rows grouped by `keys` and sorted by `order`, which must not tie within a group.
 
-    Steps chained on one `Ordered` share a single shuffle. Without keys, the table is one group.
+    Chained steps share one shuffle; with cuts, a `neighbours` that follows another step takes a second.
+    Without keys, the table is one group.
     """
 
     frame: DataFrame
@@ -143,7 +151,7 @@ class Ordered:
     def along(cls, rows: DataFrame, cuts: Cuts) -> Self:
         """Use cuts planned on other rows with the same key and order columns."""
         needs_slices = cuts.count or not cuts.hot.keys
-        return cls(rows.withColumn(SLICE, cuts.slice_of_row) if needs_slices else rows, cuts)
+        return cls(cuts.with_slice(rows) if needs_slices else rows, cuts)
 
     @property
     def keys(self) -> list[str]:
@@ -159,10 +167,14 @@ class Ordered:
     def with_columns(self, **columns: Column) -> Self:
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def select(self, *columns: ColumnOrName) -> Self:
+        """The columns must include the keys and the order."""
+        return replace(self, frame=self.frame.select(*columns, *self._partition[len(self.keys) :]))
+
     def attach(self, per_group: DataFrame, how: str = "left") -> Self:
         """Join a table with one row per group, inside the shuffle that the windows need anyway."""
         if SLICE in self._partition:
-            per_group = per_group.withColumn(SLICE, F.explode(self.cuts.slices_of_group))
+            per_group = self.cuts.with_every_slice(per_group)
         return replace(self, frame=self.frame.join(per_group, self._partition, how))
 
     def neighbours(self, columns: Callable[[WindowSpec], dict[str, Column]], before: int = 0, after: int = 0) -> Self:

@@ -1,6 +1,7 @@
 """Turning a forecast into a submission: covering the required ids, checking it, and writing it."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from wakeline.functions.numeric import all_present, finite
 from wakeline.operators.scoring import PREDICTED, SubmissionError
 from wakeline.operators.skew import lookup
 from wakeline.operators.statistics import QUARTILES, profile
-from wakeline.operators.tracks import VESSEL, last_positions
+from wakeline.operators.tracks import VESSEL
 from wakeline.session import materialize
 from wakeline.sources.submissions import write_submission
 
@@ -46,28 +47,34 @@ def align_each(required: DataFrame, submissions: DataFrame) -> DataFrame:
     return aligned.select(*wanted.columns, F.isnotnull("answered").alias("answered"), *PREDICTED)
 
 
-def with_model_basis(requests: DataFrame, forecast: DataFrame) -> DataFrame:
-    """One row per request, whose `basis` is `model` if the forecast covers it and else `none`."""
-    aligned = align(requests, forecast.withColumn("basis", F.lit(MODEL)))
-    return aligned.fillna({"basis": NOTHING}).select("request_id", "basis", *PREDICTED)
+def align_with_basis(required: DataFrame, forecast: DataFrame) -> DataFrame:
+    """`align`, with `basis` `none` for the ids that the forecast lacks. Its own rows default to `model`."""
+    if "basis" not in forecast.columns:
+        forecast = forecast.withColumn("basis", F.lit(MODEL))
+    return align(required, forecast).fillna({"basis": NOTHING}).select("request_id", "basis", *PREDICTED)
 
 
-def with_fallbacks(required: DataFrame, requests: DataFrame, reports: DataFrame, forecast: DataFrame, length: int) -> DataFrame:
-    """One row per required id, from a forecast that needs `length` reports and a last position.
+def with_fallbacks(requests: DataFrame, last_positions: DataFrame, forecast: DataFrame, length: int) -> DataFrame:
+    """One row per request, from a forecast that needs `length` reports and a last position.
 
     `basis` is `none` without that position, `last_position` for a shorter track, and else `model`.
     """
-    rows = align(required, lookup(requests, last_positions(reports), VESSEL).join(forecast, "request_id", "left"))
+    rows = lookup(requests.select("request_id", *VESSEL), last_positions, VESSEL).join(forecast, "request_id", "left")
     basis = F.when(~all_present(COORDINATES), NOTHING).when(F.col("reports") < length, LAST_POSITION).otherwise(MODEL)
     coordinates = [
-        F.when(basis == MODEL, F.col(name)).when(basis == LAST_POSITION, F.col(name.removesuffix("_predicted"))).alias(name)
-        for name in PREDICTED
+        F.when(basis == MODEL, F.col(predicted)).when(basis == LAST_POSITION, F.col(last)).alias(predicted)
+        for predicted, last in zip(PREDICTED, ("longitude", "latitude"))
     ]
     return rows.select("request_id", basis.alias("basis"), *coordinates)
 
 
-def publish(forecast: DataFrame, folder: str) -> tuple[DataFrame, str]:
-    """Log a summary of the forecast and write it as a submission. Returns the rows and their path.
+class Published(NamedTuple):
+    rows: DataFrame
+    path: str
+
+
+def publish(forecast: DataFrame, folder: str) -> Published:
+    """Log the forecast's null counts and summary statistics, and write it as a submission.
 
     Nothing is written if a row whose `basis` is `model` lacks a finite coordinate.
     """
@@ -79,7 +86,7 @@ def publish(forecast: DataFrame, folder: str) -> tuple[DataFrame, str]:
         failed = forecast.where((F.col("basis") == MODEL) & finite(magnitude).isNull()).count()
         if failed:
             raise SubmissionError(f"The model gave no position for {failed} requests")
-    return forecast, write_submission(forecast, folder)
+    return Published(forecast, write_submission(forecast, folder))
 
 
 def null_counts(submissions: DataFrame) -> DataFrame:

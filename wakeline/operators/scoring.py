@@ -87,6 +87,16 @@ def geodesic_scores(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def leaderboard(submissions: DataFrame, observed: DataFrame) -> DataFrame:
+    """Per `submission_name`: its `geodesic_scores`, the observed ids left `unanswered`, and its `place`."""
+    name = "submission_name"
+    # The outer join keeps a submission on the board even if none of its ids is known.
+    scores = geodesic_scores(submissions.join(observed, "request_id", "left"), [name])
+    answers = pair_up(submissions, observed).groupBy(name).agg(F.count_distinct("request_id").alias("answered"))
+    unanswered = (observed.agg(F.count("*")).scalar() - F.zeroifnull("answered")).alias("unanswered")
+    return with_place(scores.join(answers, name, "left").select(name, "scored_pairs", "bad_pairs", unanswered, "score_km"))
+
+
 def score(solution: DataFrame, submission: DataFrame, row_id_column_name: str) -> float | None:
     """One submission's mean weighted geodesic error in km; None if it answers no observed row.
 

@@ -20,12 +20,14 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # Beyond this many slices in all, slices grow instead. It bounds every table of hot keys and cuts.
 MAX_SLICES = 32_768
+# Slices are hashed to tasks, which comes out even only if each task gets several.
+SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 32
 SAMPLE_SEED = 7
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group is spread over several tasks."""
+    """The size up to which a group is never worth splitting."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
@@ -53,15 +55,21 @@ class HotGroups:
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-    """Estimate group sizes from a thin sample of the key columns."""
-    limit = slice_rows(rows.sparkSession)
-    stride = sample_stride(limit)
-    sample = rows.select(*keys).sample(stride / limit, SAMPLE_SEED)
-    counts = sample.groupBy(fingerprint(keys).alias("fingerprint")).count()
-    largest = counts.where(F.col("count") > stride).orderBy(F.desc("count")).limit(MAX_SLICES).collect()
-    sizes = {group: count * limit // stride for group, count in largest}
-    size = max(limit, sum(sizes.values()) // MAX_SLICES)
-    return HotGroups(tuple(keys), {group: math.ceil(n / size) for group, n in sizes.items() if n > size}, size)
+    """The groups that exceed both `slice_rows` and one task's even share of a shuffle.
+
+    Sizes are estimated from a thin sample of the key columns.
+    """
+    spark = rows.sparkSession
+    least = slice_rows(spark)
+    stride = sample_stride(least)
+    sample = rows.select(*keys).sample(stride / least, SAMPLE_SEED).select(fingerprint(keys).alias("group"))
+    counts = sample.rollup("group").count().where(F.col("count") > stride)
+    sizes = {group: count * least // stride for group, count in counts.orderBy(F.desc("count")).take(MAX_SLICES)}
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    total = sizes.pop(None, 0)
+    size = max(least, total // min(SLICES_PER_TASK * tasks, MAX_SLICES))
+    slices = {group: math.ceil(count / size) for group, count in sizes.items() if count > max(size, total / tasks)}
+    return HotGroups(tuple(keys), slices, size)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -29,7 +29,7 @@ WINDOW_KINDS = ("basic", "n_in_1_out", "n_in_m_out")
 class Layout(NamedTuple):
     """Which features a window holds, and which rows (a SQL condition) may train a model."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[[DataFrame], Ordered]
     trainable: str
     inputs: tuple[str, ...]
     outputs: tuple[str, ...]
@@ -114,7 +114,8 @@ def build_windows(reports: DataFrame, requests: DataFrame, spec: WindowSpec) ->
     than the rows they are cut from, so they are formed only after the last shuffle.
     """
     layout = LAYOUTS[spec.layout]
-    rows = materialize(layout.build(features.stack(reports, requests)))
+    tracks = layout.build(features.stack(reports, requests))
+    rows = materialize(tracks.rows)
     training = rows.where(layout.trainable)
     statistics, ranges = run_concurrently(
         reports.sparkSession,
@@ -125,10 +126,10 @@ def build_windows(reports: DataFrame, requests: DataFrame, spec: WindowSpec) ->
     total, dropped = ranges.agg(F.zeroifnull(F.sum("windows")), F.count_if("dropped")).first()
     log.info("%d windows; %d vessels are too short to give one", total, dropped)
 
-    tracks = Ordered.of(scaler.transform(training), VESSEL, features.ROW_ORDER)
-    tracks = tracks.attach(ranges.select(*VESSEL, "min_id")).numbered("row_no")
-    cut = sliding_windows(tracks, layout.inputs, layout.outputs, spec.length, spec.target_length)
-    windows = cut.withColumn("window_id", F.col("min_id") + F.col("row_no") - spec.length).select(
+    scaled = Ordered.along(scaler.transform(training), tracks.cuts)
+    cut = sliding_windows(scaled, layout.inputs, layout.outputs, spec.length, spec.target_length)
+    numbered = cut.attach(ranges.select(*VESSEL, "min_id")).with_columns(window_id=F.col("min_id") + F.col("start_no"))
+    windows = numbered.rows.select(
         "window_id",
         "vessel_id",
         F.col("row_id").alias("target_id"),

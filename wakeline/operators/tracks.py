@@ -121,18 +121,12 @@ def as_of_join(probes: DataFrame, reports: DataFrame, at: str, probe_id: str) ->
     Probes are sorted in among the reports, so the cost is one shuffle of each and no pairs are formed.
     """
     sources = reports.select(
-        "vessel_id",
-        F.col("report_time").alias("_at"),
+        *VESSEL,
+        F.col("report_time").alias(at),
         F.lit(False).alias("_is_probe"),
-        F.col("report_id").alias("_id"),
-        F.struct(*reports.drop("vessel_id").columns).alias("_report"),
-    )
-    asked = probes.select(
-        "vessel_id",
-        F.col(at).alias("_at"),
-        F.lit(True).alias("_is_probe"),
-        F.col(probe_id).alias("_id"),
-        F.struct(*probes.drop("vessel_id").columns).alias("_probe"),
+        F.col("report_id").alias(probe_id),
+        F.struct(*reports.drop(*VESSEL).columns).alias("_report"),
     )
-    merged = Ordered.of(sources.unionByName(asked, allowMissingColumns=True), VESSEL, ["_at", "_is_probe", "_id"])
-    return merged.running(source=latest("_report")).rows.where("_is_probe").select("vessel_id", "_probe.*", "source")
+    rows = sources.unionByName(probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True)
+    merged = Ordered.of(rows, VESSEL, [at, "_is_probe", probe_id]).running(source=latest("_report"))
+    return merged.rows.where("_is_probe").select(*probes.columns, "source")

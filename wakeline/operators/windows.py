@@ -19,12 +19,13 @@ def sliding_windows(
     length: int,
     target_length: int = 1,
     include_last: bool = False,
-) -> DataFrame:
-    """One row per window: its first target row, with `x`, `y` and `first_id` added.
+) -> Ordered:
+    """One row per window: the keys and order of its first target row, `start_no`, `first_id`, `x` and `y`.
 
     `x` holds the `inputs` of the `length` rows before, and `y` the `targets` of this and the following
-    rows, both as arrays of rows, oldest first. `first_id` identifies the oldest row of `x`. The window
-    that ends on a track's last row is left out unless `include_last` is set.
+    rows, both as arrays of rows, oldest first. `start_no` is the position of the oldest row in its track
+    and `first_id` its id, the last order column. The window that ends on a track's last row is left out
+    unless `include_last` is set.
     """
     require_count("length", length)
     require_count("target_length", target_length)
@@ -36,15 +37,16 @@ def sliding_windows(
             "x": F.array(*[F.lag("_input", back).over(track) for back in range(length, 0, -1)]),
             "y": F.array("_target", *[F.lead("_target", ahead).over(track) for ahead in range(1, target_length)]),
             "first_id": F.lag(row_id, length).over(track),
-            "_end_id": F.lead(row_id, rows_ahead).over(track),
+            "end_id": F.lead(row_id, rows_ahead).over(track),
         }
 
-    windows = (
+    return (
         rows.with_columns(_input=vector(inputs), _target=vector(targets))
         .neighbours(window_columns, before=length, after=rows_ahead)
-        .where(F.col("first_id").isNotNull() & F.col("_end_id").isNotNull())
+        .numbered("row_no")
+        .where(F.isnotnull("first_id") & F.isnotnull("end_id"))
+        .select(*rows.keys, *rows.cuts.order, (F.col("row_no") - length).alias("start_no"), "first_id", "x", "y")
     )
-    return windows.rows.drop("_input", "_target", "_end_id")
 
 
 def window_counts(rows: DataFrame, length: int, target_length: int = 1) -> DataFrame:

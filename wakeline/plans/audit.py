@@ -11,6 +11,7 @@ from wakeline.operators.cleaning import VALID_RANGES
 from wakeline.operators.ordered import Span, latest, least, total
 from wakeline.operators.skew import lookup
 from wakeline.operators.tracks import VESSEL, fill_gaps, tracks
+from wakeline.registry import job
 from wakeline.sources.tables import PORTS, REPORTS, REQUESTS, VESSELS
 
 PROFILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -27,6 +28,7 @@ def _with_port_name(rows: DataFrame, spark: SparkSession, data_dir: str) -> Data
     return lookup(rows, PORTS.read(spark, data_dir).select("port_id", "port_name"), ["port_id"])
 
 
+@job
 def request_coverage(spark: SparkSession, data_dir: str, *, length: int = 32) -> DataFrame:
     """Show for every vessel whether it is requested, is registered, and has `length` reports to start from."""
     reported = REPORTS.read(spark, data_dir).select(*VESSEL, "report_time")
@@ -56,6 +58,7 @@ def request_coverage(spark: SparkSession, data_dir: str, *, length: int = 32) ->
     )
 
 
+@job
 def vessel_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each vessel's repeated, late, incomplete and moored reports, and measure the gaps between them."""
     reports = tracks(REPORTS.read(spark, data_dir)).running(
@@ -78,6 +81,7 @@ def vessel_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def vessel_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the distance that each vessel covers per calendar date, and from its first report to that date."""
     reports = tracks(REPORTS.read(spark, data_dir).where(on_globe()))
@@ -91,6 +95,7 @@ def vessel_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("total_km", F.sum("distance_km").over(Window.partitionBy(*VESSEL).orderBy("report_date")))
 
 
+@job
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the positions that a vessel could neither have reached nor left at the highest reportable speed."""
     fix = F.struct("report_time", *COORDINATES)
@@ -118,6 +123,7 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def moored_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn unbroken runs of moored reports at one port into stays, with the port's name and their duration."""
     reports = tracks(REPORTS.read(spark, data_dir)).running(previous_time=latest("report_time", own_row=False))
@@ -136,11 +142,13 @@ def moored_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_signal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every measurement in one pass, with estimated quantiles from which to choose outlier limits."""
     return statistics.profile(REPORTS.read(spark, data_dir), list(VALID_RANGES), PROFILE_PROBABILITIES)
 
 
+@job
 def approx_port_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct vessels name each port, per month (`YYYY-MM`) and over `all` months."""
     reports = REPORTS.read(spark, data_dir).dropna(subset=["port_id"])

@@ -1,18 +1,18 @@
-"""Scoring submissions against the observed positions, and the baseline against the history."""
+"""Scoring submissions against the observed positions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import COORDINATES, great_circle_km, on_globe
+from wakeline.functions.geo import great_circle_km
 from wakeline.functions.geodesic import geodesic_metres
 from wakeline.functions.temporal import calendar_date
-from wakeline.operators import scoring, statistics
+from wakeline.operators import deliveries, scoring, statistics
 from wakeline.operators.ordered import top_rows
-from wakeline.operators.scoring import DAY_WEIGHTS, PAIR_COORDINATES
-from wakeline.operators.skew import lookup
-from wakeline.operators.tracks import TRACK_ORDER, VESSEL
+from wakeline.operators.scoring import PAIR_COORDINATES
+from wakeline.operators.tracks import VESSEL
+from wakeline.registry import job
 from wakeline.session import materialize
-from wakeline.sources.tables import OBSERVED_POSITIONS, REPORTS, SUBMISSIONS, VESSELS
+from wakeline.sources.tables import OBSERVED_POSITIONS, SUBMISSION_LINES, SUBMISSIONS, VESSELS
 
 NAME = "submission_name"
 ERROR_QUANTILES = {"p50_km": 0.5, "p90_km": 0.9, "p99_km": 0.99}
@@ -22,20 +22,23 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.pair_up(SUBMISSIONS.read(spark, data_dir), OBSERVED_POSITIONS.read(spark, data_dir))
 
 
+@job
 def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and rank the submissions by mean weighted distance, in km on the WGS-84 ellipsoid.
 
     A submission with a `bad_pairs` count has no score. `unanswered` counts the observed ids that it lacks.
     """
-    observed = OBSERVED_POSITIONS.read(spark, data_dir)
-    # The outer join keeps a submission in the ranking even if none of its ids is known.
-    pairs = SUBMISSIONS.read(spark, data_dir).join(observed, "request_id", "left")
-    answers = _pairs(spark, data_dir).groupBy(NAME).agg(F.count_distinct("request_id").alias("answered"))
-    scores = scoring.geodesic_scores(pairs, [NAME]).join(answers, NAME, "left")
-    unanswered = (observed.agg(F.count("*")).scalar() - F.zeroifnull("answered")).alias("unanswered")
-    return scoring.with_place(scores.select(NAME, "scored_pairs", "bad_pairs", unanswered, "score_km"))
+    return scoring.leaderboard(SUBMISSIONS.read(spark, data_dir), OBSERVED_POSITIONS.read(spark, data_dir))
 
 
+@job
+def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the uploaded forecast files, and score and rank the sound ones like `score_submissions`."""
+    forecasts = deliveries.sound_forecasts(SUBMISSION_LINES.read(spark, data_dir))
+    return scoring.leaderboard(materialize(forecasts), OBSERVED_POSITIONS.read(spark, data_dir))
+
+
+@job
 def geodesic_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each forecast's distance from the observed position in metres, on the ellipsoid and the sphere."""
     pairs = _pairs(spark, data_dir).withColumn("geodesic_m", geodesic_metres(*PAIR_COORDINATES))
@@ -48,6 +51,7 @@ def geodesic_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each submission's MAE, MSE, RMSE and R squared, in degrees, per coordinate and for `both`.
 
@@ -64,12 +68,14 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def error_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
     """Tabulate each submission's signed latitude and longitude errors in equal bins."""
     errors = scoring.per_coordinate(_pairs(spark, data_dir), [NAME])
     return statistics.histogram(errors, [NAME, "target"], "error", bins).withColumnRenamed("count", "pairs")
 
 
+@job
 def score_by_horizon_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each submission's mean, median and weighted error, and its place, for each day of the forecast."""
     request_date, group = calendar_date("request_time"), [NAME, "horizon_day"]
@@ -83,6 +89,7 @@ def score_by_horizon_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_place(days.select(*group, "pairs", "mean_km", "median_km", "score_km"), ["horizon_day"])
 
 
+@job
 def worst_forecast_vessels(spark: SparkSession, data_dir: str, *, vessels: int = 10) -> DataFrame:
     """Find the vessels that add most to each submission's weighted error, with their shipping lines."""
     errors = scoring.with_sphere_error(_pairs(spark, data_dir))
@@ -95,6 +102,7 @@ def worst_forecast_vessels(spark: SparkSession, data_dir: str, *, vessels: int =
     return worst.select(NAME, "place", "vessel_id", "shipping_line_id", "pairs", "cost_km", share)
 
 
+@job
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of each submission's unweighted errors in one pass."""
     estimates = statistics.approximate_quantiles("error_km", list(ERROR_QUANTILES.values()))
@@ -103,22 +111,3 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         *[estimates[position].alias(name) for position, name in enumerate(ERROR_QUANTILES)],
         F.max("error_km").alias("max_km"),
     )
-
-
-def backtest_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the last-position forecast from every Monday's midnight to that Friday: the baseline to beat."""
-    date = calendar_date("report_time")
-    reports = REPORTS.read(spark, data_dir).where(on_globe()).select(
-        *VESSEL, *TRACK_ORDER, *COORDINATES, F.trunc(date, "week").alias("cutoff_date"), F.weekday(date).alias("weekday")
-    )
-    week = [*VESSEL, "cutoff_date"]
-    week_ends = reports.groupBy(*week).agg(F.max_by(F.struct(*COORDINATES), F.struct(*TRACK_ORDER)).alias("last"))
-    # One row per week is few enough for a plain window.
-    earlier_end = F.lag("last").over(Window.partitionBy(*VESSEL).orderBy("cutoff_date"))
-    forecasts = week_ends.select(*week, *[earlier_end[name].alias(f"{name}_predicted") for name in COORDINATES])
-    targets = lookup(reports.where(F.col("weekday") < len(DAY_WEIGHTS)), forecasts, week)
-    error = great_circle_km(*PAIR_COORDINATES)
-    scores = targets.groupBy("cutoff_date", (F.col("weekday") + 1).alias("horizon_day")).agg(
-        F.count("*").alias("targets"), F.count(error).alias("scored"), F.avg(error).alias("mean_km")
-    )
-    return scores.withColumn("score_km", F.col("mean_km") * scoring.day_weight(F.col("horizon_day") - 1))

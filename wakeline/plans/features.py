@@ -14,6 +14,7 @@ from wakeline.operators.scaling import Scaler, column_statistics
 from wakeline.operators.statistics import pairwise_correlations
 from wakeline.operators.tabular import SPEED_SPAN_DAYS
 from wakeline.operators.tracks import PREVIOUS_STATE, fill_gaps, tracks, with_previous_state, with_trailing_mean
+from wakeline.registry import job
 from wakeline.session import materialize
 from wakeline.sources.store import Store
 from wakeline.sources.tables import REPORTS, REQUESTS
@@ -23,11 +24,13 @@ def stacked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.stack(REPORTS.read(spark, data_dir), REQUESTS.read(spark, data_dir))
 
 
+@job
 def track_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the window models' cleaned inputs and position differences for every report and request."""
-    return features.move_features(stacked_rows(spark, data_dir))
+    return features.move_features(stacked_rows(spark, data_dir)).rows
 
 
+@job
 def label_seed_rows(spark: SparkSession, data_dir: str, *, length: int = 8) -> DataFrame:
     """Stack reports and requests, and mark the reports that both train a model and start a forecast."""
     label = F.col("split_label")
@@ -36,6 +39,7 @@ def label_seed_rows(spark: SparkSession, data_dir: str, *, length: int = 8) -> D
     )
 
 
+@job
 def fill_and_encode_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing status and port from the nearest report of the same vessel, and one-hot encode the status."""
     filled = fill_gaps(tracks(REPORTS.read(spark, data_dir)), ["navstat", "port_id"]).rows
@@ -55,6 +59,7 @@ def fill_and_encode_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def turn_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each report's rate-of-turn code into a rate, a category and the category's one-hot form."""
     decoded = REPORTS.read(spark, data_dir).select(
@@ -63,6 +68,7 @@ def turn_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.withColumn("indicators", one_hot("rot_category", ais.TURN_CATEGORIES))
 
 
+@job
 def lagged_state(spark: SparkSession, data_dir: str, *, shift: int = 5) -> DataFrame:
     """Give each report its vessel's state `shift` reports earlier, the seconds since, and hour and weekday."""
     return with_previous_state(REPORTS.read(spark, data_dir), shift).select(
@@ -75,6 +81,7 @@ def lagged_state(spark: SparkSession, data_dir: str, *, shift: int = 5) -> DataF
     )
 
 
+@job
 def rolling_speed_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each report the mean of its vessel's previous speeds, in knots, over the trailing 72 hours."""
     lagged = tracks(REPORTS.read(spark, data_dir)).lag(prev_knots=ais.knots()).rows
@@ -82,6 +89,7 @@ def rolling_speed_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_trailing_mean(speeds, "prev_knots", SPEED_SPAN_DAYS, mean="avg_knots_3d", count="speeds").drop("report_time")
 
 
+@job
 def null_out_of_range(
     spark: SparkSession, data_dir: str, *, ranges: Mapping[str, Sequence] = cleaning.VALID_RANGES
 ) -> DataFrame:
@@ -90,6 +98,7 @@ def null_out_of_range(
     return cleaned.select("report_id", *ranges, "outliers", all_present(ranges).alias("complete"))
 
 
+@job
 def null_zscore_outliers(spark: SparkSession, data_dir: str, *, limit: float = 3.0) -> DataFrame:
     """Null unknown-value codes, and measurements over `limit` standard deviations from their column's mean."""
     known = cleaning.null_unknown_codes(REPORTS.read(spark, data_dir))
@@ -102,12 +111,14 @@ def _saved_statistics(rows: DataFrame, output: str | None) -> DataFrame:
     return Store.at(rows.sparkSession, output).commit({"scaler": statistics}).read("scaler")
 
 
+@job
 def fit_feature_scalers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Fit the standard and the min-max scaler on the complete rows, save them, and return them as loaded."""
     saved = _saved_statistics(track_features(spark, data_dir), output)
     return saved.withColumnRenamed("value_count", "fitted_rows").drop("missing")
 
 
+@job
 def scale_forecast_rows(spark: SparkSession, data_dir: str, *, length: int = 8, output: str | None = None) -> DataFrame:
     """Scale requests and seed reports with both saved scalers, and scale them back: one row per value."""
     rows = materialize(track_features(spark, data_dir).select(*features.ROW_KEY, *features.SCALED, "complete"))
@@ -125,6 +136,7 @@ def scale_forecast_rows(spark: SparkSession, data_dir: str, *, length: int = 8,
     return features.forecast_rows(rows, length).select("origin", "row_id", F.inline(F.array(*values)))
 
 
+@job
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two of the model inputs and position differences, over the rows that have both."""
     return pairwise_correlations(track_features(spark, data_dir), (*features.INPUTS, *features.DIFFERENCES))

@@ -10,6 +10,7 @@ from wakeline.operators import trajectories
 from wakeline.operators.ordered import earliest, total
 from wakeline.operators.splits import with_row_number
 from wakeline.operators.tracks import TRACK_ORDER, track_lengths, tracks
+from wakeline.registry import job
 from wakeline.session import materialize, output_folder
 from wakeline.sources.tables import REPORTS
 
@@ -20,6 +21,7 @@ def _export_json(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     return rows
 
 
+@job
 def export_trajectory_lines(
     spark: SparkSession, data_dir: str, *, piece_points: int = 1000, output: str | None = None
 ) -> DataFrame:
@@ -28,17 +30,20 @@ def export_trajectory_lines(
     return _export_json(materialize(lines), output, "lines")
 
 
+@job
 def export_trajectory_points(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export one coloured marker with a hover text per reported position, as JSON."""
     return _export_json(trajectories.trajectory_points(REPORTS.read(spark, data_dir)), output, "points")
 
 
+@job
 def simplified_trajectories(spark: SparkSession, data_dir: str, *, tolerance: float = 0.01) -> DataFrame:
     """Thin each vessel's daily line to the points that keep all others within `tolerance` degrees of it."""
     kept = trajectories.simplify(REPORTS.read(spark, data_dir), tolerance)
     return kept.select("report_id", "vessel_id", "report_time", *COORDINATES)
 
 
+@job
 def busiest_vessel_track(spark: SparkSession, data_dir: str, *, vessel_id: str | None = None) -> DataFrame:
     """Number one vessel's reports in time order; by default those of the vessel with the most."""
     reports = REPORTS.read(spark, data_dir)
@@ -49,6 +54,7 @@ def busiest_vessel_track(spark: SparkSession, data_dir: str, *, vessel_id: str |
     return track.select("seq_no", "report_id", "vessel_id", "report_time", *COORDINATES, "sog", "cog")
 
 
+@job
 def rebuild_tracks_from_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express tracks as moves and add those up again, into lines that run on across longitude 180.
 

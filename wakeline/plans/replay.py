@@ -15,6 +15,7 @@ from wakeline.operators.tracks import VESSEL, last_positions
 from wakeline.operators.windows import sliding_windows
 from wakeline.plans.features import track_features
 from wakeline.plans.windows import complete_tracks
+from wakeline.registry import job
 from wakeline.session import materialize
 from wakeline.sources.tables import MODEL_WEIGHTS, REPORTS, REQUESTS
 
@@ -26,12 +27,13 @@ def _named_outputs(names: tuple[str, ...]) -> dict[str, Column]:
     return {name: F.col("outputs")[position] for position, name in enumerate(names)}
 
 
+@job
 def replay_absolute_model(spark: SparkSession, data_dir: str, *, model: str = "absolute", length: int = 8) -> DataFrame:
     """Forecast each request's raw state from its vessel's last fully measured reports and earlier forecasts."""
     predict = load_table_model(MODEL_WEIGHTS.read(spark, data_dir), model, ABSOLUTE_INPUTS, length, MEASUREMENTS)
     stacked = features.stack(REPORTS.read(spark, data_dir).dropna(subset=MEASUREMENTS), REQUESTS.read(spark, data_dir))
     listed = materialize(features.forecast_rows(stacked, length))
-    rows = features.absolute_features(listed, order=("origin", *features.ROW_ORDER))
+    rows = features.absolute_features(listed, order=("origin", *features.ROW_ORDER)).rows
     recursion = Recursion(ABSOLUTE_INPUTS, length, MEASUREMENTS, predict, affine=predict.is_affine)
     steps = roll_forward(rows, recursion).withColumns(_named_outputs(MEASUREMENTS)).drop("outputs")
     return steps.withColumnsRenamed({name: f"{name}_predicted" for name in COORDINATES})
@@ -47,6 +49,7 @@ def _replay_moves(spark: SparkSession, data_dir: str, recursion: Recursion) -> D
     return follow_moves(steps.withColumns(outputs).drop("outputs"), starts)
 
 
+@job
 def replay_delta_model(spark: SparkSession, data_dir: str, *, model: str = "delta", length: int = 8) -> DataFrame:
     """Forecast each request's signals and move with one model, feed the signals back, and add up the moves."""
     predict = load_table_model(MODEL_WEIGHTS.read(spark, data_dir), model, INPUTS, length, (*SIGNALS, *MOVES))
@@ -54,6 +57,7 @@ def replay_delta_model(spark: SparkSession, data_dir: str, *, model: str = "delt
     return _replay_moves(spark, data_dir, recursion).select(*STEP, *MOVES, *PREDICTED)
 
 
+@job
 def replay_imputer_model(
     spark: SparkSession, data_dir: str, *, imputer: str = "imputer", mover: str = "mover", length: int = 8
 ) -> DataFrame:
@@ -65,12 +69,13 @@ def replay_imputer_model(
     return _replay_moves(spark, data_dir, recursion).select(*STEP, "sog", *MOVES, *PREDICTED)
 
 
+@job
 def predict_windows_saved_network(
     spark: SparkSession, data_dir: str, *, model: str = "network", length: int = 3
 ) -> DataFrame:
     """Predict signals and move for every complete row that has `length` complete rows before it."""
     outputs = (*SIGNALS, *MOVES)
     predict = load_table_model(MODEL_WEIGHTS.read(spark, data_dir), model, INPUTS, length, outputs)
-    windows = sliding_windows(complete_tracks(spark, data_dir), INPUTS, INPUTS, length, include_last=True)
+    windows = sliding_windows(complete_tracks(spark, data_dir), INPUTS, INPUTS, length, include_last=True).rows
     predicted = windows.withColumn("outputs", map_matrix(predict, F.flatten(F.concat("x", "y"))))
     return predicted.withColumns(_named_outputs(outputs)).select("row_id", "vessel_id", *outputs)

@@ -9,21 +9,24 @@ from wakeline.operators.scoring import PREDICTED
 from wakeline.operators.skew import lookup
 from wakeline.operators.statistics import describe
 from wakeline.operators.tracks import VESSEL, last_positions
+from wakeline.registry import job
 from wakeline.session import materialize, output_folder
 from wakeline.sources.store import Store
 from wakeline.sources.submissions import read_submission, write_named_submissions
 from wakeline.sources.tables import OBSERVED_POSITIONS, REPORTS, REQUESTS, SAMPLE_SUBMISSION, SUBMISSIONS
 
 
+@job
 def submit_last_position_forecast(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Answer every required id with its vessel's last reported position; return the submission as written."""
     positions = last_positions(REPORTS.read(spark, data_dir)).select(*VESSEL, "longitude", "latitude")
     forecast = lookup(REQUESTS.read(spark, data_dir), positions.toDF(*VESSEL, *PREDICTED), VESSEL)
     aligned = publishing.align(SAMPLE_SUBMISSION.read(spark, data_dir), forecast.select("request_id", *PREDICTED))
-    _, path = publishing.publish(publishing.wrapped(aligned), output_folder(spark, output))
-    return read_submission(spark, path)
+    published = publishing.publish(publishing.wrapped(aligned), output_folder(spark, output))
+    return read_submission(spark, published.path)
 
 
+@job
 def align_submissions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Fit each submission to the observed ids, wrap its coordinates, and write it to its own CSV folder."""
     submissions = publishing.wrapped(SUBMISSIONS.read(spark, data_dir))
@@ -32,6 +35,7 @@ def align_submissions(spark: SparkSession, data_dir: str, *, output: str | None
     return aligned
 
 
+@job
 def submission_null_gate(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Count each submission's missing values, and publish as CSV only the submissions that have none.
 
@@ -44,11 +48,13 @@ def submission_null_gate(spark: SparkSession, data_dir: str, *, output: str | No
     return counts
 
 
+@job
 def describe_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize both predicted coordinates of each submission, with exact quartiles."""
     return describe(SUBMISSIONS.read(spark, data_dir), ["submission_name"], PREDICTED)
 
 
+@job
 def preview_submissions(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:
     """Show each submission's first and last `rows` rows by id; `place` counts inward from either end."""
     submissions, columns = SUBMISSIONS.read(spark, data_dir), ["request_id", *PREDICTED]

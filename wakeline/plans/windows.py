@@ -14,7 +14,8 @@ from wakeline.operators.skew import lookup
 from wakeline.operators.staging import WindowSet, WindowSpec, ensure_stage, window_lengths
 from wakeline.operators.tracks import TRACK_ORDER, VESSEL, last_rows, track_lengths, tracks
 from wakeline.operators.windows import sliding_windows, window_counts, with_id_ranges
-from wakeline.plans.features import track_features
+from wakeline.plans.features import stacked_rows
+from wakeline.registry import job
 from wakeline.session import materialize
 from wakeline.sources.store import Store
 from wakeline.sources.tables import REPORTS, REQUESTS
@@ -25,6 +26,7 @@ def staged_windows(spark: SparkSession, data_dir: str, spec: WindowSpec, stage:
     return ensure_stage(Store.at(spark, stage), reports, requests, spec)[0]
 
 
+@job
 def prepare_training_windows(
     spark: SparkSession,
     data_dir: str,
@@ -44,6 +46,7 @@ def prepare_training_windows(
     return staged_windows(spark, data_dir, spec, stage).windows
 
 
+@job
 def prepare_absolute_windows(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +62,7 @@ def prepare_absolute_windows(
     return staged_windows(spark, data_dir, spec, stage).windows
 
 
+@job
 def resume_staged_windows(spark: SparkSession, data_dir: str, *, stage: str | None = None) -> DataFrame:
     """Rehearse restarts on an empty stage folder, and report what each of five runs found and left.
 
@@ -84,21 +88,21 @@ def resume_staged_windows(spark: SparkSession, data_dir: str, *, stage: str | No
     return spark.createDataFrame(runs, f"run_no int, window_length int, outcome string, {counts}")
 
 
+@job
 def multi_step_windows(spark: SparkSession, data_dir: str, *, length: int = 8, target_length: int = 3) -> DataFrame:
     """Cut the raw tracks into windows of `length` input rows and `target_length` target rows."""
-    numbered = tracks(REPORTS.read(spark, data_dir)).numbered("row_no")
-    return sliding_windows(numbered, MEASUREMENTS, MEASUREMENTS, length, target_length).select(
-        "vessel_id", (F.col("row_no") - length).alias("start_no"), "first_id", F.col("report_id").alias("target_id"), "x", "y"
-    )
+    windows = sliding_windows(tracks(REPORTS.read(spark, data_dir)), MEASUREMENTS, MEASUREMENTS, length, target_length)
+    return windows.rows.select("vessel_id", "start_no", "first_id", F.col("report_id").alias("target_id"), "x", "y")
 
 
 def complete_tracks(spark: SparkSession, data_dir: str) -> Ordered:
-    return Ordered.of(track_features(spark, data_dir), VESSEL, features.ROW_ORDER).where(F.col("complete"))
+    return features.move_features(stacked_rows(spark, data_dir)).where(F.col("complete"))
 
 
+@job
 def next_step_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each complete row's unscaled inputs with the next complete row's signals and differences."""
-    return sliding_windows(complete_tracks(spark, data_dir), features.INPUTS, features.OUTPUTS, 1).select(
+    return sliding_windows(complete_tracks(spark, data_dir), features.INPUTS, features.OUTPUTS, 1).rows.select(
         F.col("first_id").alias("row_id"),
         "vessel_id",
         F.col("row_id").alias("target_id"),
@@ -107,11 +111,13 @@ def next_step_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def window_index(spark: SparkSession, data_dir: str, *, length: int = 32, target_length: int = 1) -> DataFrame:
     """List each vessel's range of window ids, and the vessels too short to give a window."""
     return with_id_ranges(window_counts(REPORTS.read(spark, data_dir), length, target_length))
 
 
+@job
 def drop_short_tracks(
     spark: SparkSession, data_dir: str, *, length: int = 32, target_length: int = 1, output: str | None = None
 ) -> DataFrame:
@@ -124,6 +130,7 @@ def drop_short_tracks(
     return lookup(positions, kept, VESSEL, "inner").select(*positions.columns, "track_length")
 
 
+@job
 def forecast_seed_windows(spark: SparkSession, data_dir: str, *, length: int = 16) -> DataFrame:
     """Gather each requested vessel's last `length` reports, its last position and its number of requests."""
     row = F.struct(*TRACK_ORDER, *COORDINATES, vector(MEASUREMENTS).alias("state"))
@@ -142,6 +149,7 @@ def forecast_seed_windows(spark: SparkSession, data_dir: str, *, length: int = 1
     )
 
 
+@job
 def ordered_split_and_folds(spark: SparkSession, data_dir: str, *, folds: int = splits.DEFAULT_FOLDS) -> DataFrame:
     """Number all reports track after track; mark the last 20, 10 and 5 percent, and contiguous folds."""
     reports = REPORTS.read(spark, data_dir)
@@ -151,6 +159,7 @@ def ordered_split_and_folds(spark: SparkSession, data_dir: str, *, folds: int =
     return splits.with_row_number(reports).select("report_id", "row_no", *holdouts, fold)
 
 
+@job
 def random_holdout_split(
     spark: SparkSession, data_dir: str, *, share: float = splits.RANDOM_HOLDOUT_SHARE, seed: int = splits.DEFAULT_SEED
 ) -> DataFrame:
@@ -159,6 +168,7 @@ def random_holdout_split(
     return splits.with_random_subset(reports, share=share, seed=seed)
 
 
+@job
 def recency_weighted_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the reports of each vessel's five latest reporting dates, weighting the most recent highest."""
     dated = REPORTS.read(spark, data_dir).select("report_id", *VESSEL, calendar_date("report_time").alias("report_date"))

@@ -12,6 +12,7 @@ from wakeline.operators.cleaning import drop_moored
 from wakeline.operators.deliveries import OK, REPORT_FIELDS, REPORT_NUMBERS, judge_report_lines
 from wakeline.operators.scaling import column_statistics
 from wakeline.operators.tracks import STATE, VESSEL, last_good_positions, last_known_values
+from wakeline.registry import job
 from wakeline.session import materialize
 from wakeline.sources.tables import OBSERVED_POSITIONS, REPORT_LINES, REPORTS, REQUESTS, SUBMISSIONS
 from wakeline.sources.text_files import stream_text_lines
@@ -19,12 +20,21 @@ from wakeline.streaming import steps
 from wakeline.streaming.runner import StreamRun
 
 
-def stream_ingest_reports(spark: SparkSession, data_dir: str, *, deliveries: str | None = None, **shared) -> DataFrame:
+@job
+def stream_ingest_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: str | None = None,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Append each distinct sound report line to the table `reports`, and each damaged one to `quarantine`.
 
     Reads the text files arriving in the folder `deliveries`, or else the table of collected lines.
     """
-    run = StreamRun(spark, data_dir, **shared)
+    run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     lines = stream_text_lines(spark, deliveries, run.files_per_batch) if deliveries else run.read(REPORT_LINES)
     judged = judge_report_lines(lines).withColumns(
         # The state store compares bytes, and adding zero turns -0.0 into 0.0.
@@ -35,22 +45,46 @@ def stream_ingest_reports(spark: SparkSession, data_dir: str, *, deliveries: str
     return run.commit_batches(unseen.unionByName(judged.where(~sound)), steps.sort_out_lines).appended("reports")
 
 
-def stream_last_known_state(spark: SparkSession, data_dir: str, **shared) -> DataFrame:
+@job
+def stream_last_known_state(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Keep each vessel's last known values current. A late report fills only what newer ones lack."""
-    run = StreamRun(spark, data_dir, **shared)
+    run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     return run.upsert(last_known_values(run.read(REPORTS), STATE), "states", VESSEL)
 
 
-def stream_previous_position(spark: SparkSession, data_dir: str, **shared) -> DataFrame:
+@job
+def stream_previous_position(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Keep each report's previous position and the seconds since, correcting them when late reports arrive."""
-    run = StreamRun(spark, data_dir, **shared)
+    run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     linked = run.commit_batches(run.read(REPORTS), steps.link_positions).upserted("features", ["report_id"])
     return linked.select("report_id", "vessel_id", "previous_id", "previous_lat", "previous_lon", "elapsed_seconds")
 
 
-def stream_rolling_speed(spark: SparkSession, data_dir: str, **shared) -> DataFrame:
+@job
+def stream_rolling_speed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Keep each moving vessel's mean speed in knots over 72-hour spans that start at every midnight."""
-    run = StreamRun(spark, data_dir, **shared)
+    run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     spans = drop_moored(run.read(REPORTS)).groupBy(*VESSEL, F.window("report_time", "3 days", "1 day")).agg(
         F.count("*").alias("reports"), F.count(ais.knots()).alias("speeds"), F.avg(ais.knots()).alias("avg_knots")
     )
@@ -58,30 +92,62 @@ def stream_rolling_speed(spark: SparkSession, data_dir: str, **shared) -> DataFr
     return run.upsert(speeds, "speeds", [*VESSEL, "span_start"])
 
 
-def stream_track_segments(spark: SparkSession, data_dir: str, **shared) -> DataFrame:
+@job
+def stream_track_segments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Keep each track split at silences of over 20 days. A late report may extend a segment or join two."""
-    run = StreamRun(spark, data_dir, **shared)
+    run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     return run.commit_batches(run.read(REPORTS), steps.merge_segments).upserted("segments", VESSEL)
 
 
-def stream_scaler_statistics(spark: SparkSession, data_dir: str, **shared) -> DataFrame:
+@job
+def stream_scaler_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Keep the scaler parameters of the raw measurements current without rereading the history."""
-    run = StreamRun(spark, data_dir, **shared)
+    run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     statistics = column_statistics(run.read(REPORTS), ais.MEASUREMENTS)
     store = run.commit_batches(statistics, lambda batch, _: {"scaler": batch}, "complete")
     return store.latest("scaler").drop("minmax_scale")
 
 
-def stream_submission_scores(spark: SparkSession, data_dir: str, **shared) -> DataFrame:
+@job
+def stream_submission_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Keep running scores while forecasts and observed positions both arrive, in any order."""
-    run = StreamRun(spark, data_dir, **shared)
+    run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     arrivals = run.read(SUBMISSIONS).unionByName(run.read(OBSERVED_POSITIONS), allowMissingColumns=True)
     return run.commit_batches(arrivals, steps.add_scores).latest("scores").drop("cost_km")
 
 
-def stream_answer_requests(spark: SparkSession, data_dir: str, **shared) -> DataFrame:
+@job
+def stream_answer_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Answer each arriving request with its vessel's last good position: `ok`, `stale` or `unknown`."""
-    run = StreamRun(spark, data_dir, **shared)
+    run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     positions = materialize(last_good_positions(REPORTS.read(spark, data_dir)))
     store = run.commit_batches(run.read(REQUESTS), lambda batch, _: {"answers": steps.answer(batch, positions)})
     return store.appended("answers")
