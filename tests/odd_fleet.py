@@ -50,7 +50,7 @@ TRACK_LENGTHS = {
     "just enough": 34,
     "stuck": 60,
     "adrift": 20,
-    "～": 45,
+    "\uff5e": 45,
     "\U0001f6a2": 45,
 }
 
@@ -93,7 +93,7 @@ def reports(draw: random.Random) -> list[dict]:
 def requests(draw: random.Random, history: list[dict]) -> list[dict]:
     """Most requests follow their vessel's reports; a few fall among them, and ids collide with report ids."""
     rows = []
-    wanted = {"busy": 70, "Busy": 5, "mute": 3, "one": 2, "eight": 4, "stuck": 15, "adrift": 2, "unheard": 3, "～": 6}
+    wanted = {"busy": 70, "Busy": 5, "mute": 3, "one": 2, "eight": 4, "stuck": 15, "adrift": 2, "unheard": 3, "\uff5e": 6}
     for vessel, count in wanted.items():
         times = [row["report_time"] for row in history if row["vessel_id"] == vessel] or [START]
         for _ in range(count):
@@ -152,18 +152,19 @@ def report_files(history: list[dict]) -> dict[str, list[str]]:
     good = dict(zip(fields, "2024-03-10 02:30:00|1.5|1023|-0|511||x y|NaN|181|new|".split("|")))
     bad_times = ["2024-02-30 00:00:00", "2024-03-10 24:00:00", "2024-03-10 02:30:60", "0000-01-01 00:00:00", ""]
     bad_times += ["2024-03-10T02:30:00", "2024-03-10 02:30:00.1234567", " 2024-03-10 02:30:00", "2024-03-10 02:30:00."]
-    bad_numbers = ["1e3", "+1", ".5", "1.", " 1", "nan", "Infinity", "٣", "1 ", "1d"]
+    leap_day = "2024-02-29 23:59:59.5"
+    bad_numbers = ["1e3", "+1", ".5", "1.", " 1", "nan", "Infinity", "\u0663", "1\u2028", "1d"]
     return {
-        "a.csv": [header, line(good), "", header, line(good | {"rot": "0.0", "latitude": ""}), *map(line, history[:30])],
+        "a.csv": [header, line(good), "", header, *map(line, [good | {"rot": "0.0", "latitude": ""}, *history[:30]])],
         "b.csv": [text + "\r" for text in (header, "", line(good), line(good) + "\r", line(good) + "|", "cut|line")],
-        "c.csv": [line(good | {"report_time": time, "vessel_id": ""}) for time in [*bad_times, "2024-02-29 23:59:59.5"]],
+        "c.csv": [line(good | {"report_time": time, "vessel_id": ""}) for time in [*bad_times, leap_day]],
         "d.csv": [line(good | {"sog": number}) for number in bad_numbers] + ["\r\r", "Time|", "x" * 3000, "x" * 3000],
         "e.csv": [line(row | {"cog": 1.0}) for row in history[20:40]] + [line(good | {"eta_raw": "NaN"})] * 30,
     }
 
 
 REQUEST_FILES = {
-    "a.csv": ["ID,vesselId,time,scaling_factor", "7,v,2024-05-13 00:00:00,NaN", "007,v,2024-03-10 02:30:00.25,0.3\r", ""],
+    "a.csv": ["ID,vesselId,time,scaling_factor", "7,v,2024-05-13 00:00:00,NaN", "007,v,2024-03-10 02:30:00.25,1\r", ""],
     "b.csv": ["7,w,2024-05-13 00:00:00,1"] * 30 + ["8,,2024-05-13 00:00:00,1", "8,v,2024-13-01 00:00:00,1", "8,v"],
     "c.csv": [f"{number},v,2024-05-13 00:00:00,1" for number in ("-1", "1.0", "", "9" * 18, "9" * 19, "id")],
     "d.csv": [f"8,v,2024-05-13 00:00:00,{factor}" for factor in ("", "-0.3", ".3", "0.3,", "0.25")],
@@ -171,7 +172,7 @@ REQUEST_FILES = {
 _HEADER = "ID,longitude_predicted,latitude_predicted"
 SUBMISSION_FILES = {
     "sound.csv": ["", _HEADER + "\r", "7,-.5,1.2e+01\r", "8,,NaN", "+9,1.,1E3"] + ["1,2,3"] * 40,
-    "reordered.csv": ["latitude_predicted,ID,extra,longitude_predicted", "1,2,3,4"],
+    "reordered.csv": ["latitude_predicted,ID,extra,longitude_predicted", "1,12.0,3,4"],
     "ragged.csv": [_HEADER, "1,2", "x,2,3,4", "1,2,north"],
     "text.csv": [_HEADER + ",", "1,2,3,note", "1,2,nan,4", "1,.,3,4"],
     "unnamed.csv": [_HEADER + ",", "1,2,3,note"],
@@ -187,7 +188,7 @@ def write(folder: Path) -> str:
     draw = random.Random(5)
     history = reports(draw)
     asked, observed = requests(draw, history), observed_positions(draw)
-    homes = [None, "nan", "", "Oslo", "oslo ", "Ålesund", "Ålesund", "～", "\U0001f6a2"]
+    homes = [None, "nan", "", "Oslo", "oslo ", "Ålesund", "A\u030alesund", "\uff5e", "\U0001f6a2"]
     register = [
         {"vessel_id": vessel, "shipping_line_id": draw.choice([None, "l1", "l2"]), "home_port": home}
         | {name: draw.choice([None, NAN, 10.0, 2000.0]) for name in ("ceu", "dwt", "gt", "nt", "breadth")}

@@ -78,7 +78,9 @@ class ForestSettings:
         )
 
 
-def with_feature_vector(rows: DataFrame, features: Sequence[str], fills: Mapping[str, float] | None = None) -> DataFrame:
+def with_feature_vector(
+    rows: DataFrame, features: Sequence[str], fills: Mapping[str, float] | None = None
+) -> DataFrame:
     """Add the MLlib column `features`. A null becomes its feature's value in `fills`, else `MISSING`."""
     filled = [F.coalesce(name, F.lit((fills or {}).get(name, MISSING))) for name in features]
     return rows.withColumn("features", array_to_vector(vector(filled)))

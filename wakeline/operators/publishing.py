@@ -91,7 +91,7 @@ def publish(forecast: DataFrame, folder: str) -> Published:
 
 def null_counts(submissions: DataFrame) -> DataFrame:
     """Per `submission_name`: its rows, the missing values of each column, and `passed` if there are none."""
-    counted = {"null_ids": "request_id", "null_longitudes": "longitude_predicted", "null_latitudes": "latitude_predicted"}
+    counted = dict(zip(("null_ids", "null_longitudes", "null_latitudes"), ("request_id", *PREDICTED)))
     return submissions.groupBy("submission_name").agg(
         F.count("*").alias("total_rows"),
         *[F.count_if(F.isnull(column)).alias(name) for name, column in counted.items()],

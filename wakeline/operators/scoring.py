@@ -66,7 +66,9 @@ def with_sphere_error(pairs: DataFrame) -> DataFrame:
 def per_coordinate(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Two rows per complete pair, one per `target`, with its `actual` and `predicted` value and `error`."""
     sides = [
-        F.struct(F.lit(name).alias("target"), F.col(name).alias("actual"), F.col(f"{name}_predicted").alias("predicted"))
+        F.struct(
+            F.lit(name).alias("target"), F.col(name).alias("actual"), F.col(f"{name}_predicted").alias("predicted")
+        )
         for name in COORDINATES
     ]
     rows = pairs.where(all_present(PAIR_COORDINATES)).select(*keep, F.inline(F.array(*sides)))
@@ -94,7 +96,8 @@ def leaderboard(submissions: DataFrame, observed: DataFrame) -> DataFrame:
     scores = geodesic_scores(submissions.join(observed, "request_id", "left"), [name])
     answers = pair_up(submissions, observed).groupBy(name).agg(F.count_distinct("request_id").alias("answered"))
     unanswered = (observed.agg(F.count("*")).scalar() - F.zeroifnull("answered")).alias("unanswered")
-    return with_place(scores.join(answers, name, "left").select(name, "scored_pairs", "bad_pairs", unanswered, "score_km"))
+    board = scores.join(answers, name, "left").select(name, "scored_pairs", "bad_pairs", unanswered, "score_km")
+    return with_place(board)
 
 
 def score(solution: DataFrame, submission: DataFrame, row_id_column_name: str) -> float | None:

@@ -116,11 +116,11 @@ def build_windows(reports: DataFrame, requests: DataFrame, spec: WindowSpec) ->
     layout = LAYOUTS[spec.layout]
     tracks = layout.build(features.stack(reports, requests))
     rows = materialize(tracks.rows)
-    training = rows.where(layout.trainable)
+    reported, training = rows.where(~features.is_request()), rows.where(layout.trainable)
     statistics, ranges = run_concurrently(
         reports.sparkSession,
         lambda: materialize(column_statistics(training, layout.scaled)),
-        lambda: with_id_ranges(window_counts(training, spec.length, spec.target_length)),
+        lambda: with_id_ranges(window_counts(reported, spec.length, spec.target_length, layout.trainable)),
     )
     scaler = Scaler.from_statistics(statistics, spec.scaler)
     total, dropped = ranges.agg(F.zeroifnull(F.sum("windows")), F.count_if("dropped")).first()

@@ -130,7 +130,7 @@ def pairwise_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame
         F.sum("n").cast("bigint").alias("pairs"), F.when(varies, coefficient).alias("correlation")
     )
     every_feature = F.explode(F.lit(list(features)))
-    every_pair = rows.sparkSession.range(1).select(every_feature.alias("feature_a")).withColumn("feature_b", every_feature)
+    every_pair = rows.sparkSession.range(1).select(every_feature.alias("feature_a"), every_feature.alias("feature_b"))
     return every_pair.join(measured, ["feature_a", "feature_b"], "left").fillna({"pairs": 0})
 
 

@@ -62,7 +62,7 @@ def enriched_rows(reports: DataFrame, vessels: DataFrame, ports: DataFrame) -> D
     fleet = materialize(moving.select(*VESSEL).distinct().join(distinct_register(vessels), list(VESSEL), "left"))
     labels = label_counts(fleet, vessel_codes).unionByName(label_counts(moving, ["port_id"]))
     dictionary = materialize(build_dictionary(labels))
-    rows = with_previous_position(moving.select(*VESSEL, *TRACK_ORDER, "cog", "sog", "heading", "port_id", *COORDINATES))
+    rows = with_previous_position(moving.drop("rot", "navstat", "eta_raw"))
     rows = lookup(rows, encode(fleet, dictionary, vessel_codes).drop("shipping_line_id", "home_port"), VESSEL)
     rows = lookup(encode(rows, dictionary, {"port_id": "port_code"}), ports.drop("port_name"), ["port_id"])
     return rows.select(*VESSEL, *TRACK_ORDER, *ENRICHED_FEATURES, *COORDINATES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.arguments import require_count
 from wakeline.functions.numeric import vector
 from wakeline.operators.ordered import Ordered, total
-from wakeline.operators.tracks import VESSEL, track_lengths
+from wakeline.operators.tracks import VESSEL
 from wakeline.session import materialize
 
 
@@ -49,10 +49,11 @@ def sliding_windows(
     )
 
 
-def window_counts(rows: DataFrame, length: int, target_length: int = 1) -> DataFrame:
-    """Per vessel: its row count `reports`, how many `windows` that gives, and `dropped` if none."""
+def window_counts(rows: DataFrame, length: int, target_length: int = 1, usable: str = "true") -> DataFrame:
+    """Per vessel: its `reports` that meet the condition `usable`, the `windows` they give, and `dropped` if none."""
+    counts = rows.groupBy(*VESSEL).agg(F.count_if(F.expr(usable)).alias("reports"))
     windows = F.greatest(F.col("reports") - (length + target_length), F.lit(0))
-    return track_lengths(rows, "reports").withColumns({"windows": windows, "dropped": windows == 0})
+    return counts.withColumns({"windows": windows, "dropped": windows == 0})
 
 
 def with_id_ranges(counts: DataFrame) -> DataFrame:

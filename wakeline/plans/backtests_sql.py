@@ -1,7 +1,7 @@
-"""What the backtest of the baseline returns, in DuckDB SQL."""
+"""What the backtests return for the last-position baseline, in DuckDB SQL."""
 
 from wakeline.functions.geo_sql import great_circle_km
-from wakeline.sources.tables_sql import POSITIONED_REPORTS
+from wakeline.sources.tables_sql import NEWEST_FIRST, POSITIONED_REPORTS
 
 LAST_POSITION_BACKTEST = f"""
 WITH source AS (
@@ -18,3 +18,19 @@ SELECT cutoff::DATE AS cutoff_date, horizon_day, count(*) AS targets, count(km)
     avg(km) * [0.3, 0.25, 0.2, 0.15, 0.1][horizon_day] AS score_km
 FROM errors GROUP BY cutoff, horizon_day
 """
+
+LAST_DAYS_BASELINE = f"""
+WITH dated AS (
+    SELECT *, 5 - ((SELECT max(report_time)::DATE FROM ais_train) - report_time::DATE) AS horizon_day
+    FROM {POSITIONED_REPORTS}
+), source AS (
+    SELECT * FROM dated WHERE horizon_day < 1
+    QUALIFY row_number() OVER ({NEWEST_FIRST}) = 1 AND bool_or(navstat IS DISTINCT FROM 5) OVER (PARTITION BY vessel_id)
+), errors AS (
+    SELECT [0.3, 0.25, 0.2, 0.15, 0.1][target.horizon_day] AS weight,
+        {great_circle_km("source.latitude", "source.longitude", "target.latitude", "target.longitude")} AS km
+    FROM dated target JOIN source USING (vessel_id) WHERE target.horizon_day >= 1
+)
+SELECT 'last_position' AS model_name, count(*) AS targets, median(km) AS median_km, avg(km * weight) AS score_km
+FROM errors
+"""

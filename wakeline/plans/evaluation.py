@@ -93,7 +93,8 @@ def score_by_horizon_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_forecast_vessels(spark: SparkSession, data_dir: str, *, vessels: int = 10) -> DataFrame:
     """Find the vessels that add most to each submission's weighted error, with their shipping lines."""
     errors = scoring.with_sphere_error(_pairs(spark, data_dir))
-    costs = materialize(errors.groupBy(NAME, *VESSEL).agg(F.count("*").alias("pairs"), F.sum("cost_km").alias("cost_km")))
+    costs = errors.groupBy(NAME, *VESSEL).agg(F.count("*").alias("pairs"), F.sum("cost_km").alias("cost_km"))
+    costs = materialize(costs)
     order = [F.round("cost_km", scoring.RANKED_DECIMALS).desc(), F.asc("vessel_id")]
     totals = costs.groupBy(NAME).agg(F.sum("cost_km").alias("total_km"))
     lines = VESSELS.read(spark, data_dir).select(*VESSEL, "shipping_line_id").distinct()

@@ -86,7 +86,8 @@ def rolling_speed_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each report the mean of its vessel's previous speeds, in knots, over the trailing 72 hours."""
     lagged = tracks(REPORTS.read(spark, data_dir)).lag(prev_knots=ais.knots()).rows
     speeds = lagged.select("report_id", "vessel_id", "report_time", "prev_knots")
-    return with_trailing_mean(speeds, "prev_knots", SPEED_SPAN_DAYS, mean="avg_knots_3d", count="speeds").drop("report_time")
+    averaged = with_trailing_mean(speeds, "prev_knots", SPEED_SPAN_DAYS, mean="avg_knots_3d", count="speeds")
+    return averaged.drop("report_time")
 
 
 @job

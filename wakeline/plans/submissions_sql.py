@@ -4,7 +4,9 @@ from wakeline.functions.geo_sql import wrap
 from wakeline.plans.features_sql import cells, each
 from wakeline.sources.tables_sql import NEWEST_FIRST, REPORTS, SUBMISSIONS
 
-LAST_POSITIONS = f"(SELECT vessel_id, latitude, longitude FROM {REPORTS} QUALIFY row_number() OVER ({NEWEST_FIRST}) = 1)"
+LAST_POSITIONS = f"""(
+    SELECT vessel_id, latitude, longitude FROM {REPORTS} QUALIFY row_number() OVER ({NEWEST_FIRST}) = 1
+)"""
 
 LAST_POSITION_FORECAST = f"""
 SELECT request_id, {wrap("longitude", 180)} AS longitude_predicted, {wrap("latitude", 90)} AS latitude_predicted

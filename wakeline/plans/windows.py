@@ -171,7 +171,8 @@ def random_holdout_split(
 @job
 def recency_weighted_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the reports of each vessel's five latest reporting dates, weighting the most recent highest."""
-    dated = REPORTS.read(spark, data_dir).select("report_id", *VESSEL, calendar_date("report_time").alias("report_date"))
+    date = calendar_date("report_time").alias("report_date")
+    dated = REPORTS.read(spark, data_dir).select("report_id", *VESSEL, date)
     latest = top_rows(dated.drop("report_id").distinct(), VESSEL, [F.desc("report_date")], len(DAY_WEIGHTS), "place")
     recency = F.col("place") - 1
     return lookup(dated, latest, [*VESSEL, "report_date"], "inner").select(

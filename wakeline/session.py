@@ -1,9 +1,11 @@
 """The Spark session, its shared working folder, and running independent actions side by side."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -60,13 +62,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Apply a Spark action to each item at the same time, so that short jobs fill the cluster together."""
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that short jobs fill the cluster together.
+
+    Returns their results in order. After a failure, the actions that have not started are cancelled.
+    """
+    in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        return list(pool.map(operator.call, in_job_group))
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time and return their results in order."""
-    return map_concurrently(spark, lambda action: action(), actions)
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Apply a Spark action to all items at the same time."""
+    return run_concurrently(spark, *[partial(action, item) for item in items])

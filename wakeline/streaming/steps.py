@@ -58,7 +58,8 @@ def _possible_neighbours(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     dates = [row.report_date for row in touched.select("report_date").distinct().collect()]
     same_date = stored.where(~F.col("day_edge") & F.col("report_date").isin(dates)).select(arrivals.columns)
     inner = lookup(same_date, touched, touched.columns, "left_semi")
-    edges = lookup(stored.where("day_edge").select(arrivals.columns), touched.select(*VESSEL).distinct(), VESSEL, "left_semi")
+    vessels = touched.select(*VESSEL).distinct()
+    edges = lookup(stored.where("day_edge").select(arrivals.columns), vessels, VESSEL, "left_semi")
     return inner.unionByName(edges).withColumn("is_new", F.lit(False))
 
 
