@@ -93,7 +93,8 @@ def reports(draw: random.Random) -> list[dict]:
 def requests(draw: random.Random, history: list[dict]) -> list[dict]:
     """Most requests follow their vessel's reports; a few fall among them, and ids collide with report ids."""
     rows = []
-    wanted = {"busy": 70, "Busy": 5, "mute": 3, "one": 2, "eight": 4, "stuck": 15, "adrift": 2, "unheard": 3, "\uff5e": 6}
+    wanted = {"busy": 70, "Busy": 5, "mute": 3, "one": 2, "eight": 4, "stuck": 15, "adrift": 2}
+    wanted |= {"unheard": 3, "\uff5e": 6}
     for vessel, count in wanted.items():
         times = [row["report_time"] for row in history if row["vessel_id"] == vessel] or [START]
         for _ in range(count):

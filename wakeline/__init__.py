@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Task code travels inside its closure, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
