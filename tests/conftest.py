@@ -44,7 +44,7 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the paths meant for large ones: sliced groups and salted joins."""
+    """Make small inputs take the paths meant for large ones: sliced groups and split joins."""
     with session_settings(spark, {SLICE_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "0"}):
         yield
 

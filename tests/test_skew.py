@@ -70,3 +70,13 @@ def test_lookup_equals_a_join(spark, either_path, how):
     rows = skewed(spark, 900).withColumn("key", F.nullif("key", F.lit(7)))
     table = spark.range(-1, 20).select(F.col("id").alias("key"), F.col("id").cast("string").alias("label"))
     assert_same_rows(lookup(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
+
+
+def test_copies_of_one_row_are_joined_without_meeting_in_one_task(spark, as_if_huge):
+    rows = skewed(spark, 6000).select(F.col("key").cast("int"))
+    table = spark.range(-1, 50).withColumnRenamed("id", "key")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        per_task = lookup(rows, table, ["key"], "inner").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in per_task) == 6000
+    assert max(count for _, count in per_task) < 2000

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from wakeline.operators.encoding import encode
 from wakeline.operators.splits import with_random_subset
+from wakeline.operators.staging import WindowSpec, ensure_stage
 from wakeline.plans.states import label_codes
 from wakeline.plans.windows import prepare_training_windows, random_holdout_split
 from wakeline.sources.store import Store
-from wakeline.sources.tables import REPORTS
+from wakeline.sources.tables import REPORTS, REQUESTS
 
 
 @pytest.mark.parametrize(
@@ -30,12 +31,13 @@ def test_window_kinds(spark, odd_dir, kind, rows_in, rows_out):
 
 
 def test_a_stage_is_complete_left_untouched_by_reuse_and_rebuilt_when_damaged(spark, odd_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+
     def files_after_run():
-        prepare_training_windows(spark, odd_dir, stage=str(tmp_path))
+        ensure_stage(store, REPORTS.read(spark, odd_dir), REQUESTS.read(spark, odd_dir), WindowSpec())
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
 
     assert files_after_run() == files_after_run()
-    store = Store(spark, str(tmp_path))
     assert set(store.newest().schemas) == {"windows", "scaler", "forecast_rows", "positions"}
     with_windows = store.latest("windows").select("vessel_id").distinct().count()
     reporting = REPORTS.read(spark, odd_dir).select("vessel_id").distinct().count()

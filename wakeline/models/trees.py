@@ -25,7 +25,7 @@ from wakeline.session import map_concurrently, materialize
 # MLlib's trees take no nulls. A value below all real ones lets them split the missing off.
 MISSING = -1e9
 # Fewer rows per task cost more in scheduling than they gain; more would not stay cached.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 2_000_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 35_000, 2_000_000
 # This bounds the size of a forest, which has to fit into every task however large the data is.
 MAX_FOREST_LEAVES = 4096
 

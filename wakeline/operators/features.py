@@ -11,6 +11,7 @@ from wakeline.functions import ais
 from wakeline.functions.numeric import all_present, indicator
 from wakeline.functions.temporal import whole_seconds
 from wakeline.operators.ordered import Ordered, Span, earliest, latest, total
+from wakeline.operators.skew import lookup
 from wakeline.operators.tracks import VESSEL, last_rows
 
 REPORT, REQUEST = "report", "request"
@@ -50,14 +51,16 @@ def absolute_features(stacked: DataFrame, order: tuple[str, ...] = STACK_ORDER)
     return ahead.select(*ROW_KEY, F.abs(whole_seconds("row_time", "next_time")).alias("time_diff"), *ais.MEASUREMENTS)
 
 
-def move_features(stacked: DataFrame) -> Ordered:
+def move_features(stacked: DataFrame, vessels: DataFrame | None = None) -> Ordered:
     """The cleaned `INPUTS` and `DIFFERENCES` of every row, and whether it is `complete`.
 
     Status is filled along the track. Speed is in knots, filled with the vessel's mean or else the
-    fleet's. A difference is this row's coordinate minus the next row's.
+    fleet's. A difference is this row's coordinate minus the next row's. With `vessels`, only their rows
+    are built, though the fleet's mean still covers all.
     """
+    wanted = stacked if vessels is None else lookup(stacked, vessels, VESSEL, "left_semi")
     rows = (
-        Ordered.of(stacked, VESSEL, STACK_ORDER)
+        Ordered.of(wanted, VESSEL, STACK_ORDER)
         .with_columns(speed=ais.known_speed(), has_speed=ais.known_speed().isNotNull().cast("int"))
         .lead(next_time="row_time", next_lat="latitude", next_lon="longitude")
         .running(
@@ -107,6 +110,7 @@ def forecast_rows(rows: DataFrame, length: int) -> DataFrame:
 
 def with_split_label(stacked: DataFrame, length: int) -> DataFrame:
     """Add `split_label`: `test` for requests, `both` for seed rows, and `train` for other reports."""
-    seeds = seed_rows(stacked, length).select("origin", "row_id", F.lit(True).alias("_seed"))
-    label = F.when(is_request(), "test").when(F.col("_seed"), "both").otherwise("train")
-    return stacked.join(seeds, ["origin", "row_id"], "left").withColumn("split_label", label).drop("_seed")
+    position = F.struct(*ROW_ORDER)
+    first_seeds = seed_rows(stacked, length).groupBy(*VESSEL).agg(F.min(position).alias("_first_seed"))
+    label = F.when(is_request(), "test").when(position >= F.col("_first_seed"), "both").otherwise("train")
+    return lookup(stacked, first_seeds, VESSEL).withColumn("split_label", label).drop("_first_seed")

@@ -94,7 +94,7 @@ class Cuts:
         hot = find_hot_groups(rows, keys)
         points = rows.where(hot.contains_row).select(_point(keys, order).alias("point"))
         chosen = []
-        if hot.slices:
+        if hot.fingerprints:
             stride = sample_stride(hot.rows_per_slice)
             rank = F.row_number().over(Window.partitionBy("point.group").orderBy("point"))
             sample = points.sample(stride / hot.rows_per_slice, SAMPLE_SEED).withColumn("rank", rank)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import COORDINATES, wrap_latitude, wrap_longitude
 from wakeline.functions.numeric import all_present, finite
 from wakeline.operators.scoring import PREDICTED, SubmissionError
-from wakeline.operators.skew import lookup
+from wakeline.operators.skew import lookup, skew_join
 from wakeline.operators.statistics import QUARTILES, profile
 from wakeline.operators.tracks import VESSEL
 from wakeline.session import materialize
@@ -43,8 +43,9 @@ def align_each(required: DataFrame, submissions: DataFrame) -> DataFrame:
     names = names.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     ids = required.select("request_id", F.pmod(F.hash("request_id"), F.lit(buckets)).alias("_bucket"))
     wanted = ids.join(names, "_bucket").select("submission_name", "request_id")
-    aligned = wanted.join(submissions.withColumn("answered", F.lit(True)), wanted.columns, "left")
-    return aligned.select(*wanted.columns, F.isnotnull("answered").alias("answered"), *PREDICTED)
+    lacking = wanted.join(submissions.select(wanted.columns).distinct(), wanted.columns, "left_anti")
+    given = skew_join(submissions, required, ["request_id"], "left_semi").withColumn("answered", F.lit(True))
+    return lacking.withColumn("answered", F.lit(False)).unionByName(given, allowMissingColumns=True)
 
 
 def align_with_basis(required: DataFrame, forecast: DataFrame) -> DataFrame:

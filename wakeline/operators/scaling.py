@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from wakeline.arguments import require_choice
 
-# Per kind of scaler, the statistics that it subtracts and divides by.
+# Per kind of scaler, what it subtracts and what it divides by, as SQL over `column_statistics`.
 SCALER_KINDS = {
     "standard": ("mean_value", "standard_scale"),
     "minmax": ("min_value", "minmax_scale"),
-    "none": (None, None),
+    "none": ("double(0)", "double(1)"),
 }
 
 
@@ -48,19 +48,15 @@ def column_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 class Scaler:
     """Fitted parameters, which enter plans as literals."""
 
-    center: dict[str, float]
-    scale: dict[str, float]
+    center: dict[str, float | None]
+    scale: dict[str, float | None]
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame, kind: str) -> Self:
-        """Build from `column_statistics`. A feature without values is left as it is."""
+        """Build from `column_statistics`. A feature that had no values to fit scales to null."""
         require_choice("scaler", kind, SCALER_KINDS)
-        center, scale = SCALER_KINDS[kind]
-        fitted = {row.feature: row.asDict() for row in statistics.collect()}
-        return cls(
-            {name: row.get(center) or 0.0 for name, row in fitted.items()},
-            {name: row.get(scale) or 1.0 for name, row in fitted.items()},
-        )
+        fitted = statistics.selectExpr("feature", *SCALER_KINDS[kind]).collect()
+        return cls({name: center for name, center, _ in fitted}, {name: scale for name, _, scale in fitted})
 
     def apply(self, feature: str) -> Column:
         return (F.col(feature) - self.center[feature]) / self.scale[feature]

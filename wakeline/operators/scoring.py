@@ -11,6 +11,7 @@ from wakeline.functions.geodesic import geodesic_metres
 from wakeline.functions.numeric import all_present, finite
 from wakeline.functions.temporal import calendar_date
 from wakeline.operators.ordered import Ordered, Span, total
+from wakeline.operators.skew import skew_join
 from wakeline.session import materialize
 
 PREDICTED = ("longitude_predicted", "latitude_predicted")
@@ -48,7 +49,7 @@ def hold_out_last_days(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def pair_up(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
     """Each forecast with the observation it answers. Repeats pair each time; unknown ids drop out."""
-    return forecasts.join(observed, "request_id")
+    return skew_join(forecasts, observed, ["request_id"], "inner")
 
 
 def is_measurable() -> Column:
@@ -93,8 +94,9 @@ def leaderboard(submissions: DataFrame, observed: DataFrame) -> DataFrame:
     """Per `submission_name`: its `geodesic_scores`, the observed ids left `unanswered`, and its `place`."""
     name = "submission_name"
     # The outer join keeps a submission on the board even if none of its ids is known.
-    scores = geodesic_scores(submissions.join(observed, "request_id", "left"), [name])
-    answers = pair_up(submissions, observed).groupBy(name).agg(F.count_distinct("request_id").alias("answered"))
+    scores = geodesic_scores(skew_join(submissions, observed, ["request_id"]), [name])
+    answered_ids = submissions.select(name, "request_id").distinct().join(observed, "request_id", "left_semi")
+    answers = answered_ids.groupBy(name).agg(F.count("*").alias("answered"))
     unanswered = (observed.agg(F.count("*")).scalar() - F.zeroifnull("answered")).alias("unanswered")
     board = scores.join(answers, name, "left").select(name, "scored_pairs", "bad_pairs", unanswered, "score_km")
     return with_place(board)

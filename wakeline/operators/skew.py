@@ -3,9 +3,9 @@
 Samples only decide how work is divided among tasks. No result depends on them.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,15 +43,15 @@ def fingerprint(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The oversized groups of a table: into how many slices each fingerprint should be split."""
+    """The oversized groups of a table, and the size of the slices into which they should be cut."""
 
     keys: tuple[str, ...]
-    slices: dict[int, int]
+    fingerprints: tuple[int, ...]
     rows_per_slice: int
 
     @property
     def contains_row(self) -> Column:
-        return fingerprint(self.keys).isin(list(self.slices))
+        return fingerprint(self.keys).isin(*self.fingerprints)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
@@ -68,40 +68,55 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     total = sizes.pop(None, 0)
     size = max(least, total // min(SLICES_PER_TASK * tasks, MAX_SLICES))
-    slices = {group: math.ceil(count / size) for group, count in sizes.items() if count > max(size, total / tasks)}
-    return HotGroups(tuple(keys), slices, size)
+    oversized = tuple(group for group, count in sizes.items() if count > max(size, total / tasks))
+    return HotGroups(tuple(keys), oversized, size)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a table with one row per key, however unevenly the rows use the keys.
 
-    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, with the
-    rows of each hot key salted over several tasks and that key's table row copied to each of them.
-    `how` is `left`, `inner`, `left_semi` or `left_anti`.
+    Rows with a hot key stay where they are, and the few table rows for those keys are broadcast to them.
+    Unlike salting, this also spreads exact copies without a random number, which a retried task might
+    draw differently. `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
-    table = materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(table) <= limit:
-        return rows.join(F.broadcast(table), list(on), how)
-    hot = find_hot_groups(rows, on)
-    if not hot.slices:
-        return rows.join(table, list(on), how)
-    salts = F.broadcast(rows.sparkSession.createDataFrame(hot.slices.items(), "_group bigint, _salts int"))
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_group", fingerprint(on)).join(salts, "_group", "left").fillna({"_salts": 1})
-
-    # A salt that depends on content alone sends a row to the same task again after an executor is lost.
-    salt = F.pmod(F.hash(*rows.columns), F.col("_salts"))
-    salted = with_salt_count(rows).select(*rows.columns, salt.alias("_salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    copied = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    size = F.lit(8 * (len(table.columns) + 1))
-    for column in table.schema:
-        if isinstance(column.dataType, StringType) or not isinstance(column.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(size)).first()[0] or 0
+    hot, on = find_hot_groups(rows, on), list(on)
+    if not hot.fingerprints:
+        return rows.join(table, on, how)
+    is_hot = hot.contains_row
+    # Equal keys of different types, such as int and bigint, would have different fingerprints.
+    table = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
+    # One row per hot key, and MAX_SLICES bounds those.
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), on, how)
+    return rows.where(~is_hot).join(table, on, how).unionByName(in_place)
+
+
+@dataclass(frozen=True)
+class MeasuredTable:
+    """A checkpointed table, and whether it was found small enough to broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: "DataFrame | MeasuredTable") -> Self:
+        if isinstance(table, cls):
+            return table
+        table = materialize(table)
+        size = F.lit(8 * (len(table.columns) + 1))
+        for column in table.schema:
+            if isinstance(column.dataType, StringType) or not isinstance(column.dataType, AtomicType):
+                size += F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return cls(table, (table.agg(F.sum(size)).first()[0] or 0) <= limit)
+
+    def part(self, condition: Column, *columns: Column | str) -> Self:
+        """Some of its rows and columns, which need not be measured again."""
+        return replace(self, rows=self.rows.where(condition).select(*columns))
+
+
+def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `skew_join`, but without shuffling the rows if the table turns out to be small."""
+    table = MeasuredTable.of(table)
+    if table.is_small:
+        return rows.join(F.broadcast(table.rows), list(on), how)
+    return skew_join(rows, table.rows, on, how)

@@ -12,12 +12,13 @@ from wakeline.functions.numeric import all_of
 from wakeline.functions.temporal import days, whole_seconds
 from wakeline.operators.cleaning import VALID_RANGES, drop_moored, null_outside_ranges
 from wakeline.operators.encoding import build_dictionary, encode, label_counts
-from wakeline.operators.skew import lookup
+from wakeline.operators.skew import MeasuredTable, lookup
 from wakeline.operators.tracks import (
     PREVIOUS_STATE,
     TRACK_ORDER,
     VESSEL,
     last_known_values,
+    tracks,
     with_previous_position,
     with_previous_state,
     with_trailing_mean,
@@ -38,32 +39,32 @@ def distinct_register(vessels: DataFrame) -> DataFrame:
 
 def enrich(reports: DataFrame, vessels: DataFrame, ports: DataFrame) -> DataFrame:
     """Add the register's and the port's columns, and `vessel_known` and `port_known`."""
-    registered = lookup(reports, distinct_register(vessels).withColumn("vessel_known", F.lit(True)), VESSEL)
-    located = lookup(registered, ports.withColumn("port_known", F.lit(True)), ["port_id"])
-    return located.fillna({"vessel_known": False, "port_known": False})
+    located = lookup(reports, ports.withColumn("port_known", F.lit(True)), ["port_id"])
+    registered = lookup(located, distinct_register(vessels).withColumn("vessel_known", F.lit(True)), VESSEL)
+    return registered.fillna({"vessel_known": False, "port_known": False})
 
 
 def basic_rows(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All reports with the `BASIC_FEATURES`, and per vessel the same features of its last known state."""
-    codes = {"vessel_id": "vessel_code", "port_id": "port_code"}
+    codes = {"port_id": "port_code", "vessel_id": "vessel_code"}
     values = ("cog", "sog", "heading", "previous_lat", "previous_lon", "port_id")
     lagged = materialize(with_previous_position(reports).select(*VESSEL, *TRACK_ORDER, *values, *COORDINATES))
-    dictionary = materialize(build_dictionary(label_counts(reports, codes)))
+    dictionary = MeasuredTable.of(build_dictionary(label_counts(reports, codes)))
     return encode(lagged, dictionary, codes), encode(last_known_values(lagged, values), dictionary, codes)
 
 
 def enriched_rows(reports: DataFrame, vessels: DataFrame, ports: DataFrame) -> DataFrame:
     """The reports of vessels that are not moored, with the `ENRICHED_FEATURES`.
 
-    Register details and their codes are worked out per vessel and joined to the reports once.
+    Register details and their codes are worked out per vessel and joined to the reports in their one shuffle.
     """
     moving = drop_moored(reports)
     vessel_codes = {"vessel_id": "vessel_code", "shipping_line_id": "line_code", "home_port": "home_port_code"}
     fleet = materialize(moving.select(*VESSEL).distinct().join(distinct_register(vessels), list(VESSEL), "left"))
     labels = label_counts(fleet, vessel_codes).unionByName(label_counts(moving, ["port_id"]))
-    dictionary = materialize(build_dictionary(labels))
-    rows = with_previous_position(moving.drop("rot", "navstat", "eta_raw"))
-    rows = lookup(rows, encode(fleet, dictionary, vessel_codes).drop("shipping_line_id", "home_port"), VESSEL)
+    dictionary = MeasuredTable.of(build_dictionary(labels))
+    lagged = tracks(moving).lag(previous_lat="latitude", previous_lon="longitude")
+    rows = lagged.attach(encode(fleet, dictionary, vessel_codes)).rows
     rows = lookup(encode(rows, dictionary, {"port_id": "port_code"}), ports.drop("port_name"), ["port_id"])
     return rows.select(*VESSEL, *TRACK_ORDER, *ENRICHED_FEATURES, *COORDINATES)
 

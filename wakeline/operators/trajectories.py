@@ -29,17 +29,17 @@ def vessel_colors(reports: DataFrame) -> DataFrame:
     return numbered.select(*VESSEL, (F.col("row_no") % PALETTE_SIZE).cast("int").alias("color_index"))
 
 
-def _pieces(rows: Ordered, size: int) -> DataFrame:
+def _pieces(rows: Ordered, size: int, *per_group: str) -> DataFrame:
     """Each group's points in order, gathered into arrays `path` of at most `size`, by `piece_no`."""
-    numbered = rows.numbered("point_no").rows
+    numbered = rows.numbered("point_no").rows.withColumn("piece_no", F.floor(F.col("point_no") / size))
     path = F.sort_array(F.collect_list(F.struct(*TRACK_ORDER, *COORDINATES)))
-    return numbered.groupBy(*rows.keys, F.floor(F.col("point_no") / size).alias("piece_no")).agg(path.alias("path"))
+    return numbered.groupBy(*rows.keys, *per_group, "piece_no").agg(path.alias("path"))
 
 
 def trajectory_lines(reports: DataFrame, piece_points: int) -> DataFrame:
     """Each vessel's coloured line, in consecutive pieces of `piece_points` points."""
-    pieces = _pieces(tracks(reports.dropna(subset=COORDINATES)), piece_points)
-    return lookup(pieces, vessel_colors(reports), VESSEL).select(
+    colored = tracks(reports.dropna(subset=COORDINATES)).attach(vessel_colors(reports))
+    return _pieces(colored, piece_points, "color_index").select(
         "vessel_id",
         "piece_no",
         "color_index",

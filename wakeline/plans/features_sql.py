@@ -167,16 +167,18 @@ SCALER_STATISTICS = """
 _SCALED_CELLS = cells(f"time_diff, {OUTPUTS}")
 
 FEATURE_SCALERS = f"""
-SELECT feature, count(*) AS fitted_rows, {SCALER_STATISTICS},
+SELECT feature, count(value) AS fitted_rows, {SCALER_STATISTICS},
     if(min(value) = max(value), 1, max(value) - min(value)) AS minmax_scale
-FROM (SELECT {_SCALED_CELLS} FROM ({TRACK_FEATURES}) WHERE complete)
+FROM (
+    SELECT feature, if(complete, value, NULL) AS value FROM (SELECT complete, {_SCALED_CELLS} FROM ({TRACK_FEATURES}))
+)
 GROUP BY feature
 """
 
 SCALED_FORECAST_ROWS = f"""
 WITH chosen AS (SELECT * FROM ({TRACK_FEATURES}) WHERE {IS_REQUESTED} QUALIFY origin = 'request' OR {AGE} <= 8)
 SELECT origin, row_id, feature, (value - mean_value) / standard_scale AS standard_value,
-    (value - min_value) / minmax_scale AS minmax_value, value AS restored_value
+    (value - min_value) / minmax_scale AS minmax_value, standard_value * standard_scale + mean_value AS restored_value
 FROM (SELECT origin, row_id, {_SCALED_CELLS} FROM chosen) JOIN ({FEATURE_SCALERS}) USING (feature)
 """
 

@@ -11,7 +11,7 @@ from wakeline.operators import features, splits
 from wakeline.operators.ordered import Ordered, top_rows
 from wakeline.operators.scoring import DAY_WEIGHTS, day_weight
 from wakeline.operators.skew import lookup
-from wakeline.operators.staging import WindowSet, WindowSpec, ensure_stage, window_lengths
+from wakeline.operators.staging import WindowSet, WindowSpec, build_windows, ensure_stage, window_lengths, write_stage
 from wakeline.operators.tracks import TRACK_ORDER, VESSEL, last_rows, track_lengths, tracks
 from wakeline.operators.windows import sliding_windows, window_counts, with_id_ranges
 from wakeline.plans.features import stacked_rows
@@ -21,9 +21,8 @@ from wakeline.sources.store import Store
 from wakeline.sources.tables import REPORTS, REQUESTS
 
 
-def staged_windows(spark: SparkSession, data_dir: str, spec: WindowSpec, stage: str | None) -> WindowSet:
-    reports, requests = REPORTS.read(spark, data_dir), REQUESTS.read(spark, data_dir)
-    return ensure_stage(Store.at(spark, stage), reports, requests, spec)[0]
+def built_windows(spark: SparkSession, data_dir: str, spec: WindowSpec) -> WindowSet:
+    return build_windows(REPORTS.read(spark, data_dir), REQUESTS.read(spark, data_dir), spec)
 
 
 @job
@@ -40,10 +39,11 @@ def prepare_training_windows(
     """Stage scaled windows of the cleaned features, with the next signals and differences as targets.
 
     `kind` is `basic`, `n_in_1_out` or `n_in_m_out`; `scaler` is `standard`, `minmax` or `none`. The stage
-    also holds the scaler, the rows that forecasts start from, and the unscaled positions.
+    also holds the scaler, the rows that forecasts start from, and the unscaled positions. It is always
+    built anew; the jobs that train and forecast then reuse it.
     """
     spec = WindowSpec("moves", *window_lengths(kind, length, target_length), scaler)
-    return staged_windows(spark, data_dir, spec, stage).windows
+    return write_stage(Store.at(spark, stage), built_windows(spark, data_dir, spec)).windows
 
 
 @job
@@ -59,7 +59,7 @@ def prepare_absolute_windows(
 ) -> DataFrame:
     """Stage scaled windows of raw measurements and positions, nulls included, with the next state as target."""
     spec = WindowSpec("absolute", *window_lengths(kind, length, target_length), scaler)
-    return staged_windows(spark, data_dir, spec, stage).windows
+    return write_stage(Store.at(spark, stage), built_windows(spark, data_dir, spec)).windows
 
 
 @job

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import ais
 from wakeline.operators.cleaning import drop_moored
-from wakeline.operators.deliveries import OK, REPORT_FIELDS, REPORT_NUMBERS, judge_report_lines
 from wakeline.operators.scaling import column_statistics
+from wakeline.operators.skew import MeasuredTable
 from wakeline.operators.tracks import STATE, VESSEL, last_good_positions, last_known_values
 from wakeline.registry import job
-from wakeline.session import materialize
 from wakeline.sources.tables import OBSERVED_POSITIONS, REPORT_LINES, REPORTS, REQUESTS, SUBMISSIONS
 from wakeline.sources.text_files import stream_text_lines
 from wakeline.streaming import steps
@@ -36,13 +35,7 @@ def stream_ingest_reports(
     """
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     lines = stream_text_lines(spark, deliveries, run.files_per_batch) if deliveries else run.read(REPORT_LINES)
-    judged = judge_report_lines(lines).withColumns(
-        # The state store compares bytes, and adding zero turns -0.0 into 0.0.
-        {name: F.col(name) + 0.0 for name in REPORT_NUMBERS}
-    )
-    sound = F.col("status") == OK
-    unseen = judged.where(sound).dropDuplicates(list(REPORT_FIELDS))
-    return run.commit_batches(unseen.unionByName(judged.where(~sound)), steps.sort_out_lines).appended("reports")
+    return run.commit_batches(lines, steps.store_new_reports).appended("reports").drop("report_date")
 
 
 @job
@@ -148,6 +141,6 @@ def stream_answer_requests(
 ) -> DataFrame:
     """Answer each arriving request with its vessel's last good position: `ok`, `stale` or `unknown`."""
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
-    positions = materialize(last_good_positions(REPORTS.read(spark, data_dir)))
+    positions = MeasuredTable.of(last_good_positions(REPORTS.read(spark, data_dir)))
     store = run.commit_batches(run.read(REQUESTS), lambda batch, _: {"answers": steps.answer(batch, positions)})
     return store.appended("answers")

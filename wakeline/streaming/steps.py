@@ -10,20 +10,42 @@ from wakeline.functions import ais
 from wakeline.functions.geo import COORDINATES
 from wakeline.functions.temporal import calendar_date, days, period_number, whole_seconds
 from wakeline.operators import scoring
-from wakeline.operators.deliveries import OK, REPORT_KEY, REPORT_VALUES
-from wakeline.operators.loading import QUARANTINE, rejected_lines
-from wakeline.operators.skew import lookup
+from wakeline.operators.deliveries import OK, REPORT_KEY, REPORT_VALUES, judge_report_lines
+from wakeline.operators.loading import QUARANTINE, parsed_once, rejected_lines
+from wakeline.operators.skew import MeasuredTable, lookup, skew_join
 from wakeline.operators.tracks import TRACK_ORDER, VESSEL, tracks
 from wakeline.session import materialize
 from wakeline.sources.store import Store
 
 POSITION = (*VESSEL, *TRACK_ORDER, *COORDINATES)
+REQUEST = ("request_id",)
+MAX_NAMED_DATES = 1000
 
 
-def sort_out_lines(judged: DataFrame, store: Store) -> dict[str, DataFrame]:
-    judged = materialize(judged)
-    reports = judged.where(F.col("status") == OK).select(*REPORT_KEY, *REPORT_VALUES)
-    return {"reports": reports, QUARANTINE: rejected_lines(judged)}
+def _on_same_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows that share vessel and `report_date` with an arrival.
+
+    Stored files are sorted by date, so naming the dates lets the scan skip the rest of the history.
+    """
+    touched = MeasuredTable.of(arrivals.select(*VESSEL, "report_date").distinct())
+    dates = [date for (date,) in touched.rows.select("report_date").distinct().take(MAX_NAMED_DATES + 1)]
+    if len(dates) <= MAX_NAMED_DATES:
+        stored = stored.where(F.col("report_date").isin(dates))
+    return lookup(stored, touched, [*VESSEL, "report_date"], "left_semi")
+
+
+def store_new_reports(lines: DataFrame, store: Store) -> dict[str, DataFrame]:
+    """The batch's distinct reports that are not stored yet, and its rejected lines.
+
+    The stored table itself recognizes a resend, however late. `dropDuplicates` would keep a second copy
+    of it as state, and would send all copies of one line to the same task.
+    """
+    judged = parsed_once(judge_report_lines(lines))
+    reports = judged.where(F.col("status") == OK).select(*REPORT_KEY, *REPORT_VALUES).distinct()
+    reports = reports.withColumn("report_date", calendar_date("report_time"))
+    if store.has("reports"):
+        reports = reports.subtract(_on_same_days(store.appended("reports"), reports).select(reports.columns))
+    return {"reports": reports.sortWithinPartitions("report_date"), QUARANTINE: rejected_lines(judged)}
 
 
 def link_positions(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
@@ -54,13 +76,9 @@ def link_positions(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
 
 
 def _possible_neighbours(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    touched = materialize(arrivals.select(*VESSEL, "report_date").distinct())
-    dates = [row.report_date for row in touched.select("report_date").distinct().collect()]
-    same_date = stored.where(~F.col("day_edge") & F.col("report_date").isin(dates)).select(arrivals.columns)
-    inner = lookup(same_date, touched, touched.columns, "left_semi")
-    vessels = touched.select(*VESSEL).distinct()
-    edges = lookup(stored.where("day_edge").select(arrivals.columns), vessels, VESSEL, "left_semi")
-    return inner.unionByName(edges).withColumn("is_new", F.lit(False))
+    edges, inner = (stored.where(F.col("day_edge") == mark).select(arrivals.columns) for mark in (True, False))
+    edges = lookup(edges, arrivals.select(*VESSEL).distinct(), VESSEL, "left_semi")
+    return edges.unionByName(_on_same_days(inner, arrivals)).withColumn("is_new", F.lit(False))
 
 
 def merge_segments(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
@@ -93,17 +111,19 @@ def add_scores(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
     """Add the pairs that a mixed batch of forecasts and observations completes to the running `scores`.
 
     Observations are kept for forecasts yet to come. A forecast is kept only if its observation is
-    missing; as that arrives once, the forecast pairs once. Unlike a stream-stream join, these batch
-    joins are split by Spark when one request id is hot.
+    missing; as that arrives once, the forecast pairs once. A stream-stream join would keep both
+    sides for good, and all forecasts of a hot request id in one task.
     """
     is_forecast = F.isnotnull("submission_name")
     forecasts = batch.where(is_forecast).select("submission_name", "request_id", *scoring.PREDICTED).dropna()
     arrived = batch.where(~is_forecast).select("request_id", *COORDINATES, "scaling_factor")
-    resumed = store.has("scores")
-    observed = arrived.unionByName(store.appended("observed")) if resumed else arrived
+    resumed, observed = store.has("scores"), arrived
+    if resumed:
+        asked_for = lookup(store.appended("observed"), forecasts.select(*REQUEST).distinct(), REQUEST, "left_semi")
+        observed = materialize(arrived.unionByName(asked_for))
     pairs = scoring.pair_up(forecasts, observed)
     if resumed:
-        pairs = pairs.unionByName(scoring.pair_up(store.appended("waiting"), arrived))
+        pairs = pairs.unionByName(lookup(store.appended("waiting"), arrived, REQUEST, "inner"))
     parts = scoring.with_sphere_error(pairs).select(
         "submission_name", F.lit(1).alias("pairs"), F.col("error_km").alias("max_km"), "cost_km"
     )
@@ -114,12 +134,12 @@ def add_scores(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
     )
     return {
         "observed": arrived,
-        "waiting": forecasts.join(observed, "request_id", "left_anti"),
+        "waiting": skew_join(forecasts, observed, REQUEST, "left_anti"),
         "scores": scores.withColumn("score_km", F.col("cost_km") / F.col("pairs")),
     }
 
 
-def answer(requests: DataFrame, positions: DataFrame) -> DataFrame:
+def answer(requests: DataFrame, positions: MeasuredTable) -> DataFrame:
     """Each request with its vessel's row of `positions`, whose coordinates are withheld after a long silence."""
     elapsed = whole_seconds("report_time", "request_time")
     fresh = elapsed <= ais.MAX_SILENCE_SECONDS
