@@ -52,14 +52,15 @@ def median_error_km(forecast, observed) -> float:
         (tree_forecasts.forecast_tabular_boosted, 2),
         (tree_forecasts.forecast_enriched_boosted, 2),
         (tree_forecasts.forecast_random_forest, 3),
+        (tree_forecasts.forecast_voyage_forest, 0.9),
     ],
 )
-def test_held_out_error_stays_near_that_of_the_last_position(spark, posed_dir, tmp_path, job, allowed_ratio):
+def test_held_out_error_relative_to_that_of_the_last_position(spark, posed_dir, tmp_path, job, allowed_ratio):
     observed = tables.OBSERVED_POSITIONS.read(spark, posed_dir)
     baseline = last_position_forecast(tables.REPORTS.read(spark, posed_dir), tables.REQUESTS.read(spark, posed_dir))
     forecast = job(spark, posed_dir, output=str(tmp_path))
     assert forecast.count() == observed.count()
-    assert forecast.where("basis = 'model'").drop("basis").exceptAll(baseline).count() > 0.8 * observed.count()
+    assert forecast.where("basis = 'model'").drop("basis").exceptAll(baseline).count() > 0.8 * baseline.count()
     assert median_error_km(forecast, observed) <= allowed_ratio * median_error_km(baseline, observed)
     (written,) = tmp_path.glob("submission-*")
     assert_same_rows(read_submission(spark, str(written)), rows_of(forecast.drop("basis")))
@@ -122,6 +123,7 @@ def test_basis_of_window_forecasts_on_odd_rows(spark, odd_dir, as_if_huge, job,
         (tree_forecasts.forecast_tabular_boosted, "true"),
         (tree_forecasts.forecast_enriched_boosted, "navstat IS DISTINCT FROM 5"),
         (tree_forecasts.forecast_random_forest, "navstat IS DISTINCT FROM 5"),
+        (tree_forecasts.forecast_voyage_forest, "abs(latitude) <= 90 AND abs(longitude) <= 180"),
     ],
 )
 def test_basis_of_tree_forecasts_on_odd_rows(spark, odd_dir, job, usable_report):

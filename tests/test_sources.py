@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_same_rows, read_rows, rows_of
 from wakeline.plans.submissions import align_submissions, submission_null_gate, submit_last_position_forecast
 from wakeline.sources import tables
-from wakeline.sources.store import MANIFEST, Store
+from wakeline.sources.store import MANIFEST, Store, append, upsert
 from wakeline.sources.submissions import read_submission, write_submission
 
 
@@ -58,21 +58,21 @@ def test_store_hides_unfinished_versions(spark, tmp_path):
     Path(torn.path, f".{MANIFEST}.crc").unlink()
     manifest.write_bytes(manifest.read_bytes()[:20])
     assert store.was_interrupted()
-    store.commit({"t": pairs(spark, ("b", 4))})
-    assert sorted(store.appended("t").collect()) == [("a", 1), ("b", 4)]
+    store.commit({"t": append(pairs(spark, ("b", 4)))})
+    assert sorted(store.read("t").collect()) == [("a", 1), ("b", 4)]
 
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.commit({"t": pairs(spark, ("a", 1), ("a", 2), ("b", 1), ("c", 1))})
-    store.commit({"t": pairs(spark, ("a", 3), ("b", 2))})
-    store.commit({"t": pairs(spark, ("b", 3), ("b", 4))}, batch_id=2)
-    assert sorted(store.upserted("t", ["key"]).collect()) == [("a", 3), ("b", 3), ("b", 4), ("c", 1)]
-    store.compact("t", ["key"])
+    store.commit({"t": upsert(pairs(spark, ("a", 3), ("b", 2)), ["key"])})
+    store.commit({"t": upsert(pairs(spark, ("b", 3), ("b", 4)), ["key"])}, batch_id=2)
+    assert sorted(store.read("t").collect()) == [("a", 3), ("b", 3), ("b", 4), ("c", 1)]
+    store.compact()
     assert store.newest().facts["batch_id"] == 2
-    assert all("v00000004" in path for path in store.upserted("t", ["key"]).inputFiles())
-    store.commit({"t": pairs(spark, ("b", 5))})
-    assert sorted(store.upserted("t", ["key"]).collect()) == [("a", 3), ("b", 5), ("c", 1)]
+    assert all("v00000004" in path for path in store.read("t").inputFiles())
+    store.commit({"t": upsert(pairs(spark, ("b", 5)), ["key"])})
+    assert sorted(store.read("t").collect()) == [("a", 3), ("b", 5), ("c", 1)]
 
 
 def test_submission_is_ordered_by_id_under_a_fresh_name(spark, odd_dir, tmp_path):

@@ -39,7 +39,7 @@ def test_a_stage_is_complete_left_untouched_by_reuse_and_rebuilt_when_damaged(sp
 
     assert files_after_run() == files_after_run()
     assert set(store.newest().schemas) == {"windows", "scaler", "forecast_rows", "positions"}
-    with_windows = store.latest("windows").select("vessel_id").distinct().count()
+    with_windows = store.read("windows").select("vessel_id").distinct().count()
     reporting = REPORTS.read(spark, odd_dir).select("vessel_id").distinct().count()
     assert store.newest().facts["counts"]["dropped_vessels"] == reporting - with_windows
 
@@ -51,7 +51,7 @@ def test_a_stage_is_complete_left_untouched_by_reuse_and_rebuilt_when_damaged(sp
 
 def test_saved_dictionary_encodes_other_data_and_refuses_unseen_labels(spark, odd_dir, tmp_path):
     label_codes(spark, odd_dir, output=str(tmp_path))
-    dictionary = Store(spark, str(tmp_path)).latest("dictionary")
+    dictionary = Store(spark, str(tmp_path)).read("dictionary")
 
     def codes(*ports):
         rows = spark.createDataFrame([(port,) for port in ports], "port_id string")

@@ -44,7 +44,7 @@ def test_one_batch_of_supplied_tables(spark, small_dir, job):
 
 
 @each_stream
-def test_shuffled_odd_rows_with_a_crash_and_restarts(spark, odd_dir, tmp_path, job):
+def test_shuffled_odd_rows_with_a_crash_restarts_and_a_compaction(spark, odd_dir, tmp_path, job):
     sql, streamed = STREAMS[job]
     if REPORTS not in streamed:
         Path(REPORTS.parquet_path(str(tmp_path))).symlink_to(REPORTS.parquet_path(odd_dir))
@@ -58,14 +58,17 @@ def test_shuffled_odd_rows_with_a_crash_and_restarts(spark, odd_dir, tmp_path, j
     # As after a crash between the store's commit of the second batch and the stream's own.
     for name in ("1", ".1.crc"):
         (output / "_progress" / "commits" / name).unlink()
-    arrive(odd_dir, tmp_path, streamed, range(2, PARTS))
+    arrive(odd_dir, tmp_path, streamed, range(2, 3))
+    run()
+    Store(spark, str(output)).compact()
+    arrive(odd_dir, tmp_path, streamed, range(3, PARTS))
     run()
     assert_same_rows(run(), sql_rows(odd_dir, sql))
-    assert Store(spark, str(output)).newest().number == PARTS
+    assert {version.facts["batch_id"] for version in Store(spark, str(output)).history()} == set(range(PARTS))
     if job is jobs.stream_ingest_reports:
         judged = f"({JUDGED_REPORT_LINES}) NATURAL JOIN report_lines"
         rejected = f"SELECT file_name, line_text, status AS reason FROM {judged}"
-        quarantine = Store(spark, str(output)).appended("quarantine")
+        quarantine = Store(spark, str(output)).read("quarantine")
         assert_same_rows(quarantine, sql_rows(odd_dir, rejected + " WHERE status <> 'ok'"))
 
 
@@ -76,5 +79,5 @@ def test_text_files_are_ingested_as_they_arrive(spark, tmp_path):
     for name, rot in (("a.csv", "0"), ("b 2.csv", "-0.0")):
         (inbox / name).write_bytes(f"2024-01-01 00:00:00|1|2|{rot}|4|5||6|7|v|\r\ncut\n".encode())
         assert jobs.stream_ingest_reports(spark, "", **folders).count() == 1
-    quarantine = Store(spark, folders["output"]).appended("quarantine")
+    quarantine = Store(spark, folders["output"]).read("quarantine")
     assert sorted(quarantine.collect()) == [("a.csv", "cut", "field_count"), ("b 2.csv", "cut", "field_count")]

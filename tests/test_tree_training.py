@@ -69,7 +69,7 @@ def test_forests_explain_most_of_the_position(spark, medium_dir, tmp_path):
     for name, error in (("latitude", "lat_error"), ("longitude", "long_error")):
         assert rows[f"{name}_predicted"].between(train[name].min(), train[name].max()).all()
         assert held_out[error].abs().mean() <= (held_out[name] - train[name].mean()).abs().mean() / 5
-    histogram = Store(spark, str(tmp_path)).latest("error_histogram").toPandas()
+    histogram = Store(spark, str(tmp_path)).read("error_histogram").toPandas()
     assert (len(histogram), histogram["count"].sum()) == (100, 2 * len(held_out))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import great_circle_km
 from wakeline.functions.geodesic import geodesic_metres
 from wakeline.functions.temporal import calendar_date
-from wakeline.operators import deliveries, scoring, statistics
+from wakeline.operators import scoring, statistics
+from wakeline.operators.deliveries import sound_forecasts
+from wakeline.operators.loading import uploaded_lines
 from wakeline.operators.ordered import top_rows
 from wakeline.operators.scoring import PAIR_COORDINATES
 from wakeline.operators.tracks import VESSEL
@@ -32,10 +34,13 @@ def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the uploaded forecast files, and score and rank the sound ones like `score_submissions`."""
-    forecasts = deliveries.sound_forecasts(SUBMISSION_LINES.read(spark, data_dir))
-    return scoring.leaderboard(materialize(forecasts), OBSERVED_POSITIONS.read(spark, data_dir))
+def score_uploaded_files(spark: SparkSession, data_dir: str, *, deliveries: str | None = None) -> DataFrame:
+    """Validate uploaded forecast files, and score and rank the sound ones like `score_submissions`.
+
+    Reads the CSV files in the folder `deliveries`, or else the table of collected lines.
+    """
+    lines = uploaded_lines(spark, deliveries) if deliveries else SUBMISSION_LINES.read(spark, data_dir)
+    return scoring.leaderboard(materialize(sound_forecasts(lines)), OBSERVED_POSITIONS.read(spark, data_dir))
 
 
 @job

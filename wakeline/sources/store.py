@@ -7,8 +7,9 @@ results, and nothing is ever renamed, overwritten or deleted. One job writes to
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,27 +23,51 @@ VERSION = "_version"
 VERSION_FOLDER = re.compile(r"v(\d{8})")
 
 
+@dataclass(frozen=True)
+class Change:
+    """Rows that amend a stored table. A plain DataFrame replaces the table instead."""
+
+    rows: DataFrame
+    key: tuple[str, ...]
+
+
+def append(rows: DataFrame) -> Change:
+    return Change(rows, ())
+
+
+def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
+    """For each key that they mention, the rows take the place of all stored ones."""
+    return Change(rows, tuple(key))
+
+
+Tables = Mapping[str, DataFrame | Change]
+
+
 @dataclass
 class Version:
-    """One numbered subfolder: its tables' schemas, and facts about the run that wrote it."""
+    """One numbered subfolder: its tables' schemas, the keys of those that are changes, and facts about the run."""
 
     spark: SparkSession
     path: str
     number: int
     schemas: dict[str, dict] = field(default_factory=dict)
+    change_keys: dict[str, list[str]] = field(default_factory=dict)
     facts: dict = field(default_factory=dict)
 
-    def write(self, tables: dict[str, DataFrame]) -> None:
+    def write(self, tables: Tables) -> None:
         def write_table(name: str) -> None:
-            tables[name].withColumn(VERSION, F.lit(self.number)).write.parquet(f"{self.path}/{name}")
+            rows = tables[name]
+            if isinstance(rows, Change):
+                rows, self.change_keys[name] = rows.rows, list(rows.key)
+            rows.withColumn(VERSION, F.lit(self.number)).write.parquet(f"{self.path}/{name}")
+            self.schemas[name] = rows.schema.jsonValue()
 
         map_concurrently(self.spark, write_table, tables)
-        self.schemas |= {name: table.schema.jsonValue() for name, table in tables.items()}
 
-    def commit(self, **facts) -> "Version":
+    def commit(self, **facts) -> Self:
         """Make everything written so far visible at once."""
         self.facts = facts
-        manifest = json.dumps({"schemas": self.schemas, "facts": facts})
+        manifest = json.dumps({"schemas": self.schemas, "change_keys": self.change_keys, "facts": facts})
         files.write_bytes(self.spark, f"{self.path}/{MANIFEST}", manifest.encode())
         return self
 
@@ -54,18 +79,19 @@ class Version:
         return StructType.fromJson(self.schemas[table])
 
     def read(self, table: str) -> DataFrame:
+        """The rows that this version wrote."""
         return self.spark.read.schema(self.schema(table)).parquet(f"{self.path}/{table}")
 
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of versions, read as the newest one, as appended rows, or as upserted rows."""
+    """A folder of versions."""
 
     spark: SparkSession
     folder: str
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str | None) -> "Store":
+    def at(cls, spark: SparkSession, folder: str | None) -> Self:
         """The store in that folder, or a fresh one in the shared folder."""
         return cls(spark, output_folder(spark, folder))
 
@@ -74,7 +100,7 @@ class Store:
         number = max(self._numbers(), default=0) + 1
         return Version(self.spark, self._path(number), number)
 
-    def commit(self, tables: dict[str, DataFrame], **facts) -> Version:
+    def commit(self, tables: Tables, **facts) -> Version:
         """Write the tables as one new version."""
         version = self.begin()
         version.write(tables)
@@ -95,45 +121,35 @@ class Store:
     def has(self, table: str) -> bool:
         return any(table in version.schemas for version in self.history())
 
-    def latest(self, table: str) -> DataFrame:
-        """The table as the newest version that has it holds it."""
-        return next(self._parts(table)).read(table)
-
-    def appended(self, table: str) -> DataFrame:
-        """All rows ever committed to the table."""
-        return self._scan(list(self._parts(table)), table).drop(VERSION)
-
-    def upserted(self, table: str, key: Sequence[str]) -> DataFrame:
-        """For each key, its rows in the newest version that mentions it.
-
-        The oldest part usually holds most rows, so it is only checked against the changed keys.
-        """
+    def read(self, table: str) -> DataFrame:
+        """The table with all of its committed changes."""
         *later, oldest = self._parts(table)
-        base = oldest.read(table)
-        if not later:
-            return base
-        changes = self._scan(later, table)
+        key = later[0].change_keys[table] if later else []
+        if not key:
+            return self._scan([*later, oldest], table).drop(VERSION)
+        # The oldest part usually holds most rows, so it is only checked against the changed keys.
+        base, changes = oldest.read(table), self._scan(later, table)
         age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(VERSION)))
         current = changes.withColumn("_age", age).where(F.col("_age") == 1).select(base.columns)
-        return current.unionByName(base.join(changes, list(key), "left_anti"))
-
-    def compact(self, table: str, key: Sequence[str] = ()) -> None:
-        """Rewrite a table of many parts as one; readers then skip the older parts.
+        return current.unionByName(base.join(changes, key, "left_anti"))
 
-        Give the key of an upserted table, and none for an appended one.
-        """
-        rows = self.upserted(table, key) if key else self.appended(table)
-        self.commit({table: rows}, **self.newest().facts | {"compacted": table})
+    def compact(self) -> None:
+        """Rewrite each table that has been changed as one part; readers then skip its older versions."""
+        changed = {table for version in self.history() for table in version.change_keys}
+        if changed:
+            self.commit({table: self.read(table) for table in changed}, **self.newest().facts)
 
-    def _parts(self, table: str) -> Iterator[Version]:
+    def _parts(self, table: str) -> list[Version]:
         """The versions that make up the table, newest first."""
-        if not self.has(table):
-            raise FileNotFoundError(f"No table {table!r} has been committed to {self.folder}")
+        parts = []
         for version in self.history():
             if table in version.schemas:
-                yield version
-            if version.facts.get("compacted") == table:
-                return
+                parts.append(version)
+                if table not in version.change_keys:
+                    break
+        if not parts:
+            raise FileNotFoundError(f"No table {table!r} has been committed to {self.folder}")
+        return parts
 
     def _scan(self, parts: list[Version], table: str) -> DataFrame:
         schema = parts[0].schema(table).add(VERSION, "integer")

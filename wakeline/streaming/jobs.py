@@ -35,7 +35,7 @@ def stream_ingest_reports(
     """
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     lines = stream_text_lines(spark, deliveries, run.files_per_batch) if deliveries else run.read(REPORT_LINES)
-    return run.commit_batches(lines, steps.store_new_reports).appended("reports").drop("report_date")
+    return run.commit_batches(lines, steps.store_new_reports).read("reports").drop("report_date")
 
 
 @job
@@ -49,7 +49,7 @@ def stream_last_known_state(
 ) -> DataFrame:
     """Keep each vessel's last known values current. A late report fills only what newer ones lack."""
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
-    return run.upsert(last_known_values(run.read(REPORTS), STATE), "states", VESSEL)
+    return run.upsert_groups(last_known_values(run.read(REPORTS), STATE), "states", VESSEL)
 
 
 @job
@@ -63,7 +63,7 @@ def stream_previous_position(
 ) -> DataFrame:
     """Keep each report's previous position and the seconds since, correcting them when late reports arrive."""
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
-    linked = run.commit_batches(run.read(REPORTS), steps.link_positions).upserted("features", ["report_id"])
+    linked = run.commit_batches(run.read(REPORTS), steps.link_positions).read("features")
     return linked.select("report_id", "vessel_id", "previous_id", "previous_lat", "previous_lon", "elapsed_seconds")
 
 
@@ -82,7 +82,7 @@ def stream_rolling_speed(
         F.count("*").alias("reports"), F.count(ais.knots()).alias("speeds"), F.avg(ais.knots()).alias("avg_knots")
     )
     speeds = spans.select(*VESSEL, F.col("window.start").alias("span_start"), "reports", "speeds", "avg_knots")
-    return run.upsert(speeds, "speeds", [*VESSEL, "span_start"])
+    return run.upsert_groups(speeds, "speeds", [*VESSEL, "span_start"])
 
 
 @job
@@ -96,7 +96,7 @@ def stream_track_segments(
 ) -> DataFrame:
     """Keep each track split at silences of over 20 days. A late report may extend a segment or join two."""
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
-    return run.commit_batches(run.read(REPORTS), steps.merge_segments).upserted("segments", VESSEL)
+    return run.commit_batches(run.read(REPORTS), steps.merge_segments).read("segments")
 
 
 @job
@@ -112,7 +112,7 @@ def stream_scaler_statistics(
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     statistics = column_statistics(run.read(REPORTS), ais.MEASUREMENTS)
     store = run.commit_batches(statistics, lambda batch, _: {"scaler": batch}, "complete")
-    return store.latest("scaler").drop("minmax_scale")
+    return store.read("scaler").drop("minmax_scale")
 
 
 @job
@@ -127,7 +127,7 @@ def stream_submission_scores(
     """Keep running scores while forecasts and observed positions both arrive, in any order."""
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     arrivals = run.read(SUBMISSIONS).unionByName(run.read(OBSERVED_POSITIONS), allowMissingColumns=True)
-    return run.commit_batches(arrivals, steps.add_scores).latest("scores").drop("cost_km")
+    return run.commit_batches(arrivals, steps.add_scores).read("scores").drop("cost_km")
 
 
 @job
@@ -142,5 +142,4 @@ def stream_answer_requests(
     """Answer each arriving request with its vessel's last good position: `ok`, `stale` or `unknown`."""
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
     positions = MeasuredTable.of(last_good_positions(REPORTS.read(spark, data_dir)))
-    store = run.commit_batches(run.read(REQUESTS), lambda batch, _: {"answers": steps.answer(batch, positions)})
-    return store.appended("answers")
+    return run.commit_batches(run.read(REQUESTS), lambda batch, _: steps.answer(batch, positions)).read("answers")

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.sources.store import Store
+from wakeline.sources.store import Store, Tables, upsert
 from wakeline.sources.tables import Table
 
-# Takes one micro-batch to the tables that it adds to the store.
-BatchStep = Callable[[DataFrame, Store], dict[str, DataFrame]]
+# Takes one micro-batch to what it changes in the store.
+BatchStep = Callable[[DataFrame, Store], Tables]
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,9 @@ class StreamRun:
         writer.trigger(**trigger).start().awaitTermination()
         return store
 
-    def upsert(self, aggregate: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+    def upsert_groups(self, aggregate: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         """Store the groups that each micro-batch changes, and return the resulting table."""
-        return self.commit_batches(aggregate, lambda batch, _: {table: batch}, "update").upserted(table, key)
+        return self.commit_batches(aggregate, lambda batch, _: {table: upsert(batch, key)}, "update").read(table)
 
 
 def commit_batch(store: Store, batch: DataFrame, batch_id: int, step: BatchStep) -> None:

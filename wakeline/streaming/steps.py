@@ -3,7 +3,7 @@
 Each reads only the part of the store that its batch can affect, and returns only what changed.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions import ais
@@ -15,7 +15,7 @@ from wakeline.operators.loading import QUARANTINE, parsed_once, rejected_lines
 from wakeline.operators.skew import MeasuredTable, lookup, skew_join
 from wakeline.operators.tracks import TRACK_ORDER, VESSEL, tracks
 from wakeline.session import materialize
-from wakeline.sources.store import Store
+from wakeline.sources.store import Store, Tables, append, upsert
 
 POSITION = (*VESSEL, *TRACK_ORDER, *COORDINATES)
 REQUEST = ("request_id",)
@@ -34,7 +34,7 @@ def _on_same_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     return lookup(stored, touched, [*VESSEL, "report_date"], "left_semi")
 
 
-def store_new_reports(lines: DataFrame, store: Store) -> dict[str, DataFrame]:
+def store_new_reports(lines: DataFrame, store: Store) -> Tables:
     """The batch's distinct reports that are not stored yet, and its rejected lines.
 
     The stored table itself recognizes a resend, however late. `dropDuplicates` would keep a second copy
@@ -44,70 +44,74 @@ def store_new_reports(lines: DataFrame, store: Store) -> dict[str, DataFrame]:
     reports = judged.where(F.col("status") == OK).select(*REPORT_KEY, *REPORT_VALUES).distinct()
     reports = reports.withColumn("report_date", calendar_date("report_time"))
     if store.has("reports"):
-        reports = reports.subtract(_on_same_days(store.appended("reports"), reports).select(reports.columns))
-    return {"reports": reports.sortWithinPartitions("report_date"), QUARANTINE: rejected_lines(judged)}
+        reports = reports.subtract(_on_same_days(store.read("reports"), reports).select(reports.columns))
+    return {"reports": append(reports.sortWithinPartitions("report_date")), QUARANTINE: append(rejected_lines(judged))}
 
 
-def link_positions(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
+def link_positions(batch: DataFrame, store: Store) -> Tables:
     """Link each new report to its predecessor, and relink the stored report that now follows it.
 
     A new report's neighbours lie on its own date, or are the first or last report of another date.
     Reports are stored with that `day_edge` mark, so the rest of the history need not be read.
     """
-    rows = batch.select(*POSITION, calendar_date("report_time").alias("report_date"), F.lit(True).alias("is_new"))
+    arrivals = batch.select(*POSITION, calendar_date("report_time").alias("report_date"))
+    rows = arrivals.withColumn("is_new", F.lit(True))
     if store.has("features"):
-        rows = rows.unionByName(_possible_neighbours(rows, store.appended("features").where("is_new")))
+        rows = rows.unionByName(_possible_neighbours(arrivals, store.read("features")))
 
-    def links(track: WindowSpec) -> dict:
+    def links(track: WindowSpec) -> dict[str, Column]:
         previous = F.lag(F.struct(*TRACK_ORDER, *COORDINATES, "report_date", "is_new")).over(track)
         return {"previous": previous, "next_date": F.lead("report_date").over(track)}
 
     linked = tracks(rows).neighbours(links, before=1, after=1).rows
     inside_day = F.equal_null("previous.report_date", "report_date") & F.equal_null("next_date", "report_date")
     changed = linked.where(F.col("is_new") | F.col("previous.is_new")).select(
-        *rows.columns,
+        *arrivals.columns,
         (~inside_day).alias("day_edge"),
         F.col("previous.report_id").alias("previous_id"),
         F.col("previous.latitude").alias("previous_lat"),
         F.col("previous.longitude").alias("previous_lon"),
         whole_seconds("previous.report_time", "report_time").alias("elapsed_seconds"),
     )
-    return {"features": changed.sortWithinPartitions("day_edge", "report_date")}
+    return {"features": upsert(changed.sortWithinPartitions("day_edge", "report_date"), ["report_id"])}
 
 
 def _possible_neighbours(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     edges, inner = (stored.where(F.col("day_edge") == mark).select(arrivals.columns) for mark in (True, False))
     edges = lookup(edges, arrivals.select(*VESSEL).distinct(), VESSEL, "left_semi")
-    return edges.unionByName(_on_same_days(inner, arrivals)).withColumn("is_new", F.lit(False))
+    return edges.unionByName(_on_same_days(inner, arrivals)).distinct().withColumn("is_new", F.lit(False))
 
 
-def merge_segments(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
+def merge_segments(batch: DataFrame, store: Store) -> Tables:
     """All segments of the batch's vessels, after joining the batch with their stored ones.
 
     No long silence fits inside a period of that length, so each period's reports are first reduced to
     one piece. A vessel then has at most a few rows per period, however many reports it sent.
     """
-    pieces = batch.groupBy(*VESSEL, period_number("report_time", ais.MAX_SILENCE_DAYS).alias("period")).agg(
+    period = period_number("report_time", ais.MAX_SILENCE_DAYS).alias("period")
+    periods = batch.groupBy(*VESSEL, period).agg(
         F.min("report_time").alias("first_time"),
         F.max("report_time").alias("last_time"),
         F.count("*").alias("reports"),
         F.count_if(ais.is_moored()).alias("moored_reports"),
-    ).drop("period")
+    )
+    pieces = periods.drop("period")
     if store.has("segments"):
-        pieces = pieces.unionByName(store.upserted("segments", VESSEL).join(pieces, list(VESSEL), "left_semi"))
+        pieces = pieces.unionByName(store.read("segments").join(pieces, list(VESSEL), "left_semi"))
     by_start = Window.partitionBy(*VESSEL).orderBy("first_time")
     heard_until = F.max("last_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("after_silence", F.col("first_time") - heard_until > days(ais.MAX_SILENCE_DAYS))
-    segments = marked.withColumn("segment", F.count_if("after_silence").over(by_start)).groupBy(*VESSEL, "segment").agg(
+    numbered = marked.withColumn("segment", F.count_if("after_silence").over(by_start))
+    segments = numbered.groupBy(*VESSEL, "segment").agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
         F.sum("reports").alias("reports"),
         F.sum("moored_reports").alias("moored_reports"),
     )
-    return {"segments": segments.drop("segment")}
+    return {"segments": upsert(segments.drop("segment"), VESSEL)}
 
 
-def add_scores(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
+def add_scores(batch: DataFrame, store: Store) -> Tables:
     """Add the pairs that a mixed batch of forecasts and observations completes to the running `scores`.
 
     Observations are kept for forecasts yet to come. A forecast is kept only if its observation is
@@ -119,31 +123,31 @@ def add_scores(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
     arrived = batch.where(~is_forecast).select("request_id", *COORDINATES, "scaling_factor")
     resumed, observed = store.has("scores"), arrived
     if resumed:
-        asked_for = lookup(store.appended("observed"), forecasts.select(*REQUEST).distinct(), REQUEST, "left_semi")
+        asked_for = lookup(store.read("observed"), forecasts.select(*REQUEST).distinct(), REQUEST, "left_semi")
         observed = materialize(arrived.unionByName(asked_for))
     pairs = scoring.pair_up(forecasts, observed)
     if resumed:
-        pairs = pairs.unionByName(lookup(store.appended("waiting"), arrived, REQUEST, "inner"))
+        pairs = pairs.unionByName(lookup(store.read("waiting"), arrived, REQUEST, "inner"))
     parts = scoring.with_sphere_error(pairs).select(
         "submission_name", F.lit(1).alias("pairs"), F.col("error_km").alias("max_km"), "cost_km"
     )
     if resumed:
-        parts = parts.unionByName(store.latest("scores").drop("score_km"))
+        parts = parts.unionByName(store.read("scores").drop("score_km"))
     scores = parts.groupBy("submission_name").agg(
         F.sum("pairs").alias("pairs"), F.max("max_km").alias("max_km"), F.sum("cost_km").alias("cost_km")
     )
     return {
-        "observed": arrived,
-        "waiting": skew_join(forecasts, observed, REQUEST, "left_anti"),
+        "observed": append(arrived),
+        "waiting": append(skew_join(forecasts, observed, REQUEST, "left_anti")),
         "scores": scores.withColumn("score_km", F.col("cost_km") / F.col("pairs")),
     }
 
 
-def answer(requests: DataFrame, positions: MeasuredTable) -> DataFrame:
+def answer(requests: DataFrame, positions: MeasuredTable) -> Tables:
     """Each request with its vessel's row of `positions`, whose coordinates are withheld after a long silence."""
     elapsed = whole_seconds("report_time", "request_time")
     fresh = elapsed <= ais.MAX_SILENCE_SECONDS
-    return lookup(requests, positions, VESSEL).select(
+    answers = lookup(requests, positions, VESSEL).select(
         "request_id",
         F.when(fresh, "ok").when(~fresh, "stale").otherwise("unknown").alias("status"),
         F.col("report_id").alias("source_id"),
@@ -151,3 +155,4 @@ def answer(requests: DataFrame, positions: MeasuredTable) -> DataFrame:
         F.when(fresh, F.col("longitude")).alias("longitude_predicted"),
         F.when(fresh, F.col("latitude")).alias("latitude_predicted"),
     )
+    return {"answers": append(answers)}
