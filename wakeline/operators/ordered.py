@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wakeline.functions.numeric import ColumnOrName, as_column
-from wakeline.operators.skew import SAMPLE_SEED, HotGroups, find_hot_groups, fingerprint, sample_stride
+from wakeline.operators.skew import SAMPLE_SEED, HotGroups, find_hot_groups, sample_stride
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"
@@ -38,7 +38,11 @@ class Span(Enum):
 
 @dataclass(frozen=True)
 class Fold:
-    """A null-skipping aggregate that can be computed in parts and merged."""
+    """A null-skipping aggregate that can be computed in parts and merged.
+
+    `over_window` aggregates sorted values, `over_slice` unsorted ones with their positions, and `merge`
+    combines what other slices carry in with the result within the own slice.
+    """
 
     value: Column
     span: Span
@@ -92,9 +96,9 @@ class Cuts:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut at evenly spaced rows of a sample, so bursts and runs of equal times are split too."""
         hot = find_hot_groups(rows, keys)
-        points = rows.where(hot.contains_row).select(_point(keys, order).alias("point"))
+        points = rows.where(hot.contains_row).select(_point(hot, order).alias("point"))
         chosen = []
-        if hot.fingerprints:
+        if hot:
             stride = sample_stride(hot.rows_per_slice)
             rank = F.row_number().over(Window.partitionBy("point.group").orderBy("point"))
             sample = points.sample(stride / hot.rows_per_slice, SAMPLE_SEED).withColumn("rank", rank)
@@ -108,13 +112,13 @@ class Cuts:
         return cls(hot, tuple(order), tuple(levels), len(chosen))
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice: the number of cuts before it, which is constant within an uncut group."""
-        located = rows.withColumn("_point", _point(self.hot.keys, self.order))
+        """Add each row's slice: the number of cuts before it, or 0 in an uncut group."""
+        located = rows.withColumn("_point", _point(self.hot, self.order))
         return self._count_cuts(located, SLICE, lambda cut: cut < F.col("_point")).drop("_point")
 
     def with_every_slice(self, per_group: DataFrame) -> DataFrame:
         """Repeat each group's row for each of its slices."""
-        group = fingerprint(self.hot.keys)
+        group = self.hot.group_of_row
         rows = self._count_cuts(per_group, "_first", lambda cut: cut["group"] < group)
         rows = self._count_cuts(rows, "_last", lambda cut: cut["group"] <= group)
         return rows.withColumn(SLICE, F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
@@ -128,8 +132,8 @@ class Cuts:
         return rows
 
 
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(fingerprint(keys).alias("group"), *order)
+def _point(hot: HotGroups, order: Sequence[str]) -> Column:
+    return F.struct(hot.group_of_row.alias("group"), *order)
 
 
 @dataclass(frozen=True)
@@ -206,6 +210,7 @@ class Ordered:
             return self.with_columns(**own)
         merged = {}
         for name, fold in folds.items():
+            # What is carried for the whole group already includes the own slice.
             merge = F.coalesce if fold.span is Span.WHOLE else fold.merge
             merged[name] = merge(F.col(f"_carried.{name}"), F.col(name))
         # One row per slice, and MAX_SLICES bounds those.

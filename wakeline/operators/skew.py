@@ -37,7 +37,7 @@ def sample_stride(rows_per_slice: int) -> int:
 
 
 def fingerprint(keys: Sequence[str]) -> Column:
-    """One number per group. A collision merely has a small group treated like a large one."""
+    """One number per group. At worst, a collision has a small group treated like a large one."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
@@ -46,12 +46,25 @@ class HotGroups:
     """The oversized groups of a table, and the size of the slices into which they should be cut."""
 
     keys: tuple[str, ...]
-    fingerprints: tuple[int, ...]
+    first_key_by_fingerprint: dict[int, object]
     rows_per_slice: int
 
+    def __bool__(self) -> bool:
+        return bool(self.first_key_by_fingerprint)
+
     @property
     def contains_row(self) -> Column:
-        return fingerprint(self.keys).isin(*self.fingerprints)
+        """Whether a row is in one of the groups; never null. Scans can prune by the test on the first key."""
+        matches = fingerprint(self.keys).isin(*self.first_key_by_fingerprint)
+        values = set(self.first_key_by_fingerprint.values())
+        if not values or None in values:
+            return matches
+        return F.isnotnull(self.keys[0]) & F.col(self.keys[0]).isin(values) & matches
+
+    @property
+    def group_of_row(self) -> Column:
+        """The fingerprint of the row's group if that is oversized, else null."""
+        return F.when(self.contains_row, fingerprint(self.keys))
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
@@ -62,13 +75,14 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     spark = rows.sparkSession
     least = slice_rows(spark)
     stride = sample_stride(least)
-    sample = rows.select(*keys).sample(stride / least, SAMPLE_SEED).select(fingerprint(keys).alias("group"))
-    counts = sample.rollup("group").count().where(F.col("count") > stride)
-    sizes = {group: count * least // stride for group, count in counts.orderBy(F.desc("count")).take(MAX_SLICES)}
+    sample = rows.select(*keys).sample(stride / least, SAMPLE_SEED).withColumn("_group", fingerprint(keys))
+    first_key = F.first(keys[0]) if keys else F.lit(None)
+    counts = sample.rollup("_group").agg((F.count("*") * least / stride).alias("size"), first_key.alias("first_key"))
+    largest = {row["_group"]: row for row in counts.where(F.col("size") > least).sort(F.desc("size")).take(MAX_SLICES)}
+    total = largest.pop(None).size if largest else 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    total = sizes.pop(None, 0)
-    size = max(least, total // min(SLICES_PER_TASK * tasks, MAX_SLICES))
-    oversized = tuple(group for group, count in sizes.items() if count > max(size, total / tasks))
+    size = max(least, int(total / min(SLICES_PER_TASK * tasks, MAX_SLICES)))
+    oversized = {group: row.first_key for group, row in largest.items() if row.size > max(size, total / tasks)}
     return HotGroups(tuple(keys), oversized, size)
 
 
@@ -80,7 +94,7 @@ def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "
     draw differently. `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
     hot, on = find_hot_groups(rows, on), list(on)
-    if not hot.fingerprints:
+    if not hot:
         return rows.join(table, on, how)
     is_hot = hot.contains_row
     # Equal keys of different types, such as int and bigint, would have different fingerprints.

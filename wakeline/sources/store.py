@@ -13,7 +13,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wakeline.session import map_concurrently, output_folder
 from wakeline.sources import files
@@ -43,6 +43,16 @@ def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
 Tables = Mapping[str, DataFrame | Change]
 
 
+def _parquet_options(schema: StructType) -> dict[str, str]:
+    """Overlapping windows repeat in long runs, which zstd finds much faster than a dictionary encodes them."""
+    options = {"compression": "zstd"}
+    for column in schema:
+        if isinstance(column.dataType, ArrayType):
+            for feature in ("enable.dictionary", "column.statistics.enabled", "size.statistics.enabled"):
+                options[f"parquet.{feature}#{column.name}.list.element"] = "false"
+    return options
+
+
 @dataclass
 class Version:
     """One numbered subfolder: its tables' schemas, the keys of those that are changes, and facts about the run."""
@@ -59,7 +69,8 @@ class Version:
             rows = tables[name]
             if isinstance(rows, Change):
                 rows, self.change_keys[name] = rows.rows, list(rows.key)
-            rows.withColumn(VERSION, F.lit(self.number)).write.parquet(f"{self.path}/{name}")
+            writer = rows.withColumn(VERSION, F.lit(self.number)).write.options(**_parquet_options(rows.schema))
+            writer.parquet(f"{self.path}/{name}")
             self.schemas[name] = rows.schema.jsonValue()
 
         map_concurrently(self.spark, write_table, tables)
