@@ -73,13 +73,19 @@ class Network:
         return replace(self, weights=np.concatenate(parts, axis=None, dtype=np.float32))
 
     def forward(self, x: np.ndarray, dropout: np.random.Generator | None) -> tuple[np.ndarray, layers.Backward]:
-        chain = self.architecture()
+        chain, weights = self._assembled
         steps = x.astype(self.weights.dtype).reshape(len(x), self.length, self.width)
-        return chain(chain.unflatten(self.weights), steps, dropout)
+        return chain(weights, steps, dropout)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.forward(x, None)[0]
 
+    @cached_property
+    def _assembled(self) -> tuple[Chain, list[np.ndarray]]:
+        """The layers with views of their weights, which follow updates made in place."""
+        chain = self.architecture()
+        return chain, chain.unflatten(self.weights)
+
     def _hidden_layer(self, inputs: int, outputs: int) -> Chain:
         return Chain(Dense(inputs, outputs), Tanh(), Dropout(self.dropout))
 

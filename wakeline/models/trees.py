@@ -26,8 +26,8 @@ from wakeline.session import map_concurrently, materialize
 MISSING = -1e9
 # Fewer rows per task cost more in scheduling than they gain; more would not stay cached.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 35_000, 2_000_000
-# This bounds the size of a forest, which has to fit into every task however large the data is.
-MAX_FOREST_LEAVES = 4096
+# However large the data is, a forest must fit into every task, and each task shuffles a histogram per node.
+MAX_FOREST_LEAVES, MAX_FOREST_BINS = 2048, 512
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class ForestSettings:
             maxDepth=self.max_depth,
             featureSubsetStrategy="all",
             minInstancesPerNode=self.leaf_size or max(1, row_count // leaves),
-            maxBins=leaves // 2,
+            maxBins=min(leaves // 2, MAX_FOREST_BINS),
             cacheNodeIds=True,
             seed=self.seed,
         )
