@@ -5,7 +5,7 @@ import pytest
 
 from tests import odd_fleet
 from tests.support import session_settings
-from wakeline.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
+from wakeline.operators.skew import BROADCAST_BYTES_SETTING, SMALL_GROUP_ROWS_SETTING
 from wakeline.session import build_session
 
 
@@ -45,7 +45,8 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark):
     """Make small inputs take the paths meant for large ones: sliced groups and split joins."""
-    with session_settings(spark, {SLICE_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "0"}):
+    settings = {SMALL_GROUP_ROWS_SETTING: "16", BROADCAST_BYTES_SETTING: "0", "spark.sql.shuffle.partitions": "24"}
+    with session_settings(spark, settings):
         yield
 
 

@@ -22,13 +22,17 @@ ARROW_TYPES = {
 
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def arrow_table(table: Table, rows: list[dict]) -> pa.Table:

@@ -1,4 +1,5 @@
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -24,3 +25,9 @@ def test_help_lists_and_explains_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing and inspect.getdoc(job) for name, job in all_jobs().items())
+
+
+def test_the_job_catalogue_is_up_to_date():
+    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {inspect.getdoc(job).splitlines()[0]} |" in catalogue

@@ -60,7 +60,8 @@ def test_held_out_error_relative_to_that_of_the_last_position(spark, posed_dir,
     baseline = last_position_forecast(tables.REPORTS.read(spark, posed_dir), tables.REQUESTS.read(spark, posed_dir))
     forecast = job(spark, posed_dir, output=str(tmp_path))
     assert forecast.count() == observed.count()
-    assert forecast.where("basis = 'model'").drop("basis").exceptAll(baseline).count() > 0.8 * baseline.count()
+    modelled = forecast.where("basis = 'model'").drop("basis")
+    assert modelled.exceptAll(baseline).count() == modelled.count() > 0
     assert median_error_km(forecast, observed) <= allowed_ratio * median_error_km(baseline, observed)
     (written,) = tmp_path.glob("submission-*")
     assert_same_rows(read_submission(spark, str(written)), rows_of(forecast.drop("basis")))

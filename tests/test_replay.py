@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, read_rows, rows_of, session_settings
 from wakeline.functions.ais import MEASUREMENTS
 from wakeline.operators.features import INPUTS, SIGNALS, forecast_rows
 from wakeline.operators.rollout import Recursion, roll_forward
-from wakeline.operators.skew import SLICE_ROWS_SETTING
+from wakeline.operators.skew import SMALL_GROUP_ROWS_SETTING
 from wakeline.plans import replay
 from wakeline.plans.features import track_features
 from wakeline.plans.features_sql import TRACK_FEATURES
@@ -117,5 +117,5 @@ def test_a_nonlinear_recursion_gives_the_same_in_legs_as_in_one_go(spark, odd_di
     rows = forecast_rows(track_features(spark, odd_dir), 3).checkpoint()
     recursion = Recursion(INPUTS, 3, SIGNALS, lambda history: np.tanh(np.nansum(history[:, :, -5:], axis=1) / 3))
     in_one_go = rows_of(roll_forward(rows, recursion))
-    with session_settings(spark, {SLICE_ROWS_SETTING: "12"}):
+    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "12"}):
         assert_same_rows(roll_forward(rows, recursion), in_one_go)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, session_settings
 from wakeline.operators.ordered import SLICE, Ordered, Span, earliest, latest, least, total
-from wakeline.operators.skew import SLICE_ROWS_SETTING, lookup
+from wakeline.operators.skew import SMALL_GROUP_ROWS_SETTING, lookup
 
 
 def whole_group():
@@ -25,7 +25,7 @@ def skewed(spark, count: int):
 
 
 def test_no_slice_is_much_larger_than_a_tasks_share(spark):
-    with session_settings(spark, {SLICE_ROWS_SETTING: "500", "spark.sql.shuffle.partitions": "40"}):
+    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "500", "spark.sql.shuffle.partitions": "40"}):
         sizes = Ordered.of(skewed(spark, 60_000), ["key"], ["time", "id"]).frame.groupBy("key", SLICE).count()
         assert sizes.agg(F.max("count")).first()[0] < 60_000 / 40
 

@@ -38,12 +38,12 @@ def test_a_stage_is_complete_left_untouched_by_reuse_and_rebuilt_when_damaged(sp
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
 
     assert files_after_run() == files_after_run()
-    assert set(store.newest().schemas) == {"windows", "scaler", "forecast_rows", "positions"}
+    assert set(store.newest().schemas) == {"windows", "scaler_parameters", "forecast_rows", "positions"}
     with_windows = store.read("windows").select("vessel_id").distinct().count()
     reporting = REPORTS.read(spark, odd_dir).select("vessel_id").distinct().count()
     assert store.newest().facts["counts"]["dropped_vessels"] == reporting - with_windows
 
-    (scaler,) = tmp_path.glob("*/scaler")
+    (scaler,) = tmp_path.glob("*/scaler_parameters")
     scaler.rename(scaler.with_name("mislaid"))
     files_after_run()
     assert store.newest().number == 2

@@ -1,12 +1,13 @@
 """Streams end in the state that their SQL gives, however their input arrives."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, sql_rows
+from tests.support import arrow_table, assert_same_rows, sql_rows
 from wakeline.plans.ingest_sql import JUDGED_REPORT_LINES
 from wakeline.plans.states_sql import VESSEL_STATES
 from wakeline.sources.store import Store
@@ -72,6 +73,16 @@ def test_shuffled_odd_rows_with_a_crash_restarts_and_a_compaction(spark, odd_dir
         assert_same_rows(quarantine, sql_rows(odd_dir, rejected + " WHERE status <> 'ok'"))
 
 
+def test_a_late_report_is_linked_across_silent_days_and_rewrites_one_other_row(spark, tmp_path):
+    store, folder = Store(spark, f"{tmp_path}/output"), Path(REPORTS.parquet_path(str(tmp_path)))
+    folder.mkdir()
+    for name, days in (("first", [1, 2, 9, 20, 21, 30]), ("late", [15])):
+        rows = [{"report_id": day, "vessel_id": "v", "report_time": datetime(2024, 1, day)} for day in days]
+        pq.write_table(arrow_table(REPORTS, rows), folder / f"{name}.parquet")
+        jobs.stream_previous_position(spark, str(tmp_path), output=store.folder)
+    assert sorted(store.newest().read("features").select("report_id", "previous_id").collect()) == [(15, 9), (20, 15)]
+
+
 def test_text_files_are_ingested_as_they_arrive(spark, tmp_path):
     # Made-up lines: one report, resent in another spelling, and one damaged line per file.
     inbox, folders = tmp_path / "inbox", {"deliveries": f"{tmp_path}/inbox", "output": f"{tmp_path}/output"}

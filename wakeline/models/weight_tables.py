@@ -62,7 +62,8 @@ def _layer(rows: list[Row], inputs: list[tuple[str, int]], outputs: Sequence[str
     output_at = {name: position for position, name in enumerate(outputs)}
     matrix = np.zeros((1 + len(inputs), len(outputs)))
     for row in rows:
-        source = 0 if row.input_name == BIAS else input_at.get((row.input_name, row.steps_back))
+        back = row.steps_back if row.layer_no == 1 else 0
+        source = 0 if row.input_name == BIAS else input_at.get((row.input_name, back))
         if source is not None and row.output_name in output_at:
             matrix[source, output_at[row.output_name]] += row.weight or 0.0
     return LinearModel(matrix)

@@ -3,6 +3,7 @@
 Samples only decide how work is divided among tasks. No result depends on them.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -13,22 +14,22 @@ from pyspark.sql.types import AtomicType, StringType
 
 from wakeline.session import materialize
 
-SLICE_ROWS_SETTING = "spark.wakeline.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+SMALL_GROUP_ROWS_SETTING = "spark.wakeline.smallGroupRows"
+DEFAULT_SMALL_GROUP_ROWS = 50_000
 BROADCAST_BYTES_SETTING = "spark.wakeline.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # Beyond this many slices in all, slices grow instead. It bounds every table of hot keys and cuts.
-MAX_SLICES = 32_768
+MAX_SLICES = 65_536
 # Slices are hashed to tasks, which comes out even only if each task gets several.
-SLICES_PER_TASK = 8
+SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 SAMPLE_SEED = 7
 
 
-def slice_rows(spark: SparkSession) -> int:
+def small_group_rows(spark: SparkSession) -> int:
     """The size up to which a group is never worth splitting."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return int(spark.conf.get(SMALL_GROUP_ROWS_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
 
 def sample_stride(rows_per_slice: int) -> int:
@@ -68,12 +69,12 @@ class HotGroups:
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-    """The groups that exceed both `slice_rows` and one task's even share of a shuffle.
+    """The groups that exceed both `small_group_rows` and one task's even share of a shuffle.
 
     Sizes are estimated from a thin sample of the key columns.
     """
     spark = rows.sparkSession
-    least = slice_rows(spark)
+    least = small_group_rows(spark)
     stride = sample_stride(least)
     sample = rows.select(*keys).sample(stride / least, SAMPLE_SEED).withColumn("_group", fingerprint(keys))
     first_key = F.first(keys[0]) if keys else F.lit(None)
@@ -81,9 +82,9 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     largest = {row["_group"]: row for row in counts.where(F.col("size") > least).sort(F.desc("size")).take(MAX_SLICES)}
     total = largest.pop(None).size if largest else 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    size = max(least, int(total / min(SLICES_PER_TASK * tasks, MAX_SLICES)))
-    oversized = {group: row.first_key for group, row in largest.items() if row.size > max(size, total / tasks)}
-    return HotGroups(tuple(keys), oversized, size)
+    limit = max(least, total / min(tasks, MAX_SLICES / SLICES_PER_TASK))
+    oversized = {group: row.first_key for group, row in largest.items() if row.size > limit}
+    return HotGroups(tuple(keys), oversized, math.ceil(limit / SLICES_PER_TASK))
 
 
 def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -24,6 +24,7 @@ from wakeline.sources.store import Store, Version
 log = logging.getLogger(__name__)
 
 WINDOW_KINDS = ("basic", "n_in_1_out", "n_in_m_out")
+STAGE_TABLES = ("windows", "scaler_parameters", "forecast_rows", "positions")
 
 
 class Layout(NamedTuple):
@@ -83,7 +84,7 @@ class WindowSet:
     """The tables that training and forecasting need, either planned or read from a stage.
 
     * `windows`: `window_id`, `vessel_id`, `target_id`, `subset`, and the flat scaled arrays `x` and `y`;
-    * `scaler`: the `column_statistics` of the training rows;
+    * `scaler_parameters`: the `column_statistics` of the training rows;
     * `forecast_rows`: the scaled requests and each requested vessel's last reports;
     * `positions`: every report's unscaled position.
 
@@ -92,19 +93,18 @@ class WindowSet:
 
     spec: WindowSpec
     counts: WindowCounts
-    tables: dict[str, DataFrame]
     build_id: str
+    windows: DataFrame
+    scaler_parameters: DataFrame
+    forecast_rows: DataFrame
+    positions: DataFrame
 
     @property
     def layout(self) -> Layout:
         return LAYOUTS[self.spec.layout]
 
-    @property
-    def windows(self) -> DataFrame:
-        return self.tables["windows"]
-
     def scaler(self) -> Scaler:
-        return Scaler.from_statistics(self.tables["scaler"], self.spec.scaler)
+        return Scaler.from_statistics(self.scaler_parameters, self.spec.scaler)
 
 
 def build_windows(reports: DataFrame, requests: DataFrame, spec: WindowSpec) -> WindowSet:
@@ -137,14 +137,15 @@ def build_windows(reports: DataFrame, requests: DataFrame, spec: WindowSpec) ->
         F.flatten("x").alias("x"),
         F.flatten("y").alias("y"),
     )
-    tables = {
-        "windows": windows,
-        "scaler": statistics,
-        "forecast_rows": scaler.transform(features.forecast_rows(rows, spec.length)),
-        "positions": reports.select(*VESSEL, *TRACK_ORDER, *COORDINATES),
-    }
-    counts = WindowCounts(total - holdout_size(total), holdout_size(total), dropped)
-    return WindowSet(spec, counts, tables, uuid.uuid4().hex)
+    return WindowSet(
+        spec,
+        WindowCounts(total - holdout_size(total), holdout_size(total), dropped),
+        build_id=uuid.uuid4().hex,
+        windows=windows,
+        scaler_parameters=statistics,
+        forecast_rows=scaler.transform(features.forecast_rows(rows, spec.length)),
+        positions=reports.select(*VESSEL, *TRACK_ORDER, *COORDINATES),
+    )
 
 
 def find_stage(store: Store, spec: WindowSpec) -> WindowSet | None:
@@ -161,7 +162,7 @@ def find_stage(store: Store, spec: WindowSpec) -> WindowSet | None:
 def write_stage(store: Store, built: WindowSet) -> WindowSet:
     """Stage the windows and return them as read back."""
     facts = {"spec": asdict(built.spec), "counts": built.counts._asdict(), "build_id": built.build_id}
-    return _staged(store.commit(built.tables, **facts), built.spec)
+    return _staged(store.commit({name: getattr(built, name) for name in STAGE_TABLES}, **facts), built.spec)
 
 
 def ensure_stage(store: Store, reports: DataFrame, requests: DataFrame, spec: WindowSpec) -> tuple[WindowSet, str]:
@@ -172,5 +173,5 @@ def ensure_stage(store: Store, reports: DataFrame, requests: DataFrame, spec: Wi
 
 
 def _staged(version: Version, spec: WindowSpec) -> WindowSet:
-    tables = {name: version.read(name) for name in version.schemas}
-    return WindowSet(spec, WindowCounts(**version.facts["counts"]), tables, version.facts["build_id"])
+    tables = {name: version.read(name) for name in STAGE_TABLES}
+    return WindowSet(spec, WindowCounts(**version.facts["counts"]), version.facts["build_id"], **tables)

@@ -30,7 +30,10 @@ def _with_port_name(rows: DataFrame, spark: SparkSession, data_dir: str) -> Data
 
 @job
 def request_coverage(spark: SparkSession, data_dir: str, *, length: int = 32) -> DataFrame:
-    """Show for every vessel whether it is requested, is registered, and has `length` reports to start from."""
+    """Show for every vessel whether it is requested, is registered, and has `length` reports to start from.
+
+    `coverage` is `not_requested`, `no_history`, `short_history` or `ready`.
+    """
     reported = REPORTS.read(spark, data_dir).select(*VESSEL, "report_time")
     requested = REQUESTS.read(spark, data_dir).select(*VESSEL, "request_time")
     vessels = reported.unionByName(requested, allowMissingColumns=True).groupBy(*VESSEL).agg(
@@ -60,7 +63,11 @@ def request_coverage(spark: SparkSession, data_dir: str, *, length: int = 32) ->
 
 @job
 def vessel_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each vessel's repeated, late, incomplete and moored reports, and measure the gaps between them."""
+    """Count each vessel's repeated, late, incomplete and moored reports, and measure the gaps between them.
+
+    A report is late if one with a later time arrived before it. Gaps are in whole seconds, and long if
+    over 20 days.
+    """
     reports = tracks(REPORTS.read(spark, data_dir)).running(
         previous_time=latest("report_time", own_row=False), first_id_ahead=least("report_id", Span.AFTER)
     )
@@ -83,7 +90,10 @@ def vessel_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def vessel_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the distance that each vessel covers per calendar date, and from its first report to that date."""
+    """Sum the distance that each vessel covers per calendar date, and from its first report to that date.
+
+    A leg joins two consecutive positions at most 20 days apart, and counts toward the later one's date.
+    """
     reports = tracks(REPORTS.read(spark, data_dir).where(on_globe()))
     legs = reports.lag(previous_time="report_time", previous_lat="latitude", previous_lon="longitude").rows
     is_leg = _follows_closely("previous_time")
@@ -97,7 +107,10 @@ def vessel_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the positions that a vessel could neither have reached nor left at the highest reportable speed."""
+    """Find the positions that a vessel could neither have reached nor left at the highest reportable speed.
+
+    Of several positions at one time, only the first to arrive is considered.
+    """
     fix = F.struct("report_time", *COORDINATES)
 
     def adjacent_fixes(track: WindowSpec) -> dict[str, Column]:
@@ -125,7 +138,10 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def moored_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn unbroken runs of moored reports at one port into stays, with the port's name and their duration."""
+    """Turn unbroken runs of moored reports at one port into stays, with the port's name and their duration.
+
+    Missing status and port are filled along the track first. A silence of over 20 days ends a stay.
+    """
     reports = tracks(REPORTS.read(spark, data_dir)).running(previous_time=latest("report_time", own_row=False))
     # The previous row's filled value is the last one before this row, or else the track's first.
     was_moored = ais.is_moored(F.coalesce("navstat_earlier", "navstat_first"))

@@ -76,7 +76,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def error_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
     """Tabulate each submission's signed latitude and longitude errors in equal bins."""
-    errors = scoring.per_coordinate(_pairs(spark, data_dir), [NAME])
+    errors = materialize(scoring.per_coordinate(_pairs(spark, data_dir), [NAME]).select(NAME, "target", "error"))
     return statistics.histogram(errors, [NAME, "target"], "error", bins).withColumnRenamed("count", "pairs")
 
 

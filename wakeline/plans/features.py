@@ -26,13 +26,19 @@ def stacked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def track_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the window models' cleaned inputs and position differences for every report and request."""
+    """Build the window models' cleaned inputs and position differences for every report and request.
+
+    Only rows that are `complete` train a model; see `features.move_features` for the cleaning rules.
+    """
     return features.move_features(stacked_rows(spark, data_dir)).rows
 
 
 @job
 def label_seed_rows(spark: SparkSession, data_dir: str, *, length: int = 8) -> DataFrame:
-    """Stack reports and requests, and mark the reports that both train a model and start a forecast."""
+    """Stack reports and requests, and mark the reports that both train a model and start a forecast.
+
+    Those are the last `length` reports of each requested vessel, with `split_label` `both`.
+    """
     label = F.col("split_label")
     return features.with_split_label(stacked_rows(spark, data_dir), length).select(
         *features.ROW_KEY, *COORDINATES, label, (label != "test").alias("in_train"), (label != "train").alias("in_test")

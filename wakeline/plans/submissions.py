@@ -18,7 +18,10 @@ from wakeline.sources.tables import OBSERVED_POSITIONS, REPORTS, REQUESTS, SAMPL
 
 @job
 def submit_last_position_forecast(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Answer every required id with its vessel's last reported position; return the submission as written."""
+    """Answer every required id with its vessel's last reported position; return the submission as written.
+
+    This is the baseline that every model has to beat. Coordinates are wrapped, and null where unknown.
+    """
     positions = last_positions(REPORTS.read(spark, data_dir)).select(*VESSEL, "longitude", "latitude")
     forecast = lookup(REQUESTS.read(spark, data_dir), positions.toDF(*VESSEL, *PREDICTED), VESSEL)
     aligned = publishing.align(SAMPLE_SUBMISSION.read(spark, data_dir), forecast.select("request_id", *PREDICTED))

@@ -75,7 +75,7 @@ def resume_staged_windows(spark: SparkSession, data_dir: str, *, stage: str | No
     def run(length: int) -> WindowSet:
         staged, outcome = ensure_stage(store, reports, requests, WindowSpec(length=length))
         sizes = staged.windows.agg(*[F.count_if(splits.in_subset(name)) for name in (splits.TRAIN, splits.VALIDATION)])
-        runs.append((len(runs) + 1, length, outcome, *sizes.first(), staged.tables["forecast_rows"].count()))
+        runs.append((len(runs) + 1, length, outcome, *sizes.first(), staged.forecast_rows.count()))
         return staged
 
     run(8)
@@ -90,7 +90,10 @@ def resume_staged_windows(spark: SparkSession, data_dir: str, *, stage: str | No
 
 @job
 def multi_step_windows(spark: SparkSession, data_dir: str, *, length: int = 8, target_length: int = 3) -> DataFrame:
-    """Cut the raw tracks into windows of `length` input rows and `target_length` target rows."""
+    """Cut the raw tracks into windows of `length` input rows and `target_length` target rows.
+
+    Missing values stay as null elements, and the window that ends on a track's last report is left out.
+    """
     windows = sliding_windows(tracks(REPORTS.read(spark, data_dir)), MEASUREMENTS, MEASUREMENTS, length, target_length)
     return windows.rows.select("vessel_id", "start_no", "first_id", F.col("report_id").alias("target_id"), "x", "y")
 

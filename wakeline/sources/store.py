@@ -144,6 +144,10 @@ class Store:
         current = changes.withColumn("_age", age).where(F.col("_age") == 1).select(base.columns)
         return current.unionByName(base.join(changes, key, "left_anti"))
 
+    def read_unmerged(self, table: str) -> DataFrame:
+        """The rows of all the table's parts, superseded ones included. This is a plain scan, which filters prune."""
+        return self._scan(self._parts(table), table).drop(VERSION)
+
     def compact(self) -> None:
         """Rewrite each table that has been changed as one part; readers then skip its older versions."""
         changed = {table for version in self.history() for table in version.change_keys}

@@ -1,9 +1,9 @@
 """Micro-batch steps for results that a late row can change in ways Spark's stateful operators cannot.
 
-Each reads only the part of the store that its batch can affect, and returns only what changed.
+Each shuffles only the stored rows that its batch can affect, and writes only what changed.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions import ais
@@ -18,20 +18,21 @@ from wakeline.session import materialize
 from wakeline.sources.store import Store, Tables, append, upsert
 
 POSITION = (*VESSEL, *TRACK_ORDER, *COORDINATES)
+VESSEL_DAY = (*VESSEL, "report_date")
 REQUEST = ("request_id",)
 MAX_NAMED_DATES = 1000
 
 
-def _on_same_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows that share vessel and `report_date` with an arrival.
+def _on_days(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows whose `VESSEL_DAY` occurs in `wanted`.
 
     Stored files are sorted by date, so naming the dates lets the scan skip the rest of the history.
     """
-    touched = MeasuredTable.of(arrivals.select(*VESSEL, "report_date").distinct())
-    dates = [date for (date,) in touched.rows.select("report_date").distinct().take(MAX_NAMED_DATES + 1)]
+    wanted = MeasuredTable.of(wanted.select(*VESSEL_DAY).distinct())
+    dates = [date for (date,) in wanted.rows.select("report_date").distinct().take(MAX_NAMED_DATES + 1)]
     if len(dates) <= MAX_NAMED_DATES:
         stored = stored.where(F.col("report_date").isin(dates))
-    return lookup(stored, touched, [*VESSEL, "report_date"], "left_semi")
+    return lookup(stored, wanted, VESSEL_DAY, "left_semi").select(stored.columns)
 
 
 def store_new_reports(lines: DataFrame, store: Store) -> Tables:
@@ -44,42 +45,42 @@ def store_new_reports(lines: DataFrame, store: Store) -> Tables:
     reports = judged.where(F.col("status") == OK).select(*REPORT_KEY, *REPORT_VALUES).distinct()
     reports = reports.withColumn("report_date", calendar_date("report_time"))
     if store.has("reports"):
-        reports = reports.subtract(_on_same_days(store.read("reports"), reports).select(reports.columns))
+        reports = reports.subtract(_on_days(store.read("reports"), reports))
     return {"reports": append(reports.sortWithinPartitions("report_date")), QUARANTINE: append(rejected_lines(judged))}
 
 
 def link_positions(batch: DataFrame, store: Store) -> Tables:
     """Link each new report to its predecessor, and relink the stored report that now follows it.
 
-    A new report's neighbours lie on its own date, or are the first or last report of another date.
-    Reports are stored with that `day_edge` mark, so the rest of the history need not be read.
+    A report's neighbours lie on its own date or on its vessel's adjacent reporting dates. The small table
+    `reporting_days` tells which those are, so that only their reports are read.
     """
     arrivals = batch.select(*POSITION, calendar_date("report_time").alias("report_date"))
-    rows = arrivals.withColumn("is_new", F.lit(True))
+    rows, new_days = arrivals.withColumn("is_new", F.lit(True)), arrivals.select(*VESSEL_DAY).distinct()
     if store.has("features"):
-        rows = rows.unionByName(_possible_neighbours(arrivals, store.read("features")))
-
-    def links(track: WindowSpec) -> dict[str, Column]:
-        previous = F.lag(F.struct(*TRACK_ORDER, *COORDINATES, "report_date", "is_new")).over(track)
-        return {"previous": previous, "next_date": F.lead("report_date").over(track)}
-
-    linked = tracks(rows).neighbours(links, before=1, after=1).rows
-    inside_day = F.equal_null("previous.report_date", "report_date") & F.equal_null("next_date", "report_date")
+        nearby = _days_around(new_days, store.read("reporting_days"))
+        stored = _on_days(store.read_unmerged("features").select(arrivals.columns), nearby).distinct()
+        rows = rows.unionByName(materialize(stored).withColumn("is_new", F.lit(False)))
+        new_days = nearby.where(~F.col("known")).select(*VESSEL_DAY)
+    linked = tracks(rows).lag(previous=F.struct(*TRACK_ORDER, *COORDINATES, "is_new")).rows
     changed = linked.where(F.col("is_new") | F.col("previous.is_new")).select(
         *arrivals.columns,
-        (~inside_day).alias("day_edge"),
         F.col("previous.report_id").alias("previous_id"),
         F.col("previous.latitude").alias("previous_lat"),
         F.col("previous.longitude").alias("previous_lon"),
         whole_seconds("previous.report_time", "report_time").alias("elapsed_seconds"),
     )
-    return {"features": upsert(changed.sortWithinPartitions("day_edge", "report_date"), ["report_id"])}
+    features = upsert(changed.sortWithinPartitions("report_date"), ["report_id"])
+    return {"features": features, "reporting_days": append(new_days)}
 
 
-def _possible_neighbours(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    edges, inner = (stored.where(F.col("day_edge") == mark).select(arrivals.columns) for mark in (True, False))
-    edges = lookup(edges, arrivals.select(*VESSEL).distinct(), VESSEL, "left_semi")
-    return edges.unionByName(_on_same_days(inner, arrivals)).distinct().withColumn("is_new", F.lit(False))
+def _days_around(touched: DataFrame, known: DataFrame) -> DataFrame:
+    """The touched days and each vessel's days next to them, and whether each is `known` already."""
+    known = lookup(known, touched.select(*VESSEL).distinct(), VESSEL, "left_semi").withColumn("known", F.lit(True))
+    calendar = known.join(touched.withColumn("touched", F.lit(True)), list(VESSEL_DAY), "full").fillna(False)
+    # One row per date is few enough for a plain window.
+    adjacent = Window.partitionBy(*VESSEL).orderBy("report_date").rowsBetween(-1, 1)
+    return materialize(calendar.withColumn("near", F.bool_or("touched").over(adjacent)).where("near"))
 
 
 def merge_segments(batch: DataFrame, store: Store) -> Tables:
