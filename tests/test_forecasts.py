@@ -93,6 +93,9 @@ def test_steady_vessels_are_forecast_in_their_direction_of_travel(spark, method)
     [
         (window_forecasts.forecast_absolute_recursive, 32, {}),
         (window_forecasts.forecast_absolute_recursive, 2, {"kind": "boosted", "settings": {"grid": {"trees": [1]}}}),
+        (window_forecasts.forecast_delta_recursive, 16, {}),
+        (window_forecasts.forecast_delta_boosted, 3, {"grid": {"trees": [1]}}),
+        (window_forecasts.forecast_with_signal_imputers, 8, {}),
         (window_forecasts.forecast_with_joint_imputer, 8, {}),
         (window_forecasts.forecast_attention_encoder, 32, {"method": "absolute", "settings": {"max_epochs": 1}}),
         (window_forecasts.forecast_recurrent_network, 16, {"cell": "lstm", "settings": {"max_epochs": 1}}),

@@ -5,8 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
+from tests.odd_fleet import TRACK_LENGTHS
 from tests.support import assert_same_rows, read_rows, rows_of
+from wakeline.plans.maps import export_trajectory_lines, export_trajectory_points
 from wakeline.plans.submissions import align_submissions, submission_null_gate, submit_last_position_forecast
+from wakeline.plans.windows import drop_short_tracks
 from wakeline.sources import tables
 from wakeline.sources.store import MANIFEST, Store, append, upsert
 from wakeline.sources.submissions import read_submission, write_submission
@@ -115,3 +118,16 @@ def test_null_gate_publishes_passing_submissions_whole_and_no_others(spark, odd_
     published = [read_submission(spark, str(path)).count() for path in tmp_path.glob("*/submission_name=*")]
     assert {row.submission_name for row in counts if not row.passed} == {"messy", "lost"}
     assert sorted(published) == sorted(row.total_rows for row in counts if row.passed)
+
+
+@pytest.mark.parametrize("job", [export_trajectory_lines, export_trajectory_points])
+def test_exported_json_reads_back_exactly(spark, odd_dir, tmp_path, job):
+    rows = job(spark, odd_dir, output=str(tmp_path))
+    (folder,) = tmp_path.iterdir()
+    assert_same_rows(spark.read.schema(rows.schema).json(str(folder)), rows_of(rows), tolerance=0)
+
+
+def test_dropped_vessels_are_listed(spark, odd_dir, tmp_path):
+    drop_short_tracks(spark, odd_dir, output=str(tmp_path))
+    listed = dict(Store(spark, str(tmp_path)).read("dropped_vessels").collect())
+    assert listed == {vessel: length for vessel, length in TRACK_LENGTHS.items() if length <= 33}

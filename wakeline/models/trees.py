@@ -6,8 +6,9 @@ side by side on one checkpointed training set.
 
 import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.numeric import vector
 from wakeline.models.tuning import EarlyStopping
 from wakeline.operators.splits import DEFAULT_SEED, contiguous_fold, fold_sizes
-from wakeline.session import map_concurrently, materialize
+from wakeline.session import MAX_CONCURRENT_ACTIONS, map_concurrently, materialize
 
 # MLlib's trees take no nulls. A value below all real ones lets them split the missing off.
 MISSING = -1e9
@@ -98,8 +99,7 @@ class TrainingSet:
         """Checkpoint the rows in an order fixed by their unique `key`, so that seeded fits repeat."""
         rows = materialize(rows)
         count = rows.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(count // MIN_TASK_ROWS, cores), count // MAX_TASK_ROWS)
+        tasks = _task_count(count, rows.sparkSession.sparkContext.defaultParallelism)
         return cls(materialize(rows.repartition(tasks, key).sortWithinPartitions(key)), count)
 
     def where(self, condition: Column) -> Self:
@@ -114,7 +114,22 @@ class TrainingSet:
         return estimator.fit(self.rows)
 
     def fit_each(self, settings: BoostingSettings | ForestSettings, targets: Sequence[str]) -> list[Model]:
-        return map_concurrently(self.rows.sparkSession, lambda target: self.fit(settings, target), targets)
+        return self.side_by_side(lambda data, target: data.fit(settings, target), targets)
+
+    def side_by_side(self, work: Callable[[Self, object], object], items: Sequence) -> list:
+        """Call `work(data, item)` for all items concurrently, dividing the cores among them.
+
+        Each fit caches its own copy of the rows, so the larger they are, the fewer run at once.
+        """
+        spark = self.rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        at_once = min(len(items), MAX_CONCURRENT_ACTIONS, max(1, cores * MAX_TASK_ROWS // max(self.count, 1)))
+        share = replace(self, rows=self.rows.coalesce(_task_count(self.count, math.ceil(2 * cores / at_once))))
+        return map_concurrently(spark, partial(work, share), items, at_once)
+
+
+def _task_count(row_count: int, cores: int) -> int:
+    return max(1, min(row_count // MIN_TASK_ROWS, cores), row_count // MAX_TASK_ROWS)
 
 
 def predict_each(models: Sequence[Model], rows: DataFrame) -> DataFrame:
@@ -148,13 +163,13 @@ def cross_validate(
     families = {replace(setting, trees=0): setting for setting in sorted(settings, key=lambda s: s.trees)}
     fits = list(itertools.product(families, range(folds), targets))
 
-    def errors_per_tree(fit: tuple[BoostingSettings, int, str]) -> list[float]:
+    def errors_per_tree(share: TrainingSet, fit: tuple[BoostingSettings, int, str]) -> list[float]:
         family, fold, target = fit
-        others = TrainingSet(data.rows.where(fold_of_row != fold), data.count - sizes[fold])
+        others = TrainingSet(share.rows.where(fold_of_row != fold), share.count - sizes[fold])
         model = others.fit(families[family], target)
-        return model.evaluateEachIteration(data.rows.where(fold_of_row == fold), "squared")
+        return model.evaluateEachIteration(share.rows.where(fold_of_row == fold), "squared")
 
-    curves = dict(zip(fits, map_concurrently(data.rows.sparkSession, errors_per_tree, fits)))
+    curves = dict(zip(fits, data.side_by_side(errors_per_tree, fits)))
     errors = [
         curves[replace(setting, trees=0), fold, target][setting.trees - 1]
         for setting, fold, target in itertools.product(settings, range(folds), targets)

@@ -67,16 +67,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time, so that short jobs fill the cluster together.
+def map_concurrently(
+    spark: SparkSession, action: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list:
+    """Apply a Spark action to several items at the same time, so that short jobs fill the cluster together.
 
-    Returns their results in order. After a failure, the actions that have not started are cancelled.
+    Returns the results in order. After a failure, the items that have not started are cancelled.
     """
-    in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    in_job_group = [inheritable_thread_target(spark)(partial(action, item)) for item in items]
+    with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(operator.call, in_job_group))
 
 
-def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Apply a Spark action to all items at the same time."""
-    return run_concurrently(spark, *[partial(action, item) for item in items])
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time."""
+    return map_concurrently(spark, operator.call, actions)
