@@ -51,16 +51,16 @@ def absolute_features(stacked: DataFrame, order: tuple[str, ...] = STACK_ORDER)
     return ahead.select(*ROW_KEY, F.abs(whole_seconds("row_time", "next_time")).alias("time_diff"), *ais.MEASUREMENTS)
 
 
-def move_features(stacked: DataFrame, vessels: DataFrame | None = None) -> Ordered:
+def move_features(stacked: DataFrame, fleet: DataFrame | None = None) -> Ordered:
     """The cleaned `INPUTS` and `DIFFERENCES` of every row, and whether it is `complete`.
 
     Status is filled along the track. Speed is in knots, filled with the vessel's mean or else the
-    fleet's. A difference is this row's coordinate minus the next row's. With `vessels`, only their rows
-    are built, though the fleet's mean still covers all.
+    fleet's. A difference is this row's coordinate minus the next row's. If `stacked` holds only some
+    vessels, pass the rows of all as `fleet`.
     """
-    wanted = stacked if vessels is None else lookup(stacked, vessels, VESSEL, "left_semi")
+    fleet_speed = _fleet_speed(stacked if fleet is None else fleet)
     rows = (
-        Ordered.of(wanted, VESSEL, STACK_ORDER)
+        Ordered.of(stacked, VESSEL, STACK_ORDER)
         .with_columns(speed=ais.known_speed(), has_speed=ais.known_speed().isNotNull().cast("int"))
         .lead(next_time="row_time", next_lat="latitude", next_lon="longitude")
         .running(
@@ -77,7 +77,7 @@ def move_features(stacked: DataFrame, vessels: DataFrame | None = None) -> Order
         "navstat",
         *[indicator("navstat", status).alias(name) for status, name in zip(MODELLED_STATUSES, STATUS_INDICATORS)],
         "cog",
-        (F.coalesce("speed", F.try_divide("speed_sum", "speeds"), _fleet_speed(stacked)) / 10).alias("sog"),
+        (F.coalesce("speed", F.try_divide("speed_sum", "speeds"), fleet_speed) / 10).alias("sog"),
         ais.turn_rate().alias("rot_calculated"),
         *[component.alias(name) for name, component in ais.heading_components().items()],
         (F.col("longitude") - F.col("next_lon")).alias("long_diff"),

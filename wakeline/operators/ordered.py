@@ -175,11 +175,11 @@ class Ordered:
         """The columns must include the keys and the order."""
         return replace(self, frame=self.frame.select(*columns, *self._partition[len(self.keys) :]))
 
-    def attach(self, per_group: DataFrame, how: str = "left") -> Self:
-        """Join a table with one row per group, inside the shuffle that the windows need anyway."""
+    def attach(self, per_group: DataFrame) -> Self:
+        """Left-join a table with one row per group, inside the shuffle that the windows need anyway."""
         if SLICE in self._partition:
             per_group = self.cuts.with_every_slice(per_group)
-        return replace(self, frame=self.frame.join(per_group, self._partition, how))
+        return replace(self, frame=self.frame.join(per_group, self._partition, "left"))
 
     def neighbours(self, columns: Callable[[WindowSpec], dict[str, Column]], before: int = 0, after: int = 0) -> Self:
         """Add window columns that look at most `before` rows back and `after` rows ahead."""

@@ -125,8 +125,9 @@ class MeasuredTable:
         return cls(table, (table.agg(F.sum(size)).first()[0] or 0) <= limit)
 
     def part(self, condition: Column, *columns: Column | str) -> Self:
-        """Some of its rows and columns, which need not be measured again."""
-        return replace(self, rows=self.rows.where(condition).select(*columns))
+        """Some of its rows and columns, which are measured again only if the whole is large."""
+        rows = self.rows.where(condition).select(*columns)
+        return replace(self, rows=rows) if self.is_small else self.of(rows)
 
 
 def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -87,8 +87,9 @@ def forest_requests(reports: DataFrame, requests: DataFrame) -> DataFrame:
     """
     moving = drop_moored(reports)
     usable = null_outside_ranges(moving).withColumnsRenamed({source: name for name, source in PREVIOUS_STATE.items()})
-    state = materialize(last_known_values(usable, PREVIOUS_STATE))
-    timed = lookup(moving.select(*VESSEL, *TRACK_ORDER, "sog"), state.select(*VESSEL, "last_time"), VESSEL)
+    state = last_known_values(usable, PREVIOUS_STATE)
+    state = materialize(state.join(requests.select(*VESSEL).distinct(), list(VESSEL), "left_semi"))
+    timed = lookup(moving.select(*VESSEL, *TRACK_ORDER, "sog"), state.select(*VESSEL, "last_time"), VESSEL, "inner")
     recent = timed.where(F.col("report_time") > F.col("last_time") - days(SPEED_SPAN_DAYS))
     speed = recent.groupBy(*VESSEL).agg(F.avg("sog").alias("avg_speed_3d"))
     answered = lookup(requests, state.join(speed, list(VESSEL)), VESSEL, "inner")

@@ -29,16 +29,16 @@ def vessel_colors(reports: DataFrame) -> DataFrame:
     return numbered.select(*VESSEL, (F.col("row_no") % PALETTE_SIZE).cast("int").alias("color_index"))
 
 
-def _pieces(rows: Ordered, size: int, *per_group: str) -> DataFrame:
-    """Each group's points in order, gathered into arrays `path` of at most `size`, by `piece_no`."""
-    numbered = rows.numbered("point_no").rows.withColumn("piece_no", F.floor(F.col("point_no") / size))
+def _pieces(points: Ordered, size: int, *per_group: str) -> DataFrame:
+    """Gather points that have a `point_no` into ordered arrays `path` of at most `size`, by `piece_no`."""
+    numbered = points.rows.withColumn("piece_no", F.floor(F.col("point_no") / size))
     path = F.sort_array(F.collect_list(F.struct(*TRACK_ORDER, *COORDINATES)))
-    return numbered.groupBy(*rows.keys, *per_group, "piece_no").agg(path.alias("path"))
+    return numbered.groupBy(*points.keys, *per_group, "piece_no").agg(path.alias("path"))
 
 
 def trajectory_lines(reports: DataFrame, piece_points: int) -> DataFrame:
     """Each vessel's coloured line, in consecutive pieces of `piece_points` points."""
-    colored = tracks(reports.dropna(subset=COORDINATES)).attach(vessel_colors(reports))
+    colored = tracks(reports.dropna(subset=COORDINATES)).numbered("point_no").attach(vessel_colors(reports))
     return _pieces(colored, piece_points, "color_index").select(
         "vessel_id",
         "piece_no",
@@ -75,7 +75,8 @@ def simplify(reports: DataFrame, tolerance: float) -> DataFrame:
     A line is one vessel's path on one calendar date, broken where it crosses longitude 180.
     """
     points = reports.where(on_globe()).withColumn("report_date", calendar_date("report_time"))
-    pieces = _pieces(Ordered.of(points, [*VESSEL, "report_date"], TRACK_ORDER), MAX_SIMPLIFIED_POINTS)
+    numbered = Ordered.of(points, [*VESSEL, "report_date"], TRACK_ORDER).numbered("point_no")
+    pieces = _pieces(numbered, MAX_SIMPLIFIED_POINTS)
     schema = StructType([reports.schema[name] for name in (*VESSEL, *TRACK_ORDER, *COORDINATES)])
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

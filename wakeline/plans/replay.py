@@ -11,7 +11,8 @@ from wakeline.operators import features
 from wakeline.operators.features import ABSOLUTE_INPUTS, INPUTS, SIGNALS
 from wakeline.operators.rollout import Recursion, follow_moves, roll_forward
 from wakeline.operators.scoring import PREDICTED
-from wakeline.operators.tracks import last_positions
+from wakeline.operators.skew import MeasuredTable, lookup
+from wakeline.operators.tracks import VESSEL, last_positions
 from wakeline.operators.windows import sliding_windows
 from wakeline.plans.features import stacked_rows
 from wakeline.plans.windows import complete_tracks
@@ -41,8 +42,11 @@ def replay_absolute_model(spark: SparkSession, data_dir: str, *, model: str = "a
 
 def _replay_moves(spark: SparkSession, data_dir: str, recursion: Recursion) -> DataFrame:
     """Run a recursion that gives signals and moves, and follow the moves from each last position."""
-    wanted = features.requested_vessels(REQUESTS.read(spark, data_dir))
-    rows = features.move_features(stacked_rows(spark, data_dir), wanted).rows.select(*features.ROW_KEY, *INPUTS)
+    fleet = stacked_rows(spark, data_dir)
+    wanted = MeasuredTable.of(features.requested_vessels(REQUESTS.read(spark, data_dir)))
+    # Leaving the other vessels out early pays only if it takes no shuffle of its own.
+    stacked = lookup(fleet, wanted, VESSEL, "left_semi") if wanted.is_small else fleet
+    rows = features.move_features(stacked, fleet).rows.select(*features.ROW_KEY, *INPUTS)
     steps = roll_forward(features.forecast_rows(materialize(rows), recursion.length), recursion)
     outputs = _named_outputs((*SIGNALS, *MOVES))
     starts = last_positions(REPORTS.read(spark, data_dir))
