@@ -99,7 +99,8 @@ def requested_vessels(requests: DataFrame) -> DataFrame:
 
 def seed_rows(rows: DataFrame, length: int) -> DataFrame:
     """The last `length` reports of each vessel that has a request: where its forecast starts."""
-    seeds = last_rows(rows.where(~is_request()), length, ROW_ORDER)
+    # With a literal origin, a later filter for requests prunes this whole branch.
+    seeds = last_rows(rows.where(~is_request()), length, ROW_ORDER).withColumn("origin", F.lit(REPORT))
     return seeds.join(requested_vessels(rows.where(is_request())), list(VESSEL), "left_semi")
 
 

@@ -1,5 +1,6 @@
 """Turning a forecast into a submission: covering the required ids, checking it, and writing it."""
 
+import json
 import logging
 from typing import NamedTuple
 
@@ -7,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import COORDINATES, wrap_latitude, wrap_longitude
-from wakeline.functions.numeric import all_present, finite
+from wakeline.functions.numeric import all_of, all_present, finite
 from wakeline.operators.scoring import PREDICTED, SubmissionError
 from wakeline.operators.skew import lookup, skew_join
 from wakeline.operators.statistics import QUARTILES, profile
 from wakeline.operators.tracks import VESSEL
 from wakeline.session import materialize
+from wakeline.sources import files
 from wakeline.sources.submissions import write_submission
 
 log = logging.getLogger(__name__)
@@ -75,19 +77,20 @@ class Published(NamedTuple):
 
 
 def publish(forecast: DataFrame, folder: str) -> Published:
-    """Log the forecast's null counts and summary statistics, and write it as a submission.
+    """Write the forecast as a submission, with its null counts and statistics logged first and kept beside it.
 
     Nothing is written if a row whose `basis` is `model` lacks a finite coordinate.
     """
     forecast = materialize(forecast)
-    for column in profile(forecast, PREDICTED, list(QUARTILES.values())).collect():
-        log.info("Forecast summary: %s", column.asDict())
+    summary = json.dumps([row.asDict() for row in profile(forecast, PREDICTED, list(QUARTILES.values())).collect()])
+    log.info("Forecast summary: %s", summary)
     if "basis" in forecast.columns:
-        magnitude = F.abs(PREDICTED[0]) + F.abs(PREDICTED[1])
-        failed = forecast.where((F.col("basis") == MODEL) & finite(magnitude).isNull()).count()
-        if failed:
+        placed = all_of(finite(name).isNotNull() for name in PREDICTED)
+        if failed := forecast.where((F.col("basis") == MODEL) & ~placed).count():
             raise SubmissionError(f"The model gave no position for {failed} requests")
-    return Published(forecast, write_submission(forecast, folder))
+    path = write_submission(forecast, folder)
+    files.write_bytes(forecast.sparkSession, f"{path}/_summary.json", summary.encode())
+    return Published(forecast, path)
 
 
 def null_counts(submissions: DataFrame) -> DataFrame:
