@@ -16,7 +16,7 @@ def whole_group():
 def skewed(spark, count: int):
     """A third of the rows have one key, and most of those one time."""
     hot = F.col("id") % 3 == 0
-    return spark.range(count).select(
+    return spark.range(count, numPartitions=8).select(
         "id",
         F.when(hot, -1).otherwise(F.col("id") % 50).alias("key"),
         F.when(hot & (F.col("id") % 5 > 0), 0).otherwise(F.hash("id")).alias("time"),

@@ -1,6 +1,8 @@
 """Streams end in the state that their SQL gives, however their input arrives."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -36,7 +38,8 @@ def arrive(source_dir: str, data_dir: Path, tables: list, parts: range) -> None:
         folder.mkdir(exist_ok=True)
         order = random.Random(1).sample(range(len(rows)), len(rows))
         for part in parts:
-            pq.write_table(rows.take(order[part::PARTS]), folder / f"{part}.parquet")
+            pq.write_table(rows.take(order[part::PARTS]), folder / ".uploading")
+            (folder / ".uploading").rename(folder / f"{part}.parquet")
 
 
 @each_stream
@@ -83,6 +86,25 @@ def test_a_late_report_is_linked_across_silent_days_and_rewrites_one_other_row(s
     assert sorted(store.newest().read("features").select("report_id", "previous_id").collect()) == [(15, 9), (20, 15)]
 
 
+def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark, odd_dir, tmp_path):
+    store = Store(spark, f"{tmp_path}/output")
+    arrive(odd_dir, tmp_path, [REPORTS], range(0))
+    with ThreadPoolExecutor(1) as pool:
+        options = {"output": store.folder, "interval": "1 second"}
+        running = pool.submit(jobs.stream_track_segments, spark, str(tmp_path), **options)
+        try:
+            deadline = time.monotonic() + 120
+            for part in range(PARTS):
+                arrive(odd_dir, tmp_path, [REPORTS], range(part, part + 1))
+                while len(list(store.history())) <= part:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), sql_rows(odd_dir, jobs_sql.TRACK_SEGMENTS))
+
+
 def test_text_files_are_ingested_as_they_arrive(spark, tmp_path):
     # Made-up lines: one report, resent in another spelling, and one damaged line per file.
     inbox, folders = tmp_path / "inbox", {"deliveries": f"{tmp_path}/inbox", "output": f"{tmp_path}/output"}
