@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_fleet
-from tests.support import session_settings
-from wakeline.operators.skew import BROADCAST_BYTES_SETTING, SMALL_GROUP_ROWS_SETTING
+from tests.support import AS_IF_HUGE, session_settings
 from wakeline.session import build_session
 
 
@@ -44,9 +43,7 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the paths meant for large ones: sliced groups and split joins."""
-    settings = {SMALL_GROUP_ROWS_SETTING: "16", BROADCAST_BYTES_SETTING: "0", "spark.sql.shuffle.partitions": "24"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -1,6 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,8 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from wakeline.operators.skew import BROADCAST_BYTES_SETTING, SMALL_GROUP_ROWS_SETTING
 from wakeline.sources.tables import Table
 
+# Settings that make small inputs take the paths meant for large ones: sliced groups and split joins.
+AS_IF_HUGE = {SMALL_GROUP_ROWS_SETTING: "16", BROADCAST_BYTES_SETTING: "0", "spark.sql.shuffle.partitions": "24"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -35,6 +41,12 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def run_all(function: Callable, cases: Iterable) -> dict[object, Future]:
+    """Run the cases side by side, as small jobs mostly wait. Each keeps its own result or exception."""
+    with ThreadPoolExecutor(8) as pool:
+        return {case: pool.submit(function, case) for case in cases}
+
+
 def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
     """Columns that a row leaves out are null."""
     return pa.Table.from_pylist(rows, pa.schema({name: ARROW_TYPES[kind] for name, kind in table.columns.items()}))

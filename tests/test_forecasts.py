@@ -2,11 +2,12 @@
 
 import math
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, run_all, sql_rows
 from wakeline.models.catalog import Recipe
 from wakeline.models.direct import last_position_forecast
 from wakeline.models.recursive import METHODS, recursive_forecast
@@ -20,6 +21,19 @@ from wakeline.sources.store import Store
 from wakeline.sources.submissions import read_submission
 
 FEW_TREES = {"trees": 3}
+ALLOWED_ERROR_RATIOS = {
+    tree_forecasts.forecast_tabular_boosted: 2,
+    tree_forecasts.forecast_enriched_boosted: 2,
+    tree_forecasts.forecast_random_forest: 3,
+    tree_forecasts.forecast_voyage_forest: 0.9,
+    window_forecasts.forecast_absolute_recursive: 1.5,
+    window_forecasts.forecast_delta_recursive: 1.5,
+    window_forecasts.forecast_with_signal_imputers: 1.5,
+    window_forecasts.forecast_with_joint_imputer: 1.5,
+    window_forecasts.forecast_delta_boosted: 2,
+    window_forecasts.forecast_recurrent_network: 2,
+    window_forecasts.forecast_attention_encoder: 2,
+}
 
 
 @pytest.fixture(scope="module")
@@ -39,31 +53,21 @@ def median_error_km(forecast, observed) -> float:
     return with_sphere_error(pair_up(forecast, observed)).agg(F.median("error_km")).first()[0]
 
 
-@pytest.mark.parametrize(
-    ("job", "allowed_ratio"),
-    [
-        (window_forecasts.forecast_absolute_recursive, 1.5),
-        (window_forecasts.forecast_delta_recursive, 1.5),
-        (window_forecasts.forecast_with_signal_imputers, 1.5),
-        (window_forecasts.forecast_with_joint_imputer, 1.5),
-        (window_forecasts.forecast_delta_boosted, 2),
-        (window_forecasts.forecast_recurrent_network, 2),
-        (window_forecasts.forecast_attention_encoder, 2),
-        (tree_forecasts.forecast_tabular_boosted, 2),
-        (tree_forecasts.forecast_enriched_boosted, 2),
-        (tree_forecasts.forecast_random_forest, 3),
-        (tree_forecasts.forecast_voyage_forest, 0.9),
-    ],
-)
-def test_held_out_error_relative_to_that_of_the_last_position(spark, posed_dir, tmp_path, job, allowed_ratio):
+@pytest.fixture(scope="module")
+def posed_forecasts(spark, posed_dir):
+    return run_all(lambda job: job(spark, posed_dir, output=f"{posed_dir}/{job.__name__}"), ALLOWED_ERROR_RATIOS)
+
+
+@pytest.mark.parametrize(("job", "allowed_ratio"), ALLOWED_ERROR_RATIOS.items())
+def test_held_out_error_relative_to_that_of_the_last_position(spark, posed_dir, posed_forecasts, job, allowed_ratio):
     observed = tables.OBSERVED_POSITIONS.read(spark, posed_dir)
     baseline = last_position_forecast(tables.REPORTS.read(spark, posed_dir), tables.REQUESTS.read(spark, posed_dir))
-    forecast = job(spark, posed_dir, output=str(tmp_path))
+    forecast = posed_forecasts[job].result()
     assert forecast.count() == observed.count()
     modelled = forecast.where("basis = 'model'").drop("basis")
     assert modelled.exceptAll(baseline).count() == modelled.count() > 0
     assert median_error_km(forecast, observed) <= allowed_ratio * median_error_km(baseline, observed)
-    (written,) = tmp_path.glob("submission-*")
+    (written,) = Path(posed_dir, job.__name__).glob("submission-*")
     assert_same_rows(read_submission(spark, str(written)), rows_of(forecast.drop("basis")))
 
 
@@ -94,6 +98,7 @@ def test_steady_vessels_are_forecast_in_their_direction_of_travel(spark, method)
         (window_forecasts.forecast_absolute_recursive, 32, {}),
         (window_forecasts.forecast_absolute_recursive, 2, {"kind": "boosted", "settings": {"grid": {"trees": [1]}}}),
         (window_forecasts.forecast_delta_recursive, 16, {}),
+        (window_forecasts.forecast_delta_recursive, 2, {"scaler": "minmax"}),
         (window_forecasts.forecast_delta_boosted, 3, {"grid": {"trees": [1]}}),
         (window_forecasts.forecast_with_signal_imputers, 8, {}),
         (window_forecasts.forecast_with_joint_imputer, 8, {}),

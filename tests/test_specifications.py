@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, sql_rows
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, run_all, session_settings, sql_rows
 from wakeline.plans import (
     audit,
     audit_sql,
@@ -77,16 +77,27 @@ SPECIFICATIONS = {
     evaluation.worst_forecast_vessels: evaluation_sql.COSTLIEST_VESSELS,
     backtests.backtest_last_position: backtests_sql.LAST_POSITION_BACKTEST,
 }
-each_job = pytest.mark.parametrize("job", SPECIFICATIONS, ids=lambda job: job.__name__)
+SCENARIOS = {"supplied": ("small_dir", {}), "odd": ("odd_dir", {}), "odd_sliced": ("odd_dir", AS_IF_HUGE)}
 
 
-@each_job
-def test_on_supplied_tables(spark, small_dir, job):
-    assert_same_rows(job(spark, small_dir), sql_rows(small_dir, SPECIFICATIONS[job]))
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request, spark):
+    """A data folder, and every job's rows on it."""
+    folder, settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    with session_settings(spark, settings):
+        return data_dir, run_all(lambda job: rows_of(job(spark, data_dir)), SPECIFICATIONS)
 
 
-@each_job
-def test_on_odd_rows(spark, odd_dir, either_path, job):
-    expected = sql_rows(odd_dir, SPECIFICATIONS[job])
+@pytest.mark.parametrize("job", SPECIFICATIONS)
+def test_job_returns_what_its_sql_states(scenario, job):
+    data_dir, results = scenario
+    expected = sql_rows(data_dir, SPECIFICATIONS[job])
     assert expected
-    assert_same_rows(job(spark, odd_dir), expected)
+    assert_same_rows(results[job].result(), expected)
+
+
+@pytest.mark.parametrize("other", [[], [{"a": 1.001}], [{"a": None}], [{"a": 1}], [{"a": 1.0, "b": 2}]])
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(other, [{"a": 1.0}])
