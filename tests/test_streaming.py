@@ -14,7 +14,7 @@ from wakeline.plans.ingest_sql import JUDGED_REPORT_LINES
 from wakeline.plans.states_sql import VESSEL_STATES
 from wakeline.sources.store import Store
 from wakeline.sources.tables import OBSERVED_POSITIONS, REPORT_LINES, REPORTS, REQUESTS, SUBMISSIONS
-from wakeline.streaming import jobs, jobs_sql
+from wakeline.streaming import jobs, jobs_sql, runner
 
 # Per job, its specification and the tables that it reads as streams.
 STREAMS = {
@@ -76,6 +76,15 @@ def test_shuffled_odd_rows_with_a_crash_restarts_and_a_compaction(spark, odd_dir
         assert_same_rows(quarantine, sql_rows(odd_dir, rejected + " WHERE status <> 'ok'"))
 
 
+@pytest.mark.parametrize("job", [jobs.stream_last_known_state, jobs.stream_track_segments])
+def test_fleet_sized_tables_compact_themselves(spark, odd_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+    arrive(odd_dir, tmp_path, [REPORTS], range(PARTS))
+    result = job(spark, str(tmp_path), files_per_batch=1)
+    assert_same_rows(result, sql_rows(odd_dir, STREAMS[job][0]))
+    assert len({Path(path).parent for path in result.inputFiles()}) == 2
+
+
 def test_a_late_report_is_linked_across_silent_days_and_rewrites_one_other_row(spark, tmp_path):
     store, folder = Store(spark, f"{tmp_path}/output"), Path(REPORTS.parquet_path(str(tmp_path)))
     folder.mkdir()

@@ -49,7 +49,7 @@ def stream_last_known_state(
 ) -> DataFrame:
     """Keep each vessel's last known values current. A late report fills only what newer ones lack."""
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
-    return run.upsert_groups(last_known_values(run.read(REPORTS), STATE), "states", VESSEL)
+    return run.upsert_groups(last_known_values(run.read(REPORTS), STATE), "states", VESSEL, compacting=True)
 
 
 @job
@@ -96,7 +96,7 @@ def stream_track_segments(
 ) -> DataFrame:
     """Keep each track split at silences of over 20 days. A late report may extend a segment or join two."""
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
-    return run.commit_batches(run.read(REPORTS), steps.merge_segments).read("segments")
+    return run.commit_batches(run.read(REPORTS), steps.merge_segments, compacting=True).read("segments")
 
 
 @job
