@@ -96,17 +96,17 @@ class Cuts:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut at evenly spaced rows of a sample, so bursts and runs of equal times are split too."""
         hot = find_hot_groups(rows, keys)
+        if not hot:
+            return cls(hot, tuple(order), (), 0)
         points = rows.where(hot.contains_row).select(_point(hot, order).alias("point"))
-        chosen = []
-        if hot:
-            stride = sample_stride(hot.rows_per_slice)
-            rank = F.row_number().over(Window.partitionBy("point.group").orderBy("point"))
-            sample = points.sample(stride / hot.rows_per_slice, SAMPLE_SEED).withColumn("rank", rank)
-            spaced = sample.where(F.col("rank") % stride == 0)
-            spaced = spaced.select("point.group", "rank", F.to_json("point", _EXACT_TIMES))
-            chosen = [text for _, _, text in sorted(spaced.collect())]
+        stride = sample_stride(hot.rows_per_slice)
+        rank = F.row_number().over(Window.partitionBy("point.group").orderBy("point"))
+        sample = points.sample(stride / hot.rows_per_slice, SAMPLE_SEED).withColumn("rank", rank)
+        # About one row per slice, and MAX_SLICES bounds those.
+        spaced = sample.where(F.col("rank") % stride == 0).withColumn("text", F.to_json("point", _EXACT_TIMES))
+        chosen = [row.text for row in sorted(spaced.select("point.group", "rank", "text").collect())]
         levels = []
-        for height in reversed(range(max(len(chosen), 1).bit_length())):
+        for height in reversed(range(len(chosen).bit_length())):
             level = ",".join(chosen[2**height - 1 :: 2 ** (height + 1)])
             levels.append(F.from_json(F.lit(f"[{level}]"), ArrayType(points.schema[0].dataType), _EXACT_TIMES))
         return cls(hot, tuple(order), tuple(levels), len(chosen))
@@ -154,8 +154,7 @@ class Ordered:
     @classmethod
     def along(cls, rows: DataFrame, cuts: Cuts) -> Self:
         """Use cuts planned on other rows with the same key and order columns."""
-        needs_slices = cuts.count or not cuts.hot.keys
-        return cls(cuts.with_slice(rows) if needs_slices else rows, cuts)
+        return cls(cuts.with_slice(rows) if cuts.count else rows, cuts)
 
     @property
     def keys(self) -> list[str]:
@@ -177,7 +176,7 @@ class Ordered:
 
     def attach(self, per_group: DataFrame) -> Self:
         """Left-join a table with one row per group, inside the shuffle that the windows need anyway."""
-        if SLICE in self._partition:
+        if self.cuts.count:
             per_group = self.cuts.with_every_slice(per_group)
         return replace(self, frame=self.frame.join(per_group, self._partition, "left"))
 
@@ -224,7 +223,7 @@ class Ordered:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, SLICE] if SLICE in self.frame.columns else self.keys
+        return [*self.keys, SLICE] if self.cuts.count else self.keys
 
     def _lent_rows(self, reach: int, inward: Callable[[str], Column]) -> DataFrame:
         """The rows at one edge of each slice, relabelled for every other slice within their reach.
@@ -240,7 +239,10 @@ class Ordered:
         return reached.withColumn(SLICE, borrower).drop("_depth", "_reached")
 
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
-        """For each slice of an oversized group, each fold over the other slices in its span."""
+        """For each slice of an oversized group, each fold over the other slices in its span.
+
+        This window spans a whole group, but sees only one row per slice.
+        """
         position = F.struct(*self.cuts.order)
         per_slice = (
             self.frame.where(self.cuts.hot.contains_row)

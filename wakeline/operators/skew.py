@@ -25,6 +25,7 @@ MAX_SLICES = 65_536
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 SAMPLE_SEED = 7
+WHOLE_TABLE = 0
 
 
 def small_group_rows(spark: SparkSession) -> int:
@@ -39,7 +40,7 @@ def sample_stride(rows_per_slice: int) -> int:
 
 def fingerprint(keys: Sequence[str]) -> Column:
     """One number per group. At worst, a collision has a small group treated like a large one."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    return F.xxhash64(*keys) if keys else F.lit(WHOLE_TABLE).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -71,18 +72,22 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """The groups that exceed both `small_group_rows` and one task's even share of a shuffle.
 
-    Sizes are estimated from a thin sample of the key columns.
+    Sizes are estimated from a thin sample of the key columns. Without keys the table is one group, which
+    always counts as oversized, so that no plan gathers a whole table in one task.
     """
     spark = rows.sparkSession
-    least = small_group_rows(spark)
-    stride = sample_stride(least)
-    sample = rows.select(*keys).sample(stride / least, SAMPLE_SEED).withColumn("_group", fingerprint(keys))
-    first_key = F.first(keys[0]) if keys else F.lit(None)
-    counts = sample.rollup("_group").agg((F.count("*") * least / stride).alias("size"), first_key.alias("first_key"))
-    largest = {row["_group"]: row for row in counts.where(F.col("size") > least).sort(F.desc("size")).take(MAX_SLICES)}
-    total = largest.pop(None).size if largest else 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    limit = max(least, total / min(tasks, MAX_SLICES / SLICES_PER_TASK))
+    tasks = min(tasks, MAX_SLICES // SLICES_PER_TASK)
+    if not keys:
+        return HotGroups((), {WHOLE_TABLE: None}, 1 + rows.count() // (SLICES_PER_TASK * tasks))
+
+    least = small_group_rows(spark)
+    rate = sample_stride(least) / least
+    sample = rows.select(*keys).sample(rate, SAMPLE_SEED).withColumn("_group", fingerprint(keys))
+    sizes = sample.rollup("_group").agg((F.count("*") / rate).alias("size"), F.first(keys[0]).alias("first_key"))
+    largest = {row["_group"]: row for row in sizes.where(F.col("size") > least).sort(F.desc("size")).take(MAX_SLICES)}
+    # The rollup's row without a group holds the size of the table.
+    limit = max(least, largest.pop(None).size / tasks) if largest else least
     oversized = {group: row.first_key for group, row in largest.items() if row.size > limit}
     return HotGroups(tuple(keys), oversized, math.ceil(limit / SLICES_PER_TASK))
 

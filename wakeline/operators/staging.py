@@ -117,10 +117,11 @@ def build_windows(reports: DataFrame, requests: DataFrame, spec: WindowSpec) ->
     tracks = layout.build(features.stack(reports, requests))
     rows = materialize(tracks.rows)
     reported, training = rows.where(~features.is_request()), rows.where(layout.trainable)
+    counts = window_counts(reported, spec.length, spec.target_length, layout.trainable)
     statistics, ranges = run_concurrently(
         reports.sparkSession,
         lambda: materialize(column_statistics(training, layout.scaled)),
-        lambda: with_id_ranges(window_counts(reported, spec.length, spec.target_length, layout.trainable)),
+        lambda: materialize(with_id_ranges(counts)),
     )
     scaler = Scaler.from_statistics(statistics, spec.scaler)
     total, dropped = ranges.agg(F.zeroifnull(F.sum("windows")), F.count_if("dropped")).first()
