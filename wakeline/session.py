@@ -1,6 +1,7 @@
 """The Spark session, its shared working folder, and running independent actions side by side."""
 
 import operator
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -8,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,6 +68,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_table(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: smaller, and later scans read only the columns and rows they need."""
+    spark = frame.sparkSession
+    path = fresh_folder(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+class _ByValue:
+    """Unpickles as the wrapped value, whose classes need not be installed where that happens."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value of bounded size to each executor once. A worker keeps it from task to task."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_ACTIONS
 ) -> list:
