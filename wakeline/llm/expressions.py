@@ -1,11 +1,18 @@
 """Column expressions over a text's words and spans that take time in proportion to the text."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case. The slow way is taken only where `lower` would change more."""
+    has_other_capitals = (F.octet_length(text) > F.length(text)) & text.rlike(r"[^\x00-\xBF\xDF-\xFF\p{Ll}\p{Lo}\p{P}]")
+    return F.when(has_other_capitals, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, evaluating the value once even if the body uses it inside a function over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

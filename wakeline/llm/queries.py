@@ -6,12 +6,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.decontamination import flag_contaminated
+from wakeline.llm.html_text import extract_main_text
 from wakeline.llm.language import fit_languages, identify_languages
+from wakeline.llm.license_templates import NAMES, NOTICES
+from wakeline.llm.licenses import find_licenses
 from wakeline.llm.near_duplicates import near_duplicate_groups
 from wakeline.llm.packing import pack_documents
+from wakeline.llm.personal_data import KINDS, find_personal_data
+from wakeline.llm.quality import judge_quality
 from wakeline.llm.secret_scan import BASE_RULES, find_secrets
 from wakeline.llm.spans import format_spans
-from wakeline.llm.tables import BENCHMARK, DOCUMENTS, read_spread
+from wakeline.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, read_spread
+from wakeline.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, listed_rule, mine_rules
+
+LISTED_RULES = (
+    ListedRule(ALLOW, "com", "/"),
+    ListedRule(BLOCK, "example.com", "/en/"),
+    ListedRule(ALLOW, "www.example.com", "/en/"),
+    ListedRule(BLOCK, "net", "/es/"),
+    ListedRule(BLOCK, "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL.
+
+    Rules are mined from all pages with a label. That is the list's verdict if there is one, and else whether the
+    `labels` row with the page's id says toxic or low in quality.
+    """
+    pages = PAGES.read(spark, data_dir)
+    labels = LABELS.read(spark, data_dir).withColumnRenamed("doc_id", "page_id")
+    listed = listed_rule(F.col("url"), LISTED_RULES)["verdict"]
+    unwanted = F.coalesce(listed == BLOCK, (F.col("toxic") == 1) | (F.col("quality") == 0))
+    labelled = pages.join(labels, "page_id", "left").select("url", unwanted.alias("unwanted"))
+    return judge_urls(pages, LISTED_RULES, mine_rules(labelled))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +47,11 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_spread(DOCUMENTS, spark, data_dir), BENCHMARK.read(spark, data_dir))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's main text."""
+    return extract_main_text(read_spread(PAGES, spark, data_dir))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's credentials, with counts and a digest of those that the base rules find."""
     kinds = [rule.kind for rule in BASE_RULES]
@@ -32,6 +65,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's words, symbols and repeats, and keep it unless it fails a rule or is an outlier."""
+    return judge_quality(read_spread(DOCUMENTS, spark, data_dir))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a digest of what stands there undisguised."""
+    base = F.filter("spans", lambda span: ~span.disguised)
+    return _span_report(find_personal_data(read_spread(DOCUMENTS, spark, data_dir)), base, KINDS)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A fifth is `held_out` of training, so that accuracy can be measured."""
     docs = read_spread(DOCUMENTS, spark, data_dir)
@@ -45,6 +89,25 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_spread(DOCUMENTS, spark, data_dir), shingle_words=4, percent=80)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences that it names or quotes. The base columns cover the names alone."""
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    found = find_licenses(read_spread(DOCUMENTS, spark, data_dir), NAMES + NOTICES)
+    return found.withColumn("base", F.filter("matches", lambda match: match.template < len(NAMES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.first_word").cast("bigint").alias("first_word"),
+        F.array_max("base.first_word").cast("bigint").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
