@@ -112,22 +112,28 @@ def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "
 
 @dataclass(frozen=True)
 class MeasuredTable:
-    """A checkpointed table, and whether it was found small enough to broadcast."""
+    """A checkpointed or stored table, and whether it was found small enough to broadcast."""
 
     rows: DataFrame
     is_small: bool
 
     @classmethod
     def of(cls, table: "DataFrame | MeasuredTable") -> Self:
-        if isinstance(table, cls):
-            return table
-        table = materialize(table)
+        return table if isinstance(table, cls) else cls.stored(materialize(table))
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> Self:
+        """For a table that is read straight from files, and so needs no checkpoint."""
+        spark = table.sparkSession
         size = F.lit(8 * (len(table.columns) + 1))
         for column in table.schema:
             if isinstance(column.dataType, StringType) or not isinstance(column.dataType, AtomicType):
                 size += F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return cls(table, (table.agg(F.sum(size)).first()[0] or 0) <= limit)
+        limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        # A small result of a wide shuffle lies in many near-empty partitions, which are not worth a task each.
+        compact = table.coalesce(spark.sparkContext.defaultParallelism)
+        is_small = (compact.agg(F.sum(size)).first()[0] or 0) <= limit
+        return cls(compact if is_small else table, is_small)
 
     def part(self, condition: Column, *columns: Column | str) -> Self:
         """Some of its rows and columns, which are measured again only if the whole is large."""
