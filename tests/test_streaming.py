@@ -12,6 +12,8 @@ import pytest
 from tests.support import arrow_table, assert_same_rows, sql_rows
 from wakeline.plans.ingest_sql import JUDGED_REPORT_LINES
 from wakeline.plans.states_sql import VESSEL_STATES
+from wakeline.sources import files
+from wakeline.sources import store as stores
 from wakeline.sources.store import Store
 from wakeline.sources.tables import OBSERVED_POSITIONS, REPORT_LINES, REPORTS, REQUESTS, SUBMISSIONS
 from wakeline.streaming import jobs, jobs_sql, runner
@@ -69,6 +71,9 @@ def test_shuffled_odd_rows_with_a_crash_restarts_and_a_compaction(spark, odd_dir
     run()
     assert_same_rows(run(), sql_rows(odd_dir, sql))
     assert {version.facts["batch_id"] for version in Store(spark, str(output)).history()} == set(range(PARTS))
+    if job is jobs.stream_submission_scores:
+        waiting, observed = map(Store(spark, str(output)).read, ("waiting", "observed"))
+        assert waiting.join(observed, "request_id").isEmpty()
     if job is jobs.stream_ingest_reports:
         judged = f"({JUDGED_REPORT_LINES}) NATURAL JOIN report_lines"
         rejected = f"SELECT file_name, line_text, status AS reason FROM {judged}"
@@ -76,15 +81,37 @@ def test_shuffled_odd_rows_with_a_crash_restarts_and_a_compaction(spark, odd_dir
         assert_same_rows(quarantine, sql_rows(odd_dir, rejected + " WHERE status <> 'ok'"))
 
 
-@pytest.mark.parametrize("job", [jobs.stream_last_known_state, jobs.stream_track_segments])
-def test_fleet_sized_tables_compact_themselves(spark, odd_dir, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
-    arrive(odd_dir, tmp_path, [REPORTS], range(PARTS))
+@pytest.mark.parametrize("job", [jobs.stream_ingest_reports, jobs.stream_previous_position, jobs.stream_track_segments])
+def test_stored_tables_merge_their_parts_as_batches_arrive(spark, odd_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(stores, "PARTS_PER_MERGE", 3)
+    arrive(odd_dir, tmp_path, STREAMS[job][1], range(PARTS))
     result = job(spark, str(tmp_path), files_per_batch=1)
     assert_same_rows(result, sql_rows(odd_dir, STREAMS[job][0]))
     assert len({Path(path).parent for path in result.inputFiles()}) == 2
 
 
+def test_fifty_batches_each_read_few_manifests_and_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "PARTS_PER_MERGE", 4)
+    folder, reads, costs = Path(REPORTS.parquet_path(str(tmp_path))), [], []
+    folder.mkdir()
+    for number in range(50):
+        pq.write_table(arrow_table(REPORTS, [{"report_id": number}]), folder / f"{number}.parquet")
+    for name, read in (("read_bytes", files.read_bytes), ("child_names", files.child_names)):
+        monkeypatch.setattr(files, name, lambda *place, name=name, read=read: reads.append(name) or read(*place))
+
+    def step(batch, store):
+        reads.clear()
+        scanned = store.read("reports").inputFiles() if store.has("reports") else []
+        costs.append((len(scanned), reads.count("read_bytes"), reads.count("child_names")))
+        return {"reports": stores.append(batch.select("report_id"))}
+
+    run = runner.StreamRun(spark, str(tmp_path), files_per_batch=1)
+    stored = run.commit_batches(run.read(REPORTS), step).read("reports")
+    assert sorted(row.report_id for row in stored.collect()) == list(range(50))
+    # The most parts there ever are is 2 of 16 batches, 3 of 4 and 3 of 1. Only the first batch lists the folder.
+    assert list(map(max, zip(*costs[1:]))) == [8, 10, 0]
+
+
 def test_a_late_report_is_linked_across_silent_days_and_rewrites_one_other_row(spark, tmp_path):
     store, folder = Store(spark, f"{tmp_path}/output"), Path(REPORTS.parquet_path(str(tmp_path)))
     folder.mkdir()

@@ -21,23 +21,32 @@ from wakeline.sources import files
 MANIFEST = "_manifest.json"
 VERSION = "_version"
 VERSION_FOLDER = re.compile(r"v(\d{8})")
+PARTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that amend a stored table. A plain DataFrame replaces the table instead."""
+    """Rows that amend a stored table. A plain DataFrame replaces the table instead.
+
+    Files are sorted by `order`, also when they are merged later, so that a filter on it can skip most of them.
+    """
 
     rows: DataFrame
     key: tuple[str, ...]
+    order: tuple[str, ...]
+
+    @property
+    def sorted_rows(self) -> DataFrame:
+        return self.rows.sortWithinPartitions(*self.order) if self.order else self.rows
 
 
-def append(rows: DataFrame) -> Change:
-    return Change(rows, ())
+def append(rows: DataFrame, order: Sequence[str] = ()) -> Change:
+    return Change(rows, (), tuple(order))
 
 
-def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
+def upsert(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> Change:
     """For each key that they mention, the rows take the place of all stored ones."""
-    return Change(rows, tuple(key))
+    return Change(rows, tuple(key), tuple(order))
 
 
 Tables = Mapping[str, DataFrame | Change]
@@ -55,31 +64,38 @@ def _parquet_options(schema: StructType) -> dict[str, str]:
 
 @dataclass
 class Version:
-    """One numbered subfolder: its tables' schemas, the keys of those that are changes, and facts about the run."""
+    """One numbered subfolder: its tables' schemas, the keys and orders of its changes, and facts about the run.
+
+    `parts` names the versions that now make up each table of the store, newest first, each with the number of
+    commits that it stands for. A reader therefore never has to go through the history.
+    """
 
     spark: SparkSession
     path: str
     number: int
     schemas: dict[str, dict] = field(default_factory=dict)
     change_keys: dict[str, list[str]] = field(default_factory=dict)
+    orders: dict[str, list[str]] = field(default_factory=dict)
+    parts: dict[str, list[tuple[int, int]]] = field(default_factory=dict)
     facts: dict = field(default_factory=dict)
 
     def write(self, tables: Tables) -> None:
         def write_table(name: str) -> None:
-            rows = tables[name]
+            rows, amended = tables[name], []
             if isinstance(rows, Change):
-                rows, self.change_keys[name] = rows.rows, list(rows.key)
+                self.change_keys[name], self.orders[name] = list(rows.key), list(rows.order)
+                rows, amended = rows.sorted_rows, self.parts.get(name, [])
             writer = rows.withColumn(VERSION, F.lit(self.number)).write.options(**_parquet_options(rows.schema))
             writer.parquet(f"{self.path}/{name}")
-            self.schemas[name] = rows.schema.jsonValue()
+            self.schemas[name], self.parts[name] = rows.schema.jsonValue(), [(self.number, 1), *amended]
 
         map_concurrently(self.spark, write_table, tables)
 
     def commit(self, **facts) -> Self:
         """Make everything written so far visible at once."""
         self.facts = facts
-        manifest = json.dumps({"schemas": self.schemas, "change_keys": self.change_keys, "facts": facts})
-        files.write_bytes(self.spark, f"{self.path}/{MANIFEST}", manifest.encode())
+        manifest = {name: getattr(self, name) for name in ("schemas", "change_keys", "orders", "parts", "facts")}
+        files.write_bytes(self.spark, f"{self.path}/{MANIFEST}", json.dumps(manifest).encode())
         return self
 
     def is_intact(self) -> bool:
@@ -94,12 +110,13 @@ class Version:
         return self.spark.read.schema(self.schema(table)).parquet(f"{self.path}/{table}")
 
 
-@dataclass(frozen=True)
+@dataclass
 class Store:
     """A folder of versions."""
 
     spark: SparkSession
     folder: str
+    _last_seen: int = field(default=0, init=False, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Self:
@@ -108,8 +125,8 @@ class Store:
 
     def begin(self) -> Version:
         """The next version, invisible until it is committed."""
-        number = max(self._numbers(), default=0) + 1
-        return Version(self.spark, self._path(number), number)
+        number, newest = self._last_number() + 1, self.newest()
+        return Version(self.spark, self._path(number), number, parts=newest.parts if newest else {})
 
     def commit(self, tables: Tables, **facts) -> Version:
         """Write the tables as one new version."""
@@ -122,54 +139,89 @@ class Store:
         return filter(None, map(self._load, reversed(self._numbers())))
 
     def newest(self) -> Version | None:
-        return next(self.history(), None)
+        return self._load(self._last_number()) or next(self.history(), None)
 
     def was_interrupted(self) -> bool:
         """Whether the last attempt to write a version stopped before its commit."""
-        numbers = self._numbers()
-        return bool(numbers) and self._load(numbers[-1]) is None
+        number = self._last_number()
+        return number > 0 and self._load(number) is None
 
     def has(self, table: str) -> bool:
-        return any(table in version.schemas for version in self.history())
+        newest = self.newest()
+        return bool(newest) and table in newest.parts
 
     def read(self, table: str) -> DataFrame:
         """The table with all of its committed changes."""
-        *later, oldest = self._parts(table)
-        key = later[0].change_keys[table] if later else []
-        if not key:
-            return self._scan([*later, oldest], table).drop(VERSION)
-        # The oldest part usually holds most rows, so it is only checked against the changed keys.
-        base, changes = oldest.read(table), self._scan(later, table)
-        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(VERSION)))
-        current = changes.withColumn("_age", age).where(F.col("_age") == 1).select(base.columns)
-        return current.unionByName(base.join(changes, key, "left_anti"))
+        return self._merged(self._parts(table), table)
 
     def read_unmerged(self, table: str) -> DataFrame:
         """The rows of all the table's parts, superseded ones included. This is a plain scan, which filters prune."""
         return self._scan(self._parts(table), table).drop(VERSION)
 
     def compact(self) -> None:
-        """Rewrite each table that has been changed as one part; readers then skip its older versions."""
-        changed = {table for version in self.history() for table in version.change_keys}
-        if changed:
-            self.commit({table: self.read(table) for table in changed}, **self.newest().facts)
+        """Rewrite every table as one part of a new version, after which no older version is read any more."""
+        if newest := self.newest():
+            tables = {table: self._as_change(self._parts(table), table) for table in newest.parts}
+            self.commit({table: change.sorted_rows for table, change in tables.items()}, **newest.facts)
+
+    def merge_recent(self) -> None:
+        """Merge the newest parts of each table in which `PARTS_PER_MERGE` of them stand for equally many commits.
+
+        Done after every commit, this keeps a table's parts, and how often a row is rewritten, logarithmic in the
+        number of commits.
+        """
+        while newest := self.newest():
+            recent = {table: parts[:PARTS_PER_MERGE] for table, parts in newest.parts.items()}
+            recent = {table: [commits for _, commits in parts] for table, parts in recent.items()}
+            due = [table for table, commits in recent.items() if commits == commits[:1] * PARTS_PER_MERGE]
+            if not due:
+                return
+            version = self.begin()
+            version.write({table: self._as_change(self._parts(table)[:PARTS_PER_MERGE], table) for table in due})
+            for table in due:
+                version.parts[table] = [(version.number, sum(recent[table])), *newest.parts[table][PARTS_PER_MERGE:]]
+            version.commit(**newest.facts)
 
     def _parts(self, table: str) -> list[Version]:
         """The versions that make up the table, newest first."""
-        parts = []
-        for version in self.history():
-            if table in version.schemas:
-                parts.append(version)
-                if table not in version.change_keys:
-                    break
-        if not parts:
+        newest = self.newest()
+        if not newest or table not in newest.parts:
             raise FileNotFoundError(f"No table {table!r} has been committed to {self.folder}")
+        parts = [self._load(number) for number, _ in newest.parts[table]]
+        if not all(parts):
+            raise FileNotFoundError(f"A version that holds part of {table!r} is missing from {self.folder}")
         return parts
 
+    def _merged(self, parts: list[Version], table: str) -> DataFrame:
+        *later, oldest = parts
+        key = later[0].change_keys[table] if later else []
+        if not key:
+            return self._scan(parts, table).drop(VERSION)
+        # The oldest part usually holds most rows, so it is only checked against the changed keys.
+        base, changes = oldest.read(table), self._scan(later, table)
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(VERSION)))
+        current = changes.withColumn("_age", age).where(F.col("_age") == 1).select(base.columns)
+        return current.unionByName(base.join(changes, key, "left_anti"))
+
+    def _as_change(self, parts: list[Version], table: str) -> Change:
+        """One change with the effect of all these parts, in files of an even size."""
+        key, order = (tuple(by_table.get(table, ())) for by_table in (parts[0].change_keys, parts[0].orders))
+        return Change(self._merged(parts, table).hint("rebalance"), key, order)
+
     def _scan(self, parts: list[Version], table: str) -> DataFrame:
         schema = parts[0].schema(table).add(VERSION, "integer")
         return self.spark.read.schema(schema).parquet(*[f"{part.path}/{table}" for part in parts])
 
+    def _last_number(self) -> int:
+        """Numbers are consecutive, so the folder is listed only once."""
+        number = self._last_seen
+        if not (number and files.exists(self.spark, self._path(number))):
+            number = max(self._numbers(), default=0)
+        while files.exists(self.spark, self._path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _numbers(self) -> list[int]:
         found = map(VERSION_FOLDER.fullmatch, files.child_names(self.spark, self.folder))
         return [int(match[1]) for match in found if match]

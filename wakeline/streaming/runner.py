@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.sources.store import Store, Tables, upsert
 from wakeline.sources.tables import Table
 
-BATCHES_PER_COMPACTION = 20
-
 # Takes one micro-batch to what it changes in the store.
 BatchStep = Callable[[DataFrame, Store], Tables]
 
@@ -27,28 +25,25 @@ class StreamRun:
     def read(self, table: Table) -> DataFrame:
         return table.stream(self.spark, self.data_dir, self.files_per_batch)
 
-    def commit_batches(
-        self, stream: DataFrame, step: BatchStep, mode: str = "append", compacting: bool = False
-    ) -> Store:
+    def commit_batches(self, stream: DataFrame, step: BatchStep, mode: str = "append") -> Store:
         """Commit what `step` makes of each micro-batch as one version of the returned store.
 
-        `compacting` is for tables that grow with the fleet but not with time, and so are cheap to rewrite.
+        Recent versions are merged as they pile up, so a batch reads few of them however many came before it.
         """
         store = Store.at(self.spark, self.output)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             _commit_once(store, batch, batch_id, step)
-            if compacting and batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
-                store.compact()
+            store.merge_recent()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.folder}/_progress")
         writer.foreachBatch(commit).trigger(**trigger).start().awaitTermination()
         return store
 
-    def upsert_groups(self, groups: DataFrame, table: str, key: Sequence[str], compacting: bool = False) -> DataFrame:
+    def upsert_groups(self, groups: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         """Store the groups of a streaming aggregate that each micro-batch changes, and return the table."""
-        store = self.commit_batches(groups, lambda batch, _: {table: upsert(batch, key)}, "update", compacting)
+        store = self.commit_batches(groups, lambda batch, _: {table: upsert(batch, key)}, "update")
         return store.read(table)
 
 

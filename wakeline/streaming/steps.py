@@ -46,7 +46,7 @@ def store_new_reports(lines: DataFrame, store: Store) -> Tables:
     reports = reports.withColumn("report_date", calendar_date("report_time"))
     if store.has("reports"):
         reports = reports.subtract(_on_days(store.read("reports"), reports))
-    return {"reports": append(reports.sortWithinPartitions("report_date")), QUARANTINE: append(rejected_lines(judged))}
+    return {"reports": append(reports, ["report_date"]), QUARANTINE: append(rejected_lines(judged))}
 
 
 def link_positions(batch: DataFrame, store: Store) -> Tables:
@@ -70,7 +70,7 @@ def link_positions(batch: DataFrame, store: Store) -> Tables:
         F.col("previous.longitude").alias("previous_lon"),
         whole_seconds("previous.report_time", "report_time").alias("elapsed_seconds"),
     )
-    features = upsert(changed.sortWithinPartitions("report_date"), ["report_id"])
+    features = upsert(changed, ["report_id"], ["report_date"])
     return {"features": features, "reporting_days": append(new_days)}
 
 
@@ -115,20 +115,27 @@ def merge_segments(batch: DataFrame, store: Store) -> Tables:
 def add_scores(batch: DataFrame, store: Store) -> Tables:
     """Add the pairs that a mixed batch of forecasts and observations completes to the running `scores`.
 
-    Observations are kept for forecasts yet to come. A forecast is kept only if its observation is
-    missing; as that arrives once, the forecast pairs once. A stream-stream join would keep both
-    sides for good, and all forecasts of a hot request id in one task.
+    Observations are kept for forecasts yet to come, sorted by id so that a batch reads only the range that it
+    asks for. A forecast waits only until its observation arrives. A stream-stream join would keep both sides for
+    good, and all forecasts of a hot request id in one task.
     """
     is_forecast = F.isnotnull("submission_name")
     forecasts = batch.where(is_forecast).select("submission_name", "request_id", *scoring.PREDICTED).dropna()
     arrived = batch.where(~is_forecast).select("request_id", *COORDINATES, "scaling_factor")
     resumed, observed = store.has("scores"), arrived
     if resumed:
-        asked_for = lookup(store.read("observed"), forecasts.select(*REQUEST).distinct(), REQUEST, "left_semi")
+        asked = MeasuredTable.of(forecasts.select(*REQUEST).distinct())
+        in_range = F.col("request_id").between(*asked.rows.agg(F.min(*REQUEST), F.max(*REQUEST)).first())
+        asked_for = lookup(store.read("observed").where(in_range), asked, REQUEST, "left_semi")
         observed = materialize(arrived.unionByName(asked_for))
-    pairs = scoring.pair_up(forecasts, observed)
+    pairs, unpaired = scoring.pair_up(forecasts, observed), skew_join(forecasts, observed, REQUEST, "left_anti")
+    waiting = append(unpaired)
     if resumed:
-        pairs = pairs.unionByName(lookup(store.read("waiting"), arrived, REQUEST, "inner"))
+        earlier, arrivals = store.read("waiting"), MeasuredTable.of(arrived)
+        completed = lookup(earlier, arrivals, REQUEST, "inner")
+        if not completed.isEmpty():
+            pairs = pairs.unionByName(completed)
+            waiting = lookup(earlier, arrivals, REQUEST, "left_anti").unionByName(unpaired).hint("rebalance")
     parts = scoring.with_sphere_error(pairs).select(
         "submission_name", F.lit(1).alias("pairs"), F.col("error_km").alias("max_km"), "cost_km"
     )
@@ -138,8 +145,8 @@ def add_scores(batch: DataFrame, store: Store) -> Tables:
         F.sum("pairs").alias("pairs"), F.max("max_km").alias("max_km"), F.sum("cost_km").alias("cost_km")
     )
     return {
-        "observed": append(arrived),
-        "waiting": append(skew_join(forecasts, observed, REQUEST, "left_anti")),
+        "observed": append(arrived, REQUEST),
+        "waiting": waiting,
         "scores": scores.withColumn("score_km", F.col("cost_km") / F.col("pairs")),
     }
 
