@@ -2,12 +2,13 @@
 
 import itertools
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
 
-from tests.support import read_rows, rows_of, sql_rows
-from wakeline.operators import trajectories
+from tests.support import read_rows, rows_of, session_settings, sql_rows, write_table
+from wakeline.operators.skew import SMALL_GROUP_ROWS_SETTING
 from wakeline.plans import audit, evaluation, evaluation_sql, maps
 from wakeline.sources.tables import REPORTS
 from wakeline.sources.tables_sql import POSITIONED_REPORTS
@@ -91,10 +92,15 @@ def test_simplified_lines_equal_recursive_douglas_peucker(spark, data_dir):
     assert sorted(row.report_id for row in maps.simplified_trajectories(spark, data_dir).collect()) == sorted(expected)
 
 
-def test_long_lines_simplified_in_pieces_keep_the_tolerance(spark, odd_dir, as_if_huge, monkeypatch):
-    monkeypatch.setattr(trajectories, "MAX_SIMPLIFIED_POINTS", 7)
-    kept = {row.report_id for row in maps.simplified_trajectories(spark, odd_dir, tolerance=0.1).collect()}
-    for line in daily_lines(odd_dir):
-        anchors = [position for position, row in enumerate(line) if row["report_id"] in kept]
-        assert (anchors[0], anchors[-1]) == (0, len(line) - 1)
-        assert all(len(douglas_peucker(line[start : end + 1], 0.1)) == 2 for start, end in itertools.pairwise(anchors))
+def test_lines_too_long_for_a_task_equal_recursive_douglas_peucker_too(spark, tmp_path):
+    def report(number: int, vessel: str, latitude: float, longitude: float) -> dict:
+        position = {"latitude": latitude, "longitude": (longitude + 180) % 360 - 180}
+        return {"report_id": number, "vessel_id": vessel, "report_time": datetime(2024, 1, 1)} | position
+
+    rows = [report(step, "straight", step / 1e4, step / 1e3) for step in range(50_000)]
+    rows += [report(-at, "winding", math.sin(at / 900) + at**2 / 1e7, 178 + at / 1e3) for at in range(1, 5000)]
+    folder = write_table(tmp_path, REPORTS, rows)
+    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "1000"}):
+        kept = sorted(row.report_id for row in maps.simplified_trajectories(spark, folder).collect())
+    assert kept == sorted(set().union(*[douglas_peucker(line, 0.01) for line in daily_lines(folder)]))
+    assert [number for number in kept if number >= 0] == [0, 49_999]

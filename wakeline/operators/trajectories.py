@@ -1,26 +1,28 @@
 """Lines and markers for a map of vessel movements."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wakeline.functions.arrow import list_lengths
 from wakeline.functions.geo import COORDINATES, on_globe
-from wakeline.functions.numeric import three_decimals
+from wakeline.functions.numeric import clamp, three_decimals
 from wakeline.functions.temporal import calendar_date, timestamp_text
-from wakeline.operators.ordered import Ordered
-from wakeline.operators.skew import lookup
+from wakeline.operators.ordered import Ordered, latest
+from wakeline.operators.skew import MeasuredTable, lookup, small_group_rows
 from wakeline.operators.splits import with_row_number
 from wakeline.operators.tracks import TRACK_ORDER, VESSEL, tracks
 from wakeline.session import materialize
 
 PALETTE_SIZE = 10
-# Longer lines are simplified in pieces, which keeps two more points at each joint.
-MAX_SIMPLIFIED_POINTS = 20_000
+POINT = (*VESSEL, *TRACK_ORDER, *COORDINATES)
+DAY = (*VESSEL, "report_date")
+# Part of a day's path between two points that are kept, named by the number of the first.
+STRETCH = (*DAY, "stretch")
 
 
 def vessel_colors(reports: DataFrame) -> DataFrame:
@@ -29,17 +31,16 @@ def vessel_colors(reports: DataFrame) -> DataFrame:
     return numbered.select(*VESSEL, (F.col("row_no") % PALETTE_SIZE).cast("int").alias("color_index"))
 
 
-def _pieces(points: Ordered, size: int, *per_group: str) -> DataFrame:
-    """Gather points that have a `point_no` into ordered arrays `path` of at most `size`, by `piece_no`."""
-    numbered = points.rows.withColumn("piece_no", F.floor(F.col("point_no") / size))
-    path = F.sort_array(F.collect_list(F.struct(*TRACK_ORDER, *COORDINATES)))
-    return numbered.groupBy(*points.keys, *per_group, "piece_no").agg(path.alias("path"))
+def _path() -> Column:
+    """Aggregate: the group's points in order."""
+    return F.sort_array(F.collect_list(F.struct(*TRACK_ORDER, *COORDINATES))).alias("path")
 
 
 def trajectory_lines(reports: DataFrame, piece_points: int) -> DataFrame:
     """Each vessel's coloured line, in consecutive pieces of `piece_points` points."""
     colored = tracks(reports.dropna(subset=COORDINATES)).numbered("point_no").attach(vessel_colors(reports))
-    return _pieces(colored, piece_points, "color_index").select(
+    pieces = colored.rows.groupBy(*VESSEL, "color_index", F.floor(F.col("point_no") / piece_points).alias("piece_no"))
+    return pieces.agg(_path()).select(
         "vessel_id",
         "piece_no",
         "color_index",
@@ -74,10 +75,52 @@ def simplify(reports: DataFrame, tolerance: float) -> DataFrame:
 
     A line is one vessel's path on one calendar date, broken where it crosses longitude 180.
     """
-    points = reports.where(on_globe()).withColumn("report_date", calendar_date("report_time"))
-    numbered = Ordered.of(points, [*VESSEL, "report_date"], TRACK_ORDER).numbered("point_no")
-    pieces = _pieces(numbered, MAX_SIMPLIFIED_POINTS)
-    schema = StructType([reports.schema[name] for name in (*VESSEL, *TRACK_ORDER, *COORDINATES)])
+    points = reports.where(on_globe()).select(*POINT, calendar_date("report_time").alias("report_date"))
+    most_points = small_group_rows(reports.sparkSession)
+    long_days = MeasuredTable.of(points.groupBy(*DAY).count().where(F.col("count") > most_points))
+    if long_days.rows.isEmpty():
+        return _thinned(points, DAY, tolerance)
+    stretches = _split_long_lines(lookup(points, long_days, DAY, "left_semi"), tolerance, most_points)
+    short_lines = _thinned(lookup(points, long_days, DAY, "left_anti"), DAY, tolerance)
+    return short_lines.union(_thinned(stretches, STRETCH, tolerance).distinct())
+
+
+def _split_long_lines(points: DataFrame, tolerance: float, most_points: int) -> DataFrame:
+    """Take the first steps of Douglas-Peucker as aggregations, until no `STRETCH` is too long for a task.
+
+    The point at which a stretch is split belongs to both halves.
+    """
+    day = Ordered.of(points, DAY, TRACK_ORDER).lag(previous_lon="longitude").numbered("point_no")
+    begins_line = F.isnull("previous_lon") | (F.abs(F.col("longitude") - F.col("previous_lon")) > 180)
+    rows = materialize(day.running(stretch=latest(F.when(begins_line, F.col("point_no")))).rows.drop("previous_lon"))
+    columns, point, short = rows.columns, F.struct("point_no", *COORDINATES), []
+    while True:
+        ends = F.min(point).alias("first"), F.max(point).alias("last"), F.count("*").alias("n")
+        ends = rows.groupBy(*STRETCH).agg(*ends)
+        ends = MeasuredTable.of(ends.where(F.col("n") > max(most_points, 2)))
+        short.append(lookup(rows, ends, STRETCH, "left_anti"))
+        if ends.rows.isEmpty():
+            return reduce(DataFrame.unionByName, short)
+        measured = lookup(rows, ends, STRETCH, "inner").withColumn("deviation", _deviation())
+        farthest = F.max(F.struct("deviation", (-F.col("point_no")).alias("earliness")))
+        too_far = farthest.deviation > tolerance
+        peaks = measured.groupBy(*STRETCH).agg(F.when(too_far, -farthest.earliness).alias("peak"))
+        number, peak = F.col("point_no"), F.col("peak")
+        is_in_first_half = F.coalesce(number <= peak, number.isin(F.col("first.point_no"), F.col("last.point_no")))
+        halves = F.array_compact(F.array(F.when(is_in_first_half, F.col("stretch")), F.when(number >= peak, peak)))
+        rows = materialize(lookup(measured, peaks, STRETCH).withColumn("stretch", F.explode(halves)).select(columns))
+
+
+def _deviation() -> Column:
+    """A point's distance from the straight segment between the points `first` and `last`."""
+    chord = [F.col(f"last.{name}") - F.col(f"first.{name}") for name in COORDINATES]
+    offset = [F.col(name) - F.col(f"first.{name}") for name in COORDINATES]
+    along = F.try_divide(offset[0] * chord[0] + offset[1] * chord[1], chord[0] * chord[0] + chord[1] * chord[1])
+    return F.hypot(*(own - clamp(F.zeroifnull(along), 0, 1) * whole for own, whole in zip(offset, chord)))
+
+
+def _thinned(points: DataFrame, keys: tuple[str, ...], tolerance: float) -> DataFrame:
+    """Simplify the path of each group, which must fit a task."""
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +131,8 @@ def simplify(reports: DataFrame, tolerance: float) -> DataFrame:
             kept = _douglas_peucker(plane, np.r_[True, breaks] | np.r_[breaks, True], tolerance)
             yield rows.filter(kept).add_column(0, "vessel_id", batch["vessel_id"].take(piece[kept]))
 
-    return pieces.select(*VESSEL, "path").mapInArrow(thin, schema.toNullable())
+    schema = points.select(*POINT).schema.toNullable()
+    return points.groupBy(*keys).agg(_path()).select(*VESSEL, "path").mapInArrow(thin, schema)
 
 
 def _douglas_peucker(points: np.ndarray, kept: np.ndarray, tolerance: float) -> np.ndarray:
