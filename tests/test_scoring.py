@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, read_rows, rows_of, sql_rows
+from wakeline.operators.deliveries import sound_forecasts
 from wakeline.operators.scoring import SubmissionError, score
 from wakeline.plans import evaluation, evaluation_sql
-from wakeline.sources.tables import OBSERVED_POSITIONS, SUBMISSIONS
+from wakeline.sources.tables import OBSERVED_POSITIONS, SUBMISSION_LINES, SUBMISSIONS
 
 EQUATOR_DEGREE_KM = 111.3194908
 
@@ -53,6 +54,14 @@ def test_uploaded_files_are_scored_by_their_own_column_order(spark, odd_dir):
     assert board["reordered.csv"].score_km == pytest.approx(expected)
 
 
+def test_uploaded_ids_may_be_any_spelling_of_a_whole_number(spark):
+    ids = {"7.0": 7, "1e3": 1000, "+1.2E1": 12, "9223372036854775807": 2**63 - 1, "1.5": None, "1e999999999": None}
+    lines = ["ID,longitude_predicted,latitude_predicted", *(f"{text},{number},0" for number, text in enumerate(ids))]
+    uploaded = spark.createDataFrame([(at, "a.csv", line) for at, line in enumerate(lines)], SUBMISSION_LINES.schema)
+    rows = sound_forecasts(uploaded).sort("longitude_predicted").collect()
+    assert [row.request_id for row in rows] == list(ids.values())
+
+
 @pytest.fixture
 def solution(spark):
     rows = [(1, 0.0, 12.345, 0.5), (2, 0.0, 20.0, 0.1), (3, float("nan"), 0.0, 1.0), (4, 5.0, 5.0, 1.0)]
