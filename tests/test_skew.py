@@ -30,6 +30,12 @@ def test_no_slice_is_much_larger_than_a_tasks_share(spark):
         assert sizes.agg(F.max("count")).first()[0] < 60_000 / 40
 
 
+def test_a_very_large_group_is_split_however_few_tasks_there_are(spark):
+    rows = spark.range(200_000).select("id", F.when(F.col("id") >= 2000, F.col("id")).otherwise(0).alias("key"))
+    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "100"}):
+        assert Ordered.of(rows, ["key"], ["id"]).cuts.count > 1
+
+
 def test_even_groups_take_one_plain_window(spark):
     rows = spark.range(200_000).select("id", (F.col("id") % 100).alias("key"))
     plan = Ordered.of(rows, ["key"], ["id"]).lag(before="id").numbered("n").rows._jdf.queryExecution().executedPlan()

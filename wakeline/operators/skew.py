@@ -19,6 +19,8 @@ DEFAULT_SMALL_GROUP_ROWS = 50_000
 BROADCAST_BYTES_SETTING = "spark.wakeline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+# However few tasks there are, a group is split once it is this many times as large as a small one.
+MAX_WHOLE_GROUPS = 16
 # Beyond this many slices in all, slices grow instead. It bounds every table of hot keys and cuts.
 MAX_SLICES = 65_536
 # Slices are hashed to tasks, which comes out even only if each task gets several.
@@ -70,7 +72,7 @@ class HotGroups:
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-    """The groups that exceed both `small_group_rows` and one task's even share of a shuffle.
+    """The groups that are not small, and exceed one task's even share of a shuffle or the ceiling for whole groups.
 
     Sizes are estimated from a thin sample of the key columns. Without keys the table is one group, which
     always counts as oversized, so that no plan gathers a whole table in one task.
@@ -87,7 +89,8 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     sizes = sample.rollup("_group").agg((F.count("*") / rate).alias("size"), F.first(keys[0]).alias("first_key"))
     largest = {row["_group"]: row for row in sizes.where(F.col("size") > least).sort(F.desc("size")).take(MAX_SLICES)}
     # The rollup's row without a group holds the size of the table.
-    limit = max(least, largest.pop(None).size / tasks) if largest else least
+    size = largest.pop(None).size if largest else 0
+    limit = max(least, min(size / tasks, MAX_WHOLE_GROUPS * least), size * SLICES_PER_TASK / MAX_SLICES)
     oversized = {group: row.first_key for group, row in largest.items() if row.size > limit}
     return HotGroups(tuple(keys), oversized, math.ceil(limit / SLICES_PER_TASK))
 

@@ -18,7 +18,7 @@ from wakeline.operators.scaling import SCALER_KINDS, Scaler, column_statistics
 from wakeline.operators.splits import holdout_size, in_holdout, subset_label
 from wakeline.operators.tracks import TRACK_ORDER, VESSEL
 from wakeline.operators.windows import sliding_windows, window_counts, with_id_ranges
-from wakeline.session import materialize, run_concurrently
+from wakeline.session import materialize, materialize_table, run_concurrently
 from wakeline.sources.store import Store, Version
 
 log = logging.getLogger(__name__)
@@ -115,7 +115,7 @@ def build_windows(reports: DataFrame, requests: DataFrame, spec: WindowSpec) ->
     """
     layout = LAYOUTS[spec.layout]
     tracks = layout.build(features.stack(reports, requests))
-    rows = materialize(tracks.rows)
+    rows = materialize_table(tracks.rows)
     reported, training = rows.where(~features.is_request()), rows.where(layout.trainable)
     counts = window_counts(reported, spec.length, spec.target_length, layout.trainable)
     statistics, ranges = run_concurrently(

@@ -94,7 +94,7 @@ def vessel_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A leg joins two consecutive positions at most 20 days apart, and counts toward the later one's date.
     """
-    reports = tracks(REPORTS.read(spark, data_dir).where(on_globe()))
+    reports = tracks(REPORTS.read(spark, data_dir, on_globe()))
     legs = reports.lag(previous_time="report_time", previous_lat="latitude", previous_lon="longitude").rows
     is_leg = _follows_closely("previous_time")
     leg_km = F.when(is_leg, great_circle_km("previous_lat", "previous_lon", *COORDINATES)).otherwise(0.0)
@@ -123,7 +123,7 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
         hours = F.abs(exact_hours(f"{side}.report_time", "report_time"))
         return distance_to(side) > POSITION_SLACK_KM + ais.TOP_SPEED_KNOTS * KM_PER_NAUTICAL_MILE * hours
 
-    reports = tracks(REPORTS.read(spark, data_dir).where(on_globe())).lag(previous_time="report_time")
+    reports = tracks(REPORTS.read(spark, data_dir, on_globe())).lag(previous_time="report_time")
     first_at_each_time = reports.where(~F.col("report_time").eqNullSafe(F.col("previous_time")))
     fixes = first_at_each_time.neighbours(adjacent_fixes, before=1, after=1).rows
     return fixes.where(out_of_reach("before") & out_of_reach("after")).select(

@@ -39,7 +39,7 @@ def export_trajectory_points(spark: SparkSession, data_dir: str, *, output: str
 @job
 def simplified_trajectories(spark: SparkSession, data_dir: str, *, tolerance: float = 0.01) -> DataFrame:
     """Thin each vessel's daily line to the points that keep all others within `tolerance` degrees of it."""
-    kept = trajectories.simplify(REPORTS.read(spark, data_dir), tolerance)
+    kept = trajectories.simplify(REPORTS.read(spark, data_dir, on_globe()), tolerance)
     return kept.select("report_id", "vessel_id", "report_time", *COORDINATES)
 
 
@@ -60,7 +60,7 @@ def rebuild_tracks_from_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `crossings` counts a vessel's eastward minus westward crossings so far.
     """
-    reports = tracks(REPORTS.read(spark, data_dir).where(on_globe()))
+    reports = tracks(REPORTS.read(spark, data_dir, on_globe()))
     jump = F.zeroifnull(F.col("longitude") - F.col("previous_lon"))
     crossing = F.when(jump < -180, 1).when(jump > 180, -1).otherwise(0)
     moves = reports.lag(previous_lat="latitude", previous_lon="longitude").with_columns(

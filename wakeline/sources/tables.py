@@ -45,12 +45,16 @@ class Table:
     def parquet_path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table from Parquet if it is there, else from its CSV export."""
+    def read(self, spark: SparkSession, data_dir: str, where: Column | str = "true") -> DataFrame:
+        """The table from Parquet if it is there, else from its CSV export.
+
+        Parquet is filtered by `where` before its numbers are nulled, which lets the scan do it. So the condition
+        must treat NaN and the infinities as it treats null, like a test for a range or for one value.
+        """
         path = self.parquet_path(data_dir)
         if self.csv_file and not files.exists(spark, path):
-            return self.read_csv(spark, f"{data_dir}/{self.csv_file}")
-        return self.nulled(spark.read.schema(self.schema).parquet(path))
+            return self.read_csv(spark, f"{data_dir}/{self.csv_file}").where(where)
+        return self.nulled(spark.read.schema(self.schema).parquet(path).where(where))
 
     def read_csv(self, spark: SparkSession, path: str) -> DataFrame:
         """The table from a CSV export, whose columns are found by header; others are ignored.
