@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, read_rows, rows_of, session_settings, sql_rows
+from tests.support import assert_same_rows, read_rows, rows_of, session_settings, sql_rows, write_table
 from wakeline.functions.ais import MEASUREMENTS
 from wakeline.operators.features import INPUTS, SIGNALS, forecast_rows
 from wakeline.operators.rollout import Recursion, roll_forward
@@ -16,7 +16,9 @@ from wakeline.operators.skew import SMALL_GROUP_ROWS_SETTING
 from wakeline.plans import replay
 from wakeline.plans.features import track_features
 from wakeline.plans.features_sql import TRACK_FEATURES
+from wakeline.plans.ingest_sql import JUDGED_REQUEST_LINES, MERGED_REPORTS
 from wakeline.plans.submissions_sql import LAST_POSITIONS
+from wakeline.sources.submissions import read_submission
 from wakeline.sources.tables import MODEL_WEIGHTS, REPORTS, REQUESTS
 
 
@@ -88,6 +90,33 @@ def test_delta_model(spark, data_dir, either_path):
     assert_same_rows(replay.replay_delta_model(spark, data_dir), expected)
 
 
+def test_delivered_round_is_the_delta_model_on_the_merged_reports(spark, small_dir, tmp_path):
+    reports = [row | {"report_id": number} for number, row in enumerate(sql_rows(small_dir, MERGED_REPORTS))]
+    requests = sql_rows(small_dir, f"FROM ({JUDGED_REQUEST_LINES}) WHERE status = 'ok'")
+    write_table(tmp_path, REPORTS, reports)
+    write_table(tmp_path, REQUESTS, requests)
+    shutil.copy(MODEL_WEIGHTS.parquet_path(small_dir), tmp_path)
+    modelled = {row["request_id"]: row for row in moved_tracks(str(tmp_path), "delta", None, [])}
+    tracks, expected = by_vessel(reports, "report"), []
+    for request in requests:
+        track = tracks[request["vessel_id"]]
+        last = track[-1] if track else defaultdict(lambda: None)
+        is_placed = None not in (last["latitude"], last["longitude"])
+        basis = "none" if not is_placed else "last_position" if len(track) < 8 else "model"
+        row = {name: request[name] for name in ("request_id", "vessel_id")}
+        row |= {"reports": len(track), "last_report_time": last["report_time"], "basis": basis}
+        for name, limit in (("longitude", 180), ("latitude", 90)):
+            row[f"{name}_predicted"] = None if basis == "none" else (last[name] + limit) % (2 * limit) - limit
+            if basis == "model":
+                row[f"{name}_predicted"] = modelled[request["request_id"]][f"{name}_predicted"]
+        expected.append(row)
+    for _ in range(2):
+        forecast = replay.forecast_delivered_round(spark, small_dir, output=f"{tmp_path}/out", name="round")
+        assert_same_rows(forecast, expected)
+    written = read_submission(spark, f"{tmp_path}/out/round")
+    assert_same_rows(written, rows_of(forecast.select(written.columns)))
+
+
 def test_imputer_model(spark, data_dir, either_path):
     expected = moved_tracks(data_dir, "imputer", "mover", ["sog", "long_move", "lat_move"])
     assert_same_rows(replay.replay_imputer_model(spark, data_dir), expected)

@@ -6,9 +6,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from tests.odd_fleet import TRACK_LENGTHS
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, write_table
+from wakeline.plans.audit import vessel_daily_distance
 from wakeline.plans.maps import export_trajectory_lines, export_trajectory_points
-from wakeline.plans.submissions import align_submissions, submission_null_gate, submit_last_position_forecast
+from wakeline.plans.states import forest_training_rows, state_as_of_horizons
+from wakeline.plans.submissions import (
+    align_submissions,
+    publish_named_submissions,
+    submission_null_gate,
+    submit_last_position_forecast,
+)
 from wakeline.plans.windows import drop_short_tracks
 from wakeline.sources import tables
 from wakeline.sources.store import MANIFEST, Store, append, upsert
@@ -78,6 +85,43 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tm
     assert sorted(store.read("t").collect()) == [("a", 3), ("b", 5), ("c", 1)]
 
 
+def test_merging_recent_upserts_keeps_them_above_the_older_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wakeline.sources.store.PARTS_PER_MERGE", 2)
+    store = Store(spark, str(tmp_path))
+    for value, key in enumerate("abacbbd"):
+        store.commit({"t": upsert(pairs(spark, (key, value)), ["key"])})
+        store.merge_recent()
+    assert [commits for _, commits in store.newest().parts["t"]] == [1, 2, 4]
+    assert sorted(store.read("t").collect()) == [("a", 2), ("b", 5), ("c", 3), ("d", 6)]
+
+
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [
+        (forest_training_rows, "Not(EqualNullSafe(navstat,5.0))"),
+        (state_as_of_horizons, "GreaterThanOrEqual(latitude,-90.0)"),
+        (vessel_daily_distance, "GreaterThanOrEqual(latitude,-90.0)"),
+    ],
+)
+def test_filters_reach_the_scan(spark, small_dir, job, pushed):
+    assert pushed in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_named_submissions_are_replaced_whole_and_unfit_names_give_way(spark, tmp_path):
+    def publish(*rows: tuple) -> dict:
+        write_table(tmp_path, tables.OBSERVED_POSITIONS, [{"request_id": 1}, {"request_id": 2}])
+        write_table(tmp_path, tables.SUBMISSIONS, [dict(zip(tables.SUBMISSIONS.columns, row)) for row in rows])
+        return {row[0]: row[1:] for row in publish_named_submissions(spark, str(tmp_path), output=output).collect()}
+
+    output, repeated = f"{tmp_path}/out", [("a.1", 1, 10.0, 1.0), ("a.1", 1, 20.0, float("inf"))]
+    first = publish(*repeated, ("a.1", None, 5.0, 5.0), ("a.1", 3, 5.0, 5.0), ("A.1", 2, 200.0, 2.0), ("../a.1", 9))
+    assert first["a.1"] == ("a.1", True, 3, 2, 15.0, 1.0)
+    assert first["../a.1"][1:] == (False, 2, 2, None, None)
+    assert publish(("a.1", 2, 7.0, 8.0)) == {"a.1": ("a.1", True, 2, 1, 7.0, 8.0)}
+    assert {path.name for path in Path(output).iterdir()} == {"a.1", "A.1", first["../a.1"][0]}
+    assert sorted(read_submission(spark, f"{output}/A.1").collect()) == [(1, None, None), (2, 200.0, 2.0)]
+
+
 def test_submission_is_ordered_by_id_under_a_fresh_name(spark, odd_dir, tmp_path):
     for _ in range(2):
         submit_last_position_forecast(spark, odd_dir, output=str(tmp_path))
@@ -89,7 +133,8 @@ def test_submission_is_ordered_by_id_under_a_fresh_name(spark, odd_dir, tmp_path
     assert lines == sorted(lines, key=lambda line: int(line.split(",")[0]))
 
 
-def test_failed_submission_write_is_retried_under_a_new_name(spark, odd_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("name", [None, "chosen"])
+def test_failed_submission_write_is_retried_under_a_new_name(spark, odd_dir, tmp_path, monkeypatch, name):
     tried, write = [], DataFrameWriter.csv
 
     def fail_once(writer, path, **options):
@@ -100,7 +145,7 @@ def test_failed_submission_write_is_retried_under_a_new_name(spark, odd_dir, tmp
 
     monkeypatch.setattr(DataFrameWriter, "csv", fail_once)
     forecast = tables.SAMPLE_SUBMISSION.read(spark, odd_dir)
-    path = write_submission(forecast, str(tmp_path))
+    path = write_submission(forecast, str(tmp_path), name)
     assert path == tried[1] != tried[0]
     assert_same_rows(read_submission(spark, path), rows_of(forecast))
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import COORDINATES, wrap_latitude, wrap_longitude
 from wakeline.functions.numeric import all_of, all_present, finite
 from wakeline.operators.scoring import PREDICTED, SubmissionError
-from wakeline.operators.skew import lookup, skew_join
+from wakeline.operators.skew import MeasuredTable, lookup, skew_join
 from wakeline.operators.statistics import QUARTILES, profile
 from wakeline.operators.tracks import VESSEL
 from wakeline.session import materialize
-from wakeline.sources import files
 from wakeline.sources.submissions import write_submission
 
 log = logging.getLogger(__name__)
@@ -57,7 +56,9 @@ def align_with_basis(required: DataFrame, forecast: DataFrame) -> DataFrame:
     return align(required, forecast).fillna({"basis": NOTHING}).select("request_id", "basis", *PREDICTED)
 
 
-def with_fallbacks(requests: DataFrame, last_positions: DataFrame, forecast: DataFrame, length: int) -> DataFrame:
+def with_fallbacks(
+    requests: DataFrame, last_positions: DataFrame | MeasuredTable, forecast: DataFrame, length: int
+) -> DataFrame:
     """One row per request, from a forecast that needs `length` reports and a last position.
 
     `basis` is `none` without that position, `last_position` for a shorter track, and else `model`.
@@ -76,21 +77,30 @@ class Published(NamedTuple):
     path: str
 
 
-def publish(forecast: DataFrame, folder: str) -> Published:
+def publish(forecast: DataFrame, folder: str, name: str | None = None) -> Published:
     """Write the forecast as a submission, with its null counts and statistics logged first and kept beside it.
 
-    Nothing is written if a row whose `basis` is `model` lacks a finite coordinate.
+    See `write_submission` for its name. Nothing is written if a row whose `basis` is `model` lacks a finite coordinate.
     """
     forecast = materialize(forecast)
     summary = json.dumps([row.asDict() for row in profile(forecast, PREDICTED, list(QUARTILES.values())).collect()])
     log.info("Forecast summary: %s", summary)
     if "basis" in forecast.columns:
-        placed = all_of(finite(name).isNotNull() for name in PREDICTED)
+        placed = all_of(finite(column).isNotNull() for column in PREDICTED)
         if failed := forecast.where((F.col("basis") == MODEL) & ~placed).count():
             raise SubmissionError(f"The model gave no position for {failed} requests")
-    path = write_submission(forecast, folder)
-    files.write_bytes(forecast.sparkSession, f"{path}/_summary.json", summary.encode())
-    return Published(forecast, path)
+    return Published(forecast, write_submission(forecast, folder, name, summary))
+
+
+def publish_as(forecast: DataFrame, required: DataFrame, folder: str, name: str | None = None) -> str:
+    """Write the forecast's rows for the required ids, and an empty one for each id that it lacks.
+
+    Returns the name under which the submission is stored in the folder; see `write_submission`.
+    """
+    rows, ids = forecast.select("request_id", *(finite(each).alias(each) for each in PREDICTED)), ["request_id"]
+    lacking = required.select(ids).join(rows.select(ids).distinct(), ids, "left_anti")
+    aligned = skew_join(rows, required, ids, "left_semi").unionByName(lacking, allowMissingColumns=True)
+    return write_submission(materialize(aligned), folder, name).rpartition("/")[2]
 
 
 def null_counts(submissions: DataFrame) -> DataFrame:

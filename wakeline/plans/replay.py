@@ -8,16 +8,19 @@ from wakeline.functions.arrow import map_matrix
 from wakeline.functions.geo import COORDINATES
 from wakeline.models.weight_tables import load_table_model
 from wakeline.operators import features
+from wakeline.operators.deliveries import REPORT_KEY
 from wakeline.operators.features import ABSOLUTE_INPUTS, INPUTS, SIGNALS
+from wakeline.operators.publishing import publish, with_fallbacks, wrapped
 from wakeline.operators.rollout import Recursion, follow_moves, roll_forward
 from wakeline.operators.scoring import PREDICTED
 from wakeline.operators.skew import MeasuredTable, lookup
 from wakeline.operators.tracks import VESSEL, last_positions
 from wakeline.operators.windows import sliding_windows
-from wakeline.plans.features import stacked_rows
+from wakeline.plans import ingest
 from wakeline.plans.windows import complete_tracks
 from wakeline.registry import job
-from wakeline.session import materialize
+from wakeline.session import materialize, materialize_table, output_folder, run_concurrently
+from wakeline.sources.store import Store
 from wakeline.sources.tables import MODEL_WEIGHTS, REPORTS, REQUESTS
 
 MOVES = ("long_move", "lat_move")
@@ -40,25 +43,70 @@ def replay_absolute_model(spark: SparkSession, data_dir: str, *, model: str = "a
     return steps.withColumnsRenamed({name: f"{name}_predicted" for name in COORDINATES})
 
 
-def _replay_moves(spark: SparkSession, data_dir: str, recursion: Recursion) -> DataFrame:
+def _reports_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return REPORTS.read(spark, data_dir), REQUESTS.read(spark, data_dir)
+
+
+def _delta_recursion(spark: SparkSession, data_dir: str, model: str, length: int) -> Recursion:
+    predict = load_table_model(MODEL_WEIGHTS.read(spark, data_dir), model, INPUTS, length, (*SIGNALS, *MOVES))
+    return Recursion(INPUTS, length, SIGNALS, predict, affine=predict.is_affine)
+
+
+def _replay_moves(reports: DataFrame, requests: DataFrame, recursion: Recursion) -> DataFrame:
     """Run a recursion that gives signals and moves, and follow the moves from each last position."""
-    fleet = stacked_rows(spark, data_dir)
-    wanted = MeasuredTable.of(features.requested_vessels(REQUESTS.read(spark, data_dir)))
+    fleet = features.stack(reports, requests)
+    wanted = MeasuredTable.of(features.requested_vessels(requests))
     # Leaving the other vessels out early pays only if it takes no shuffle of its own.
     stacked = lookup(fleet, wanted, VESSEL, "left_semi") if wanted.is_small else fleet
     rows = features.move_features(stacked, fleet).rows.select(*features.ROW_KEY, *INPUTS)
     steps = roll_forward(features.forecast_rows(materialize(rows), recursion.length), recursion)
     outputs = _named_outputs((*SIGNALS, *MOVES))
-    starts = last_positions(REPORTS.read(spark, data_dir))
-    return follow_moves(steps.withColumns(outputs).drop("outputs"), starts)
+    return follow_moves(steps.withColumns(outputs).drop("outputs"), last_positions(reports))
 
 
 @job
 def replay_delta_model(spark: SparkSession, data_dir: str, *, model: str = "delta", length: int = 8) -> DataFrame:
     """Forecast each request's signals and move with one model, feed the signals back, and add up the moves."""
-    predict = load_table_model(MODEL_WEIGHTS.read(spark, data_dir), model, INPUTS, length, (*SIGNALS, *MOVES))
-    recursion = Recursion(INPUTS, length, SIGNALS, predict, affine=predict.is_affine)
-    return _replay_moves(spark, data_dir, recursion).select(*STEP, *MOVES, *PREDICTED)
+    recursion = _delta_recursion(spark, data_dir, model, length)
+    return _replay_moves(*_reports_and_requests(spark, data_dir), recursion).select(*STEP, *MOVES, *PREDICTED)
+
+
+@job
+def forecast_delivered_round(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_files: str | None = None,
+    request_files: str | None = None,
+    model: str = "delta",
+    length: int = 8,
+    output: str | None = None,
+    name: str | None = None,
+) -> DataFrame:
+    """Merge delivered reports into the history, load delivered requests, and forecast those with a saved model.
+
+    The files come from the two folders, or else from the tables of collected lines. `output` keeps the stores
+    `reports` and `requests`, each with its quarantine, and the submission under `name` or a fresh one. `basis` is
+    `model`, `last_position` for a vessel with too few reports, or `none` if its last report has no position.
+    """
+    folder, recursion = output_folder(spark, output), _delta_recursion(spark, data_dir, model, length)
+    merged, _ = run_concurrently(
+        spark,
+        lambda: ingest.merge_report_deliveries(spark, data_dir, deliveries=report_files, output=f"{folder}/reports"),
+        lambda: ingest.ingest_request_files(spark, data_dir, deliveries=request_files, output=f"{folder}/requests"),
+    )
+    # Vessel and time are unique after the merge, so ids never decide an order.
+    reports = materialize_table(merged.withColumn("report_id", F.xxhash64(*REPORT_KEY)).select(*REPORTS.columns))
+    requests = Store(spark, f"{folder}/requests").read("requests")
+    latest = MeasuredTable.of(last_positions(reports))
+    moved = _replay_moves(reports, requests, recursion).select("request_id", *PREDICTED)
+    forecast = publish(wrapped(with_fallbacks(requests, latest, moved, length)), folder, name).rows
+    return (
+        lookup(requests, latest, VESSEL)
+        .join(forecast, "request_id")
+        .withColumns({"reports": F.zeroifnull("reports"), "last_report_time": F.col("report_time")})
+        .select("request_id", "vessel_id", "reports", "last_report_time", "basis", *PREDICTED)
+    )
 
 
 @job
@@ -70,7 +118,7 @@ def replay_imputer_model(
     impute = load_table_model(weights, imputer, INPUTS, length, SIGNALS)
     move = load_table_model(weights, mover, INPUTS, length, MOVES)
     recursion = Recursion(INPUTS, length, SIGNALS, impute, move, affine=impute.is_affine and move.is_affine)
-    return _replay_moves(spark, data_dir, recursion).select(*STEP, "sog", *MOVES, *PREDICTED)
+    return _replay_moves(*_reports_and_requests(spark, data_dir), recursion).select(*STEP, "sog", *MOVES, *PREDICTED)
 
 
 @job

@@ -1,6 +1,7 @@
 """Writing forecasts as submission CSV, and reading them back."""
 
 import logging
+import re
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -8,27 +9,41 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.sources import files
+from wakeline.sources.store import Store
 from wakeline.sources.tables import SAMPLE_SUBMISSION
 
 log = logging.getLogger(__name__)
 
 WRITE_ATTEMPTS = 3
 PLAIN_NAME = r"\A[\w.-]{1,100}\z"
+KEPT_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,99}")
+SUMMARY_FILE = "_summary.json"
 
 
 def _as_submitted(forecast: DataFrame, *others) -> DataFrame:
     return forecast.select(F.col("request_id").alias("ID"), "longitude_predicted", "latitude_predicted", *others)
 
 
-def write_submission(forecast: DataFrame, folder: str) -> str:
-    """Write one forecast, ordered by ID across its part files, under a fresh name. Returns the path.
+def write_submission(forecast: DataFrame, folder: str, name: str | None = None, summary: str | None = None) -> str:
+    """Write one forecast, ordered by ID across its part files, and its `summary` if any. Returns the path.
 
-    A failed write is tried again under a new name, so its leftovers never mix with good rows.
+    A `name` that is fit for a path is kept. Its submission lies in a store, so that a later one of that name
+    replaces it whole and at once. Otherwise a fresh name is drawn, as it is for another try after a failed write,
+    whose leftovers therefore never mix with good rows.
     """
+    spark, rows = forecast.sparkSession, _as_submitted(forecast)
     for attempt in range(1, WRITE_ATTEMPTS + 1):
-        path = f"{folder}/submission-{uuid.uuid4()}"
+        is_named = attempt == 1 and bool(KEPT_NAME.fullmatch(name or ""))
+        path = f"{folder}/{name if is_named else f'submission-{uuid.uuid4()}'}"
         try:
-            _as_submitted(forecast).orderBy("ID").write.csv(path, header=True)
+            version = Store(spark, path).begin() if is_named else None
+            target = version.path if version else path
+            rows.orderBy(rows.columns).write.csv(target, header=True)
+            if summary:
+                files.write_bytes(spark, f"{target}/{SUMMARY_FILE}", summary.encode())
+            if version:
+                version.commit()
             break
         except (Py4JJavaError, PySparkException):
             if attempt == WRITE_ATTEMPTS:
@@ -52,5 +67,8 @@ def write_named_submissions(forecasts: DataFrame, folder: str) -> str:
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
+    """The submission at that path, or the newest one if it has been replaced."""
+    if version := Store(spark, path).newest():
+        path = version.path
     rows = spark.read.csv(path, header=True, schema="ID bigint, longitude_predicted double, latitude_predicted double")
     return SAMPLE_SUBMISSION.nulled(rows.withColumnRenamed("ID", "request_id"))
