@@ -31,8 +31,6 @@ ALLOWED_ERROR_RATIOS = {
     window_forecasts.forecast_with_signal_imputers: 1.5,
     window_forecasts.forecast_with_joint_imputer: 1.5,
     window_forecasts.forecast_delta_boosted: 2,
-    window_forecasts.forecast_recurrent_network: 2,
-    window_forecasts.forecast_attention_encoder: 2,
 }
 
 
@@ -61,7 +59,8 @@ def posed_forecasts(spark, posed_dir):
 @pytest.mark.parametrize(("job", "allowed_ratio"), ALLOWED_ERROR_RATIOS.items())
 def test_held_out_error_relative_to_that_of_the_last_position(spark, posed_dir, posed_forecasts, job, allowed_ratio):
     observed = tables.OBSERVED_POSITIONS.read(spark, posed_dir)
-    baseline = last_position_forecast(tables.REPORTS.read(spark, posed_dir), tables.REQUESTS.read(spark, posed_dir))
+    reports, requests = tables.REPORTS.read(spark, posed_dir), tables.REQUESTS.read(spark, posed_dir)
+    baseline = last_position_forecast(reports, requests).positions
     forecast = posed_forecasts[job].result()
     assert forecast.count() == observed.count()
     modelled = forecast.where("basis = 'model'").drop("basis")
@@ -71,6 +70,13 @@ def test_held_out_error_relative_to_that_of_the_last_position(spark, posed_dir,
     assert_same_rows(read_submission(spark, str(written)), rows_of(forecast.drop("basis")))
 
 
+def test_default_boosted_forecast_searches_depths_with_a_hundred_trees(spark, posed_dir, posed_forecasts):
+    saved = Store(spark, f"{posed_dir}/forecast_delta_boosted/models/signals_and_move").newest()
+    assert len(saved.facts["origin"]["settings"]["grid"]["max_depth"]) > 1
+    assert saved.facts["details"]["trees"] == [100] * 7
+    assert 0 < saved.facts["details"]["cv_mse"] < 1
+
+
 @pytest.mark.parametrize("method", METHODS)
 def test_steady_vessels_are_forecast_in_their_direction_of_travel(spark, method):
     vessel, step = F.col("id") % 24, F.floor(F.col("id") / 24)
@@ -88,7 +94,7 @@ def test_steady_vessels_are_forecast_in_their_direction_of_travel(spark, method)
     history, observed = hold_out_last_days(reports)
     requests = observed.drop("latitude", "longitude")
     forecast = recursive_forecast(method, Recipe.of("linear", {"penalty": 1e-6}), history, requests)
-    baseline = last_position_forecast(history, requests)
+    baseline = last_position_forecast(history, requests).positions
     assert median_error_km(forecast, observed) < 0.01 * median_error_km(baseline, observed)
 
 
@@ -102,8 +108,6 @@ def test_steady_vessels_are_forecast_in_their_direction_of_travel(spark, method)
         (window_forecasts.forecast_delta_boosted, 3, {"grid": {"trees": [1]}}),
         (window_forecasts.forecast_with_signal_imputers, 8, {}),
         (window_forecasts.forecast_with_joint_imputer, 8, {}),
-        (window_forecasts.forecast_attention_encoder, 32, {"method": "absolute", "settings": {"max_epochs": 1}}),
-        (window_forecasts.forecast_recurrent_network, 16, {"cell": "lstm", "settings": {"max_epochs": 1}}),
     ],
 )
 def test_basis_of_window_forecasts_on_odd_rows(spark, odd_dir, as_if_huge, job, length, options):

@@ -43,17 +43,17 @@ def test_boosted_trees(spark, odd_dir):
         assert curve.train_rmse.is_monotonic_decreasing
     trials = tree_training.grid_search_boosted(spark, odd_dir, settings={"trees": 1}).collect()
     assert all(math.isfinite(score) and score <= 1 for trial in trials for score in trial.fold_scores)
-    # One tree is not shrunk, so both rates tie, and the lower comes first.
-    assert [trial.learning_rate for trial in trials] == [0.01, 0.1] * 2
+    assert len({trial.mean_score for trial in trials}) == 4
+    # Leaves this large allow no split, so all combinations tie, and the simplest comes first.
+    tied = tree_training.grid_search_boosted(spark, odd_dir, settings={"trees": 1, "leaf_size": 10**6}).collect()
+    assert [trial[:2] for trial in tied] == [(4, 0.01), (4, 0.1), (6, 0.01), (6, 0.1)]
 
 
-def test_imputers_and_networks(spark, odd_dir):
+def test_imputers(spark, odd_dir):
     imputed = window_training.impute_next_signals(spark, odd_dir).where("abs(imputed) < 100").drop("imputed")
     names = "unnest(['cog', 'sog', 'rot_calculated', 'heading_cos', 'heading_sin']) AS signal_name"
     sql = f"SELECT target_id, {names}, unnest(y[:5]) AS actual FROM ({TRAINING_WINDOWS}) WHERE subset = 'validation'"
     assert_same_rows(imputed, sql_rows(odd_dir, sql))
-    history = window_training.train_feedforward_network(spark, odd_dir).collect()
-    assert history[-1].train_loss < history[0].train_loss
 
 
 def test_backtests(spark, odd_dir):

@@ -3,39 +3,43 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, sql_rows
-from wakeline.models import direct, trees
-from wakeline.models.persistence import load_pipeline
+from tests.support import assert_same_rows, rows_of, sql_rows
+from wakeline.models import direct
+from wakeline.models.catalog import load_model
+from wakeline.models.forests import ForestSettings
+from wakeline.models.trees import MISSING
 from wakeline.operators import tabular
 from wakeline.operators.tracks import PREVIOUS_STATE
-from wakeline.plans import tree_forecasts, tree_training
-from wakeline.plans.features_sql import VALUES_IN_RANGE
-from wakeline.plans.states import enriched_rows
+from wakeline.plans import backtests, tree_forecasts, tree_training
+from wakeline.plans.backtests_sql import LAST_DAYS_BASELINE
+from wakeline.plans.features_sql import VALUES_IN_RANGE, previous_state
 from wakeline.plans.states_sql import FOREST_ROWS, TABULAR_ROWS
 from wakeline.sources import tables, tables_sql
 from wakeline.sources.store import Store
+from wakeline.sources.submissions import read_submission
 
 
-def test_grid_search_ranks_every_combination_and_saves_the_best(spark, medium_dir, tmp_path):
-    grid = {"max_depth": [1, 4], "trees": [1, 2]}
-    ranked = tree_training.grid_search_boosted(spark, medium_dir, grid=grid, model_folder=str(tmp_path)).collect()
+def test_default_grid_search_ranks_every_combination_and_saves_the_best(spark, medium_dir, tmp_path):
+    ranked = tree_training.grid_search_boosted(spark, medium_dir, model_folder=str(tmp_path)).collect()
     usable = sql_rows(medium_dir, f"FROM ({TABULAR_ROWS}) WHERE latitude + longitude IS NOT NULL")
-    assert [(row.place, row.max_depth) for row in ranked] == [(1, 4), (2, 4), (3, 1), (4, 1)]
+    assert sorted(row[:2] for row in ranked) == [(4, 0.01), (4, 0.1), (6, 0.01), (6, 0.1)]
+    assert [(row.place, row.learning_rate) for row in ranked] == [(1, 0.1), (2, 0.1), (3, 0.01), (4, 0.01)]
     assert 0.6 < ranked[0].mean_score <= 1
     for row in ranked:
         assert row.fold_rows == [len(fold) for fold in np.array_split(usable, 5)]
         assert row.mean_score == pytest.approx(np.mean(row.fold_scores))
-    saved = load_pipeline(Store(spark, str(tmp_path)))
-    assert [(model.getMaxDepth(), model.getNumTrees) for model in saved.stages] == [(4, ranked[0].trees)] * 2
+    saved = load_model(Store(spark, str(tmp_path)).newest())
+    assert saved.details["best_settings"]["max_depth"] == ranked[0].max_depth
+    assert np.bincount(saved.model.outputs).tolist() == [1 + 100] * 2
+    x = np.nan_to_num(np.array([[row[name] for name in tabular.BASIC_FEATURES] for row in usable], float), nan=MISSING)
+    assert np.median(np.abs(saved.model.predict(x)[:, 0] - [row["latitude"] for row in usable])) < 0.5
 
 
-def test_cross_validation_that_shares_fits_equals_separate_fits(spark, odd_dir):
-    data = direct.boosting_set(enriched_rows(spark, odd_dir), tabular.BASIC_FEATURES, numbered=True)
-    short, long = trees.BoostingSettings(trees=2, max_depth=2), trees.BoostingSettings(trees=4, max_depth=2)
-    first_fold = data.rows.row_no < math.ceil(data.count / 2)
-    predicted = data.where(~first_fold).fit(short, "latitude").transform(data.rows.where(first_fold)).collect()
-    expected = np.mean([(row.latitude_predicted - row.latitude) ** 2 for row in predicted])
-    assert trees.cross_validate(data, "row_no", 2, [long, short], ["latitude"])[1, 0, 0] == pytest.approx(expected)
+def test_grid_search_takes_any_grid(spark, small_dir):
+    grid = {"max_depth": [1, 4], "trees": [1, 2], "row_share": [0.9], "leaf_size": [2], "feature_share": [1]}
+    ranked = tree_training.grid_search_boosted(spark, small_dir, grid=grid, settings={"learning_rate": 0.5})
+    assert ranked.columns[:5] == list(grid)
+    assert [row[:2] for row in ranked.collect()][::3] == [(4, 2), (1, 1)]
 
 
 def test_tabular_forecast_can_take_its_settings_from_a_search(spark, small_dir):
@@ -71,6 +75,38 @@ def test_forests_explain_most_of_the_position(spark, medium_dir, tmp_path):
         assert held_out[error].abs().mean() <= (held_out[name] - train[name].mean()).abs().mean() / 5
     histogram = Store(spark, str(tmp_path)).read("error_histogram").toPandas()
     assert (len(histogram), histogram["count"].sum()) == (100, 2 * len(held_out))
+    stored = Store(spark, str(tmp_path)).read("holdout_errors").first()
+    assert stored == pytest.approx((len(held_out), held_out.lat_error.abs().mean(), held_out.long_error.abs().mean()))
+
+
+def test_default_forests_reach_their_full_depth(spark, medium_dir):
+    forest = direct.fit_forest(direct.forest_table(tables.REPORTS.read(spark, medium_dir), 42), ForestSettings())
+    assert [depth for _, depth in forest.subtrees.groupBy("tree").max("depth").collect()] == [25] * 30
+
+
+def test_forest_forecast_is_submitted_under_its_name_with_its_holdout_errors(spark, odd_dir, tmp_path):
+    reports, requests = tables.REPORTS.read(spark, odd_dir), tables.REQUESTS.read(spark, odd_dir)
+    published = direct.submit_direct_forecast(reports, requests, str(tmp_path), "forest", "may", shift=2)
+    assert_same_rows(read_submission(spark, f"{tmp_path}/may"), rows_of(published.rows.drop("basis")))
+    errors = Store(spark, str(tmp_path)).read("holdout_errors").first()
+    assert errors.rows == direct.forest_table(reports, 42, shift=2).where("subset = 'validation'").count()
+    assert errors.latitude_mae > 0 < errors.longitude_mae
+
+
+def test_each_shift_is_trained_on_its_own_rows_and_the_best_is_marked(spark, medium_dir):
+    trials = backtests.select_forest_shift(spark, medium_dir, shifts=[25, 1, 10**6]).collect()
+    (baseline,) = sql_rows(medium_dir, LAST_DAYS_BASELINE)
+    cutoff = "(SELECT max(report_time)::DATE - 4 FROM ais_train)"
+    for trial in trials:
+        shifted = FOREST_ROWS.replace(previous_state(1), previous_state(trial.shift))
+        sql = f"SELECT count(*), avg(time_diff_seconds) FROM ({shifted}) WHERE report_time < {cutoff}"
+        (rows,) = sql_rows(medium_dir, sql)
+        assert trial[1:3] == pytest.approx(tuple(rows.values()))
+        assert trial.targets == baseline["targets"]
+    *trained, untrained = trials
+    assert all(trial.median_km <= 3 * baseline["median_km"] and trial.latitude_mae < 2 for trial in trained)
+    assert (untrained.latitude_mae, untrained.score_km) == (None, None)
+    assert [trial for trial in trials if trial.best] == [min(trained, key=lambda trial: trial.score_km)]
 
 
 def test_forests_improve_with_more_rows(spark, medium_dir):

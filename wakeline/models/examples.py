@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.arrow import to_matrix
+from wakeline.operators.splits import VALIDATION, in_subset
 
 # Recodes a batch of flat inputs and targets, keeping their shapes.
 View = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -72,3 +73,19 @@ def sum_over_tasks(
     sums = partial.groupBy("key", "cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     keys, values = sums["key"].to_numpy(), sums["value"].to_numpy()
     return {int(key): values[keys == key] for key in np.unique(keys)}
+
+
+def squared_errors(examples: Examples, model: WindowModel) -> np.ndarray:
+    """The mean squared error per target: a row for the training windows, and one for the validation windows."""
+    read, width = examples.reader(), len(examples.targets)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        totals = np.zeros((2, 1 + width))
+        for batch in batches:
+            x, y = read(batch)
+            np.add.at(totals, batch["held_out"].to_numpy(), np.insert((model.predict(x) - y) ** 2, 0, 1, axis=1))
+        return {0: totals}
+
+    rows = examples.windows.select(in_subset(VALIDATION).cast("int").alias("held_out"), "x", "y")
+    totals = sum_over_tasks(rows, task)[0].reshape(2, -1)
+    return totals[:, 1:] / totals[:, :1]

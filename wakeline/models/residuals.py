@@ -1,0 +1,176 @@
+"""The training rows of boosting with every model's residuals, cached on the executors, and one pass over them.
+
+This is the one place that works on an RDD. Boosting makes hundreds of short passes that each change a little
+state, and planning a query for each would take longer than the pass.
+"""
+
+import math
+from collections.abc import Iterator, Mapping
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import Row
+
+from wakeline.functions.arrow import to_matrix
+from wakeline.models.trees import Binning, TrainingSet
+from wakeline.session import shared_folder
+
+# A histogram cell holds a count in this many low bits and a sum above them, so one addition serves both.
+COUNT_BITS = 15
+BLOCK_ROWS = 2**13
+# Rows times models times features: fewer per task cost more in scheduling than they gain, more would not stay cached.
+MIN_TASK_CELLS, MAX_TASK_CELLS = 2**18, 2**28
+PASSES_PER_CACHE, PASSES_PER_CHECKPOINT = 3, 30
+TALLIES_PER_MERGE = 32
+
+
+class Subject(NamedTuple):
+    """What one model learns: a target's steps from `base`, in the rows whose key is below `end` and not held out."""
+
+    target: int
+    base: int
+    held_out: range
+    end: float
+
+
+class Level(NamedTuple):
+    """Per node: rows whose bin of the `feature` is above the `cut` go to the node after `left`, others to that."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+
+
+class Progress(NamedTuple):
+    """A new level for each of a model's growing trees, and the oldest one's leaf values if that completes it."""
+
+    levels: list[Level]
+    leaves: np.ndarray | None
+
+
+class Wanted(NamedTuple):
+    """The histograms of one growing tree, from the share of the training rows that its `draw` picks."""
+
+    nodes: int
+    features: np.ndarray
+    row_share: float
+    draw: int
+
+
+class Residuals:
+    """Blocks of rows. Each has keys and bins, and per model the residuals and each row's node in the growing trees."""
+
+    def __init__(self, data: TrainingSet, binning: Binning, bins: int, subjects: Mapping[int, Subject]):
+        spark, cells = data.rows.sparkSession, data.count * len(subjects) * len(binning.edges)
+        tasks = max(2, min(cells // MIN_TASK_CELLS, spark.sparkContext.defaultParallelism), cells // MAX_TASK_CELLS)
+        rows = data.rows.select("key", "x", data.steps.alias("y")).repartition(tasks, "key")
+        packed = rows.mapInArrow(lambda batches: _pack(binning, batches), "keys binary, bins binary, targets binary")
+        shared_folder(spark)
+        self._bins, self._subjects, self._passes = bins, subjects, 0
+        self._merge_depth = math.ceil(math.log(tasks, TALLIES_PER_MERGE))
+        self._blocks = packed.rdd.map(partial(_unpack, subjects)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached = [self._blocks]
+
+    def tally(self, wanted: Mapping[int, list[Wanted]]) -> dict[int, tuple[np.ndarray, list[np.ndarray]]]:
+        """Per model, its squared errors in training and validation, and the histograms of its growing trees.
+
+        A tree's array holds the residuals' sums and then their counts, each by node, feature and bin.
+        """
+        tallies = self._blocks.map(partial(_tally, self._subjects, wanted, self._bins))
+        totals = tallies.treeReduce(_merge, self._merge_depth)
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+
+        def unfolded(trees: list[Wanted], cells: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+            ends = np.cumsum([0] + [tree.nodes * len(tree.features) * self._bins for tree in trees])
+            dense = np.zeros((2, ends[-1]))
+            dense[:, cells] = values
+            return [dense[:, a:b].reshape(2, tree.nodes, -1, self._bins) for tree, a, b in zip(trees, ends, ends[1:])]
+
+        return {model: (errors, unfolded(wanted[model], *cells)) for model, (errors, *cells) in totals.items()}
+
+    def advance(self, progress: Mapping[int, Progress]) -> None:
+        """Move the rows on, and forget the models that are not named. This is done as part of the next pass."""
+        self._blocks, self._passes = self._blocks.map(partial(_advance, progress)), self._passes + 1
+        if self._passes % PASSES_PER_CACHE == 0:
+            self._cached.append(self._blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        if self._passes % PASSES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
+
+    def close(self) -> None:
+        for blocks in self._cached:
+            blocks.unpersist()
+
+
+def _pack(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in np.array_split(np.arange(len(batch)), math.ceil(len(batch) / BLOCK_ROWS)):
+            block = batch[rows[0] : rows[-1] + 1]
+            arrays = block["key"].to_numpy(), binning.apply(to_matrix(block["x"])), to_matrix(block["y"]).T
+            yield pa.record_batch([[array.tobytes()] for array in arrays], ["keys", "bins", "targets"])
+
+
+def _unpack(subjects: Mapping[int, Subject], row: Row) -> tuple:
+    keys = np.frombuffer(row[0], np.int64)
+    bins, targets = np.frombuffer(row[1], np.int16).reshape(-1, len(keys)), np.frombuffer(row[2]).reshape(-1, len(keys))
+    return keys, bins, {model: ((targets[it.target] - it.base).astype(np.int32), []) for model, it in subjects.items()}
+
+
+def _advance(progress: Mapping[int, Progress], block: tuple) -> tuple:
+    keys, bins, states = block
+    places, moved = np.arange(len(keys)), {}
+    for model, (levels, leaves) in progress.items():
+        residuals, growing = states[model]
+        children = []
+        for level, nodes in zip(levels, [*growing, np.zeros(len(keys), int)]):
+            nodes = nodes.astype(int)
+            goes_right = bins.take((level.feature * len(keys)).take(nodes) + places) > level.cut.take(nodes)
+            children.append(level.left.astype(np.min_scalar_type(level.left[-1] + 1)).take(nodes) + goes_right)
+        moved[model] = (residuals, children) if leaves is None else (residuals - leaves.take(children[0]), children[1:])
+    return keys, bins, moved
+
+
+def _tally(subjects: Mapping[int, Subject], wanted: Mapping[int, list[Wanted]], bin_count: int, block: tuple) -> dict:
+    """Per model: the squared errors, the histogram cells that have rows, and those cells' sums and counts."""
+    keys, bins, states = block
+    bins, tallies = bins.astype(int), {}
+    for model, trees in wanted.items():
+        (residuals, growing), (_, _, held_out, end) = states[model], subjects[model]
+        validates = (keys >= held_out.start) & (keys < held_out.stop)
+        trains, squares = ~validates & (keys < end), np.square(residuals, dtype=float)
+        entries, histograms = ((residuals.astype(int) << COUNT_BITS) + 1) * trains, [np.zeros(0, int)]
+        for tree, nodes in zip(trees, [*growing, np.zeros(len(keys), int)]):
+            drawn = entries if tree.row_share == 1 else entries * (_chances(keys, tree.draw) < tree.row_share)
+            offsets = nodes.astype(int) * bin_count
+            histogram = np.zeros((len(tree.features), tree.nodes * bin_count), int)
+            for feature, cells in zip(tree.features, histogram):
+                np.add.at(cells, offsets + bins[feature], drawn)
+            histograms.append(histogram.reshape(-1, tree.nodes, bin_count).swapaxes(0, 1).ravel())
+        cells = np.flatnonzero(packed := np.concatenate(histograms)).astype(np.int32)
+        errors = np.array([squares[trains].sum(), squares[validates].sum()])
+        tallies[model] = errors, cells, np.array(np.divmod(packed[cells], 2**COUNT_BITS), float)
+    return tallies
+
+
+def _merge(left: dict, right: dict) -> dict:
+    merged = {}
+    for model, (errors, cells, values) in left.items():
+        other_errors, other_cells, other_values = right[model]
+        dense = np.zeros((2, max(cells.max(initial=0), other_cells.max(initial=0)) + 1))
+        for totals, own, others in zip(dense, values, other_values):
+            totals[cells] = own
+            totals[other_cells] += others
+        filled = np.flatnonzero(dense[1] > 0).astype(np.int32)
+        merged[model] = errors + other_errors, filled, dense.take(filled, axis=1)
+    return merged
+
+
+def _chances(keys: np.ndarray, draw: int) -> np.ndarray:
+    """A number in [0, 1) for each key, fixed by the key and the draw."""
+    values = keys.view(np.uint64) + np.uint64(draw)
+    for _ in range(2):
+        values = (values ^ (values >> 31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (values >> 11) / 2**53

@@ -1,216 +1,98 @@
-"""Boosted trees and random forests from MLlib, one model per target.
+"""What boosted trees and random forests have in common: their training rows, binned features and split rule.
 
-MLlib runs one short job per tree level, so the models of all targets, folds and settings are fitted
-side by side on one checkpointed training set.
+Targets are rounded to a fine grid, on which their sums are exact. Together with draws that are hashes of a row's
+key, this makes a model depend on the rows and the seed alone, never on partitions, cores or retried tasks.
 """
 
-import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import NamedTuple, Self
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.arrow import to_matrix
 from wakeline.functions.numeric import vector
-from wakeline.models.tuning import EarlyStopping
-from wakeline.operators.splits import DEFAULT_SEED, contiguous_fold, fold_sizes
-from wakeline.session import MAX_CONCURRENT_ACTIONS, map_concurrently, materialize
+from wakeline.operators.splits import uniform_draw
+from wakeline.session import materialize
 
-# MLlib's trees take no nulls. A value below all real ones lets them split the missing off.
+# A value below all real ones lets a tree split the missing off.
 MISSING = -1e9
-# Fewer rows per task cost more in scheduling than they gain; more would not stay cached.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 35_000, 2_000_000
-# However large the data is, a forest must fit into every task, and each task shuffles a histogram per node.
-MAX_FOREST_LEAVES, MAX_FOREST_BINS = 2048, 512
+# The grid divides a target's range into about 2 to the power of this many steps.
+TARGET_BITS = 26
+# Bin edges are placed by about this many rows. Every row is learned from.
+EDGE_SAMPLE_ROWS = 50_000
+EDGE_SAMPLE_SEED = 1
 
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    trees: int = 100
-    max_depth: int = 6
-    learning_rate: float = 0.1
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    leaf_size: int = 1
-    min_gain: float = 0.0
-    bins: int = 128
-    seed: int = DEFAULT_SEED
-
-    def estimator(self, row_count: int) -> GBTRegressor:
-        return GBTRegressor(
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=self.leaf_size,
-            minInfoGain=self.min_gain,
-            maxBins=max(2, min(self.bins, row_count)),
-            seed=self.seed,
-        )
+def feature_vector(features: Sequence[str], fills: Mapping[str, float] | None = None) -> Column:
+    """The column `x`. A null becomes its feature's value in `fills`, else `MISSING`."""
+    return vector(F.coalesce(name, F.lit((fills or {}).get(name, MISSING))) for name in features).alias("x")
+
+
+def split_gain(left_sum, left_weight, total_sum, total_weight):
+    """By how much a split lowers the squared error; for NumPy arrays and for columns alike."""
+    right_weight = total_weight - left_weight
+    difference = left_sum / left_weight - (total_sum - left_sum) / right_weight
+    return difference * difference * (left_weight * right_weight) / total_weight
 
 
 @dataclass(frozen=True)
-class ForestSettings:
-    """Unless `leaf_size` is given, a tree's leaves and bins grow with the cube root of the row count."""
-
-    trees: int = 15
-    max_depth: int = 25
-    leaf_size: int | None = None
-    seed: int = DEFAULT_SEED
-
-    def estimator(self, row_count: int) -> RandomForestRegressor:
-        leaves = min(round(10 * math.cbrt(row_count)), MAX_FOREST_LEAVES)
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy="all",
-            minInstancesPerNode=self.leaf_size or max(1, row_count // leaves),
-            maxBins=min(leaves // 2, MAX_FOREST_BINS),
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
-
-
-def with_feature_vector(
-    rows: DataFrame, features: Sequence[str], fills: Mapping[str, float] | None = None
-) -> DataFrame:
-    """Add the MLlib column `features`. A null becomes its feature's value in `fills`, else `MISSING`."""
-    filled = [F.coalesce(name, F.lit((fills or {}).get(name, MISSING))) for name in features]
-    return rows.withColumn("features", array_to_vector(vector(filled)))
+class Binning:
+    """Per feature, the ascending `edges`. A value's bin is the number of edges below it."""
+
+    edges: list[np.ndarray]
+
+    def apply(self, x: np.ndarray) -> np.ndarray:
+        """One row of bins per feature."""
+        return np.array([np.searchsorted(edges, values) for edges, values in zip(self.edges, x.T)], np.int16)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with a `features` vector, and their number."""
+    """Rows of a unique integer `key`, features `x` and targets `y`, with their number and the targets' ranges."""
 
     rows: DataFrame
     count: int
+    lows: list[float]
+    highs: list[float]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Self:
-        """Checkpoint the rows in an order fixed by their unique `key`, so that seeded fits repeat."""
-        rows = materialize(rows)
-        count = rows.count()
-        tasks = _task_count(count, rows.sparkSession.sparkContext.defaultParallelism)
-        return cls(materialize(rows.repartition(tasks, key).sortWithinPartitions(key)), count)
-
-    def where(self, condition: Column) -> Self:
-        rows = self.rows.where(condition)
-        return TrainingSet(rows, rows.count())
-
-    def fit(self, settings: BoostingSettings | ForestSettings, target: str) -> Model:
-        """A model that adds the column `TARGET_predicted`."""
-        if not self.count:
-            raise ValueError(f"There are no rows from which to learn {target}")
-        estimator = settings.estimator(self.count).setLabelCol(target).setPredictionCol(f"{target}_predicted")
-        return estimator.fit(self.rows)
-
-    def fit_each(self, settings: BoostingSettings | ForestSettings, targets: Sequence[str]) -> list[Model]:
-        return self.side_by_side(lambda data, target: data.fit(settings, target), targets)
-
-    def side_by_side(self, work: Callable[[Self, object], object], items: Sequence) -> list:
-        """Call `work(data, item)` for all items concurrently, dividing the cores among them.
-
-        Each fit caches its own copy of the rows, so the larger they are, the fewer run at once.
-        """
-        spark = self.rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        at_once = min(len(items), MAX_CONCURRENT_ACTIONS, max(1, cores * MAX_TASK_ROWS // max(self.count, 1)))
-        share = replace(self, rows=self.rows.coalesce(_task_count(self.count, math.ceil(2 * cores / at_once))))
-        return map_concurrently(spark, partial(work, share), items, at_once)
-
-
-def _task_count(row_count: int, cores: int) -> int:
-    return max(1, min(row_count // MIN_TASK_ROWS, cores), row_count // MAX_TASK_ROWS)
-
-
-def predict_each(models: Sequence[Model], rows: DataFrame) -> DataFrame:
-    for model in models:
-        rows = model.transform(rows)
-    return rows
-
-
-def mean_absolute_error(model: Model, rows: DataFrame) -> float | None:
-    error = F.col(model.getPredictionCol()) - F.col(model.getLabelCol())
-    return model.transform(rows).agg(F.avg(F.abs(error))).first()[0]
-
-
-def importance_table(spark: SparkSession, models: Sequence[Model], features: Sequence[str]) -> DataFrame:
-    """Each `feature`, its share of the error reduction averaged over the models, and its `place` by that."""
-    shares = np.sum([model.featureImportances.toArray() for model in models], axis=0)
-    ranked = sorted(zip(features, (shares / (shares.sum() or 1.0)).tolist()), key=lambda pair: (-pair[1], pair[0]))
-    rows = [(*pair, place) for place, pair in enumerate(ranked, start=1)]
-    return spark.createDataFrame(rows, "feature string, importance double, place int")
-
-
-def cross_validate(
-    data: TrainingSet, position: str, folds: int, settings: Sequence[BoostingSettings], targets: Sequence[str]
-) -> np.ndarray:
-    """Per setting, fold and target, the mean squared error of the fit to the other folds.
-
-    The folds are contiguous in `position`, which numbers the rows from 0. Settings that differ only in
-    their number of trees share one fit, since the shorter model is the start of the longer.
-    """
-    fold_of_row, sizes = contiguous_fold(position, data.count, folds), fold_sizes(data.count, folds)
-    families = {replace(setting, trees=0): setting for setting in sorted(settings, key=lambda s: s.trees)}
-    fits = list(itertools.product(families, range(folds), targets))
-
-    def errors_per_tree(share: TrainingSet, fit: tuple[BoostingSettings, int, str]) -> list[float]:
-        family, fold, target = fit
-        others = TrainingSet(share.rows.where(fold_of_row != fold), share.count - sizes[fold])
-        model = others.fit(families[family], target)
-        return model.evaluateEachIteration(share.rows.where(fold_of_row == fold), "squared")
-
-    curves = dict(zip(fits, data.side_by_side(errors_per_tree, fits)))
-    errors = [
-        curves[replace(setting, trees=0), fold, target][setting.trees - 1]
-        for setting, fold, target in itertools.product(settings, range(folds), targets)
-    ]
-    return np.reshape(errors, (len(settings), folds, len(targets)))
-
-
-def fold_variances(data: TrainingSet, position: str, folds: int, targets: Sequence[str]) -> np.ndarray:
-    """Per fold of `cross_validate` and target, the error of predicting the fold's own mean."""
-    by_fold = data.rows.groupBy(contiguous_fold(position, data.count, folds)).agg(*map(F.var_pop, targets))
-    return np.array(sorted(by_fold.collect()))[:, 1:]
-
-
-class BoostingStep(NamedTuple):
-    round_no: int
-    train_rmse: float
-    validation_rmse: float
-
-
-def boosting_curve(model: GBTRegressionModel, train: DataFrame, validation: DataFrame) -> list[BoostingStep]:
-    """The errors of the model after each of its trees, from one pass over each set."""
-    errors = zip(model.evaluateEachIteration(train, "squared"), model.evaluateEachIteration(validation, "squared"))
-    return [BoostingStep(number, *map(math.sqrt, pair)) for number, pair in enumerate(errors, start=1)]
-
-
-def boost_until_stalled(
-    train: TrainingSet, validation: DataFrame, settings: BoostingSettings, target: str, patience: int
-) -> list[BoostingStep]:
-    """The boosting curve up to `patience` trees after the best one, or up to `settings.trees`.
-
-    MLlib can neither wait out a plateau nor resume a model, so the number of trees is doubled until the
-    stop is seen. A generous limit then costs a small multiple of the trees that were needed.
-    """
-    trees = min(settings.trees, 2 * patience)
-    while True:
-        curve = boosting_curve(train.fit(replace(settings, trees=trees), target), train.rows, validation)
-        stopping = EarlyStopping(patience)
-        for step in curve:
-            stopping.record(step.validation_rmse)
-            if stopping.exhausted:
-                return curve[: step.round_no]
-        if trees == settings.trees:
-            return curve
-        trees = min(settings.trees, 2 * trees)
+    def of(cls, rows: DataFrame, key: str, x: Column, targets: Sequence[Column | str]) -> Self:
+        rows = materialize(rows.select(F.col(key).alias("key"), x.alias("x"), vector(targets).alias("y")))
+        ranges = (F.array(*(extreme(F.col("y")[at]) for at in range(len(targets)))) for extreme in (F.min, F.max))
+        count, lows, highs = rows.agg(F.count("*"), *ranges).first()
+        if not count:
+            raise ValueError("There are no rows to learn from")
+        return cls(rows, count, lows, highs)
+
+    @property
+    def units(self) -> list[float]:
+        """The step of each target's grid, a power of two."""
+        return [2.0 ** (math.frexp(high - low)[1] - TARGET_BITS) for low, high in zip(self.lows, self.highs)]
+
+    @property
+    def steps(self) -> Column:
+        """A row's targets as whole steps above their lowest values."""
+        grid = enumerate(zip(self.lows, self.units))
+        return F.array(*(F.rint((F.col("y")[at] - low) / unit) for at, (low, unit) in grid))
+
+    def binning(self, bins: int) -> Binning:
+        """At most that many bins per feature, of about equally many rows. The lowest value has its own."""
+        if not 2 <= bins < 2**15:
+            raise ValueError(f"There must be from 2 to {2**15 - 1} bins, not {bins}")
+        edges = []
+        for values in np.sort(self._sample, axis=0).T:
+            distinct, quantiles = np.unique(values), values[np.arange(bins - 1) * len(values) // (bins - 1)]
+            tops = distinct if len(distinct) <= bins else np.unique(quantiles)
+            tops = tops[tops < distinct[-1]]
+            edges.append((tops + distinct[np.searchsorted(distinct, tops) + 1]) / 2)
+        return Binning(edges)
+
+    @cached_property
+    def _sample(self) -> np.ndarray:
+        chosen = self.rows.where(uniform_draw("key", EDGE_SAMPLE_SEED) < EDGE_SAMPLE_ROWS / self.count)
+        return to_matrix(chosen.select("x").toArrow()["x"].combine_chunks())

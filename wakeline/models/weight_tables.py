@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wakeline.models.layers import logistic
 from wakeline.models.linear import LinearModel
 
 BIAS = "bias"
@@ -20,6 +19,11 @@ BIAS = "bias"
 MAX_WEIGHTS = 1_000_000
 
 
+def logistic(values: np.ndarray) -> np.ndarray:
+    """Written with the hyperbolic tangent, which cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 @dataclass(frozen=True)
 class TableModel:
     layers: tuple[LinearModel, ...]

@@ -53,7 +53,7 @@ def contiguous_fold(position: str, row_count: int, folds: int = DEFAULT_FOLDS) -
     return fold
 
 
-def uniform_draw(key: str, seed: int = DEFAULT_SEED) -> Column:
+def uniform_draw(key: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """A number in [0, 1) fixed by key and seed. Unlike `rand`, it survives retries and repartitioning."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
 

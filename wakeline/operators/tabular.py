@@ -6,6 +6,7 @@ Each feature set builds its training rows and, from the same reports, the featur
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.arguments import require_count
 from wakeline.functions.ais import MAX_SILENCE_SECONDS
 from wakeline.functions.geo import COORDINATES, on_globe
 from wakeline.functions.numeric import all_of
@@ -39,7 +40,7 @@ def distinct_register(vessels: DataFrame) -> DataFrame:
 
 def enrich(reports: DataFrame, vessels: DataFrame, ports: DataFrame) -> DataFrame:
     """Add the register's and the port's columns, and `vessel_known` and `port_known`."""
-    located = lookup(reports, ports.withColumn("port_known", F.lit(True)), ["port_id"])
+    located = lookup(reports, MeasuredTable.stored(ports.withColumn("port_known", F.lit(True))), ["port_id"])
     registered = lookup(located, distinct_register(vessels).withColumn("vessel_known", F.lit(True)), VESSEL)
     return registered.fillna({"vessel_known": False, "port_known": False})
 
@@ -65,13 +66,18 @@ def enriched_rows(reports: DataFrame, vessels: DataFrame, ports: DataFrame) -> D
     dictionary = MeasuredTable.of(build_dictionary(labels))
     lagged = tracks(moving).lag(previous_lat="latitude", previous_lon="longitude")
     rows = lagged.attach(encode(fleet, dictionary, vessel_codes)).rows
-    rows = lookup(encode(rows, dictionary, {"port_id": "port_code"}), ports.drop("port_name"), ["port_id"])
+    positions = MeasuredTable.stored(ports.drop("port_name"))
+    rows = lookup(encode(rows, dictionary, {"port_id": "port_code"}), positions, ["port_id"])
     return rows.select(*VESSEL, *TRACK_ORDER, *ENRICHED_FEATURES, *COORDINATES)
 
 
-def forest_rows(reports: DataFrame) -> DataFrame:
-    """The reports of vessels under way with the `FOREST_FEATURES`, without outliers, nulls or long gaps."""
-    lagged = with_previous_state(drop_moored(reports)).select(
+def forest_rows(reports: DataFrame, shift: int = 1) -> DataFrame:
+    """The reports of vessels under way with the `FOREST_FEATURES`, without outliers, nulls or long gaps.
+
+    The previous state is that of the report `shift` places earlier among those.
+    """
+    require_count("shift", shift)
+    lagged = with_previous_state(drop_moored(reports), shift).select(
         "report_id", "vessel_id", "report_time", *PREVIOUS_STATE, "time_diff_seconds", *COORDINATES
     )
     rows = with_trailing_mean(lagged, "prev_speed", SPEED_SPAN_DAYS, mean="avg_speed_3d", count="speeds")
