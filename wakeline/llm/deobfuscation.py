@@ -54,7 +54,8 @@ class Transducer(NamedTuple):
         for match in self.pattern.finditer(traced.text):
             if (output := self.output(match)) != match[0]:
                 texts += [traced.text[done : match.start()], output]
-                sources += [traced.sources[done : match.start()], np.tile(traced.source_span(*match.span()), (len(output), 1))]
+                origin = traced.source_span(*match.span())
+                sources += [traced.sources[done : match.start()], np.tile(origin, (len(output), 1))]
                 done = match.end()
         if not texts:
             return traced

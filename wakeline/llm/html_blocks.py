@@ -144,7 +144,8 @@ class _Segmenter(HTMLParser):
 def _read_marks(element: Element, attributes: dict) -> None:
     role, names = attributes.get("role"), f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    element.boilerplate = element.tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or bool(words & BOILERPLATE_WORDS)
+    has_boilerplate_name = not words.isdisjoint(BOILERPLATE_WORDS)
+    element.boilerplate = element.tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or has_boilerplate_name
     if element.tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         element.claim = 3
     elif "main" in (element.tag, role):

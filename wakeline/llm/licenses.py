@@ -61,7 +61,7 @@ def find_licenses(
 
     keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), "text")
     spans = lookup(keyed, candidates, ["text_key"]).withColumn("words", words)
-    spans = spans.select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.transform("spans", quoted).alias("spans"))
+    spans = spans.withColumns({"n_words": F.size("words").cast("bigint"), "spans": F.transform("spans", quoted)})
     return spans.select("doc_id", "n_words", _verified(templates, wordings, least_similarity).alias("matches"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.skew import MeasuredTable, lookup
@@ -62,7 +62,7 @@ class RobustCovariance:
         best = estimates.rows.groupBy("cohort").agg(F.min(F.struct("log_det", *self._parameters)).alias("best"))
         scored = self.with_distance(lookup(rows, best.select("cohort", "best.*"), ["cohort"], "inner"))
         regular = scored.where(F.col("squared_distance") <= chi_squared_quantile(REWEIGHTED_SHARE, len(self.floors)))
-        moments = regular.groupBy("cohort").agg(*(F.expr(f"avg({term}) AS {name}") for name, term in self._terms.items()))
+        moments = regular.groupBy("cohort").agg(*self._aggregates("avg"))
         return MeasuredTable.of(self._factorize(moments, ["cohort"], self._consistency(REWEIGHTED_SHARE)))
 
     def with_distance(self, rows: DataFrame) -> DataFrame:
@@ -92,6 +92,9 @@ class RobustCovariance:
     def _parameters(self) -> list[str]:
         return [f"mean{i}" for i in self._axes] + [f"factor{i}_{j}" for i, j in self._cells]
 
+    def _aggregates(self, function: str) -> list[Column]:
+        return [F.expr(f"{function}({term}) AS {name}") for name, term in self._terms.items()]
+
     def _consistency(self, share: float) -> float:
         """What the covariance of the innermost share of a normal distribution lacks to that of the whole."""
         degrees = len(self.floors)
@@ -99,9 +102,8 @@ class RobustCovariance:
 
     def _starts(self, rows: DataFrame) -> DataFrame:
         """All rows' moments, and independent measurements with the rows' medians and quartile ranges."""
-        plain = [f"avg({term}) AS {name}" for name, term in self._terms.items()]
         quartiles = [f"percentile_approx(x{i}, array(0.25, 0.5, 0.75), 1000) AS q{i}" for i in self._axes]
-        summary = rows.groupBy("cohort").agg(*map(F.expr, plain + quartiles))
+        summary = rows.groupBy("cohort").agg(*self._aggregates("avg"), *map(F.expr, quartiles))
         spreads = {(i, i): f"pow((q{i}[2] - q{i}[0]) / {NORMAL_QUARTILE_RANGE}D, 2)" for i in self._axes}
         from_quartiles = [f"q{i}[1]" for i in self._axes]
         from_quartiles += [f"q{i}[1] * q{j}[1] + {spreads.get((i, j), 0)}" for i, j in self._cells]
@@ -114,7 +116,7 @@ class RobustCovariance:
         keys = ["cohort", "start", "before"]
         band = F.floor(BANDS_PER_DOUBLING * F.log2(F.col("squared_distance") + 0.01)).alias("band")
         bands = self.with_distance(rows).withColumn("before", F.col("log_det")).groupBy(*keys, band)
-        bands = bands.agg(F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in self._terms.items()))
+        bands = bands.agg(F.count("*").alias("n"), *self._aggregates("sum"))
 
         wanted = f"{self.share}D * sum(n) OVER (PARTITION BY cohort, start)"
         nearer = "sum(n) OVER (PARTITION BY cohort, start ORDER BY band) - n"

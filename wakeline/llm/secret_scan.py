@@ -83,7 +83,9 @@ def _scan(docs: DataFrame, rules: Sequence[SecretRule], postings: DataFrame | No
         rows = lookup(rows, matching_documents(postings, queries), ["doc_id"])
 
     def verified(number: int, rule: SecretRule) -> Column:
-        is_candidate = F.array_contains("queries", number) | F.isnull("row.doc_id") if number in queries else F.lit(True)
+        if number not in queries:
+            return _rule_spans(text, number, rule)
+        is_candidate = F.array_contains("queries", number) | F.isnull("row.doc_id")
         return F.when(is_candidate, _rule_spans(text, number, rule)).otherwise(F.array())
 
     spans = F.sort_array(F.concat(*(verified(number, rule) for number, rule in enumerate(rules))))

@@ -82,7 +82,8 @@ def mine_rules(
 
     candidates = _frequent_combinations(baskets.where("unwanted"), least, max_tokens)
     tallies = _matches(baskets, candidates).groupBy("rule_tokens")
-    tallies = tallies.agg(F.count_if("unwanted").alias("hits"), F.avg(F.col("unwanted").cast("int")).alias("confidence"))
+    hits = F.count_if("unwanted")
+    tallies = tallies.agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
     rules = tallies.where((F.col("hits") >= least) & (F.col("confidence") >= least_confidence))
     rules = materialize_table(rules.select("rule_tokens", (F.col("hits") / total).alias("support"), "confidence"))
 
@@ -124,7 +125,8 @@ def _frequent_combinations(baskets: DataFrame, least: int, max_tokens: int) -> D
     tokens = baskets.select("basket", F.explode("tokens").alias("token"))
     frequent = tokens.groupBy("token").count().where(F.col("count") >= least).drop("count")
     baskets = lookup(tokens, frequent, ["token"], "left_semi").groupBy("basket")
-    parts = materialize_table(_short_baskets(baskets.agg(F.sort_array(F.collect_list("token")).alias("all")), max_tokens))
+    baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("all"))
+    parts = materialize_table(_short_baskets(baskets, max_tokens))
     if not (count := parts.count()):
         return parts.select(F.col("items").alias("rule_tokens"))
     partitions = max(parts.rdd.getNumPartitions(), parts.sparkSession.sparkContext.defaultParallelism)
@@ -141,7 +143,8 @@ def _short_baskets(baskets: DataFrame, max_tokens: int) -> DataFrame:
     groups, following = F.ceil(F.size("all") / size).cast("int"), F.col("group") + 1
     parts = baskets.withColumns({"group": F.lit(-1), "items": F.slice("all", 1, 0)})
     for still_to_choose in range(max_tokens, 0, -1):
-        parts = parts.withColumn("group", F.explode(F.sequence(following, F.greatest(following, groups - still_to_choose))))
+        choices = F.sequence(following, F.greatest(following, groups - still_to_choose))
+        parts = parts.withColumn("group", F.explode(choices))
         parts = parts.withColumn("items", F.concat("items", F.slice("all", F.col("group") * size + 1, F.lit(size))))
     return parts.select("items")
 
