@@ -108,6 +108,20 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    url_verdicts,
+    contaminated_documents,
+    page_texts,
+    document_secrets,
+    packed_pieces,
+    document_quality,
+    document_personal_data,
+    document_languages,
+    near_duplicate_documents,
+    document_licenses,
+)
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.sources import files
 from wakeline.sources.tables import Table
 
+# The usual size of a Parquet row group, which is the least that a task can read.
+SPLIT_BYTES = 2**27
+
 DOCUMENTS = Table(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 )
@@ -15,6 +19,6 @@ BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 def read_spread(table: Table, spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table, dealt out by its id if its files are too few to occupy every core."""
     rows, cores = table.read(spark, data_dir), spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() >= cores:
+    if len(rows.inputFiles()) >= cores or files.total_bytes(spark, table.parquet_path(data_dir)) >= cores * SPLIT_BYTES:
         return rows
     return rows.repartition(cores, rows.columns[0])
