@@ -58,6 +58,11 @@ def test_marked_boilerplate_goes_and_all_of_the_article_stays(article):
     assert main_text(page).split("\n") == ["A title", "Hi.", KEYWORDS, f"{FIRST} More follows.", SECOND, "Bye."]
 
 
+def test_the_headline_marks_the_article_unless_little_stands_with_it():
+    assert main_text(f"<main><div><h1>Title</h1><p>{KEYWORDS * 3}</div><div><p>{OTHER}") == f"Title\n{KEYWORDS * 3}"
+    assert main_text(f"<div><h1>Title</h1></div><div><p>{FIRST}</div>") == f"Title\n{FIRST}"
+
+
 def test_a_form_around_the_whole_page_is_no_boilerplate():
     assert main_text(f"<form>{LINKS}<h1>Title</h1><p>{FIRST}</form>") == f"Title\n{FIRST}"
 

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 # Element names, ARIA roles, and words in `class` and `id`, by what they mean for the text inside.
@@ -42,9 +43,19 @@ class Block:
     container: int
 
 
+class Claim(IntEnum):
+    """The ways in which an element may claim to be the article, from the least clear."""
+
+    NONE = 0
+    NAME = 1
+    MAIN = 2
+    HEADLINE = 3
+    ARTICLE = 4
+
+
 @dataclass(slots=True)
 class Element:
-    """An element and the range of blocks in it. `claim` is how clearly it claims to be the article, from 0 to 3."""
+    """An element and the range of blocks in it."""
 
     tag: str
     first: int
@@ -52,7 +63,7 @@ class Element:
     heading: str | None = None
     invisible: bool = False
     boilerplate: bool = False
-    claim: int = 0
+    claim: Claim = Claim.NONE
     end: int = 0
 
 
@@ -121,6 +132,8 @@ class _Segmenter(HTMLParser):
             element.container = self._containers = self._containers + 1
         if is_block and tag not in ("html", "body"):
             _read_marks(element, attributes)
+        if tag == "h1" and parent.tag in ("div", "main", "section", "td") and not parent.boilerplate:
+            parent.claim = max(parent.claim, Claim.HEADLINE)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -147,8 +160,8 @@ def _read_marks(element: Element, attributes: dict) -> None:
     has_boilerplate_name = not words.isdisjoint(BOILERPLATE_WORDS)
     element.boilerplate = element.tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or has_boilerplate_name
     if element.tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-        element.claim = 3
+        element.claim = Claim.ARTICLE
     elif "main" in (element.tag, role):
-        element.claim = 2
+        element.claim = Claim.MAIN
     elif words & ARTICLE_WORDS and element.tag not in PARAGRAPH_TAGS:
-        element.claim = 1
+        element.claim = Claim.NAME

@@ -4,7 +4,8 @@ The first pass classifies each block by itself, from its length, link density an
 short blocks ambiguous, and in the second pass they inherit the label of their nearest decided neighbours.
 
 Markup sets the scene for both. What a page itself marks as a menu, advert, comment and so on is out. Where it
-marks its article, only that is classified, and its edges count as good neighbours; the page's edges are bad ones.
+marks its article, by name or by the headline, only that is classified, and its edges count as good neighbours.
+The page's own edges are bad ones.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.batches import map_texts
-from wakeline.llm.html_blocks import Block, Element, segment
+from wakeline.llm.html_blocks import Block, Claim, Element, segment
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -29,7 +30,7 @@ STOP_WORDS = frozenset(
     al como con del el ha las lo los más no o para pero por su sus una y""".split()
 )
 PUNCTUATION = ".,;:!?\"'()«»„“”"
-# An element is believed to be the article if it has the headline or this share of the page's unlinked text.
+# An element's claim to be the article is believed if it has this share of the page's unlinked text.
 LEAST_ARTICLE_SHARE = 0.25
 
 
@@ -115,13 +116,14 @@ def _articles(blocks: list[Block | None], marked: list[Element]) -> list[Element
     """The elements with the clearest believable claim to be the article."""
     lengths = [0, *accumulate(len(block.text) * (1 - block.link_density) if block else 0 for block in blocks)]
     headlines = [0, *accumulate(block is not None and block.heading == "h1" for block in blocks)]
-    believable = [
-        element
-        for element in marked
-        if element.claim > 1 and _within(headlines, element) > 0 and element.end - element.first > 1
-        or element.claim and _within(lengths, element) > LEAST_ARTICLE_SHARE * lengths[-1]
-    ]
-    clearest = max((element.claim for element in believable), default=0)
+
+    def is_believable(element: Element) -> bool:
+        has_headline_and_more = _within(headlines, element) > 0 and element.end - element.first > 1
+        is_large = _within(lengths, element) > LEAST_ARTICLE_SHARE * lengths[-1]
+        return is_large or element.claim is Claim.ARTICLE and has_headline_and_more
+
+    believable = [element for element in marked if element.claim and is_believable(element)]
+    clearest = max((element.claim for element in believable), default=Claim.NONE)
     return [element for element in believable if element.claim == clearest]
 
 
