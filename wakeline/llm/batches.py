@@ -30,6 +30,10 @@ def text_chunks(batches: Iterable[pa.RecordBatch], scale: int = 1) -> Iterator[p
             yield batch[bounds]
 
 
+def row_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[first : first + size] for batch in batches for first in range(0, len(batch), size))
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts: Column | str) -> Column:
     """Apply a function from an array of texts to an array of results, a bounded chunk at a time."""
 

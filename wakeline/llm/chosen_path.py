@@ -21,16 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.arguments import require_count
-from wakeline.llm.batches import positions_within, whole_groups
+from wakeline.functions.arrow import list_lengths, to_lists
+from wakeline.llm.batches import positions_within, row_chunks, run_starts, whole_groups
 from wakeline.llm.components import LINKS, star_links
 from wakeline.llm.words import ODD_CONSTANT, mix
 from wakeline.operators.skew import MeasuredTable, lookup
 from wakeline.session import materialize_table
 
 TOKENS = 128
-# The sketch holds the two lowest bits of every token, in these 64-bit columns.
-SKETCH_COLUMNS = ("low_0", "low_1", "high_0", "high_1")
 LEVELS_PER_SHUFFLE = 4
+SETS_AT_ONCE = 1024
 # A pair at the threshold expects to share this many children. Being over 1, it may survive at any depth.
 SHARED_CHILDREN = 1.2
 # A node is dense if its sets stay together as if their similarity were this share of the threshold.
@@ -74,8 +74,11 @@ class Forest:
         return int(np.searchsorted(np.cumsum(chances), 0.1 * (1 - self.recall)))
 
 
-def minwise_tokens(elements: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """For sets of hashes laid end to end, 16 bits of each one's least element under `TOKENS` permutations."""
+def minwise_summaries(elements: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
+    """Two columns for sets of hashes that are laid end to end.
+
+    `tokens` has 16 bits of a set's least element under each of `TOKENS` permutations, and `sketch` two of those.
+    """
     multiplier, filled = np.uint32(0x915F77F5), sizes > 0
     values, starts = (elements >> 32).astype(np.uint32) | 1, (np.cumsum(sizes) - sizes)[filled]
     least = np.zeros((TOKENS, len(starts)), np.uint32)
@@ -84,72 +87,85 @@ def minwise_tokens(elements: np.ndarray, sizes: np.ndarray) -> pa.Array:
         np.minimum.reduceat(values, starts, out=row)
     tokens = np.zeros((len(sizes), TOKENS), "<u2")
     tokens[filled] = mix(least.T.astype(np.uint64)) >> 48
-    return pa.array([row.tobytes() for row in tokens], pa.binary())
+    columns = {"tokens": tokens, "sketch": np.packbits(np.hstack([tokens & 1, tokens & 2]), axis=1)}
+    return {name: pa.array([row.tobytes() for row in rows], pa.binary()) for name, rows in columns.items()}
 
 
 def candidate_links(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Links (`doc_id`, `parent`) that connect the sets (`doc_id`, `tokens`) that may be similar."""
+    """Links (`doc_id`, `parent`) that connect the sets (`doc_id`, `tokens`, `sketch`) that may be similar."""
     trees = forest.trees
     # Evenly spaced, since a node's leading bits decide how many children it has.
-    roots = [F.lit((2 * tree + 1) * 2**63 // trees - 2**63).cast("bigint") for tree in range(trees)]
-    unknown_size = F.lit(math.inf).alias("size")
-    members = sets.select("doc_id", "tokens", F.explode(F.array(*roots)).alias("node"), unknown_size)
+    roots = [F.lit((2 * tree + 1) * 2**63 // trees - 2**63).cast("bigint").alias("node") for tree in range(trees)]
+    members = sets.withColumn("nodes", F.array(*(F.struct(root, F.lit(math.inf).alias("size")) for root in roots)))
     dense_share = (DENSE_SHARE * forest.similarity) ** LEVELS_PER_SHUFFLE
-    leaves, dense = [], []
+    is_open, stopped = F.isnotnull("size") & F.isnull("anchor"), []
     while True:
         children = _branch(members, forest.branching)
         size = F.count("*").cast("double")
         anchor = F.when(size >= dense_share * F.max("parent_size"), F.min("doc_id"))
         nodes = children.groupBy("node").agg(size.alias("size"), anchor.alias("anchor"))
         large = MeasuredTable.of(nodes.where(F.col("size") > forest.leaf_size))
-        leaves.append(lookup(children, large, ["node"], "left_anti").drop("parent_size"))
-
-        large_nodes, dense_nodes = large.rows.agg(F.count("*"), F.count("anchor")).first()
-        if not large_nodes:
-            break
-        branching_on = F.collect_list(F.when(F.isnull("anchor"), F.struct("node", "size")))
-        in_large = lookup(children, large, ["node"], "inner").groupBy("doc_id")
-        in_large = in_large.agg(branching_on.alias("nodes"), F.collect_set("anchor").alias("anchors"))
-        in_large = materialize_table(in_large.join(sets, "doc_id"))
-        dense.append(in_large.select("doc_id", F.explode("anchors").alias("parent")))
-        if dense_nodes == large_nodes:
+        placed = materialize_table(lookup(children.drop("parent_size"), large, ["node"]))
+        stopped.append(placed.where(~is_open))
+        if large.rows.where(is_open).isEmpty():
             break
-        members = in_large.select("doc_id", "tokens", F.inline("nodes"))
-    return reduce(DataFrame.union, dense, _compare_leaves(reduce(DataFrame.union, leaves), forest.least_agreement))
+        going_on = placed.where(is_open).groupBy("doc_id").agg(F.collect_list(F.struct("node", "size")).alias("nodes"))
+        members = materialize_table(lookup(sets, going_on, ["doc_id"], "inner"))
+
+    placed = reduce(DataFrame.union, stopped)
+    compared = _compare_leaves(_distinct_leaves(placed.where(F.isnull("size"))), sets, forest.least_agreement)
+    return compared.union(placed.select("doc_id", "anchor").dropna()).distinct()
 
 
 def _binomial(chance: float) -> np.ndarray:
     return np.array([math.comb(TOKENS, k) * chance**k * (1 - chance) ** (TOKENS - k) for k in range(TOKENS + 1)])
 
 
+def _unpacked(column: pa.Array, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), kind).reshape(len(column), -1)
+
+
 def _branch(members: DataFrame, branching: float) -> DataFrame:
-    """Send each member of a node down some levels. A node's choices follow from its id, the hash of its path."""
+    """Send each set some levels down from its `nodes`. A node's choices follow from its id, the hash of its path."""
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = np.frombuffer(b"".join(batch["tokens"].to_numpy(zero_copy_only=False)), "<u2").reshape(-1, TOKENS)
-            rows, nodes = np.arange(len(batch)), batch["node"].to_numpy().view(np.uint64)
+        for batch in row_chunks(batches, SETS_AT_ONCE):
+            tokens, parents = _unpacked(batch["tokens"], "<u2"), batch["nodes"].flatten()
+            owners = np.repeat(np.arange(len(batch)), list_lengths(batch["nodes"]))
+            origins, nodes = np.arange(len(parents)), parents.field("node").to_numpy().view(np.uint64)
             for _ in range(LEVELS_PER_SHUFFLE):
                 counts = (branching + (nodes >> 40) / 2**24).astype(np.int64)
-                rows = np.repeat(rows, counts)
+                origins = np.repeat(origins, counts)
                 choices = mix(np.repeat(nodes, counts) + (positions_within(counts) + 1).view(np.uint64) * ODD_CONSTANT)
-                nodes = mix(choices ^ tokens[rows, choices % TOKENS])
-            sketches = np.hstack([np.packbits(tokens & bit > 0, axis=1).view(np.int64) for bit in (1, 2)])
-            columns = {"doc_id": batch["doc_id"].take(rows), "node": nodes.view(np.int64)}
-            columns["parent_size"] = batch["size"].take(rows)
-            yield pa.record_batch(columns | dict(zip(SKETCH_COLUMNS, sketches.T.take(rows, axis=1))))
+                nodes = mix(choices ^ tokens[owners[origins], choices % TOKENS])
+            columns = [batch["doc_id"].take(owners[origins]), nodes.view(np.int64), parents.field("size").take(origins)]
+            yield pa.record_batch(columns, ["doc_id", "node", "parent_size"])
+
+    schema = "doc_id bigint, node bigint, parent_size double"
+    return members.select("doc_id", "tokens", "nodes").mapInArrow(branch, schema)
+
+
+def _distinct_leaves(leaves: DataFrame) -> DataFrame:
+    """`node` and `doc_id` without the nodes of a single set, which most are, and with equal nodes only once."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "node"):
+            sizes = np.diff(run_starts(batch["node"].to_numpy()), append=len(batch))
+            members = to_lists(batch["doc_id"].filter(np.repeat(sizes > 1, sizes)), sizes[sizes > 1])
+            yield pa.record_batch({"members": members})
 
-    sketch = ", ".join(f"{name} bigint" for name in SKETCH_COLUMNS)
-    return members.mapInArrow(branch, f"doc_id bigint, node bigint, parent_size double, {sketch}")
+    in_order = leaves.select("node", "doc_id").repartition("node").sortWithinPartitions("node", "doc_id")
+    gathered = in_order.mapInArrow(gather, "members array<bigint>").distinct()
+    return gathered.withColumn("node", F.xxhash64("members")).select("node", F.explode("members").alias("doc_id"))
 
 
-def _compare_leaves(leaves: DataFrame, least_agreement: int) -> DataFrame:
+def _compare_leaves(leaves: DataFrame, sets: DataFrame, least_agreement: int) -> DataFrame:
     """Compare every two members of each small node, and connect those whose sketches agree enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
             ids, nodes = batch["doc_id"].to_numpy(), batch["node"].to_numpy()
-            sketches = np.stack([batch[name].to_numpy() for name in SKETCH_COLUMNS]).view(np.uint64)
+            sketches = _unpacked(batch["sketch"], "<u8").T.copy()
             followers = np.searchsorted(nodes, nodes, "right") - np.arange(len(nodes)) - 1
             rows, pairs = np.arange(len(nodes)), []
             for gap in range(1, followers.max() + 1):
@@ -157,7 +173,7 @@ def _compare_leaves(leaves: DataFrame, least_agreement: int) -> DataFrame:
                 low, high = np.split(sketches.take(rows, axis=1) ^ sketches.take(rows + gap, axis=1), 2)
                 close = rows[TOKENS - np.bitwise_count(low | high).sum(axis=0) >= least_agreement]
                 pairs.append([ids[close], ids[close + gap]])
-            if pairs:
-                yield star_links(*np.hstack(pairs))
+            yield star_links(*np.hstack(pairs))
 
-    return leaves.repartition("node").sortWithinPartitions("node").mapInArrow(compare, LINKS).distinct()
+    sketched = leaves.join(sets.select("doc_id", "sketch"), "doc_id")
+    return sketched.repartition("node").sortWithinPartitions("node").mapInArrow(compare, LINKS)

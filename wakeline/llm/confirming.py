@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.arrow import list_lengths, list_values, to_lists
-from wakeline.llm.batches import run_starts, whole_groups
+from wakeline.llm.batches import row_chunks, run_starts, whole_groups
 from wakeline.llm.components import LINKS, connected_components, star_links
 from wakeline.llm.words import mix
 from wakeline.operators.skew import MeasuredTable, lookup
@@ -35,7 +35,9 @@ ROWS_PER_TALLY = 512
 
 def confirmed_links(sets: DataFrame, percent: int, block_size: int) -> DataFrame:
     """Links that connect exactly those sets of a `neighbourhood` whose `shingles` are `percent` similar."""
-    sets = materialize_table(sets.withColumn("size", F.size("shingles"))).where(F.col("size") > 0)
+    # The draw deals out even repeated rows, and once it is written no retry can change it.
+    sets = sets.withColumns({"size": F.size("shingles"), "draw": F.xxhash64(F.monotonically_increasing_id())})
+    sets = materialize_table(sets).where(F.col("size") > 0)
     totals = sets.groupBy("neighbourhood").agg(
         _blocks(block_size).alias("blocks"), F.min("size").alias("least_size"), F.sum("size").alias("elements")
     )
@@ -79,7 +81,7 @@ def _blocks(block_size: int) -> Column:
 
 
 def _block_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), count)
+    return F.pmod("draw", count)
 
 
 def _every_block(count: str) -> Column:
@@ -104,14 +106,14 @@ def _compare_tiles(sets: DataFrame, percent: int) -> DataFrame:
 
 def _fringe(sets: DataFrame, components: DataFrame, percent: int, shards: int) -> DataFrame:
     """The sets outside the largest component of their neighbourhood that might yet be linked to another."""
-    members = lookup(sets.select("doc_id", "neighbourhood"), components, ["doc_id"])
+    members = lookup(sets.select("doc_id", "neighbourhood"), MeasuredTable.stored(components), ["doc_id"])
     members = members.withColumn("component", F.coalesce("parent", "doc_id"))
     sizes = members.groupBy("neighbourhood", "component").count()
     cores = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     outside = lookup(members, cores, ["neighbourhood", "component"], "left_anti").groupBy("doc_id").count()
     # Own elements are counted by id, which says nothing about one of several sets under the same id.
-    own = F.when(F.col("count") == 1, F.col("own"))
-    outside = outside.join(_own_elements(sets, shards), "doc_id", "left").select("doc_id", F.zeroifnull(own).alias("own"))
+    own = F.zeroifnull(F.when(F.col("count") == 1, F.col("own"))).alias("own")
+    outside = outside.join(_own_elements(sets, shards), "doc_id", "left").select("doc_id", own)
 
     most_shared = F.col("size") - F.col("own")
     least_union = F.col("own") + F.greatest("least_size", most_shared)
@@ -122,16 +124,14 @@ def _own_elements(sets: DataFrame, shards: int) -> DataFrame:
     """`doc_id` and the number of its elements, `own`, that no other set of its neighbourhood has."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), ROWS_PER_TALLY):
-                rows = batch[first : first + ROWS_PER_TALLY]
-                sizes, salts = list_lengths(rows["shingles"]), mix(rows["neighbourhood"].to_numpy().view(np.uint64))
-                keys = list_values(rows["shingles"]) ^ np.repeat(salts.view(np.int64), sizes)
-                keys, places, counts = np.unique(keys, return_index=True, return_counts=True)
-                owners, order = np.repeat(rows["doc_id"].to_numpy(), sizes)[places], np.argsort(keys % shards)
-                shard, lengths = np.unique(keys % shards, return_counts=True)
-                lists = [to_lists(values[order], lengths) for values in (keys, owners, counts)]
-                yield pa.record_batch([shard, *lists], ["shard", "keys", "owners", "counts"])
+        for rows in row_chunks(batches, ROWS_PER_TALLY):
+            sizes, salts = list_lengths(rows["shingles"]), mix(rows["neighbourhood"].to_numpy().view(np.uint64))
+            keys = list_values(rows["shingles"]) ^ np.repeat(salts.view(np.int64), sizes)
+            keys, places, counts = np.unique(keys, return_index=True, return_counts=True)
+            owners, order = np.repeat(rows["doc_id"].to_numpy(), sizes)[places], np.argsort(keys % shards)
+            shard, lengths = np.unique(keys % shards, return_counts=True)
+            lists = [to_lists(values[order], lengths) for values in (keys, owners, counts)]
+            yield pa.record_batch([shard, *lists], ["shard", "keys", "owners", "counts"])
 
     def count_own(rows: pa.Table) -> pa.Table:
         keys, owners, counts = (list_values(rows[name].combine_chunks()) for name in ("keys", "owners", "counts"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wakeline.arguments import require_count
 from wakeline.functions.arrow import to_lists
 from wakeline.llm.batches import map_texts, positions_within, text_chunks
-from wakeline.llm.chosen_path import Forest, candidate_links, minwise_tokens
+from wakeline.llm.chosen_path import Forest, candidate_links, minwise_summaries
 from wakeline.llm.components import connected_components
 from wakeline.llm.confirming import confirmed_links
 from wakeline.llm.words import ODD_CONSTANT, mix, spaced_words
@@ -48,12 +48,12 @@ def near_duplicate_groups(
     originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("parent"), F.count("*").alias("copies"))
     linkable = lookup(linkable, originals.where(F.col("copies") > 1).drop("copies"), ["fingerprint"])
     is_copy = F.coalesce(F.col("doc_id") != F.col("parent"), F.lit(False))
-    distinct_sets = materialize_table(linkable.where(~is_copy).select("doc_id", "tokens").distinct())
+    distinct_sets = materialize_table(linkable.where(~is_copy).select("doc_id", "tokens", "sketch"))
 
     neighbours = connected_components(candidate_links(distinct_sets, forest))
     confirmed = confirmed_links(_full_sets(docs, neighbours, shingle_words), percent, leaf_size)
     groups = connected_components(confirmed.union(linkable.where(is_copy).select("doc_id", "parent")))
-    return lookup(summaries.select("doc_id", "n_shingles"), groups, ["doc_id"]).select(
+    return lookup(summaries.select("doc_id", "n_shingles"), MeasuredTable.stored(groups), ["doc_id"]).select(
         "doc_id", "n_shingles", F.coalesce("parent", "doc_id").alias("component_id"), F.isnull("parent").alias("kept")
     )
 
@@ -101,10 +101,11 @@ def _summarize(docs: DataFrame, width: int) -> DataFrame:
             sums[1:, 0], sums[1:, 1] = np.cumsum(shingles), np.cumsum(mix(shingles))
             ends = np.cumsum(sizes)
             fingerprints = [pair.tobytes() for pair in sums[ends] - sums[ends - sizes]]
-            columns = [chunk["doc_id"], sizes, fingerprints, minwise_tokens(shingles, sizes)]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "fingerprint", "tokens"])
+            columns = {"doc_id": chunk["doc_id"], "n_shingles": sizes, "fingerprint": fingerprints}
+            yield pa.record_batch(columns | minwise_summaries(shingles, sizes))
 
-    return docs.mapInArrow(summarize, "doc_id bigint, n_shingles bigint, fingerprint binary, tokens binary")
+    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, tokens binary, sketch binary"
+    return docs.mapInArrow(summarize, schema)
 
 
 def _full_sets(docs: DataFrame, neighbours: DataFrame, width: int) -> DataFrame:
@@ -116,5 +117,5 @@ def _full_sets(docs: DataFrame, neighbours: DataFrame, width: int) -> DataFrame:
 
     both_ends = F.explode(F.array("doc_id", "parent")).alias("doc_id")
     members = neighbours.select(both_ends, F.col("parent").alias("neighbourhood")).distinct()
-    texts = lookup(docs, members, ["doc_id"], "inner").distinct()
+    texts = lookup(docs, members, ["doc_id"], "inner")
     return texts.select("doc_id", "neighbourhood", map_texts(sets, "array<bigint>", "text").alias("shingles"))
