@@ -27,7 +27,7 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Larger chunks hold more repeats of each word.
-CHUNK_SCALE = 8
+CHUNK_SCALE = 4
 
 
 def default_tokenizer_file() -> str:

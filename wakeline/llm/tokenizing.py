@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 from wakeline.llm.words import text_bytes
 
 ID_TYPE = np.dtype("<u4")
-# Together these bound the memory that a worker spends on remembered words, to about 130 MB.
-MAX_REMEMBERED_WORDS = 2**20
+# Together these bound the memory that a worker spends on remembered words, to about 70 MB.
+MAX_REMEMBERED_WORDS = 2**19
 MAX_REMEMBERED_BYTES = 20
 WORDS_PER_CALL = 96
 
