@@ -80,6 +80,7 @@ def test_seeded_boosting_does_not_depend_on_partitions_or_on_sharing_passes(spar
     *expected, other_seed = boost(data, [*fits, Fit(replace(fits[0].settings, seed=1), 0)])
     monkeypatch.setattr(residuals, "MIN_TASK_CELLS", 1)
     monkeypatch.setattr(residuals, "TALLIES_PER_MERGE", 3)
+    monkeypatch.setattr(residuals, "BLOCK_ROWS", 30)
     monkeypatch.setattr(boosting, "MAX_HISTOGRAM_CELLS", 1)
     assert np.array_equal(predictions(boost(training_set(spark, partitions=7), fits)), predictions(expected))
     assert not np.array_equal(predictions([other_seed]), predictions(expected[:1]))
@@ -132,6 +133,12 @@ def test_a_forest_is_the_same_if_its_upper_levels_are_split_by_aggregation(spark
         assert forest_predictions(forest) == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_single_row_is_predicted_as_it_is(spark):
+    single = training_set(spark, X[:1], Y[:1])
+    assert forest_predictions(grow_forest(single, ForestSettings())) == pytest.approx(Y[:1])
+    assert predictions(boost(single, [Fit(BoostingSettings(trees=1, max_depth=1), 0)])) == pytest.approx(Y[0, 0])
+
+
 def test_unusable_settings_and_no_rows_are_refused(data):
     for attempt in (
         lambda: BoostingSettings(learning_rate=0),

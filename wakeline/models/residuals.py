@@ -4,9 +4,11 @@ This is the one place that works on an RDD. Boosting makes hundreds of short pas
 state, and planning a query for each would take longer than the pass.
 """
 
+import gc
 import math
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache, partial
+from itertools import batched, chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +22,11 @@ from wakeline.session import shared_folder
 
 # A histogram cell holds a count in this many low bits and a sum above them, so one addition serves both.
 COUNT_BITS = 15
-BLOCK_ROWS = 2**13
+COUNT_MASK = BLOCK_ROWS = 2**COUNT_BITS - 1
+BATCHES_PER_BLOCK = 6
 # Rows times models times features: fewer per task cost more in scheduling than they gain, more would not stay cached.
 MIN_TASK_CELLS, MAX_TASK_CELLS = 2**18, 2**28
-PASSES_PER_CACHE, PASSES_PER_CHECKPOINT = 3, 30
+PASSES_PER_CACHE, PASSES_PER_CHECKPOINT = 2, 16
 TALLIES_PER_MERGE = 32
 
 
@@ -70,7 +73,6 @@ class Residuals:
         packed = rows.mapInArrow(lambda batches: _pack(binning, batches), "keys binary, bins binary, targets binary")
         shared_folder(spark)
         self._bins, self._subjects, self._passes = bins, subjects, 0
-        self._merge_depth = math.ceil(math.log(tasks, TALLIES_PER_MERGE))
         self._blocks = packed.rdd.map(partial(_unpack, subjects)).persist(StorageLevel.MEMORY_AND_DISK)
         self._cached = [self._blocks]
 
@@ -79,18 +81,17 @@ class Residuals:
 
         A tree's array holds the residuals' sums and then their counts, each by node, feature and bin.
         """
+        shapes = [(tree.nodes, len(tree.features), self._bins) for trees in wanted.values() for tree in trees]
+        ends = np.cumsum([0, *map(math.prod, shapes)])
         tallies = self._blocks.map(partial(_tally, self._subjects, wanted, self._bins))
-        totals = tallies.treeReduce(_merge, self._merge_depth)
+        while (tasks := tallies.getNumPartitions()) > TALLIES_PER_MERGE:
+            numbered = tallies.mapPartitionsWithIndex(partial(_merge, ends[-1]))
+            tallies = numbered.partitionBy(math.ceil(tasks / TALLIES_PER_MERGE)).values()
+        errors, totals = _add_up(ends[-1], tallies.mapPartitionsWithIndex(partial(_merge, ends[-1])).values().collect())
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
-
-        def unfolded(trees: list[Wanted], cells: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
-            ends = np.cumsum([0] + [tree.nodes * len(tree.features) * self._bins for tree in trees])
-            dense = np.zeros((2, ends[-1]))
-            dense[:, cells] = values
-            return [dense[:, a:b].reshape(2, tree.nodes, -1, self._bins) for tree, a, b in zip(trees, ends, ends[1:])]
-
-        return {model: (errors, unfolded(wanted[model], *cells)) for model, (errors, *cells) in totals.items()}
+        histograms = (totals[:, start:end].reshape(2, *shape) for shape, start, end in zip(shapes, ends, ends[1:]))
+        return {model: (own, list(islice(histograms, len(wanted[model])))) for model, own in zip(wanted, errors)}
 
     def advance(self, progress: Mapping[int, Progress]) -> None:
         """Move the rows on, and forget the models that are not named. This is done as part of the next pass."""
@@ -106,9 +107,10 @@ class Residuals:
 
 
 def _pack(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in np.array_split(np.arange(len(batch)), math.ceil(len(batch) / BLOCK_ROWS)):
-            block = batch[rows[0] : rows[-1] + 1]
+    for several in batched(batches, BATCHES_PER_BLOCK):
+        rows = pa.concat_batches(several)
+        for first in range(0, len(rows), BLOCK_ROWS):
+            block = rows[first : first + BLOCK_ROWS]
             arrays = block["key"].to_numpy(), binning.apply(to_matrix(block["x"])), to_matrix(block["y"]).T
             yield pa.record_batch([[array.tobytes()] for array in arrays], ["keys", "bins", "targets"])
 
@@ -133,39 +135,57 @@ def _advance(progress: Mapping[int, Progress], block: tuple) -> tuple:
     return keys, bins, moved
 
 
-def _tally(subjects: Mapping[int, Subject], wanted: Mapping[int, list[Wanted]], bin_count: int, block: tuple) -> dict:
-    """Per model: the squared errors, the histogram cells that have rows, and those cells' sums and counts."""
+def _tally(subjects: Mapping[int, Subject], wanted: Mapping[int, list[Wanted]], bin_count: int, block: tuple) -> tuple:
+    """The models' squared errors, the histogram cells that have rows, and those cells' sums and counts."""
+    if not gc.get_freeze_count():
+        # A worker collects garbage after every task, and going through all imported modules outlasts a pass.
+        gc.freeze()
     keys, bins, states = block
-    bins, tallies = bins.astype(int), {}
-    for model, trees in wanted.items():
-        (residuals, growing), (_, _, held_out, end) = states[model], subjects[model]
+
+    @lru_cache(1)
+    def subsets(held_out: range, end: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         validates = (keys >= held_out.start) & (keys < held_out.stop)
-        trains, squares = ~validates & (keys < end), np.square(residuals, dtype=float)
-        entries, histograms = ((residuals.astype(int) << COUNT_BITS) + 1) * trains, [np.zeros(0, int)]
-        for tree, nodes in zip(trees, [*growing, np.zeros(len(keys), int)]):
-            drawn = entries if tree.row_share == 1 else entries * (_chances(keys, tree.draw) < tree.row_share)
-            offsets = nodes.astype(int) * bin_count
-            histogram = np.zeros((len(tree.features), tree.nodes * bin_count), int)
-            for feature, cells in zip(tree.features, histogram):
-                np.add.at(cells, offsets + bins[feature], drawn)
-            histograms.append(histogram.reshape(-1, tree.nodes, bin_count).swapaxes(0, 1).ravel())
-        cells = np.flatnonzero(packed := np.concatenate(histograms)).astype(np.int32)
-        errors = np.array([squares[trains].sum(), squares[validates].sum()])
-        tallies[model] = errors, cells, np.array(np.divmod(packed[cells], 2**COUNT_BITS), float)
-    return tallies
-
-
-def _merge(left: dict, right: dict) -> dict:
-    merged = {}
-    for model, (errors, cells, values) in left.items():
-        other_errors, other_cells, other_values = right[model]
-        dense = np.zeros((2, max(cells.max(initial=0), other_cells.max(initial=0)) + 1))
-        for totals, own, others in zip(dense, values, other_values):
-            totals[cells] = own
-            totals[other_cells] += others
-        filled = np.flatnonzero(dense[1] > 0).astype(np.int32)
-        merged[model] = errors + other_errors, filled, dense.take(filled, axis=1)
-    return merged
+        train = np.flatnonzero(~validates & (keys < end))
+        return train, np.flatnonzero(validates), bins.take(train, axis=1).astype(int)
+
+    errors, filled, totals, earlier_cells = [], [np.zeros(0, int)], [np.zeros(0, int)], 0
+    for model, trees in wanted.items():
+        residuals, growing = states[model]
+        train, validation, train_bins = subsets(subjects[model].held_out, subjects[model].end)
+        errors.append([np.square(residuals.take(rows), dtype=float).sum() for rows in (train, validation)])
+        entries = (residuals.take(train).astype(int) << COUNT_BITS) + 1
+        for tree, nodes in zip(trees, [*growing, np.zeros(len(keys), np.uint8)]):
+            drawn = entries if tree.row_share == 1 else entries * (_chances(keys[train], tree.draw) < tree.row_share)
+            node_cells = len(tree.features) * bin_count
+            offsets, histogram = nodes.take(train).astype(int) * node_cells, np.zeros(tree.nodes * node_cells, int)
+            for place, feature in enumerate(tree.features.tolist()):
+                np.add.at(histogram[place * bin_count :], offsets + train_bins[feature], drawn)
+            cells = np.flatnonzero(histogram != 0)
+            filled.append(earlier_cells + cells)
+            totals.append(histogram.take(cells))
+            earlier_cells += len(histogram)
+    cells, totals = np.concatenate(filled).astype(np.min_scalar_type(earlier_cells)), np.concatenate(totals)
+    return np.array(errors), cells, totals >> COUNT_BITS, (totals & COUNT_MASK).astype(np.uint16)
+
+
+def _add_up(size: int, tallies: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The squared errors, and the sums and counts of all cells."""
+    errors, totals = 0, np.zeros((2, size))
+    for own_errors, cells, *own_totals in tallies:
+        errors, cells = errors + own_errors, cells.astype(int)
+        for total, own in zip(totals, own_totals):
+            np.add.at(total, cells, own.astype(float))
+    return errors, totals
+
+
+def _merge(size: int, partition: int, tallies: Iterator[tuple]) -> list[tuple[int, tuple]]:
+    """A partition's tallies as one, under the partition's number."""
+    tallies = iter(tallies)
+    if len(first := list(islice(tallies, 2))) > 1:
+        errors, totals = _add_up(size, chain(first, tallies))
+        cells = np.flatnonzero(totals[1] > 0)
+        first = [(errors, cells, *totals.take(cells, axis=1))]
+    return [(partition, tally) for tally in first]
 
 
 def _chances(keys: np.ndarray, draw: int) -> np.ndarray:
