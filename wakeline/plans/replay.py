@@ -7,7 +7,7 @@ from wakeline.functions.ais import MEASUREMENTS
 from wakeline.functions.arrow import map_matrix
 from wakeline.functions.geo import COORDINATES
 from wakeline.models.weight_tables import load_table_model
-from wakeline.operators import features
+from wakeline.operators import features, loading
 from wakeline.operators.deliveries import REPORT_KEY
 from wakeline.operators.features import ABSOLUTE_INPUTS, INPUTS, SIGNALS
 from wakeline.operators.publishing import publish, with_fallbacks, wrapped
@@ -16,12 +16,11 @@ from wakeline.operators.scoring import PREDICTED
 from wakeline.operators.skew import MeasuredTable, lookup
 from wakeline.operators.tracks import VESSEL, last_positions
 from wakeline.operators.windows import sliding_windows
-from wakeline.plans import ingest
 from wakeline.plans.windows import complete_tracks
 from wakeline.registry import job
 from wakeline.session import materialize, materialize_table, output_folder, run_concurrently
 from wakeline.sources.store import Store
-from wakeline.sources.tables import MODEL_WEIGHTS, REPORTS, REQUESTS
+from wakeline.sources.tables import MODEL_WEIGHTS, REPORT_LINES, REPORTS, REQUEST_LINES, REQUESTS
 
 MOVES = ("long_move", "lat_move")
 STEP = ("request_id", "vessel_id", "step_no")
@@ -47,8 +46,8 @@ def _reports_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return REPORTS.read(spark, data_dir), REQUESTS.read(spark, data_dir)
 
 
-def _delta_recursion(spark: SparkSession, data_dir: str, model: str, length: int) -> Recursion:
-    predict = load_table_model(MODEL_WEIGHTS.read(spark, data_dir), model, INPUTS, length, (*SIGNALS, *MOVES))
+def _delta_recursion(weights: DataFrame, model: str, length: int) -> Recursion:
+    predict = load_table_model(weights, model, INPUTS, length, (*SIGNALS, *MOVES))
     return Recursion(INPUTS, length, SIGNALS, predict, affine=predict.is_affine)
 
 
@@ -67,7 +66,7 @@ def _replay_moves(reports: DataFrame, requests: DataFrame, recursion: Recursion)
 @job
 def replay_delta_model(spark: SparkSession, data_dir: str, *, model: str = "delta", length: int = 8) -> DataFrame:
     """Forecast each request's signals and move with one model, feed the signals back, and add up the moves."""
-    recursion = _delta_recursion(spark, data_dir, model, length)
+    recursion = _delta_recursion(MODEL_WEIGHTS.read(spark, data_dir), model, length)
     return _replay_moves(*_reports_and_requests(spark, data_dir), recursion).select(*STEP, *MOVES, *PREDICTED)
 
 
@@ -89,15 +88,45 @@ def forecast_delivered_round(
     `reports` and `requests`, each with its quarantine, and the submission under `name` or a fresh one. `basis` is
     `model`, `last_position` for a vessel with too few reports, or `none` if its last report has no position.
     """
-    folder, recursion = output_folder(spark, output), _delta_recursion(spark, data_dir, model, length)
-    merged, _ = run_concurrently(
-        spark,
-        lambda: ingest.merge_report_deliveries(spark, data_dir, deliveries=report_files, output=f"{folder}/reports"),
-        lambda: ingest.ingest_request_files(spark, data_dir, deliveries=request_files, output=f"{folder}/requests"),
+    return forecast_deliveries(
+        REPORTS.read(spark, data_dir),
+        report_files or REPORT_LINES.read(spark, data_dir),
+        request_files or REQUEST_LINES.read(spark, data_dir),
+        MODEL_WEIGHTS.read(spark, data_dir),
+        output_folder(spark, output),
+        model=model,
+        length=length,
+        name=name,
     )
-    # Vessel and time are unique after the merge, so ids never decide an order.
-    reports = materialize_table(merged.withColumn("report_id", F.xxhash64(*REPORT_KEY)).select(*REPORTS.columns))
-    requests = Store(spark, f"{folder}/requests").read("requests")
+
+
+def forecast_deliveries(
+    stored_reports: DataFrame,
+    report_files: str | DataFrame,
+    request_files: str | DataFrame,
+    weights: DataFrame,
+    folder: str,
+    *,
+    model: str = "delta",
+    length: int = 8,
+    name: str | None = None,
+) -> DataFrame:
+    """`forecast_delivered_round` for inputs from anywhere. Files are a folder of them or a table of their lines."""
+    spark, recursion = weights.sparkSession, _delta_recursion(weights, model, length)
+    history, asked = Store(spark, f"{folder}/reports"), Store(spark, f"{folder}/requests")
+
+    def merged_reports() -> DataFrame:
+        loading.start_report_table(history, stored_reports)
+        loading.merge_reports(history, loading.delivery_from(history, report_files))
+        # Vessel and time are unique after the merge, so ids never decide an order.
+        numbered = history.read("reports").withColumn("report_id", F.xxhash64(*REPORT_KEY))
+        return materialize_table(numbered.select(*REPORTS.columns))
+
+    def loaded_requests() -> DataFrame:
+        loading.load_requests(asked, loading.delivery_from(asked, request_files))
+        return asked.read("requests")
+
+    reports, requests = run_concurrently(spark, merged_reports, loaded_requests)
     latest = MeasuredTable.of(last_positions(reports))
     moved = _replay_moves(reports, requests, recursion).select("request_id", *PREDICTED)
     forecast = publish(wrapped(with_fallbacks(requests, latest, moved, length)), folder, name).rows
