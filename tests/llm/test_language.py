@@ -73,5 +73,6 @@ def test_odd_rows(spark, model):
     assert [row[1:] for row in rows[:3]] == [("und", 0.0, True)] * 3
     assert [(row.doc_id, row.lang_pred) for row in rows[3:]] == [(4, "ka"), (4, "ka"), (None, "ka")]
     assert by_id(keep_known_languages(docs, model)) == by_id(docs)[3:]
-    assert {row.lang_pred for row in identify_languages(docs, fit_languages(docs)).collect()} == {"und"}
+    unlabelled = by_id(identify_languages(docs, fit_languages(docs)))
+    assert [(row.lang_pred, row.rejected) for row in unlabelled] == [("und", True)] * 3 + [("und", False)] * 3
     assert identify_languages(docs.limit(0), model).isEmpty()

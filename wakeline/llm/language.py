@@ -60,12 +60,12 @@ class LanguageModel:
 
     def classify(self, texts: pa.Array, tolerance: float) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        rejected = np.ones(len(texts), bool)
+        has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+        rejected = ~has_letter
         if self.languages:
             counts = count_grams(texts)
             centroids, owners = self._centroids
             cosines = _unit_vectors(counts, self.inverse_frequencies) @ centroids.T
-            has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
             nearest, sizes = owners[cosines.argmax(axis=1)], np.count_nonzero(counts, axis=1)
             for number in np.unique(nearest[has_letter]):
                 language, rows = self.languages[number], has_letter & (nearest == number)
@@ -78,8 +78,9 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, sample_size: int = 1000, centroids: int = 4) -> LanguageModel:
     """Learn from `text` and `lang`, using at most `sample_size` distinct whole texts of each language.
 
-    Texts are chosen by their hash, so copies count once and the order of rows is of no account. Rows without a
-    language or without a letter are passed over; a model that has seen no others calls every text undetermined.
+    That sample gives the n-gram weights, the centroids and the typical distances. Texts are chosen by their hash,
+    so copies count once and the order of rows is of no account. Rows without a language or without a letter are
+    passed over. A model that has seen no others calls every text `und`, and rejects only those without a letter.
     """
     require_count("sample_size", sample_size)
     require_count("centroids", centroids)
@@ -112,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
 
     Only the text is looked at, and all of it. One that is null or has no letter is `und`, scores 0 and is
     rejected. Ties go to the first language by name. Every row gets a result, also a repeated one or one without
-    an id. No rows give no rows.
+    an id. No rows give no rows; other columns are ignored.
     """
     verdicts = docs.select("doc_id", _verdict(docs.sparkSession, model, tolerance).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
