@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, documents, edited, odd_documents, prose
 from tests.support import read_rows
+from wakeline.llm import confirming
 from wakeline.llm.components import LINKS, connected_components
 from wakeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shingle_sets
 from wakeline.llm.queries import near_duplicate_documents
@@ -73,10 +74,24 @@ def test_crowds_chains_and_templates_beyond_the_leaf_size_are_settled_exactly(sp
     texts = crowd + outsiders + [edited(text, 7, 2) for text in outsiders] + chain + [crowd[5]] * 50
     texts += [f"{template} {prose(seed, 35)}" for seed in range(10, 70)] + [long, edited(long, 1, 500), "a b", "A  b"]
     random.Random(0).shuffle(texts)
-    found = by_id(near_duplicate_groups(documents(spark, texts), leaf_size=6))
+    found = by_id(near_duplicate_groups(documents(spark, texts), leaf_size=16))
     assert found == all_pairs_groups(dict(enumerate(texts)), 5)
 
 
+def test_a_crowd_that_only_its_original_connects_and_a_template_leave_no_fringe(spark, monkeypatch):
+    def fringe(*arguments):
+        fringes.append(find_fringe(*arguments))
+        return fringes[-1]
+
+    fringes, find_fringe = [], confirming._fringe
+    monkeypatch.setattr(confirming, "_fringe", fringe)
+    texts = [edited(prose(1, 300), seed, 6) for seed in range(400)] + [prose(1, 300)]
+    texts += [f"{prose(2, 200)} {prose(seed, 35)}" for seed in range(10, 310)]
+    found = by_id(near_duplicate_groups(documents(spark, texts)))
+    assert [row.component_id for row in found] == [0] * 401 + list(range(401, 701))
+    assert fringes[0].isEmpty()
+
+
 def test_components_of_long_paths_and_large_stars_over_many_tasks(spark, either_path):
     ids = random.Random(1).sample(range(-500, 500), 300)
     links = [*zip(ids[:20], ids[1:21]), *((ids[21], other) for other in ids[22:]), (ids[0], ids[0])]

@@ -1,11 +1,12 @@
 """Confirming links on full sets, within neighbourhoods of any size.
 
 A task compares one *tile* of bounded size exhaustively, and returns only enough links to connect it. A small
-neighbourhood is one tile. A larger one is cut into blocks, and settled exactly in two steps:
+neighbourhood is one tile. A larger one is cut into random blocks, and settled exactly in three steps:
 
-1. Each block is compared with the next one. That connects a crowd of near copies, its *core*, at linear cost,
-   and pairs within the core need not be looked at any more.
-2. The remaining *fringe* is compared with all blocks, except for the sets that have too many elements of their
+1. Each block is a tile, and also tells which of its sets is the most central.
+2. The most central of those, the *hubs*, are compared with every set. That connects a crowd of near copies, the
+   *core*, at linear cost, and pairs within the core need not be looked at any more.
+3. The remaining *fringe* is compared with all blocks, except for the sets that have too many elements of their
    own to reach the threshold with any partner.
 """
 
@@ -21,13 +22,13 @@ from wakeline.functions.arrow import list_lengths, list_values, to_lists
 from wakeline.llm.batches import row_chunks, run_starts, whole_groups
 from wakeline.llm.components import LINKS, connected_components, star_links
 from wakeline.llm.words import mix
+from wakeline.operators.ordered import top_rows
 from wakeline.operators.skew import MeasuredTable, lookup
 from wakeline.session import materialize_table
 
 # A set with more elements than this takes up the room of several in a block.
 USUAL_SET_SIZE = 1024
-# Up to so many blocks, comparing each with the next one covers all pairs.
-RING_COVERS = 3
+HUBS = 4
 ELEMENTS_PER_PRODUCT = 8192
 ELEMENTS_PER_SHARD = 100_000
 ROWS_PER_TALLY = 512
@@ -44,20 +45,20 @@ def confirmed_links(sets: DataFrame, percent: int, block_size: int) -> DataFrame
     divided = MeasuredTable.of(totals.where(F.col("blocks") > 1))
     sets = lookup(sets, divided, ["neighbourhood"]).fillna({"blocks": 1})
 
-    own_and_next = F.array_distinct(F.array(_block_of("blocks"), (_block_of("blocks") + 1) % F.col("blocks")))
-    links = _compare_tiles(sets.withColumns({"row": F.lit(0), "column": F.explode(own_and_next)}), percent)
-    is_large = F.col("blocks") > RING_COVERS
-    elements = divided.rows.where(is_large).agg(F.sum("elements")).first()[0]
+    blocks = sets.withColumns({"row": F.lit(0), "column": _block_of("blocks")})
+    found = materialize_table(_compare_tiles(blocks, percent))
+    elements = divided.rows.agg(F.sum("elements")).first()[0]
     if not elements:
-        return links
+        return found.drop("centrality")
 
-    links, large = connected_components(links), sets.where(is_large)
+    large = sets.where(F.col("blocks") > 1)
+    links = connected_components(found.drop("centrality").union(_hub_links(large, found, percent)))
     fringe = materialize_table(_fringe(large, links, percent, math.ceil(elements / ELEMENTS_PER_SHARD)))
     rows = MeasuredTable.of(fringe.groupBy("neighbourhood").agg(_blocks(block_size).alias("rows")))
     fringe, large = (lookup(side, rows, ["neighbourhood"], "inner") for side in (fringe, large))
     across = fringe.withColumns({"row": _block_of("rows"), "column": _every_block("blocks")})
     down = large.withColumns({"row": _every_block("rows"), "column": _block_of("blocks")})
-    return links.union(_compare_tiles(across.unionByName(down), percent))
+    return links.union(_compare_tiles(across.unionByName(down), percent).drop("centrality"))
 
 
 def overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -73,6 +74,7 @@ def overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         holds = np.zeros((len(sizes), min(ELEMENTS_PER_PRODUCT, len(counts) - first)), np.float32)
         holds[owners[part], columns[part] - first] = 1
         shared += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(shared, 0)
     return shared
 
 
@@ -89,19 +91,38 @@ def _every_block(count: str) -> Column:
 
 
 def _compare_tiles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each tile's links, and one from its most central set to itself with that set's `centrality`."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             sizes, cuts = list_lengths(batch["shingles"]), run_starts(batch["tile"].to_numpy())[1:]
             elements = np.split(list_values(batch["shingles"]), np.cumsum(sizes)[cuts - 1])
-            links = []
+            links, centres, centralities = [], [], []
             for ids, size, values in zip(np.split(batch["doc_id"].to_numpy(), cuts), np.split(sizes, cuts), elements):
                 shared = overlaps(values, size)
-                left, right = np.nonzero(100 * shared >= percent * (size[:, None] + size - shared))
-                links.append(star_links(ids[left[left < right]], ids[right[left < right]]))
-            yield pa.concat_batches(links)
+                united = size[:, None] + size - shared
+                links.append(star_links(*ids[np.argwhere(np.triu(100 * shared >= percent * united)).T]))
+                similarities = (shared / united).mean(axis=1)
+                centres.append(ids[similarities.argmax()])
+                centralities.append(similarities.max())
+            links = pa.concat_batches(links)
+            yield links.append_column("centrality", pa.nulls(len(links), pa.float64()))
+            yield pa.record_batch({"doc_id": centres, "parent": centres, "centrality": centralities})
 
     tiles = sets.select(F.xxhash64("neighbourhood", "row", "column").alias("tile"), "doc_id", "shingles")
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(confirm, LINKS)
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(confirm, f"{LINKS}, centrality double")
+
+
+def _hub_links(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Compare every set, where it lies, with the hubs of its neighbourhood."""
+    centres = found.dropna().groupBy("doc_id").agg(F.max("centrality").alias("centrality"))
+    centres = lookup(sets, centres, ["doc_id"], "inner")
+    hubs = top_rows(centres, ["neighbourhood"], [F.desc("centrality"), F.asc("doc_id")], HUBS, "place")
+    hub = F.struct(F.col("doc_id").alias("parent"), F.col("shingles").alias("hub_shingles"))
+    hubs = hubs.groupBy("neighbourhood").agg(F.collect_list(hub).alias("hubs"))
+    pairs = lookup(sets, hubs, ["neighbourhood"], "inner").select("doc_id", "shingles", F.inline("hubs"))
+    shared, both = F.size(F.array_intersect("shingles", "hub_shingles")), F.size("shingles") + F.size("hub_shingles")
+    return pairs.where((100.0 + percent) * shared >= float(percent) * both).select("doc_id", "parent")
 
 
 def _fringe(sets: DataFrame, components: DataFrame, percent: int, shards: int) -> DataFrame:

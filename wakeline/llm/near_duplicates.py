@@ -33,7 +33,7 @@ def near_duplicate_groups(
     Two documents are linked if their shingle sets have a Jaccard similarity of at least `percent`. Words stand
     between ASCII white space, A to Z count as lower case, and shingles are compared by 64-bit hashes. A link
     at the threshold is found with the probability `recall`, closer ones more surely, and none is false.
-    `leaf_size` is the number of documents that are compared exhaustively.
+    About `leaf_size` documents are compared exhaustively at a time.
 
     A text with too few words has its whole sequence as one shingle, and a long one counts in full. A null or
     wordless text is linked to nothing. So is a row without an id, which is kept and has no component. Rows that
@@ -51,7 +51,7 @@ def near_duplicate_groups(
     distinct_sets = materialize_table(linkable.where(~is_copy).select("doc_id", "tokens", "sketch"))
 
     neighbours = connected_components(candidate_links(distinct_sets, forest))
-    confirmed = confirmed_links(_full_sets(docs, neighbours, shingle_words), percent, leaf_size)
+    confirmed = confirmed_links(_full_sets(docs, neighbours, shingle_words), percent, -(-leaf_size // 2))
     groups = connected_components(confirmed.union(linkable.where(is_copy).select("doc_id", "parent")))
     return lookup(summaries.select("doc_id", "n_shingles"), MeasuredTable.stored(groups), ["doc_id"]).select(
         "doc_id", "n_shingles", F.coalesce("parent", "doc_id").alias("component_id"), F.isnull("parent").alias("kept")
