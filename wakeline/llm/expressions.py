@@ -18,6 +18,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def word_runs(words: Column, width: int) -> Column:
+    """For each word, the struct `word0`, `word1`, ... of itself and its followers, which are null beyond the end."""
+    return F.arrays_zip(*(F.slice(words, ahead + 1, F.size(words)).alias(f"word{ahead}") for ahead in range(width)))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running totals of an array under an associative operation.
 

@@ -3,34 +3,43 @@
 The hash of every run of a few words is joined to the places where templates have that run. Each hit votes for a
 *diagonal*: its place in the text minus its place in the template. A copied notice gathers its votes on one
 diagonal, and each word put in or left out moves the rest to the next. So neighbouring diagonals are merged, and
-the span that they cover is then verified word by word.
+the span that they cover is verified: its runs must have the template's very words, and in the template's order.
+Only votes are shuffled, never texts.
 """
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from wakeline.llm.expressions import ascii_lower
+from wakeline.llm.expressions import ascii_lower, word_runs
 from wakeline.llm.license_templates import TEMPLATES, Template
 from wakeline.llm.words import common_subsequence_length
 from wakeline.operators.skew import lookup
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 # A template of fewer words must occur exactly.
 LEAST_INEXACT_WORDS = 10
 MAX_DIAGONAL_GAP = 12
 LEAST_VOTE_SHARE = 0.25
 
-_MATCHES = pa.list_(
-    pa.struct(
-        {"template": pa.int32(), "label": pa.string(), "first_word": pa.int32(), "last_word": pa.int32()}
-        | {"similarity": pa.float64()}
-    )
-)
+
+class Match(NamedTuple):
+    """Words count from 0. `similarity` is twice the words in runs shared in order, over those of span and template."""
+
+    template: int
+    label: str
+    first_word: int
+    last_word: int
+    similarity: float
+
+
+_MATCHES = pa.list_(pa.struct(zip(Match._fields, [pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.float64()])))
 
 
 def find_licenses(
@@ -38,10 +47,9 @@ def find_licenses(
 ) -> DataFrame:
     """`doc_id`, `n_words` and the `matches` in the whole text, in order of their place.
 
-    A match has the number and `label` of its `template`, its `first_word` and `last_word` (from 0), and its
-    `similarity`: twice the words that span and template have in the same order, over the words of both. Words are
-    runs of ASCII letters, digits and any other than ASCII characters, with A to Z in lower case. Of notices that
-    overlap, the one that fits best is given, or on a tie the first; short templates are given wherever they occur.
+    Words are runs of ASCII letters, digits and any other than ASCII characters, with A to Z in lower case. Of
+    notices that overlap, the one that fits best is given, or on a tie the first. Short templates are given
+    wherever they occur exactly.
 
     A null or empty text has no words and no matches. Every row gets its own result, also a repeated one or one
     without an id. No rows give no rows; other columns are ignored.
@@ -50,19 +58,14 @@ def find_licenses(
     if not wordings or not all(wordings):
         raise ValueError("There must be templates, each with at least one word")
     text = F.coalesce("text", F.lit(""))
-    words = F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
     # Votes are counted by text, so that those of its copies fall together before they are shuffled.
-    texts = docs.select("doc_id", F.xxhash64(text).alias("text_key"), words.alias("words"))
-    candidates = _merge_diagonals(_votes(texts, wordings))
-
-    def quoted(span: Column) -> Column:
-        quotation = F.slice("words", span.first_word + 1, span.last_word - span.first_word + 1)
-        return span.withField("words", quotation)
-
-    keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), "text")
-    spans = lookup(keyed, candidates, ["text_key"]).withColumn("words", words)
-    spans = spans.withColumns({"n_words": F.size("words").cast("bigint"), "spans": F.transform("spans", quoted)})
-    return spans.select("doc_id", "n_words", _verified(templates, wordings, least_similarity).alias("matches"))
+    text_key = F.xxhash64(text).alias("text_key")
+    texts = docs.select(text_key, F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0).alias("words"))
+    bands = _merge_diagonals(_votes(texts, wordings))
+    matches = bands.select("text_key", _verified(templates, wordings, least_similarity).alias("matches"))
+    sizes = docs.select("doc_id", text_key, F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("n_words"))
+    found = lookup(sizes, matches, ["text_key"])
+    return found.select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
 
 
 def _template_grams(spark: SparkSession, wordings: list[list[str]]) -> DataFrame:
@@ -73,69 +76,80 @@ def _template_grams(spark: SparkSession, wordings: list[list[str]]) -> DataFrame
         grams, is_exact = len(words) - width + 1, len(words) < LEAST_INEXACT_WORDS
         about = {
             "template": template,
-            "width": width,
             "gap": 0 if is_exact else min(len(words) // 4, MAX_DIAGONAL_GAP),
             "least_votes": grams if is_exact else int(LEAST_VOTE_SHARE * grams),
         }
         rows += [{"words": words[place : place + width], "place": place} | about for place in range(grams)]
     table = spark.createDataFrame(pa.Table.from_pylist(rows))
-    return table.groupBy(F.xxhash64("words").alias("gram")).agg(
-        F.collect_list(F.struct(*table.columns[1:])).alias("places")
-    )
+    return table.groupBy(F.xxhash64("words").alias("gram")).agg(F.collect_list(F.struct("*")).alias("places"))
 
 
 def _votes(texts: DataFrame, wordings: list[list[str]]) -> DataFrame:
-    """The `votes` of each text, template and diagonal, and the words that they reach from and to."""
+    """Per text, template and diagonal, the `votes`: the positions at which the text has the template's run."""
     widths = sorted({min(GRAM_WORDS, len(words)) for words in wordings})
-    shifted = [F.slice("words", ahead + 1, F.size("words")).alias(f"word{ahead}") for ahead in range(widths[-1])]
-    runs = texts.select("text_key", F.posexplode(F.arrays_zip(*shifted)).alias("position", "run"))
-    hashes = [F.xxhash64(*(f"run.word{ahead}" for ahead in range(width))) for width in widths]
-    grams = runs.select("text_key", "position", F.explode(F.array(*hashes)).alias("gram"))
+    runs = texts.select("text_key", F.posexplode(word_runs(F.col("words"), widths[-1])).alias("position", "run"))
+    own_words = [f"run.word{ahead}" for ahead in range(widths[-1])]
+    grams = runs.withColumn("gram", F.explode(F.array(*(F.xxhash64(*own_words[:width]) for width in widths))))
 
     hits = lookup(grams, _template_grams(texts.sparkSession, wordings), ["gram"], "inner")
-    hits = hits.select("text_key", "position", F.inline("places"))
+    hits = hits.select("text_key", "position", "run", F.inline("places"))
+    hits = hits.where(F.slice(F.array(*own_words), 1, F.size("words")) == F.col("words"))
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
-    return hits.groupBy("text_key", "template", "gap", "least_votes", diagonal).agg(
-        F.size(F.collect_set("place")).alias("votes"),
-        F.min("position").alias("first_word"),
-        F.max(F.col("position") + F.col("width") - 1).cast("int").alias("last_word"),
-    )
+    diagonals = hits.groupBy("text_key", "template", "gap", "least_votes", diagonal)
+    return diagonals.agg(F.collect_set("position").alias("votes"))
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """Each text's `spans`: the bands of neighbouring diagonals that have enough votes."""
+    """Each text's `bands` of neighbouring diagonals that have enough votes between them."""
     along = Window.partitionBy("text_key", "template").orderBy("diagonal")
     begins_band = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("gap")
     votes = votes.repartition("text_key").withColumn("begins_band", begins_band)
     bands = votes.withColumn("band", F.count_if("begins_band").over(along))
     bands = bands.groupBy("text_key", "template", "least_votes", "band").agg(
-        F.sum("votes").alias("votes"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
+        F.sum(F.size("votes")).alias("total"), F.collect_list(F.struct("diagonal", "votes")).alias("diagonals")
     )
-    spans = F.collect_list(F.struct("template", "first_word", "last_word"))
-    return bands.where(F.col("votes") >= F.col("least_votes")).groupBy("text_key").agg(spans.alias("spans"))
+    strong = bands.where(F.col("total") >= F.col("least_votes"))
+    return strong.groupBy("text_key").agg(F.collect_list(F.struct("template", "diagonals")).alias("bands"))
+
+
+def _span(wording: list[str], diagonals: list[dict]) -> tuple[int, list[str | None]]:
+    """The position of a band's first word, and the words from there to its last, as far as a vote covers them."""
+    known = {
+        position: wording[position - each["diagonal"]]
+        for each in diagonals
+        for vote in each["votes"]
+        for position in range(vote, vote + min(GRAM_WORDS, len(wording)))
+    }
+    return min(known), [known.get(position) for position in range(min(known), max(known) + 1)]
 
 
 def _verified(templates: Sequence[Template], wordings: list[list[str]], least_similarity: float) -> Column:
-    def matches_of(spans: list[dict]) -> list[dict]:
-        exact, notices = [], []
-        for span in sorted(spans, key=lambda span: (span["first_word"], span["template"])):
-            wording, words = wordings[span["template"]], span.pop("words")
-            shared, total = common_subsequence_length(wording, words), len(wording) + len(words)
-            span |= {"label": templates[span["template"]].label, "similarity": 2 * shared / total}
-            if len(wording) < LEAST_INEXACT_WORDS:
-                if words == wording:
-                    exact.append(span)
-            elif span["similarity"] >= least_similarity:
-                # Shared words count for a notice and all others against it, so a longer one beats its own part.
-                fit = shared - (total - 2 * shared)
-                if not notices or notices[-1][1]["last_word"] < span["first_word"]:
-                    notices.append((fit, span))
-                elif fit > notices[-1][0]:
-                    notices[-1] = (fit, span)
-        return sorted(exact + [span for _, span in notices], key=lambda span: (span["first_word"], span["template"]))
-
-    def verify(spans: pa.Array) -> pa.Array:
-        return pa.array([matches_of(of_text) if of_text else [] for of_text in spans.to_pylist()], _MATCHES)
-
-    result_type = "array<struct<template: int, label: string, first_word: int, last_word: int, similarity: double>>"
-    return F.arrow_udf(verify, result_type)("spans")
+    def in_text_order(match: Match) -> tuple:
+        return match.first_word, match.template
+
+    def measured(band: dict) -> tuple[Match, int]:
+        """A band's match and fit. Shared words count for it and others against, so a notice beats its own part."""
+        number, wording = band["template"], wordings[band["template"]]
+        first, words = _span(wording, band["diagonals"])
+        shared, total = common_subsequence_length(wording, words), len(wording) + len(words)
+        match = Match(number, templates[number].label, first, first + len(words) - 1, 2 * shared / total)
+        return match, shared - (total - 2 * shared)
+
+    def matches_of(bands: list[dict]) -> list[Match]:
+        exact, notices, last_fit = [], [], 0
+        for match, fit in sorted(map(measured, bands), key=lambda pair: in_text_order(pair[0])):
+            if match.similarity < least_similarity:
+                continue
+            if len(wordings[match.template]) < LEAST_INEXACT_WORDS:
+                exact.append(match)
+            elif not notices or notices[-1].last_word < match.first_word:
+                notices.append(match)
+                last_fit = fit
+            elif fit > last_fit:
+                notices[-1], last_fit = match, fit
+        return sorted(exact + notices, key=in_text_order)
+
+    def verify(bands: pa.Array) -> pa.Array:
+        return pa.array(list(map(matches_of, bands.to_pylist())), _MATCHES)
+
+    return F.arrow_udf(verify, from_arrow_type(_MATCHES))("bands")
