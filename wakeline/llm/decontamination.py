@@ -15,12 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.functions.arrow import to_lists
-from wakeline.llm.batches import positions_within, text_chunks
+from wakeline.llm.batches import map_texts, positions_within, text_chunks
 from wakeline.llm.latent import PASSAGE_WORDS, Vocabulary, fold_in, inverse_frequencies, leading_directions
 from wakeline.llm.words import Words, common_subsequence_length, folded_words
 from wakeline.operators.skew import lookup
@@ -33,6 +34,7 @@ LEAST_REWORDED_WORDS = 8
 # A reworded item may be this many times as long.
 STRETCH = 1.5
 SCORES_AT_ONCE = 2**20
+PASSAGES_PER_TASK = 1024
 
 LEAKS = pa.schema(
     {
@@ -112,19 +114,16 @@ class BenchmarkIndex:
                 row, cosine = first + close[window], min(float(cosines[window, passage]), 1.0)
                 yield int(texts[row]), int(numbers[row]) * PASSAGE_WORDS, int(self.passage_items[passage]), cosine
 
-    def leaks(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        """The best confirmed occurrence of each item in each document."""
-        words, best = folded_words(chunk["text"]), {}
-        texts = words.by_text()
+    def leaks(self, texts: pa.Array) -> pa.RecordBatch:
+        """The best confirmed occurrence of each item in each text, whose `doc_id` is its place in the array."""
+        words, best = folded_words(texts), {}
+        by_text = words.by_text()
         for text, start, item, cosine in self.candidates(words):
-            evidence = examine(self.items[item], texts[text], start, start + 2 * PASSAGE_WORDS)
+            evidence = examine(self.items[item], by_text[text], start, start + 2 * PASSAGE_WORDS)
             if is_leak(self.items[item], evidence, self.settings):
                 found = (evidence.overlap, round(cosine, 4), evidence)
                 best[text, item] = max(found, best.get((text, item), found))
-        rows = [
-            (chunk["doc_id"][text].as_py(), self.items[item].item_id, *evidence, cosine)
-            for (text, item), (_, cosine, evidence) in best.items()
-        ]
+        rows = [(text, self.items[item].item_id, *found, cosine) for (text, item), (_, cosine, found) in best.items()]
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(LEAKS)))
 
 
@@ -164,18 +163,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Retrieval = Retr
     given. If either table is empty, so is the result. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string").alias("answer")
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text", answer).where(F.isnotnull("text"))
-    size = items.agg(F.sum(PASSAGE_WORDS + F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0]
-    blocks = math.ceil((size or 0) / settings.block_bytes)
-
-    leaks = [docs.sparkSession.createDataFrame(LEAKS.empty_table())]
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct().toArrow()
-        rows = rows.sort_by([(name, "ascending") for name in items.columns])
-        if index := build_index(docs, rows, settings):
-            leaks.append(_search(docs, index))
-    return reduce(DataFrame.union, leaks)
+    none = docs.sparkSession.createDataFrame(LEAKS.empty_table())
+    return reduce(DataFrame.union, (_search(docs, index) for index in _indexes(docs, benchmark, settings)), none)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
@@ -183,7 +172,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Retrieval
 
     See `find_leaks`. Rows that share an id share their result, and so do all rows without one.
     """
-    leaks = find_leaks(docs, benchmark, settings).groupBy(F.array("doc_id").alias("key"))
+    leaks = find_leaks(docs, benchmark, settings).groupBy(_null_safe_id())
     leaks = leaks.agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         *(F.max(name).alias(name) for name in ("overlap", "cosine")),
@@ -197,23 +186,37 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Retrieval
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
-    """The rows that `flag_contaminated` does not flag, unchanged."""
-    leaked = find_leaks(docs, benchmark, settings).select(_null_safe_id()).distinct()
-    keyed = docs.select(_null_safe_id(), F.struct("*").alias("row"))
-    return lookup(keyed, leaked, ["key"], "left_anti").select("row.*")
+    """The rows in whose text `find_leaks` finds nothing, unchanged. No text is shuffled."""
+    kept = docs
+    for index in _indexes(docs, benchmark, settings):
+        # Writing the rows between blocks means that a task holds one index at a time.
+        kept = (kept if kept is docs else materialize_table(kept)).where(_is_clean(index))
+    return kept
+
+
+def _indexes(docs: DataFrame, benchmark: DataFrame, settings: Retrieval) -> Iterator[Broadcast]:
+    """A `BenchmarkIndex` for each block of items, shared with the executors."""
+    answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string").alias("answer")
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text", answer).where(F.isnotnull("text"))
+    size = items.agg(F.sum(PASSAGE_WORDS + F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0]
+    blocks = math.ceil((size or 0) / settings.block_bytes)
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct().toArrow()
+        if index := _build_index(docs, rows.sort_by([(name, "ascending") for name in items.columns]), settings):
+            yield share(docs.sparkSession, index)
 
 
-def build_index(docs: DataFrame, items: pa.Table, settings: Retrieval) -> BenchmarkIndex | None:
+def _build_index(docs: DataFrame, items: pa.Table, settings: Retrieval) -> BenchmarkIndex | None:
     """Fit the space for some items (`item_id`, `text`, `answer`); there is none if they have no words."""
     words, answers = (folded_words(items[name].combine_chunks()) for name in ("text", "answer"))
     if not len(words.hashes):
         return None
     vocabulary = Vocabulary.of(words)
     weights = inverse_frequencies(docs, vocabulary)
-    sampled = _sample_passages(docs, vocabulary, settings)
-    rows, counts = Vocabulary.of(words).passages(words, evenly=True)
+    rows, counts = vocabulary.passages(words, evenly=True)
     own = docs.sparkSession.createDataFrame(pa.table(_passage_batch(rows, len(rows) ** -0.5)))
-    passages = materialize_table(own.union(sampled).repartition(docs.sparkSession.sparkContext.defaultParallelism))
+    tasks = math.ceil((len(rows) + settings.sample_passages) / PASSAGES_PER_TASK)
+    passages = materialize_table(own.union(_sample_passages(docs, vocabulary, settings)).repartition(tasks))
 
     term_vectors = weights[:, None] * leading_directions(passages, weights, settings.rank)
     vectors = fold_in(rows, term_vectors).T
@@ -225,7 +228,7 @@ def build_index(docs: DataFrame, items: pa.Table, settings: Retrieval) -> Benchm
     return BenchmarkIndex(settings, known, vocabulary, term_vectors, owners, vectors / (vectors**2).sum(0).clip(1e-9))
 
 
-def _null_safe_id():
+def _null_safe_id() -> Column:
     """A join key under which missing ids are equal."""
     return F.array(F.col("doc_id").cast("bigint")).alias("key")
 
@@ -254,10 +257,17 @@ def _sample_passages(docs: DataFrame, vocabulary: Vocabulary, settings: Retrieva
     return docs.where(chosen).select("text").mapInArrow(middle_passages, "terms array<int>, length double")
 
 
-def _search(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    shared = share(docs.sparkSession, index)
-
+def _search(docs: DataFrame, index: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (shared.value.leaks(chunk) for chunk in text_chunks(batches))
+        for chunk in text_chunks(batches):
+            leaks = index.value.leaks(chunk["text"])
+            yield leaks.set_column(0, "doc_id", chunk["doc_id"].take(leaks["doc_id"]))
 
     return docs.mapInArrow(search, from_arrow_schema(LEAKS))
+
+
+def _is_clean(index: Broadcast) -> Column:
+    def is_clean(texts: pa.Array) -> pa.Array:
+        return pa.array(np.isin(np.arange(len(texts)), index.value.leaks(texts)["doc_id"], invert=True))
+
+    return map_texts(is_clean, "boolean", "text")

@@ -25,7 +25,7 @@ BUCKET_BITS = 22
 OVERSAMPLING = 10
 POWER_ITERATIONS = 1
 DENSE_ROWS = 256
-VALUES_PER_SUM = 2**15
+LEAST_VALUES_PER_SUM = 64
 
 
 @dataclass
@@ -41,6 +41,10 @@ class Vocabulary:
     def __len__(self) -> int:
         return min(len(self.buckets) + 1, MAX_TERMS)
 
+    def __getstate__(self) -> dict:
+        """The lookup table is far larger than the buckets, so it is rebuilt rather than sent."""
+        return {"buckets": self.buckets}
+
     @cached_property
     def _numbers(self) -> np.ndarray:
         numbers = np.full(2**BUCKET_BITS, NO_TERM, np.int16)
@@ -122,7 +126,8 @@ def fold_in(rows: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
 def sum_over_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
     """Add up one array per batch. Tasks add their own, and each stretch of the totals is finished by another."""
     size = int(np.prod(shape))
-    starts = np.arange(0, size, VALUES_PER_SUM)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = np.arange(0, size, max(size // tasks, LEAST_VALUES_PER_SUM))
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(term(batch).ravel().astype(float) for batch in batches)
