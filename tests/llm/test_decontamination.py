@@ -84,9 +84,9 @@ def test_recall_of_reworded_items_against_examining_every_pair(spark):
 
 
 def test_the_answer_decides_about_a_loose_paraphrase_and_order_matters(spark):
-    question, answer = prose(1, 30, "lo"), "forty two knots"
-    halves = question.split()[:15], question.split()[15:]
-    swapped, shuffled = " ".join(halves[1] + halves[0]), " ".join(random.Random(1).sample(question.split(), 30))
+    question, answer = prose(1, 24, "lo"), "forty two knots"
+    halves = question.split()[:12], question.split()[12:]
+    swapped, shuffled = " ".join(halves[1] + halves[0]), " ".join(random.Random(1).sample(question.split(), 24))
     shouted = "“" + "!! ".join(question.upper().split()) + "”"
     texts = [f"{swapped} {answer}", f"{swapped} nine knots", shuffled, f"{prose(3, 100_000)} {shouted}", "go to sea"]
     rows = [(7, question, answer), (8, "Go to sea", None), (9, "go by sea", None)]
@@ -94,7 +94,14 @@ def test_the_answer_decides_about_a_loose_paraphrase_and_order_matters(spark):
     leaks = by_id(find_leaks(documents(spark, texts), items))
     expected = [(0, 7, 0.5, True), (3, 7, 1.0, False), (4, 8, 1.0, True)]
     assert [(leak.doc_id, leak.item_id, leak.overlap, leak.answer_found) for leak in leaks] == expected
-    assert (leaks[1].first_word, leaks[1].last_word) == (100_000, 100_029)
+    assert (leaks[1].first_word, leaks[1].last_word) == (100_000, 100_023)
+
+
+def test_long_excerpts_are_dropped_whichever_block_their_item_is_in(spark):
+    items = [prose(number, 64, "lo") for number in range(6)]
+    texts = [hidden(" ".join(item.split()[:length]), 30) for length in (20, 8) for item in items]
+    kept = drop_contaminated(documents(spark, texts), benchmark(spark, items), Retrieval(block_bytes=1500))
+    assert [row.doc_id for row in by_id(kept)] == list(range(6, 12))
 
 
 def test_odd_rows(spark):

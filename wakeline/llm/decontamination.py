@@ -8,6 +8,7 @@
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -43,6 +44,7 @@ LEAKS = pa.schema(
         "first_word": pa.int64(),
         "last_word": pa.int64(),
         "overlap": pa.float64(),
+        "longest_run": pa.int64(),
         "answer_found": pa.bool_(),
         "cosine": pa.float64(),
     }
@@ -59,8 +61,8 @@ class Retrieval:
 
     A window is a candidate if its cosine with an item passage reaches `least_cosine` and it holds `least_share`
     of that passage's weight. It is a leak if the share `least_overlap` of the item's words stands there in order,
-    or `least_overlap_with_answer` and also the answer. A benchmark of more than `block_bytes` is searched for in
-    blocks of about that size, which bounds the index that every task holds.
+    or `least_overlap_with_answer` and also the answer, or an excerpt of `least_run` words. A benchmark of more
+    than `block_bytes` is searched for in blocks of about that size, which bounds the index that every task holds.
     """
 
     rank: int = 128
@@ -70,6 +72,7 @@ class Retrieval:
     least_share: float = 0.35
     least_overlap: float = 0.6
     least_overlap_with_answer: float = 0.4
+    least_run: int = 13
     block_bytes: int = 2**22
 
 
@@ -83,6 +86,7 @@ class Evidence(NamedTuple):
     first_word: int
     last_word: int
     overlap: float
+    longest_run: int
     answer_found: bool
 
 
@@ -135,28 +139,30 @@ def examine(item: Item, text: np.ndarray, start: int, end: int) -> Evidence:
     near, known = text[first : end + width + len(item.answer)].tolist(), set(item.words)
     answer_found = _find_run(item.answer, near) is not None
     if (place := _find_run(item.words, near)) is not None:
-        return Evidence(first + place, first + place + length - 1, 1.0, answer_found)
+        return Evidence(first + place, first + place + length - 1, 1.0, length, answer_found)
     hits = np.flatnonzero([word in known for word in near])
     if not len(hits):
-        return Evidence(start, start, 0.0, answer_found)
+        return Evidence(start, start, 0.0, 0, answer_found)
     reach = np.searchsorted(hits, hits + width)
     densest = np.argmax(reach - np.arange(len(hits)))
     begin, last = int(hits[densest]), int(hits[reach[densest] - 1])
     overlap = common_subsequence_length(item.words, near[begin : last + 1]) / length
-    return Evidence(first + begin, first + last, overlap, answer_found)
+    return Evidence(first + begin, first + last, overlap, _longest_run(item.words, near), answer_found)
 
 
 def is_leak(item: Item, evidence: Evidence, settings: Retrieval) -> bool:
     if len(item.words) < LEAST_REWORDED_WORDS:
         return evidence.overlap == 1
-    return evidence.overlap >= (settings.least_overlap_with_answer if evidence.answer_found else settings.least_overlap)
+    least_overlap = settings.least_overlap_with_answer if evidence.answer_found else settings.least_overlap
+    return evidence.overlap >= least_overlap or evidence.longest_run >= settings.least_run
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
     """One row for each item of `benchmark` (`item_id`, `text` and perhaps `answer`) found in a document.
 
     Returns `doc_id`, `item_id`, the place (`first_word`, `last_word`), the share of the item that stands there in
-    order (`overlap`), `answer_found` and the latent `cosine`. Case and punctuation are of no account.
+    order (`overlap`), the `longest_run` of its words, `answer_found` and the latent `cosine`. Case and punctuation
+    are of no account.
 
     Null and wordless texts match nothing, on either side, and long ones are searched to their end. Repeated items
     count once; repeated documents and missing ids are reported as they are. Of equally good places, the last is
@@ -238,6 +244,16 @@ def _find_run(run: list[int], words: list[int]) -> int | None:
     return next((place for place in starts if words[place : place + len(run)] == run), None)
 
 
+def _longest_run(item: list[int], words: list[int]) -> int:
+    places, runs, longest = defaultdict(list), {}, 0
+    for place, word in enumerate(item):
+        places[word].append(place)
+    for word in words:
+        runs = {place: runs.get(place - 1, 0) + 1 for place in places.get(word, ())}
+        longest = max(longest, 0, *runs.values())
+    return longest
+
+
 def _passage_batch(rows: np.ndarray, length: float) -> pa.RecordBatch:
     terms = to_lists(rows.ravel(), np.full(len(rows), PASSAGE_WORDS))
     return pa.record_batch({"terms": terms, "length": np.full(len(rows), length)})
