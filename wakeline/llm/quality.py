@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.arguments import require_count
-from wakeline.llm.expressions import let
+from wakeline.llm.expressions import let, word_runs
 from wakeline.llm.robust import RobustCovariance, chi_squared_quantile
 from wakeline.operators.skew import MeasuredTable, lookup
 from wakeline.session import materialize_table
@@ -20,6 +20,7 @@ SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
 LEAST_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+WHOLE_CORPUS = "[]"
 BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -84,22 +85,22 @@ def judge_quality(docs: DataFrame, significance: float = 1e-4, least_cohort: int
     """
     require_count("least_cohort", least_cohort)
     statistics = materialize_table(text_statistics(docs, ("doc_id", "lang", "source")))
-    passed, levels = ~F.col("base_failed"), ["of_source", "of_language", "of_corpus"]
-    rows = statistics.withColumns(
-        {f"x{axis}": F.when(passed, F.expr(each.expression)) for axis, each in enumerate(MEASUREMENTS)}
-        | dict(zip(levels, [F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")]))
-    )
-    in_every_cohort = rows.where(passed).withColumn("cohort", F.explode(F.array(*levels)))
-    large = MeasuredTable.of(in_every_cohort.groupBy("cohort").count().where(F.col("count") >= least_cohort))
+    passed, axes = ~F.col("base_failed"), [f"x{axis}" for axis in range(len(MEASUREMENTS))]
+    levels = {"of_source": F.to_json(F.array("lang", "source")), "of_language": F.to_json(F.array("lang"))}
+    measurements = {axis: F.when(passed, F.expr(each.expression)) for axis, each in zip(axes, MEASUREMENTS)}
+    rows = statistics.withColumns(measurements | levels)
+
+    memberships = rows.where(passed).select(F.explode(F.array(*levels, F.lit(WHOLE_CORPUS))).alias("cohort"), *axes)
+    large = MeasuredTable.of(memberships.groupBy("cohort").count().where(F.col("count") >= least_cohort))
     for level in levels:
         names = large.part(F.lit(True), F.col("cohort").alias(level), F.col("cohort").alias(f"large_{level}"))
         rows = lookup(rows, names, [level])
-    rows = materialize_table(rows.withColumn("cohort", F.coalesce(*(f"large_{level}" for level in levels))))
+    rows = rows.withColumn("cohort", F.coalesce(*(f"large_{level}" for level in levels), F.lit(WHOLE_CORPUS)))
+    in_use = lookup(rows.where(passed).select("cohort").distinct(), large, ["cohort"], "left_semi")
 
     estimator = RobustCovariance([each.floor for each in MEASUREMENTS])
-    members = lookup(in_every_cohort, rows.where(passed).select("cohort").distinct(), ["cohort"], "left_semi")
-    members = materialize_table(members.select("cohort", *(f"x{axis}" for axis in range(len(MEASUREMENTS)))))
-    scored = estimator.with_distance(lookup(rows, estimator.fit(members), ["cohort"]))
+    estimates = estimator.fit(materialize_table(lookup(memberships, in_use, ["cohort"], "left_semi")))
+    scored = estimator.with_distance(lookup(rows, estimates, ["cohort"]))
     is_regular = F.zeroifnull("squared_distance") <= chi_squared_quantile(1 - significance, len(MEASUREMENTS))
     return scored.select(
         "doc_id",
@@ -124,6 +125,5 @@ def _repeated_words(words: Column) -> Column:
         windows = F.transform(keys, lambda key, start: F.struct(key.alias("key"), start.alias("start")))
         return F.when(F.size(F.array_distinct(keys)) < F.size(keys), let(F.sort_array(windows), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    keys = F.transform(starts, lambda start: F.xxhash64(*(words[start + j - 1] for j in range(WINDOW_WORDS))))
-    return F.when(F.size(words) > WINDOW_WORDS, let(keys, count)).otherwise(0)
+    # The runs that the text's end cuts short all differ in length, so they never count as repeats.
+    return let(F.transform(word_runs(words, WINDOW_WORDS), lambda run: F.xxhash64(run)), count)
