@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.arguments import require_choice, require_count
 from wakeline.llm.expressions import ascii_lower
-from wakeline.operators.skew import lookup
+from wakeline.operators.skew import lookup, skew_join
 from wakeline.session import materialize_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -104,7 +104,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     urls = pages.select("page_id", "url")
     matches = _matches(urls.select("url", url_tokens(F.col("url")).alias("tokens")), mined)
     named = F.struct("confidence", F.array_join(F.sort_array("rule_tokens"), " & ").alias("mined_rule"))
-    judged = lookup(urls, matches.groupBy("url").agg(F.max(named).alias("best")), ["url"])
+    judged = skew_join(urls, materialize_table(matches.groupBy("url").agg(F.max(named).alias("best"))), ["url"])
     return (
         judged.withColumns(url_parts(F.col("url")))
         .withColumn("listed", listed_rule(F.col("url"), listed))
