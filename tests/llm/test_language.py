@@ -1,5 +1,6 @@
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -51,6 +52,20 @@ def test_each_script_has_a_centroid_and_unknown_languages_are_rejected(spark, mo
     assert [language.name for language in model.languages] == ["ka", "lo"]
 
 
+def test_weights_and_typical_cosines_cover_the_texts_beyond_the_sample(spark):
+    texts = [prose(seed, 1 + seed) for seed in range(200)]
+    rows = [*texts, *[texts[50]] * 100]
+    model = fit_languages(frame(spark, DOCUMENTS, [{"lang": "ka", "text": text} for text in rows]), sample_size=10)
+    containing = np.count_nonzero(count_grams(pa.array(rows)), axis=0)
+    assert model.inverse_frequencies == pytest.approx(1 + np.log((1 + len(rows)) / (1 + containing)))
+
+    (language,), counts = model.languages, count_grams(pa.array(texts))
+    vectors, octaves = np.sqrt(counts) * model.inverse_frequencies, np.log2(np.count_nonzero(counts, axis=1)) // 1
+    cosines = (vectors @ language.centroids.T).max(axis=1) / np.linalg.norm(vectors, axis=1)
+    medians = [np.median(cosines[octaves == octave]) for octave in np.unique(octaves)]
+    assert language.typical_cosines == pytest.approx(medians, abs=0.001)
+
+
 def test_a_very_long_text_counts_to_its_end(spark, model):
     text = f"{prose(1, 2000)} {prose(2, 150_000, 'lo')}"
     assert identify_languages(documents(spark, [text]), model).first().lang_pred == "lo"

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from wakeline.arguments import require_count
 from wakeline.functions.arrow import list_lengths, list_values, to_lists
-from wakeline.llm.batches import map_texts, text_chunks
-from wakeline.session import materialize_table, share
+from wakeline.llm.batches import map_texts, sum_over_batches, text_chunks
+from wakeline.session import materialize_table, run_concurrently, share
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -30,6 +30,7 @@ MAX_CENTROIDS = 1024
 TEXTS_PER_CENTROID = 25
 CLUSTERING_ROUNDS = 10
 LETTER = r"\p{L}"
+DRAWS = 2**62
 
 
 @dataclass(frozen=True)
@@ -76,32 +77,27 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, sample_size: int = 1000, centroids: int = 4) -> LanguageModel:
-    """Learn from `text` and `lang`, using at most `sample_size` distinct whole texts of each language.
+    """Learn from `text` and `lang`.
 
-    That sample gives the n-gram weights, the centroids and the typical distances. Texts are chosen by their hash,
-    so copies count once and the order of rows is of no account. Rows without a language or without a letter are
-    passed over. A model that has seen no others calls every text `und`, and rejects only those without a letter.
+    The n-gram weights are counted over all labelled rows, and the typical cosines, which decide on rejection, over
+    all their distinct texts. Only the centroids rest on a sample: at most `sample_size` distinct whole texts of
+    each language, chosen by their hash, so that the order of rows is of no account.
+
+    Rows without a language or without a letter are passed over. A model that has seen no others calls every text
+    `und`, and rejects only those without a letter.
     """
     require_count("sample_size", sample_size)
     require_count("centroids", centroids)
-    sample = _sample(docs, sample_size, MAX_CENTROIDS // centroids)
-    schema = "lang string, draw bigint, grams array<int>, counts array<float>"
-    counted = materialize_table(sample.mapInArrow(_sparse_counts, schema))
-
-    frequencies = counted.select(F.explode("grams").alias("gram")).groupBy("gram").count().toArrow()
-    containing = np.zeros(FEATURES)
-    containing[frequencies["gram"].to_numpy()] = frequencies["count"].to_numpy()
-    inverse_frequencies = (1 + np.log((1 + counted.count()) / (1 + containing))).astype(np.float32)
-
-    def describe(rows: pa.Table) -> pa.Table:
-        return _describe_language(rows.sort_by("draw").combine_chunks().to_batches()[0], inverse_frequencies, centroids)
-
-    schema = "lang string, centroids array<float>, sizes array<double>, cosines array<double>"
-    described = counted.groupBy("lang").applyInArrow(describe, schema).toArrow().sort_by("lang")
-    languages = [
-        Language(name.as_py(), centres.values.to_numpy().reshape(-1, FEATURES), *(x.values.to_numpy() for x in curve))
-        for name, centres, *curve in zip(*described.columns)
-    ]
+    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
+    labelled = labelled.select("lang", F.pmod(F.xxhash64("text"), F.lit(DRAWS)).alias("draw"), "text")
+    sample, inverse_frequencies = run_concurrently(
+        docs.sparkSession,
+        lambda: materialize_table(_sparse_counts(_sample(labelled, sample_size, MAX_CENTROIDS // centroids))),
+        lambda: _inverse_frequencies(labelled),
+    )
+    centres = _cluster_languages(sample, inverse_frequencies, centroids)
+    curves = _typical_cosines(labelled, inverse_frequencies, centres)
+    languages = [Language(name, centres[name], *curves[name]) for name in sorted(centres)]
     return LanguageModel(inverse_frequencies, languages)
 
 
@@ -156,27 +152,38 @@ def _verdict(spark: SparkSession, model: LanguageModel, tolerance: float) -> Col
     return map_texts(classify, "lang_pred string, score double, rejected boolean", "text")
 
 
-def _sample(docs: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """Each language's distinct texts with the smallest hashes. Only about that many are shuffled."""
-    draws = 2**62
-    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
-    labelled = labelled.select("lang", F.pmod(F.xxhash64("text"), F.lit(draws)).alias("draw"), "text")
+def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
+    """Each n-gram's smoothed IDF."""
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        containing = (np.count_nonzero(count_grams(chunk["text"]), axis=0) for chunk in text_chunks([batch]))
+        return np.append(sum(containing, np.zeros(FEATURES)), len(batch))
+
+    totals = sum_over_batches(labelled.select("text"), count, (FEATURES + 1,))
+    return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
+
+
+def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """Each language's distinct texts with the smallest `draw`. Only about that many are shuffled."""
     totals = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(max_languages + 1).toArrow()
     if len(totals) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages; ask for fewer centroids for each")
     rates = [(name.as_py(), 1.25 * size / total.as_py()) for name, total in zip(*totals.columns)]
     rate = F.create_map(*[F.lit(value) for pair in rates for value in pair]).cast("map<string, double>")[F.col("lang")]
-    thinned = labelled.where(F.col("draw") / draws < rate).distinct()
+    thinned = labelled.where(F.col("draw") / DRAWS < rate).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return thinned.withColumn("place", place).where(F.col("place") <= size).drop("place")
 
 
-def _sparse_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        counts = count_grams(chunk["text"])
-        (rows, grams), sizes = np.nonzero(counts), np.count_nonzero(counts, axis=1)
-        lists = [to_lists(grams.astype(np.int32), sizes), to_lists(counts[rows, grams], sizes)]
-        yield pa.record_batch([chunk["lang"], chunk["draw"], *lists], ["lang", "draw", "grams", "counts"])
+def _sparse_counts(sample: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            counts = count_grams(chunk["text"])
+            (rows, grams), sizes = np.nonzero(counts), np.count_nonzero(counts, axis=1)
+            lists = [to_lists(grams.astype(np.int32), sizes), to_lists(counts[rows, grams], sizes)]
+            yield pa.record_batch([chunk["lang"], chunk["draw"], *lists], ["lang", "draw", "grams", "counts"])
+
+    return sample.mapInArrow(count, "lang string, draw bigint, grams array<int>, counts array<float>")
 
 
 def _unit_vectors(counts: np.ndarray, inverse_frequencies: np.ndarray) -> np.ndarray:
@@ -191,27 +198,47 @@ def _normalize(vectors: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _describe_language(rows: pa.RecordBatch, inverse_frequencies: np.ndarray, centroids: int) -> pa.Table:
-    """Cluster one language's sample, and measure the median cosine for each doubling of the text size."""
-    sizes = list_lengths(rows["grams"])
-    used, columns = np.unique(list_values(rows["grams"]), return_inverse=True)
-    counts = np.zeros((len(rows), len(used)), np.float32)
-    counts[np.repeat(np.arange(len(rows)), sizes), columns] = list_values(rows["counts"])
-    vectors = _unit_vectors(counts, inverse_frequencies[used])
-
-    found = _spherical_means(vectors, sizes, min(centroids, 1 + len(rows) // TEXTS_PER_CENTROID))
-    centres = np.zeros((len(found), FEATURES), np.float32)
-    centres[:, used] = found
-    cosines, octaves = (vectors @ found.T).max(axis=1), np.log2(sizes.clip(1)).astype(int)
-    groups = [octaves == octave for octave in np.unique(octaves)]
-    return pa.table(
-        {
-            "lang": rows["lang"][:1],
-            "centroids": to_lists(centres.ravel(), np.array([centres.size])),
-            "sizes": [[float(np.median(sizes[group]).clip(1)) for group in groups]],
-            "cosines": [[float(np.median(cosines[group])) for group in groups]],
-        }
-    )
+def _cluster_languages(sample: DataFrame, inverse_frequencies: np.ndarray, centroids: int) -> dict[str, np.ndarray]:
+    """Each language's centroids. One task clusters one language's sample."""
+
+    def cluster(group: pa.Table) -> pa.Table:
+        rows = group.sort_by("draw").combine_chunks().to_batches()[0]
+        sizes = list_lengths(rows["grams"])
+        used, columns = np.unique(list_values(rows["grams"]), return_inverse=True)
+        counts = np.zeros((len(rows), len(used)), np.float32)
+        counts[np.repeat(np.arange(len(rows)), sizes), columns] = list_values(rows["counts"])
+        vectors = _unit_vectors(counts, inverse_frequencies[used])
+
+        found = _spherical_means(vectors, sizes, min(centroids, 1 + len(rows) // TEXTS_PER_CENTROID))
+        centres = np.zeros((len(found), FEATURES), np.float32)
+        centres[:, used] = found
+        return pa.table({"lang": rows["lang"][:1], "centroids": to_lists(centres.ravel(), np.array([centres.size]))})
+
+    clustered = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids array<float>").toArrow()
+    return {name.as_py(): centres.values.to_numpy().reshape(-1, FEATURES) for name, centres in zip(*clustered.columns)}
+
+
+def _typical_cosines(
+    labelled: DataFrame, inverse_frequencies: np.ndarray, centres: dict[str, np.ndarray]
+) -> dict[str, np.ndarray]:
+    """Per language, the median size and the median cosine with its nearest centroid, for each doubling of the size."""
+    shared = share(labelled.sparkSession, centres)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            counts, names = count_grams(chunk["text"]), chunk["lang"].to_numpy(zero_copy_only=False)
+            vectors, cosines = _unit_vectors(counts, inverse_frequencies), np.zeros(len(chunk))
+            for name in set(names):
+                cosines[names == name] = (vectors[names == name] @ shared.value[name].T).max(axis=1)
+            # An exact median counts each different value, and rounding bounds how many there are.
+            columns = [chunk["lang"], chunk["draw"], np.count_nonzero(counts, axis=1).clip(1), cosines.round(3)]
+            yield pa.record_batch(columns, ["lang", "draw", "size", "cosine"])
+
+    known = labelled.where(F.col("lang").isin(*centres))
+    texts = known.mapInArrow(measure, "lang string, draw bigint, size bigint, cosine double").distinct()
+    point = F.array(F.median("size"), F.median("cosine")).alias("point")
+    curves = texts.groupBy("lang", F.floor(F.log2("size"))).agg(point).groupBy("lang").agg(F.collect_list("point"))
+    return {name: np.array(sorted(points)).T for name, points in curves.collect()}
 
 
 def _spherical_means(vectors: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:

@@ -4,7 +4,6 @@ A passage is a row of `PASSAGE_WORDS` term numbers, each at most once, filled up
 the words of the queries: no other word could add to a passage's similarity with one of them.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wakeline.functions.arrow import list_values, to_lists, to_matrix
-from wakeline.llm.batches import positions_within, text_chunks
+from wakeline.functions.arrow import to_matrix
+from wakeline.llm.batches import positions_within, sum_over_batches, text_chunks
 from wakeline.llm.words import Words, folded_words
 from wakeline.session import share
 
@@ -25,7 +24,6 @@ BUCKET_BITS = 22
 OVERSAMPLING = 10
 POWER_ITERATIONS = 1
 DENSE_ROWS = 256
-LEAST_VALUES_PER_SUM = 64
 
 
 @dataclass
@@ -121,27 +119,3 @@ def fold_in(rows: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
         for terms in rows[first : first + DENSE_ROWS].T:
             part += term_vectors.take(terms, axis=0)
     return vectors
-
-
-def sum_over_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
-    """Add up one array per batch. Tasks add their own, and each stretch of the totals is finished by another."""
-    size = int(np.prod(shape))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = np.arange(0, size, max(size // tasks, LEAST_VALUES_PER_SUM))
-
-    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(term(batch).ravel().astype(float) for batch in batches)
-        if np.ndim(total):
-            yield pa.record_batch({"start": starts, "values": to_lists(total, np.diff(starts, append=size))})
-
-    def add_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            total, start = total + to_matrix(batch["values"]).sum(axis=0), batch["start"][:1]
-        yield pa.record_batch({"start": start, "values": to_lists(total, np.array([len(total)]))})
-
-    schema = "start bigint, values array<double>"
-    totals = rows.mapInArrow(add_batches, schema).groupBy("start").applyInArrow(add_tasks, schema).toArrow()
-    if not len(totals):
-        return np.zeros(shape)
-    return list_values(totals.sort_by("start")["values"].combine_chunks()).reshape(shape)
