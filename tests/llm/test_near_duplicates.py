@@ -29,13 +29,20 @@ def smallest_reachable(ids, links) -> dict:
     return labels
 
 
-def all_pairs_groups(texts: dict, width: int) -> list[tuple]:
-    sets = {doc_id: shingles(text, width) for doc_id, text in sorted(texts.items())}
+def is_link(left: set, right: set) -> bool:
+    shared = len(left & right)
+    return shared > 0 and 100 * shared >= 80 * (len(left) + len(right) - shared)
+
+
+def confirmed_labels(spark, rows: list[tuple[int, int, set]], block_size: int) -> dict:
+    """The smallest id that each one reaches by the links confirmed among rows of id, neighbourhood and set."""
+    schema = "doc_id bigint, neighbourhood bigint, shingles array<bigint>"
+    sets = spark.createDataFrame([(*keys, sorted(elements)) for *keys, elements in rows], schema)
+    return smallest_reachable([row[0] for row in rows], confirming.confirmed_links(sets, 80, block_size).collect())
 
-    def is_link(left: set, right: set) -> bool:
-        shared = len(left & right)
-        return shared > 0 and 100 * shared >= 80 * (len(left) + len(right) - shared)
 
+def all_pairs_groups(texts: dict, width: int) -> list[tuple]:
+    sets = {doc_id: shingles(text, width) for doc_id, text in sorted(texts.items())}
     labels = smallest_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if is_link(sets[a], sets[b])])
     return [(doc_id, len(sets[doc_id]), label, doc_id == label) for doc_id, label in labels.items()]
 
@@ -92,6 +99,36 @@ def test_a_crowd_that_only_its_original_connects_and_a_template_leave_no_fringe(
     assert fringes[0].isEmpty()
 
 
+def test_crowds_that_are_near_each_other_but_not_linked_take_linear_work(spark, monkeypatch):
+    def compare_tiles(sets, *arguments):
+        dealt.append(sets.count())
+        return compare(sets, *arguments)
+
+    def member(doc_id: int) -> set:
+        original = [*range(82), *range(100 * (1 + doc_id % 3), 100 * (1 + doc_id % 3) + 18)]
+        return {*random.Random(doc_id).sample(original, 97), *range(1000 + 3 * doc_id, 1003 + 3 * doc_id)}
+
+    dealt, compare = [], confirming._compare_tiles
+    monkeypatch.setattr(confirming, "_compare_tiles", compare_tiles)
+    rows = [(doc_id, 0, member(doc_id)) for doc_id in range(1500)]
+    assert confirmed_labels(spark, rows, block_size=16) == {doc_id: doc_id % 3 for doc_id in range(1500)}
+    assert sum(dealt) <= 3 * len(rows)
+
+
+def test_drifting_families_around_the_threshold_are_linked_as_by_all_pairs(spark):
+    draw, rows = random.Random(0), []
+    for neighbourhood in range(24):
+        family = [set(range(draw.choice([10, 30, 60])))]
+        for _ in range(90):
+            parent = sorted(draw.choice(family[: 1 + 4 * neighbourhood]))
+            kept = draw.sample(parent, len(parent) - draw.randint(0, len(parent) // 5))
+            family.append({*kept, *draw.sample(range(draw.choice([80, 10**6])), draw.randint(0, len(parent) // 5))})
+        # The last two sets of a family share their id.
+        rows += [(100 * neighbourhood + min(place, 89), neighbourhood, each) for place, each in enumerate(family)]
+    links = [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and is_link(a[2], b[2])]
+    assert confirmed_labels(spark, rows, block_size=5) == smallest_reachable([row[0] for row in rows], links)
+
+
 def test_components_of_long_paths_and_large_stars_over_many_tasks(spark, either_path):
     ids = random.Random(1).sample(range(-500, 500), 300)
     links = [*zip(ids[:20], ids[1:21]), *((ids[21], other) for other in ids[22:]), (ids[0], ids[0])]

@@ -1,17 +1,20 @@
 """Confirming links on full sets, within neighbourhoods of any size.
 
 A task compares one *tile* of bounded size exhaustively, and returns only enough links to connect it. A small
-neighbourhood is one tile. A larger one is cut into random blocks, and settled exactly in three steps:
+neighbourhood is one tile. A larger one is cut into random blocks, and settled exactly in rounds:
 
 1. Each block is a tile, and also tells which of its sets is the most central.
 2. The most central of those, the *hubs*, are compared with every set. That connects a crowd of near copies, the
    *core*, at linear cost, and pairs within the core need not be looked at any more.
-3. The remaining *fringe* is compared with all blocks, except for the sets that have too many elements of their
-   own to reach the threshold with any partner.
+3. The other sets are the *fringe*, unless they have too many elements of their own to be linked with any partner.
+   Each meets only that part of the core which is near enough to it, judging by the core's most central set.
+4. A fringe that is large, but clearly smaller than its neighbourhood, may hold further crowds, and is the
+   neighbourhood of the next round. In any other, every two blocks make a tile.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,10 @@ from wakeline.session import materialize_table
 # A set with more elements than this takes up the room of several in a block.
 USUAL_SET_SIZE = 1024
 HUBS = 4
+BANDS_PER_DOUBLING = 16
+# A fringe gets a round of its own if it has at least so many blocks, and at most this share of those before.
+LEAST_BLOCKS_FOR_ROUND = 16
+MOST_SHARE_FOR_ROUND = 0.9
 ELEMENTS_PER_PRODUCT = 8192
 ELEMENTS_PER_SHARD = 100_000
 ROWS_PER_TALLY = 512
@@ -36,29 +43,10 @@ ROWS_PER_TALLY = 512
 
 def confirmed_links(sets: DataFrame, percent: int, block_size: int) -> DataFrame:
     """Links that connect exactly those sets of a `neighbourhood` whose `shingles` are `percent` similar."""
-    # The draw deals out even repeated rows, and once it is written no retry can change it.
-    sets = sets.withColumns({"size": F.size("shingles"), "draw": F.xxhash64(F.monotonically_increasing_id())})
-    sets = materialize_table(sets).where(F.col("size") > 0)
-    totals = sets.groupBy("neighbourhood").agg(
-        _blocks(block_size).alias("blocks"), F.min("size").alias("least_size"), F.sum("size").alias("elements")
-    )
-    divided = MeasuredTable.of(totals.where(F.col("blocks") > 1))
-    sets = lookup(sets, divided, ["neighbourhood"]).fillna({"blocks": 1})
-
-    blocks = sets.withColumns({"row": F.lit(0), "column": _block_of("blocks")})
-    found = materialize_table(_compare_tiles(blocks, percent))
-    elements = divided.rows.agg(F.sum("elements")).first()[0]
-    if not elements:
-        return found.drop("centrality")
-
-    large = sets.where(F.col("blocks") > 1)
-    links = connected_components(found.drop("centrality").union(_hub_links(large, found, percent)))
-    fringe = materialize_table(_fringe(large, links, percent, math.ceil(elements / ELEMENTS_PER_SHARD)))
-    rows = MeasuredTable.of(fringe.groupBy("neighbourhood").agg(_blocks(block_size).alias("rows")))
-    fringe, large = (lookup(side, rows, ["neighbourhood"], "inner") for side in (fringe, large))
-    across = fringe.withColumns({"row": _block_of("rows"), "column": _every_block("blocks")})
-    down = large.withColumns({"row": _every_block("rows"), "column": _block_of("blocks")})
-    return links.union(_compare_tiles(across.unionByName(down), percent).drop("centrality"))
+    # The draw tells even repeated rows apart, and once it is written no retry can change it.
+    size, draw = F.size("shingles").cast("bigint"), F.xxhash64(F.monotonically_increasing_id())
+    sets = materialize_table(sets.withColumns({"size": size, "draw": draw})).where(F.col("size") > 0)
+    return reduce(DataFrame.union, (links.drop("centrality") for links in _rounds(sets, percent, block_size)))
 
 
 def overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -78,6 +66,41 @@ def overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return shared
 
 
+def _rounds(sets: DataFrame, percent: int, block_size: int) -> Iterator[DataFrame]:
+    """The links that each step of this round and of the following ones finds."""
+    totals = sets.groupBy("neighbourhood").agg(
+        _blocks(block_size).alias("blocks"), F.min("size").alias("least_size"), F.sum("size").alias("elements")
+    )
+    divided = MeasuredTable.of(totals.where(F.col("blocks") > 1))
+    dealt = lookup(sets, divided, ["neighbourhood"]).fillna({"blocks": 1})
+    found = materialize_table(_compare_tiles(dealt, [_block_of("blocks")], percent))
+    if not (elements := divided.rows.agg(F.sum("elements")).first()[0]):
+        yield found
+        return
+
+    large = dealt.where(F.col("blocks") > 1)
+    centres = MeasuredTable.of(found.dropna().groupBy("doc_id").agg(F.max("centrality").alias("centrality")))
+    components = connected_components(found.drop("centrality").union(_hub_links(large, centres, percent)))
+    yield components
+
+    standing = materialize_table(_standing(large, components, math.ceil(elements / ELEMENTS_PER_SHARD)))
+    fringe = _fringe(standing, percent)
+    unsettled = MeasuredTable.of(fringe.groupBy("neighbourhood").agg(_blocks(block_size).alias("fringe_blocks")))
+    if unsettled.rows.isEmpty():
+        return
+    needed = lookup(fringe.union(standing.where("in_core")), unsettled, ["neighbourhood"], "inner")
+    needed = needed.select("draw", "in_core", "own", "fringe_blocks")
+    large = materialize_table(lookup(large, needed, ["draw"], "inner"))
+    yield _links_to_core(_with_pivot_overlap(large, centres), percent, block_size)
+
+    outside = large.where(~F.col("in_core"))
+    goes_on = F.col("fringe_blocks").between(LEAST_BLOCKS_FOR_ROUND, MOST_SHARE_FOR_ROUND * F.col("blocks"))
+    paired = outside.where(~goes_on).withColumn("other", _every_block("fringe_blocks"))
+    yield _compare_tiles(paired, [F.sort_array(F.array(_block_of("fringe_blocks"), "other"))], percent)
+    if not outside.where(goes_on).isEmpty():
+        yield from _rounds(outside.where(goes_on).select(sets.columns), percent, block_size)
+
+
 def _blocks(block_size: int) -> Column:
     return F.ceil(F.sum(F.greatest("size", F.lit(USUAL_SET_SIZE))) / (block_size * USUAL_SET_SIZE))
 
@@ -90,8 +113,11 @@ def _every_block(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _compare_tiles(sets: DataFrame, percent: int) -> DataFrame:
-    """Each tile's links, and one from its most central set to itself with that set's `centrality`."""
+def _compare_tiles(sets: DataFrame, place: list[Column | str], percent: int) -> DataFrame:
+    """Each tile's links, and one from its most central set to itself with that set's `centrality`.
+
+    A tile holds the sets of a neighbourhood that have the same `place`.
+    """
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
@@ -109,15 +135,14 @@ def _compare_tiles(sets: DataFrame, percent: int) -> DataFrame:
             yield links.append_column("centrality", pa.nulls(len(links), pa.float64()))
             yield pa.record_batch({"doc_id": centres, "parent": centres, "centrality": centralities})
 
-    tiles = sets.select(F.xxhash64("neighbourhood", "row", "column").alias("tile"), "doc_id", "shingles")
+    tiles = sets.select(F.xxhash64("neighbourhood", *place).alias("tile"), "doc_id", "shingles")
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(confirm, f"{LINKS}, centrality double")
 
 
-def _hub_links(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _hub_links(sets: DataFrame, centres: MeasuredTable, percent: int) -> DataFrame:
     """Compare every set, where it lies, with the hubs of its neighbourhood."""
-    centres = found.dropna().groupBy("doc_id").agg(F.max("centrality").alias("centrality"))
-    centres = lookup(sets, centres, ["doc_id"], "inner")
-    hubs = top_rows(centres, ["neighbourhood"], [F.desc("centrality"), F.asc("doc_id")], HUBS, "place")
+    central = lookup(sets, centres, ["doc_id"], "inner")
+    hubs = top_rows(central, ["neighbourhood"], [F.desc("centrality"), F.asc("doc_id")], HUBS, "place")
     hub = F.struct(F.col("doc_id").alias("parent"), F.col("shingles").alias("hub_shingles"))
     hubs = hubs.groupBy("neighbourhood").agg(F.collect_list(hub).alias("hubs"))
     pairs = lookup(sets, hubs, ["neighbourhood"], "inner").select("doc_id", "shingles", F.inline("hubs"))
@@ -125,31 +150,69 @@ def _hub_links(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     return pairs.where((100.0 + percent) * shared >= float(percent) * both).select("doc_id", "parent")
 
 
-def _fringe(sets: DataFrame, components: DataFrame, percent: int, shards: int) -> DataFrame:
-    """The sets outside the largest component of their neighbourhood that might yet be linked to another."""
-    members = lookup(sets.select("doc_id", "neighbourhood"), MeasuredTable.stored(components), ["doc_id"])
+def _standing(sets: DataFrame, components: DataFrame, shards: int) -> DataFrame:
+    """The sets without their elements: how many are their `own`, and whether they are `in_core`.
+
+    The core is the largest component of a neighbourhood.
+    """
+    members = lookup(sets.drop("shingles"), MeasuredTable.stored(components), ["doc_id"])
     members = members.withColumn("component", F.coalesce("parent", "doc_id"))
     sizes = members.groupBy("neighbourhood", "component").count()
-    cores = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    outside = lookup(members, cores, ["neighbourhood", "component"], "left_anti").groupBy("doc_id").count()
-    # Own elements are counted by id, which says nothing about one of several sets under the same id.
-    own = F.zeroifnull(F.when(F.col("count") == 1, F.col("own"))).alias("own")
-    outside = outside.join(_own_elements(sets, shards), "doc_id", "left").select("doc_id", own)
+    cores = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "component"))["component"].alias("core"))
+    members = lookup(members, cores, ["neighbourhood"]).join(_own_elements(sets, shards), "draw", "left")
+    return members.withColumns({"own": F.zeroifnull("own"), "in_core": F.col("component") == F.col("core")})
 
+
+def _fringe(standing: DataFrame, percent: int) -> DataFrame:
+    """The sets outside the core that share enough elements with any others to be linked perhaps."""
     most_shared = F.col("size") - F.col("own")
     least_union = F.col("own") + F.greatest("least_size", most_shared)
-    return lookup(sets, outside, ["doc_id"], "inner").where(100 * most_shared >= percent * least_union).drop("own")
+    return standing.where(~F.col("in_core") & (100 * most_shared >= percent * least_union))
+
+
+def _with_pivot_overlap(sets: DataFrame, centres: MeasuredTable) -> DataFrame:
+    """Add `in_pivot`: how many elements a set shares with the *pivot*, the most central set of the core."""
+    core = lookup(sets.where("in_core").drop("shingles"), centres, ["doc_id"]).groupBy("neighbourhood")
+    chosen = core.agg(F.max(F.struct("centrality", "draw")).alias("best")).select("best.draw")
+    pivots = lookup(sets, chosen, ["draw"], "inner").select("neighbourhood", F.col("shingles").alias("pivot"))
+    in_pivot = F.size(F.array_intersect("shingles", "pivot")).cast("bigint")
+    return lookup(sets, pivots, ["neighbourhood"], "inner").withColumn("in_pivot", in_pivot).drop("pivot")
+
+
+def _links_to_core(sets: DataFrame, percent: int, block_size: int) -> DataFrame:
+    """Compare each set of the fringe with those bands of the core that are within its reach.
+
+    A link takes (100 + percent) * shared >= percent * (both sizes). Two sets share at most what the one has in
+    the pivot, plus what the other has outside it and not to itself. So the condition falls into two sides, the
+    *offer* of a fringe set and the *need* of a core set, and the core is divided into bands of similar need.
+    """
+    beyond_pivot = F.greatest(F.col("size") - F.col("own") - F.col("in_pivot"), F.lit(0))
+    need = percent * F.col("size") - (100 + percent) * beyond_pivot
+    offer = (100 + percent) * F.col("in_pivot") - percent * F.col("size")
+    band, keys = F.floor(BANDS_PER_DOUBLING * F.log2(F.greatest(need, F.lit(1)))), ["neighbourhood", "band"]
+
+    core = sets.where("in_core").withColumn("band", band)
+    bands = core.groupBy(*keys).agg(F.min(need).alias("least_need"), _blocks(block_size).alias("columns"))
+    bands = bands.groupBy("neighbourhood").agg(F.collect_list(F.struct("band", "least_need", "columns")).alias("bands"))
+    fringe = lookup(sets.where(~F.col("in_core")), bands, ["neighbourhood"], "inner").select("*", F.inline("bands"))
+    fringe = fringe.where(offer >= F.col("least_need"))
+    grids = MeasuredTable.of(fringe.groupBy(*keys, "columns").agg(_blocks(block_size).alias("rows")))
+
+    fringe, core = (lookup(side.select(core.columns), grids, keys, "inner") for side in (fringe, core))
+    across = fringe.withColumns({"row": _block_of("rows"), "column": _every_block("columns")})
+    down = core.withColumns({"row": _every_block("rows"), "column": _block_of("columns")})
+    return _compare_tiles(across.unionByName(down), ["band", "row", "column"], percent)
 
 
 def _own_elements(sets: DataFrame, shards: int) -> DataFrame:
-    """`doc_id` and the number of its elements, `own`, that no other set of its neighbourhood has."""
+    """A set's `draw` and the number of its elements, `own`, that no other set of its neighbourhood has."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_chunks(batches, ROWS_PER_TALLY):
             sizes, salts = list_lengths(rows["shingles"]), mix(rows["neighbourhood"].to_numpy().view(np.uint64))
             keys = list_values(rows["shingles"]) ^ np.repeat(salts.view(np.int64), sizes)
             keys, places, counts = np.unique(keys, return_index=True, return_counts=True)
-            owners, order = np.repeat(rows["doc_id"].to_numpy(), sizes)[places], np.argsort(keys % shards)
+            owners, order = np.repeat(rows["draw"].to_numpy(), sizes)[places], np.argsort(keys % shards)
             shard, lengths = np.unique(keys % shards, return_counts=True)
             lists = [to_lists(values[order], lengths) for values in (keys, owners, counts)]
             yield pa.record_batch([shard, *lists], ["shard", "keys", "owners", "counts"])
@@ -157,11 +220,11 @@ def _own_elements(sets: DataFrame, shards: int) -> DataFrame:
     def count_own(rows: pa.Table) -> pa.Table:
         keys, owners, counts = (list_values(rows[name].combine_chunks()) for name in ("keys", "owners", "counts"))
         _, places, tallies = np.unique(keys, return_index=True, return_counts=True)
-        ids, own = np.unique(owners[places[(tallies == 1) & (counts[places] == 1)]], return_counts=True)
-        return pa.table({"doc_id": ids, "own": own})
+        draws, own = np.unique(owners[places[(tallies == 1) & (counts[places] == 1)]], return_counts=True)
+        return pa.table({"draw": draws, "own": own})
 
     shards = max(shards, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     schema = "shard bigint, keys array<bigint>, owners array<bigint>, counts array<bigint>"
-    tallies = sets.select("doc_id", "neighbourhood", "shingles").mapInArrow(tally, schema)
-    by_shard = tallies.groupBy("shard").applyInArrow(count_own, "doc_id bigint, own bigint")
-    return by_shard.groupBy("doc_id").agg(F.sum("own").alias("own"))
+    tallies = sets.select("draw", "neighbourhood", "shingles").mapInArrow(tally, schema)
+    by_shard = tallies.groupBy("shard").applyInArrow(count_own, "draw bigint, own bigint")
+    return by_shard.groupBy("draw").agg(F.sum("own").alias("own"))
