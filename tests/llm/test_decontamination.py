@@ -83,6 +83,24 @@ def test_recall_of_reworded_items_against_examining_every_pair(spark):
     assert len(found) >= 0.97 * len(expected)
 
 
+def test_quoted_items_of_every_length_are_found_in_a_large_benchmark(spark):
+    draw = random.Random(1)
+
+    def words(count: int) -> str:
+        return " ".join(f"w{draw.randrange(5000)}" for _ in range(count))
+
+    items = [words(1 + number % 40) for number in range(4000)]
+    texts = [f"{words(number % 70)} {item} {words(number % 3 * 40)}" for number, item in enumerate(items[:200])]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if f" {item} " in f" {text} "
+    }
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert set(leaks.where("overlap = 1").select("doc_id", "item_id").collect()) == expected
+
+
 def test_the_answer_decides_about_a_loose_paraphrase_and_order_matters(spark):
     question, answer = prose(1, 24, "lo"), "forty two knots"
     halves = question.split()[:12], question.split()[12:]

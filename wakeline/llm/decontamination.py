@@ -3,7 +3,9 @@
 1. Items and documents are cut into passages, which are mapped into a latent semantic space (`latent`).
 2. Every *window* of two consecutive document passages is compared with all item passages by cosine. An item
    passage that occurs in a document lies wholly inside one of its windows.
-3. Around each candidate window, the words are checked against the whole item: how much of it occurs in order
+3. The space blurs short items, the more so the more items it holds. So a window in which a quotation begins is a
+   candidate whatever its cosine; an exact index finds those (`quotations`).
+4. Around each candidate window, the words are checked against the whole item: how much of it occurs in order
    (the longest common subsequence), and whether its answer is given.
 """
 
@@ -21,9 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wakeline.arguments import require_count
 from wakeline.functions.arrow import to_lists
 from wakeline.llm.batches import map_texts, positions_within, text_chunks
 from wakeline.llm.latent import PASSAGE_WORDS, Vocabulary, fold_in, inverse_frequencies, leading_directions
+from wakeline.llm.quotations import RunIndex
 from wakeline.llm.words import Words, common_subsequence_length, folded_words
 from wakeline.operators.skew import lookup
 from wakeline.session import materialize_table, share
@@ -63,6 +67,8 @@ class Retrieval:
     of that passage's weight. It is a leak if the share `least_overlap` of the item's words stands there in order,
     or `least_overlap_with_answer` and also the answer, or an excerpt of `least_run` words. A benchmark of more
     than `block_bytes` is searched for in blocks of about that size, which bounds the index that every task holds.
+
+    Items that stand word for word are always found. Only the search for reworded ones depends on the space.
     """
 
     rank: int = 128
@@ -75,6 +81,9 @@ class Retrieval:
     least_run: int = 13
     block_bytes: int = 2**22
 
+    def __post_init__(self) -> None:
+        require_count("least_run", self.least_run)
+
 
 class Item(NamedTuple):
     item_id: int | None
@@ -100,13 +109,17 @@ class BenchmarkIndex:
     term_vectors: np.ndarray
     passage_items: np.ndarray
     passage_vectors: np.ndarray
+    runs: RunIndex
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """The text, first word, item and cosine of every window that is close to a passage of that item."""
+        """The text, first word, item and cosine of every window that quotes that item or is close to its passages."""
         rows, counts = self.vocabulary.passages(words)
         texts, numbers = np.repeat(np.arange(len(counts)), counts), positions_within(counts)
         inverse_lengths = np.linalg.norm(self.passage_vectors, axis=0)
         step = max(SCORES_AT_ONCE // max(self.passage_vectors.shape), PASSAGE_WORDS)
+        first_rows, quoted = (np.cumsum(counts) - counts).tolist(), defaultdict(set)
+        for text, place, items in self.runs.find(words):
+            quoted[first_rows[text] + place // PASSAGE_WORDS].update(items)
         for first in range(0, len(rows), step):
             windows = fold_in(rows[first : first + step + 1], self.term_vectors)
             windows[:-1] += windows[1:] * (numbers[first + 1 : first + step + 1, None] > 0)
@@ -117,6 +130,12 @@ class BenchmarkIndex:
             for window, passage in np.argwhere(is_candidate).tolist():
                 row, cosine = first + close[window], min(float(cosines[window, passage]), 1.0)
                 yield int(texts[row]), int(numbers[row]) * PASSAGE_WORDS, int(self.passage_items[passage]), cosine
+            for row in quoted.keys() & range(first, min(first + step, len(rows))):
+                length = np.linalg.norm(windows[row - first])
+                for item in quoted[row]:
+                    own = slice(*np.searchsorted(self.passage_items, [item, item + 1]))
+                    cosine = (shares[row - first, own] / (length * inverse_lengths[own]).clip(1e-12)).max()
+                    yield int(texts[row]), int(numbers[row]) * PASSAGE_WORDS, item, min(float(cosine), 1.0)
 
     def leaks(self, texts: pa.Array) -> pa.RecordBatch:
         """The best confirmed occurrence of each item in each text, whose `doc_id` is its place in the array."""
@@ -231,7 +250,8 @@ def _build_index(docs: DataFrame, items: pa.Table, settings: Retrieval) -> Bench
         for item_id, text, answer in zip(items["item_id"].to_pylist(), words.by_text(), answers.by_text())
     ]
     owners = np.repeat(np.arange(len(counts)), counts)
-    return BenchmarkIndex(settings, known, vocabulary, term_vectors, owners, vectors / (vectors**2).sum(0).clip(1e-9))
+    vectors, runs = vectors / (vectors**2).sum(0).clip(1e-9), RunIndex.of(words, settings.least_run)
+    return BenchmarkIndex(settings, known, vocabulary, term_vectors, owners, vectors, runs)
 
 
 def _null_safe_id() -> Column:
