@@ -122,6 +122,21 @@ def test_long_excerpts_are_dropped_whichever_block_their_item_is_in(spark):
     assert [row.doc_id for row in by_id(kept)] == list(range(6, 12))
 
 
+def test_shortest_excerpts_are_found_at_every_offset_of_an_item(spark):
+    items, run = [prose(number, 40 + number % 60, "lo") for number in range(200)], Retrieval().least_run
+    excerpts = [
+        (item_id, words[start : start + run])
+        for item_id in (0, 24, 59)
+        for words in [items[item_id].split()]
+        for start in range(len(words) - run + 1)
+    ]
+    texts = [hidden(" ".join(words[cut:]), seed) for cut in (0, 1) for seed, (_, words) in enumerate(excerpts)]
+    docs, items = documents(spark, texts), benchmark(spark, items)
+    leaks = by_id(find_leaks(docs, items).select("doc_id", "item_id", "longest_run"))
+    assert leaks == [(doc_id, item_id, run) for doc_id, (item_id, _) in enumerate(excerpts)]
+    assert [row.doc_id for row in by_id(drop_contaminated(docs, items))] == list(range(len(excerpts), len(texts)))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, hidden(prose(1, 20), 9))
     items = with_clashing_columns(benchmark(spark, [None, "", "?!", prose(1, 20), prose(1, 20)]))

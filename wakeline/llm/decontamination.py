@@ -3,8 +3,8 @@
 1. Items and documents are cut into passages, which are mapped into a latent semantic space (`latent`).
 2. Every *window* of two consecutive document passages is compared with all item passages by cosine. An item
    passage that occurs in a document lies wholly inside one of its windows.
-3. The space blurs short items, the more so the more items it holds. So a window in which a quotation begins is a
-   candidate whatever its cosine; an exact index finds those (`quotations`).
+3. The space blurs short items and excerpts, the more so the more items it holds. So a window in which a quotation
+   begins is a candidate whatever its cosine; an exact index finds those (`quotations`).
 4. Around each candidate window, the words are checked against the whole item: how much of it occurs in order
    (the longest common subsequence), and whether its answer is given.
 """
@@ -68,7 +68,8 @@ class Retrieval:
     or `least_overlap_with_answer` and also the answer, or an excerpt of `least_run` words. A benchmark of more
     than `block_bytes` is searched for in blocks of about that size, which bounds the index that every task holds.
 
-    Items that stand word for word are always found. Only the search for reworded ones depends on the space.
+    Whole items and excerpts of `least_run` words that stand word for word are always found. Only the search for
+    reworded items depends on the space, and it can miss some.
     """
 
     rank: int = 128

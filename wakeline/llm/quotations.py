@@ -22,13 +22,13 @@ class RunIndex:
 
     @classmethod
     def of(cls, items: Words, run_words: int) -> "RunIndex":
-        """Index the first `run_words` words of each item, and shorter items as a whole."""
+        """Index every run of `run_words` words of each item, and shorter items as a whole."""
         owners = np.repeat(np.arange(len(items.counts), dtype=np.uint64), items.counts)
         lengths, places = np.repeat(items.counts, items.counts), positions_within(items.counts)
         own_widths = np.minimum(lengths, run_words)
         widths, entries = frozenset(np.unique(own_widths).tolist()), []
         for width, runs in _run_hashes(items.hashes, widths):
-            starts = np.flatnonzero((own_widths == width) & (places == 0))
+            starts = np.flatnonzero((own_widths == width) & (places + width <= lengths))
             entries.append(np.column_stack([runs[starts], owners[starts]]))
         hashes, owners = np.unique(np.concatenate(entries), axis=0).T.copy()
         occupied = np.zeros(2**BUCKET_BITS, bool)
