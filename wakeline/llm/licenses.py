@@ -3,8 +3,7 @@
 The hash of every run of a few words is joined to the places where templates have that run. Each hit votes for a
 *diagonal*: its place in the text minus its place in the template. A copied notice gathers its votes on one
 diagonal, and each word put in or left out moves the rest to the next. So neighbouring diagonals are merged, and
-the span that they cover is verified: its runs must have the template's very words, and in the template's order.
-Only votes are shuffled, never texts.
+the span that they cover is then verified word by word on the text itself, since a word between two edits has no vote.
 """
 
 import re
@@ -30,7 +29,7 @@ LEAST_VOTE_SHARE = 0.25
 
 
 class Match(NamedTuple):
-    """Words count from 0. `similarity` is twice the words in runs shared in order, over those of span and template."""
+    """Words count from 0. `similarity` is twice the words shared in order, over those of span and template."""
 
     template: int
     label: str
@@ -60,12 +59,12 @@ def find_licenses(
     text = F.coalesce("text", F.lit(""))
     # Votes are counted by text, so that those of its copies fall together before they are shuffled.
     text_key = F.xxhash64(text).alias("text_key")
-    texts = docs.select(text_key, F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0).alias("words"))
-    bands = _merge_diagonals(_votes(texts, wordings))
-    matches = bands.select("text_key", _verified(templates, wordings, least_similarity).alias("matches"))
-    sizes = docs.select("doc_id", text_key, F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("n_words"))
-    found = lookup(sizes, matches, ["text_key"])
-    return found.select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
+    words = F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+    bands = _merge_diagonals(_votes(docs.select(text_key, words.alias("words")), wordings))
+    found = lookup(docs.select("doc_id", text_key, "text"), bands, ["text_key"])
+    found = found.withColumn("words", F.when(F.isnotnull("bands"), words))
+    found = found.withColumns({"n_words": F.regexp_count(text, F.lit(WORD)).cast("bigint"), "spans": _spans()})
+    return found.select("doc_id", "n_words", _verified(templates, wordings, least_similarity).alias("matches"))
 
 
 def _template_grams(spark: SparkSession, wordings: list[list[str]]) -> DataFrame:
@@ -76,6 +75,7 @@ def _template_grams(spark: SparkSession, wordings: list[list[str]]) -> DataFrame
         grams, is_exact = len(words) - width + 1, len(words) < LEAST_INEXACT_WORDS
         about = {
             "template": template,
+            "width": width,
             "gap": 0 if is_exact else min(len(words) // 4, MAX_DIAGONAL_GAP),
             "least_votes": grams if is_exact else int(LEAST_VOTE_SHARE * grams),
         }
@@ -95,7 +95,7 @@ def _votes(texts: DataFrame, wordings: list[list[str]]) -> DataFrame:
     hits = hits.select("text_key", "position", "run", F.inline("places"))
     hits = hits.where(F.slice(F.array(*own_words), 1, F.size("words")) == F.col("words"))
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
-    diagonals = hits.groupBy("text_key", "template", "gap", "least_votes", diagonal)
+    diagonals = hits.groupBy("text_key", "template", "width", "gap", "least_votes", diagonal)
     return diagonals.agg(F.collect_set("position").alias("votes"))
 
 
@@ -106,21 +106,23 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     votes = votes.repartition("text_key").withColumn("begins_band", begins_band)
     bands = votes.withColumn("band", F.count_if("begins_band").over(along))
     bands = bands.groupBy("text_key", "template", "least_votes", "band").agg(
-        F.sum(F.size("votes")).alias("total"), F.collect_list(F.struct("diagonal", "votes")).alias("diagonals")
+        F.sum(F.size("votes")).alias("total"),
+        F.min(F.array_min("votes")).alias("first_word"),
+        F.max(F.array_max("votes") + F.col("width") - 1).cast("int").alias("last_word"),
     )
     strong = bands.where(F.col("total") >= F.col("least_votes"))
-    return strong.groupBy("text_key").agg(F.collect_list(F.struct("template", "diagonals")).alias("bands"))
+    band = F.struct("template", "first_word", "last_word")
+    return strong.groupBy("text_key").agg(F.collect_list(band).alias("bands"))
 
 
-def _span(wording: list[str], diagonals: list[dict]) -> tuple[int, list[str | None]]:
-    """The position of a band's first word, and the words from there to its last, as far as a vote covers them."""
-    known = {
-        position: wording[position - each["diagonal"]]
-        for each in diagonals
-        for vote in each["votes"]
-        for position in range(vote, vote + min(GRAM_WORDS, len(wording)))
-    }
-    return min(known), [known.get(position) for position in range(min(known), max(known) + 1)]
+def _spans() -> Column:
+    """The `bands`, each with the text's own `words` from its first to its last."""
+
+    def quoted(band: Column) -> Column:
+        return band.withField("words", F.slice("words", band.first_word + 1, band.last_word - band.first_word + 1))
+
+    # Using `words` twice keeps Spark from inlining it, which would cut the text up again for every band.
+    return F.when(F.isnotnull("words"), F.transform("bands", quoted))
 
 
 def _verified(templates: Sequence[Template], wordings: list[list[str]], least_similarity: float) -> Column:
@@ -130,7 +132,7 @@ def _verified(templates: Sequence[Template], wordings: list[list[str]], least_si
     def measured(band: dict) -> tuple[Match, int]:
         """A band's match and fit. Shared words count for it and others against, so a notice beats its own part."""
         number, wording = band["template"], wordings[band["template"]]
-        first, words = _span(wording, band["diagonals"])
+        first, words = band["first_word"], band["words"]
         shared, total = common_subsequence_length(wording, words), len(wording) + len(words)
         match = Match(number, templates[number].label, first, first + len(words) - 1, 2 * shared / total)
         return match, shared - (total - 2 * shared)
@@ -149,7 +151,7 @@ def _verified(templates: Sequence[Template], wordings: list[list[str]], least_si
                 notices[-1], last_fit = match, fit
         return sorted(exact + notices, key=in_text_order)
 
-    def verify(bands: pa.Array) -> pa.Array:
-        return pa.array(list(map(matches_of, bands.to_pylist())), _MATCHES)
+    def verify(spans: pa.Array) -> pa.Array:
+        return pa.array([matches_of(bands) if bands else [] for bands in spans.to_pylist()], _MATCHES)
 
-    return F.arrow_udf(verify, from_arrow_type(_MATCHES))("bands")
+    return F.arrow_udf(verify, from_arrow_type(_MATCHES))("spans")
