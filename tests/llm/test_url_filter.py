@@ -33,7 +33,7 @@ def counted_rules(rows: list[tuple[str, bool]], least: int, confidence: float) -
     for url, unwanted in rows:
         parts = zip(("host", "path"), url.removeprefix("https://").split("/", 1))
         tokens = [f"{part}:{word}" for part, text in parts for word in re.findall(r"\w+", text)]
-        subsets = [frozenset(subset) for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        subsets = [frozenset(subset) for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
         seen.update(subsets)
         hits.update(subsets * unwanted)
     rules = {rule: count / seen[rule] for rule, count in hits.items() if count >= max(least, confidence * seen[rule])}
@@ -47,6 +47,14 @@ def test_mined_rules_equal_those_from_counting_every_combination(spark, either_p
     assert {frozenset(rule.rule_tokens): rule.confidence for rule in mined} == pytest.approx(expected)
 
 
+def test_rules_have_as_many_tokens_as_they_need(spark):
+    paths = [path for size in range(8) for path in combinations("abcdefg", size)]
+    rows = [("https://h/" + "/".join(path), set("abcd") <= set(path) or set("cdefg") <= set(path)) for path in paths]
+    mined = mine_rules(spark.createDataFrame(rows * 3, LABELLED)).collect()
+    expected = [[f"path:{word}" for word in rule] for rule in ("abcd", "cdefg")]
+    assert sorted(sorted(rule.rule_tokens) for rule in mined) == expected
+
+
 def test_rules_judge_unseen_urls_and_yield_to_the_list(spark):
     mined = mine_rules(spark.createDataFrame(labelled_urls(600, 1), LABELLED))
     rules = sorted(sorted(rule.rule_tokens) for rule in mined.collect())

@@ -2,7 +2,8 @@
 
 A URL is a set of tokens such as `host:casino` or `path:win`. FP-growth finds the combinations that are frequent
 among unwanted URLs. One becomes a rule if enough labelled URLs have it, and nearly all of those are unwanted.
-Rules are matched through an inverted index, so a URL meets only the rules whose rarest token it has.
+Frequent combinations that fall short of that are extended, a token at a time, for as long as that can help.
+Rules are matched through an inverted index, so a URL meets only the rules whose first, rare token it has.
 """
 
 import math
@@ -22,6 +23,8 @@ ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # FP-growth lists every subset of a frequent basket, so longer baskets are taken apart.
 BASKET_TOKENS = 12
+# FP-growth supplies the combinations of up to so many tokens; longer ones are made by extending those.
+SEED_TOKENS = 3
 
 
 class ListedRule(NamedTuple):
@@ -66,25 +69,30 @@ def mine_rules(
     least_support: float = 0.001,
     least_count: int = 10,
     least_confidence: float = 0.95,
-    max_tokens: int = 3,
+    max_tokens: int | None = None,
 ) -> DataFrame:
     """From `url` and the Boolean `unwanted`, the rules: `rule_tokens`, `support` and `confidence`.
 
     A rule's unwanted URLs must number `least_count` and make up `least_support` of all labelled ones. A rule that
     only narrows another is left out. Rows without a label are passed over, and repeated rows count each time.
+    Rules may have any number of tokens, unless `max_tokens` is given.
     """
     require_count("least_count", least_count)
-    require_count("max_tokens", max_tokens)
+    if max_tokens is not None:
+        require_count("max_tokens", max_tokens)
     baskets = labelled.where(F.isnotnull("unwanted")).select(url_tokens(F.col("url")).alias("tokens"), "unwanted")
     baskets = materialize_table(baskets.withColumn("basket", F.monotonically_increasing_id()))
     total = baskets.count()
     least = max(least_count, math.ceil(least_support * total))
 
-    candidates = _frequent_combinations(baskets.where("unwanted"), least, max_tokens)
-    tallies = _matches(baskets, candidates).groupBy("rule_tokens")
-    hits = F.count_if("unwanted")
-    tallies = tallies.agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
-    rules = tallies.where((F.col("hits") >= least) & (F.col("confidence") >= least_confidence))
+    size = min(SEED_TOKENS, max_tokens or SEED_TOKENS)
+    tallies = _tallies(baskets, _frequent_combinations(baskets.where("unwanted"), least, size), least)
+    while size != max_tokens:
+        longer = materialize_table(_extensions(tallies.where(F.col("confidence") < least_confidence), size))
+        if longer.isEmpty():
+            break
+        tallies, size = tallies.union(_tallies(baskets, longer, least)), size + 1
+    rules = tallies.where(F.col("confidence") >= least_confidence)
     rules = materialize_table(rules.select("rule_tokens", (F.col("hits") / total).alias("support"), "confidence"))
 
     implied = _matches(rules.select(F.col("rule_tokens").alias("tokens")), rules)
@@ -120,6 +128,34 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
+def _tallies(baskets: DataFrame, candidates: DataFrame, least: int) -> DataFrame:
+    """The candidates in `least` unwanted baskets (`hits`), with their wanted ones (`misses`) and `confidence`."""
+    hits, seen = F.count_if("unwanted"), F.count("*")
+    tallies = _matches(baskets, candidates).groupBy("rule_tokens")
+    tallies = tallies.agg(hits.alias("hits"), (seen - hits).alias("misses"), (hits / seen).alias("confidence"))
+    return materialize_table(tallies.where(F.col("hits") >= least))
+
+
+def _extensions(unsure: DataFrame, size: int) -> DataFrame:
+    """From the tallies that are not confident, the `rule_tokens` of `size` + 1 tokens that could lead to a new rule.
+
+    Every token of a combination must rule out a wanted URL. Otherwise any extension is at least as confident
+    without that token, and so would only narrow another rule.
+    """
+    tokens = F.sort_array("rule_tokens")
+    all_but_one = F.explode(F.transform(tokens, lambda token: F.array_remove(tokens, token)))
+    wider = unsure.select(tokens.alias("part"), F.col("misses").alias("wider_misses"))
+    parts = unsure.where(F.size("rule_tokens") == size).withColumn("part", all_but_one).join(wider, "part")
+    useful = parts.where(F.col("misses") < F.col("wider_misses")).groupBy("rule_tokens").count()
+    useful = materialize_table(useful.where(F.col("count") == size))
+
+    heads = useful.select(F.slice(tokens, 2, size - 1).alias("shared"), F.col("rule_tokens").alias("head"))
+    tails = useful.select(F.slice(tokens, 1, size - 1).alias("shared"), F.col("rule_tokens").alias("tail"))
+    longer = heads.join(tails, "shared").select(F.array_union("head", "tail").alias("rule_tokens"))
+    parts = longer.withColumn("part", all_but_one).join(useful.select(tokens.alias("part")), "part", "left_semi")
+    return parts.groupBy("rule_tokens").count().where(F.col("count") == size + 1).drop("count")
+
+
 def _frequent_combinations(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
     """All `rule_tokens` that at least `least` baskets have, rarest first, and perhaps some more."""
     tokens = baskets.select("basket", F.explode("tokens").alias("token"))
