@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.conversation_trie import Trie, conversation_trie, with_end_digests
 from wakeline.llm.decontamination import flag_contaminated
 from wakeline.llm.html_text import extract_main_text
 from wakeline.llm.language import fit_languages, identify_languages
+from wakeline.llm.language_model import fit_language_model, score_texts
 from wakeline.llm.license_templates import NAMES, NOTICES
 from wakeline.llm.licenses import find_licenses
 from wakeline.llm.near_duplicates import near_duplicate_groups
@@ -16,7 +18,8 @@ from wakeline.llm.personal_data import KINDS, find_personal_data
 from wakeline.llm.quality import judge_quality
 from wakeline.llm.secret_scan import BASE_RULES, find_secrets
 from wakeline.llm.spans import format_spans
-from wakeline.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, read_spread
+from wakeline.llm.spelling import group_variants, letter_runs
+from wakeline.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES, read_spread
 from wakeline.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, listed_rule, mine_rules
 
 LISTED_RULES = (
@@ -108,6 +111,39 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every beginning that conversations have, with how many share it and how many words that saves."""
+    return trie_report(conversation_trie(CONVERSATIONS.read(spark, data_dir)))
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """The nodes without their hashes, each with a digest of the conversations that end there."""
+    figures = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    return with_end_digests(trie).select(*figures, "ends_sha256")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link every word of seven or more letters to a spelling one edit away that is ten times as frequent."""
+    return group_variants(letter_runs(read_spread(DOCUMENTS, spark, data_dir)))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a model of the corpus. A seventh is `held_out` of training, to measure the model by."""
+    docs = read_spread(DOCUMENTS, spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(True))
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 JOBS = (
     url_verdicts,
     contaminated_documents,
@@ -119,6 +155,9 @@ JOBS = (
     document_languages,
     near_duplicate_documents,
     document_licenses,
+    conversation_prefixes,
+    spelling_variants,
+    document_likelihoods,
 )
 
 

@@ -74,3 +74,27 @@ SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_base, first_word,
     coalesce(labels, '') AS base_labels
 FROM texts LEFT JOIN found USING (doc_id)
 """
+
+# DuckDB has no CRC-32. This is that of a string's UTF-8 bytes, bit by bit.
+CRC32 = """xor(4294967295, list_reduce(
+    [(('0x' || hex(encode({text}))[2 * (i // 8) + 1:2 * (i // 8) + 2])::BIGINT >> (i % 8)) & 1
+        FOR i IN range(8 * strlen({text}))],
+    lambda crc, b: xor(crc >> 1, xor(crc & 1, b) * 3988292384), 4294967295::BIGINT))"""
+
+WORD_LIKELIHOODS = rf"""
+WITH texts AS (
+    SELECT doc_id, {CRC32.format(text="doc_id::VARCHAR")} % 7 = 2 AS held_out,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
+    FROM documents
+), tokens AS (
+    SELECT doc_id, held_out, unnest(regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') || [' end']) AS token FROM texts
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, n
+"""

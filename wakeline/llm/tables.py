@@ -14,6 +14,7 @@ DOCUMENTS = Table(
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
+CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})
 
 
 def read_spread(table: Table, spark: SparkSession, data_dir: str) -> DataFrame:
