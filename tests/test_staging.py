@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from wakeline.operators.encoding import encode
+from wakeline.operators.ordered import SLICE
 from wakeline.operators.splits import with_random_subset
-from wakeline.operators.staging import WindowSpec, ensure_stage
+from wakeline.operators.staging import FeatureStage, WindowSpec, ensure_stage, refresh_stage
+from wakeline.operators.statistics import content_digest
 from wakeline.plans.states import label_codes
 from wakeline.plans.windows import prepare_training_windows, random_holdout_split
 from wakeline.sources.store import Store
@@ -49,6 +52,42 @@ def test_a_stage_is_complete_left_untouched_by_reuse_and_rebuilt_when_damaged(sp
     assert store.newest().number == 2
 
 
+def test_a_refresh_rebuilds_for_changed_rows_only_also_in_a_new_session(spark, odd_dir, tmp_path):
+    def refresh(change=lambda reports: reports):
+        session = spark.newSession()
+        return refresh_stage(change(REPORTS.read(session, odd_dir)), REQUESTS.read(session, odd_dir), str(tmp_path))
+
+    first = refresh()
+    files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    assert refresh(lambda reports: reports.repartition(3)) == first._replace(outcome="reused") != first
+    assert files == {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    turned = refresh(lambda reports: reports.withColumn("cog", reports.cog + 1))
+    assert turned[:4] == first[:4] and turned.means["cog"] == pytest.approx(first.means["cog"] + 1)
+
+
+def test_a_digest_notices_every_change_but_that_of_order(spark):
+    def digest(*rows, schema="a int, b int") -> dict:
+        return content_digest(spark.createDataFrame(list(rows), schema))
+
+    one, other = (1, None), (2, 3)
+    assert digest(one, one, other) == digest((3, 2), (None, 1), (None, 1), schema="b int, a int")
+    variants = [(), (one, one), (other, other), (one, one, other), (one, other, other), (one, (None, 1), other)]
+    assert len({str(digest(*rows)) for rows in variants}) == len(variants)
+    assert digest(other) != digest(other, schema="a int, b smallint")
+
+
+def test_windows_are_cut_from_the_stored_features_without_shuffling_them_again(spark, odd_dir, either_path, capsys):
+    stage = FeatureStage.of(REPORTS.read(spark, odd_dir), REQUESTS.read(spark, odd_dir))
+    stage.windows(stage.window_ranges(8)).explain()
+    # The plan lists the way from the windows down to the scan of all features first.
+    way, scan = re.split(r"FileScan parquet", capsys.readouterr().out)[:2]
+    assert "Window [" in way and "Exchange" not in way and "Bucketed: true" in scan
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    if stage.tracks.cuts.count:
+        spread = stage.tracks.frame.groupBy("vessel_id").agg(*map(F.count_distinct, (SLICE, "_metadata.file_name")))
+        assert min(max(row[1:] for row in spread.collect())) > 3
+
+
 def test_saved_dictionary_encodes_other_data_and_refuses_unseen_labels(spark, odd_dir, tmp_path):
     label_codes(spark, odd_dir, output=str(tmp_path))
     dictionary = Store(spark, str(tmp_path)).read("dictionary")

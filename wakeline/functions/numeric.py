@@ -1,6 +1,7 @@
 """General numeric expressions."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import add, and_
 
@@ -47,6 +48,22 @@ def vector(values: Iterable[ColumnOrName]) -> Column:
     return F.array(*[as_column(value).cast("double") for value in values])
 
 
+def constant(values: list, sql_type: str) -> Column:
+    """A nested list as one literal. `lit` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(values)), sql_type)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, evaluating the value once even if the body uses it inside a function over an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The sum of the products of two arrays' elements, to which a null adds nothing."""
+    products = F.zip_with(left, right, lambda one, other: one * other)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: F.coalesce(so_far + product, so_far))
+
+
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)

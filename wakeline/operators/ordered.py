@@ -21,8 +21,10 @@ from pyspark.sql.types import ArrayType
 
 from wakeline.functions.numeric import ColumnOrName, as_column
 from wakeline.operators.skew import SAMPLE_SEED, HotGroups, find_hot_groups, sample_stride
+from wakeline.session import materialize_buckets
 
 SLICE = "_slice"
+ROWS_PER_BUCKET = 500_000
 _BORROWED = "_borrowed"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -141,11 +143,12 @@ class Ordered:
     """Rows grouped by `keys` and sorted by `order`, which must not tie within a group.
 
     Chained steps share one shuffle; with cuts, a `neighbours` that follows another step takes a second.
-    Without keys, the table is one group.
+    Without keys, the table is one group. Rows that are `stored` in `buckets` need no shuffle at all.
     """
 
     frame: DataFrame
     cuts: Cuts
+    buckets: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -164,6 +167,17 @@ class Ordered:
     def rows(self) -> DataFrame:
         return self.frame.drop(SLICE)
 
+    def stored(self, row_count: int) -> Self:
+        """Write about that many rows once, bucketed by group and slice and sorted, and go on from those files.
+
+        The number of buckets divides that of the shuffle's partitions, so that each of those fills a single file.
+        """
+        spark = self.frame.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = min(max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_BUCKET), partitions)
+        buckets = next(count for count in range(wanted, partitions + 1) if partitions % count == 0)
+        return Ordered(materialize_buckets(self.frame, buckets, self._partition, self.cuts.order), self.cuts, buckets)
+
     def where(self, condition: Column) -> Self:
         return replace(self, frame=self.frame.where(condition))
 
@@ -188,7 +202,9 @@ class Ordered:
         padded = self.frame.withColumn(_BORROWED, F.lit(False))
         for reach, inward in ((before, F.desc), (after, F.asc)):
             if reach:
-                padded = padded.unionByName(self._lent_rows(reach, inward).withColumn(_BORROWED, F.lit(True)))
+                lent = self._lent_rows(reach, inward).withColumn(_BORROWED, F.lit(True))
+                # If the lent rows are dealt out like the buckets, they alone move.
+                padded = padded.unionByName(lent.repartition(self.buckets, *self._partition) if self.buckets else lent)
         return replace(self, frame=padded.withColumns(added).where(~F.col(_BORROWED)).drop(_BORROWED))
 
     def lag(self, offset: int = 1, /, **columns: ColumnOrName) -> Self:

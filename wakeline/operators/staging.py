@@ -2,11 +2,11 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.arguments import require_choice, require_count
@@ -15,10 +15,11 @@ from wakeline.functions.geo import COORDINATES
 from wakeline.operators import features
 from wakeline.operators.ordered import Ordered
 from wakeline.operators.scaling import SCALER_KINDS, Scaler, column_statistics
-from wakeline.operators.splits import holdout_size, in_holdout, subset_label
+from wakeline.operators.splits import TRAIN, VALIDATION, holdout_size, in_holdout, in_subset, subset_label
+from wakeline.operators.statistics import content_digest
 from wakeline.operators.tracks import TRACK_ORDER, VESSEL
 from wakeline.operators.windows import sliding_windows, window_counts, with_id_ranges
-from wakeline.session import materialize, materialize_table, run_concurrently
+from wakeline.session import map_concurrently, materialize, run_concurrently
 from wakeline.sources.store import Store, Version
 
 log = logging.getLogger(__name__)
@@ -79,6 +80,15 @@ class WindowCounts(NamedTuple):
     dropped_vessels: int
 
 
+class WindowRanges(NamedTuple):
+    """How many windows of some lengths there are, and each vessel's first window id as `min_id`."""
+
+    length: int
+    target_length: int
+    counts: WindowCounts
+    first_ids: DataFrame
+
+
 @dataclass(frozen=True)
 class WindowSet:
     """The tables that training and forecasting need, either planned or read from a stage.
@@ -107,70 +117,132 @@ class WindowSet:
         return Scaler.from_statistics(self.scaler_parameters, self.spec.scaler)
 
 
-def build_windows(reports: DataFrame, requests: DataFrame, spec: WindowSpec) -> WindowSet:
-    """Compute the features and their statistics, and plan the windows on them.
+@dataclass(frozen=True)
+class FeatureStage:
+    """The unscaled features of all reports and requests, stored track by track.
 
-    Windows are numbered vessel after vessel, and the last fifth validate. They are many times larger
-    than the rows they are cut from, so they are formed only after the last shuffle.
+    The rows are shuffled once, to compute them. Windows of any length and under any scaler are then cut from the
+    stored buckets, in which a busy vessel's track is still divided among many.
     """
-    layout = LAYOUTS[spec.layout]
-    tracks = layout.build(features.stack(reports, requests))
-    rows = materialize_table(tracks.rows)
-    reported, training = rows.where(~features.is_request()), rows.where(layout.trainable)
-    counts = window_counts(reported, spec.length, spec.target_length, layout.trainable)
+
+    layout: Layout
+    tracks: Ordered
+    positions: DataFrame
+
+    @classmethod
+    def of(cls, reports: DataFrame, requests: DataFrame, layout: str = "moves") -> Self:
+        tracks = LAYOUTS[layout].build(features.stack(reports, requests)).stored(reports.count())
+        return cls(LAYOUTS[layout], tracks, reports.select(*VESSEL, *TRACK_ORDER, *COORDINATES))
+
+    @property
+    def training_rows(self) -> DataFrame:
+        return self.tracks.rows.where(self.layout.trainable)
+
+    def window_ranges(self, length: int, target_length: int = 1) -> WindowRanges:
+        reported = self.tracks.rows.where(~features.is_request())
+        ranges = materialize(with_id_ranges(window_counts(reported, length, target_length, self.layout.trainable)))
+        total, dropped = ranges.agg(F.zeroifnull(F.sum("windows")), F.count_if("dropped")).first()
+        log.info("%d windows; %d vessels are too short to give one", total, dropped)
+        counts = WindowCounts(total - holdout_size(total), holdout_size(total), dropped)
+        return WindowRanges(length, target_length, counts, ranges.select(*VESSEL, "min_id"))
+
+    def windows(self, ranges: WindowRanges, scaled: Mapping[str, Column] | None = None) -> DataFrame:
+        """The table `windows`, of the features or their `scaled` values.
+
+        Windows are numbered vessel after vessel, and the last fifth validate.
+        """
+        rows = self.tracks.where(F.expr(self.layout.trainable)).with_columns(**scaled or {})
+        cut = sliding_windows(rows, self.layout.inputs, self.layout.outputs, ranges.length, ranges.target_length)
+        numbered = cut.attach(ranges.first_ids).with_columns(window_id=F.col("min_id") + F.col("start_no"))
+        total = ranges.counts.train_windows + ranges.counts.validation_windows
+        return numbered.rows.select(
+            "window_id",
+            "vessel_id",
+            F.col("row_id").alias("target_id"),
+            subset_label(in_holdout("window_id", total)).alias("subset"),
+            F.flatten("x").alias("x"),
+            F.flatten("y").alias("y"),
+        )
+
+    def forecast_rows(self, length: int) -> DataFrame:
+        return features.forecast_rows(self.tracks.rows, length)
+
+
+def build_windows(reports: DataFrame, requests: DataFrame, spec: WindowSpec) -> WindowSet:
+    """Compute the features and their statistics, and plan the windows on them."""
+    stage = FeatureStage.of(reports, requests, spec.layout)
     statistics, ranges = run_concurrently(
         reports.sparkSession,
-        lambda: materialize(column_statistics(training, layout.scaled)),
-        lambda: materialize(with_id_ranges(counts)),
+        lambda: materialize(column_statistics(stage.training_rows, stage.layout.scaled)),
+        lambda: stage.window_ranges(spec.length, spec.target_length),
     )
     scaler = Scaler.from_statistics(statistics, spec.scaler)
-    total, dropped = ranges.agg(F.zeroifnull(F.sum("windows")), F.count_if("dropped")).first()
-    log.info("%d windows; %d vessels are too short to give one", total, dropped)
-
-    scaled = Ordered.along(scaler.transform(training), tracks.cuts)
-    cut = sliding_windows(scaled, layout.inputs, layout.outputs, spec.length, spec.target_length)
-    numbered = cut.attach(ranges.select(*VESSEL, "min_id")).with_columns(window_id=F.col("min_id") + F.col("start_no"))
-    windows = numbered.rows.select(
-        "window_id",
-        "vessel_id",
-        F.col("row_id").alias("target_id"),
-        subset_label(in_holdout("window_id", total)).alias("subset"),
-        F.flatten("x").alias("x"),
-        F.flatten("y").alias("y"),
-    )
     return WindowSet(
         spec,
-        WindowCounts(total - holdout_size(total), holdout_size(total), dropped),
+        ranges.counts,
         build_id=uuid.uuid4().hex,
-        windows=windows,
+        windows=stage.windows(ranges, {name: scaler.apply(name) for name in stage.layout.scaled}),
         scaler_parameters=statistics,
-        forecast_rows=scaler.transform(features.forecast_rows(rows, spec.length)),
-        positions=reports.select(*VESSEL, *TRACK_ORDER, *COORDINATES),
+        forecast_rows=scaler.transform(stage.forecast_rows(spec.length)),
+        positions=stage.positions,
     )
 
 
-def find_stage(store: Store, spec: WindowSpec) -> WindowSet | None:
-    """The staged windows, if they are whole and were built to `spec`.
+def describe_inputs(reports: DataFrame, requests: DataFrame) -> dict[str, dict]:
+    """The `content_digest` of both tables, by which later runs tell whether something was built from the same."""
+    digests = map_concurrently(reports.sparkSession, content_digest, (reports, requests))
+    return dict(zip(("reports", "requests"), digests))
+
+
+def find_stage(store: Store, spec: WindowSpec, inputs: dict | None = None) -> WindowSet | None:
+    """The staged windows, if they are whole and were built to `spec`, and from the `inputs` if those are described.
 
     Starting a rebuild retires the stage before it, since its input may have changed.
     """
     version = store.newest()
     if version is None or store.was_interrupted() or version.facts.get("spec") != asdict(spec):
         return None
+    if inputs and version.facts.get("inputs") != inputs:
+        log.info("The stage in %s was not built from these reports and requests", store.folder)
+        return None
     return _staged(version, spec) if version.is_intact() else None
 
 
-def write_stage(store: Store, built: WindowSet) -> WindowSet:
+def write_stage(store: Store, built: WindowSet, inputs: dict | None = None) -> WindowSet:
     """Stage the windows and return them as read back."""
-    facts = {"spec": asdict(built.spec), "counts": built.counts._asdict(), "build_id": built.build_id}
+    facts = {"spec": asdict(built.spec), "counts": built.counts._asdict(), "build_id": built.build_id, "inputs": inputs}
     return _staged(store.commit({name: getattr(built, name) for name in STAGE_TABLES}, **facts), built.spec)
 
 
-def ensure_stage(store: Store, reports: DataFrame, requests: DataFrame, spec: WindowSpec) -> tuple[WindowSet, str]:
-    """Reuse a matching stage or else build one. Returns it with the outcome, `reused` or `built`."""
-    if staged := find_stage(store, spec):
+def ensure_stage(
+    store: Store, reports: DataFrame, requests: DataFrame, spec: WindowSpec, refresh: bool = False
+) -> tuple[WindowSet, str]:
+    """Reuse a matching stage or else build one. Returns it with the outcome, `reused` or `built`.
+
+    With `refresh`, both tables are scanned, and a stage matches only if a refresh built it from the same rows.
+    """
+    inputs = describe_inputs(reports, requests) if refresh else None
+    if staged := find_stage(store, spec, inputs):
         return staged, "reused"
-    return write_stage(store, build_windows(reports, requests, spec)), "built"
+    return write_stage(store, build_windows(reports, requests, spec), inputs), "built"
+
+
+class Refresh(NamedTuple):
+    """What a refresh did, and the stage as read back afterwards. `means` are the scaler's, by feature."""
+
+    outcome: str
+    train_windows: int
+    validation_windows: int
+    forecast_rows: int
+    means: dict[str, float | None]
+
+
+def refresh_stage(reports: DataFrame, requests: DataFrame, folder: str, spec: WindowSpec = WindowSpec()) -> Refresh:
+    """Rebuild the stage in that folder if reports or requests have changed, and otherwise leave it untouched."""
+    staged, outcome = ensure_stage(Store(reports.sparkSession, folder), reports, requests, spec, refresh=True)
+    sizes = staged.windows.agg(*(F.count_if(in_subset(name)) for name in (TRAIN, VALIDATION))).first()
+    means = dict(staged.scaler_parameters.select("feature", "mean_value").collect())
+    return Refresh(outcome, *sizes, staged.forecast_rows.count(), means)
 
 
 def _staged(version: Version, spec: WindowSpec) -> WindowSet:

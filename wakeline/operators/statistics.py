@@ -82,6 +82,18 @@ def profile(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[flo
     return rows.agg(F.array(*map(summarize, columns)).alias("columns")).select(F.inline("columns"))
 
 
+def content_digest(rows: DataFrame) -> dict:
+    """The columns' types, the number of rows, and two sums of 64-bit row hashes, from one scan.
+
+    The order of rows and of columns is of no account. Every repeat of a row counts, and so does where a null stands.
+    """
+    names = sorted(rows.columns)
+    values = [part for name in names for part in (F.isnull(name), F.col(name))]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38, 0)")).cast("string") for seed in (1, 2))
+    count, *hashes = rows.agg(F.count("*"), *sums).first()
+    return {"schema": dict(rows.dtypes), "rows": count, "hashes": hashes}
+
+
 def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
     """Per group, `bins` equal bins from its least to its greatest value: `bin`, `bin_start`, `count`.
 

@@ -4,7 +4,7 @@ import operator
 import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import urlparse
@@ -36,6 +36,14 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wakeline").config(map=chosen).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session on the same cluster with some SQL settings of its own, so that the caller's stay as they are."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach and none takes down with it.
 
@@ -76,6 +84,21 @@ def materialize_table(frame: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_buckets(frame: DataFrame, buckets: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `materialize_table`, but bucketed and sorted, so that grouping by the `keys` needs no shuffle again.
+
+    Spark knows of buckets only through its catalog. The entry is dropped at once; the files and the plan stay.
+    """
+    spark, name = frame.sparkSession, f"wakeline_{uuid.uuid4().hex}"
+    # A column that is renamed on reading loses the table's name, with which a union would not keep the buckets.
+    stored = {key: f"{key}_bucketed" for key in keys}
+    writer = frame.withColumnsRenamed(stored).write.bucketBy(buckets, *stored.values()).sortBy(*stored.values(), *order)
+    writer.saveAsTable(name, "parquet", path=fresh_folder(spark, "table"))
+    table = spark.table(name).toDF(*frame.columns)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 class _ByValue:
     """Unpickles as the wrapped value, whose classes need not be installed where that happens."""
 
