@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from tests.odd_fleet import TRACK_LENGTHS
-from tests.support import assert_same_rows, read_rows, rows_of, write_table
+from tests.support import assert_same_rows, read_rows, rows_of, session_settings, write_table
 from wakeline.plans.audit import vessel_daily_distance
 from wakeline.plans.maps import export_trajectory_lines, export_trajectory_points
 from wakeline.plans.states import forest_training_rows, state_as_of_horizons
@@ -49,6 +49,16 @@ def test_a_job_gives_the_same_result_from_csv_exports(spark, odd_dir, tmp_path):
     assert_same_rows(submit_last_position_forecast(spark, str(tmp_path)), expected)
 
 
+def test_reports_in_a_csv_folder_are_numbered_by_file_name_and_line(spark, tmp_path):
+    # Made-up lines, whose course is the id that they should get. The larger file is read first, and in several splits.
+    header = "time|cog|sog|rot|heading|navstat|etaRaw|latitude|longitude|vesselId|portId\n"
+    for name, numbers in (("a.csv", range(10)), ("b.csv", range(10, 300))):
+        (tmp_path / name).write_text(header + "".join(f"2024-01-01 00:00:00|{n}||||||||v|\n" for n in numbers))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        reports = tables.REPORTS.read_csv(spark, str(tmp_path))
+    assert sorted(reports.select("report_id", "cog").collect()) == [(number, number) for number in range(300)]
+
+
 def test_csv_export_without_a_column_is_refused(spark, tmp_path):
     (tmp_path / "ais_test.csv").write_text("ID,time,scaling_factor\n")
     with pytest.raises(ValueError, match="vesselId"):

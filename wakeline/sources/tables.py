@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.numeric import finite
+from wakeline.operators.splits import with_row_number
 from wakeline.session import materialize
 from wakeline.sources import files
 
@@ -59,9 +60,16 @@ class Table:
     def read_csv(self, spark: SparkSession, path: str) -> DataFrame:
         """The table from a CSV export, whose columns are found by header; others are ignored.
 
-        Exports without an id get one that rises in file order, fixed by a checkpoint.
+        Exports without an id are numbered from 0 without gaps, by file name and then line by line.
         """
         text = spark.read.csv(path, header=True, sep=self.csv_separator)
+        if self.row_number_column and self.row_number_column not in map(str.lower, text.columns):
+            place = {
+                "_file": F.col("_metadata.file_path"),
+                "_block": F.col("_metadata.file_block_start"),
+                "_line": F.monotonically_increasing_id(),
+            }
+            text = with_row_number(materialize(text.withColumns(place)), list(place), self.row_number_column)
         typed = self.nulled(text.select(*[self._csv_column(name, text.columns) for name in self.columns]))
         return materialize(typed) if self.row_number_column else typed
 
@@ -82,8 +90,6 @@ class Table:
         for title in (name, CSV_HEADERS.get(name, name)):
             if title.lower() in present:
                 return F.col(title).cast(self.columns[name]).alias(name)
-        if name == self.row_number_column:
-            return F.monotonically_increasing_id().alias(name)
         raise ValueError(f"The CSV export of {self.name} lacks the column {CSV_HEADERS.get(name, name)}")
 
 
