@@ -66,6 +66,7 @@ SPECIFICATIONS = {
     maps.export_trajectory_points: maps_sql.TRAJECTORY_POINTS,
     maps.busiest_vessel_track: maps_sql.BUSIEST_TRACK,
     maps.rebuild_tracks_from_moves: maps_sql.REBUILT_TRACKS,
+    maps.fill_track_gaps: maps_sql.FILLED_TRACKS,
     submissions.submit_last_position_forecast: submissions_sql.LAST_POSITION_FORECAST,
     submissions.align_submissions: submissions_sql.ALIGNED_SUBMISSIONS,
     submissions.submission_null_gate: submissions_sql.NULL_COUNTS,

@@ -27,6 +27,11 @@ def exact_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double") / 3600
 
 
+def microseconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """`end - start`, exactly."""
+    return ((as_column(end) - as_column(start)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def calendar_date(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 

@@ -1,12 +1,14 @@
 """Tracks in the form that a map of vessel movements draws."""
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import COORDINATES, on_globe
 from wakeline.operators import trajectories
+from wakeline.operators.interpolation import interpolate_gaps
 from wakeline.operators.ordered import earliest, total
 from wakeline.operators.splits import with_row_number
 from wakeline.operators.tracks import TRACK_ORDER, track_lengths, tracks
@@ -82,3 +84,12 @@ def rebuild_tracks_from_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("first_lat") + F.col("north")).alias("lat_rebuilt"),
         (F.col("first_lon") + F.col("east")).alias("long_rebuilt"),
     )
+
+
+@job
+def fill_track_gaps(
+    spark: SparkSession, data_dir: str, *, step_hours: float = 1, longest_gap_hours: float = 480
+) -> DataFrame:
+    """Fill the silences in each track with interpolated positions at a fixed step, and mark those as `added`."""
+    step, longest_gap = timedelta(hours=step_hours), timedelta(hours=longest_gap_hours)
+    return interpolate_gaps(REPORTS.read(spark, data_dir, on_globe()), step, longest_gap)

@@ -43,3 +43,21 @@ SELECT report_id, vessel_id, lat_move, jump + 360 * crossing AS long_move, cross
     latitude AS lat_rebuilt, longitude + 360 * crossings AS long_rebuilt
 FROM crossed
 """
+
+FILLED_TRACKS = f"""
+WITH fixes AS (
+    SELECT * FROM {POSITIONED_REPORTS} QUALIFY report_id = max(report_id) OVER (PARTITION BY vessel_id, report_time)
+), legs AS (
+    SELECT *, epoch_us(lead(report_time) OVER track) - epoch_us(report_time) AS gap,
+        lead(latitude) OVER track - latitude AS north,
+        (lead(longitude) OVER track - longitude + 540) % 360 - 180 AS east
+    FROM fixes WINDOW track AS ({TRACK})
+), steps AS (
+    SELECT *, unnest(range(3600000000, gap, 3600000000)) AS elapsed FROM legs WHERE gap <= 480 * 3600000000
+)
+SELECT vessel_id, report_time AS point_time, report_id AS source_id, false AS added, latitude, longitude FROM fixes
+UNION ALL
+SELECT vessel_id, report_time + to_microseconds(elapsed), report_id, true, latitude + north * elapsed / gap,
+    (longitude + east * elapsed / gap + 540) % 360 - 180
+FROM steps
+"""
