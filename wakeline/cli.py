@@ -24,7 +24,7 @@ def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.Argumen
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                is_text = parameter.annotation in (str, str | None)
+                is_text = parameter.annotation == str | None or isinstance(parameter.default, str)
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
                     type=str if is_text else json.loads,

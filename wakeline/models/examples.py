@@ -1,6 +1,6 @@
 """Windows as training examples, and passes over them that return only sums."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.arrow import to_matrix
+from wakeline.models.losses import Loss
 from wakeline.operators.splits import VALIDATION, in_subset
 
 # Recodes a batch of flat inputs and targets, keeping their shapes.
@@ -75,17 +76,25 @@ def sum_over_tasks(
     return {int(key): values[keys == key] for key in np.unique(keys)}
 
 
-def squared_errors(examples: Examples, model: WindowModel) -> np.ndarray:
-    """The mean squared error per target: a row for the training windows, and one for the validation windows."""
-    read, width = examples.reader(), len(examples.targets)
+def mean_losses(
+    examples: Examples, model: WindowModel, losses: Sequence[Loss], outputs: Sequence[int] | None = None
+) -> np.ndarray:
+    """The mean by subset (training, then validation), loss and output; NaN for a subset without windows.
+
+    The model predicts the targets at the positions `outputs`, or else all.
+    """
+    read, outputs = examples.reader(), list(range(len(examples.targets)) if outputs is None else outputs)
+    width = 1 + len(losses) * len(outputs)
 
     def task(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        totals = np.zeros((2, 1 + width))
+        totals = np.zeros((2, width))
         for batch in batches:
             x, y = read(batch)
-            np.add.at(totals, batch["held_out"].to_numpy(), np.insert((model.predict(x) - y) ** 2, 0, 1, axis=1))
+            errors = model.predict(x) - y[:, outputs]
+            terms = np.column_stack([np.ones(len(x)), *(loss.value(errors) for loss in losses)])
+            np.add.at(totals, batch["held_out"].to_numpy(), terms)
         return {0: totals}
 
     rows = examples.windows.select(in_subset(VALIDATION).cast("int").alias("held_out"), "x", "y")
-    totals = sum_over_tasks(rows, task)[0].reshape(2, -1)
-    return totals[:, 1:] / totals[:, :1]
+    counts, sums = np.split(sum_over_tasks(rows, task).get(0, np.zeros(2 * width)).reshape(2, width), [1], axis=1)
+    return (sums / np.where(counts, counts, np.nan)).reshape(2, len(losses), -1)

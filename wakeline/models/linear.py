@@ -30,6 +30,12 @@ class LinearModel:
         return self.weights[0] + x @ self.weights[1:]
 
 
+def solve(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """A solution of normal equations, also of singular ones. Inputs of very unlike sizes are evened out first."""
+    sizes = np.sqrt(np.where(np.diag(products) > 0, np.diag(products), 1.0))
+    return (np.linalg.lstsq(products / np.outer(sizes, sizes), (targets.T / sizes).T)[0].T / sizes).T
+
+
 @dataclass(frozen=True)
 class Moments:
     """The sums of products of the values (1, x, y) over a set of windows."""
@@ -52,7 +58,7 @@ class Moments:
         xx, xy, _ = self._means
         used = np.r_[0, np.arange(1, self.inputs + 1)[-(last_inputs or self.inputs) :]]
         weights = np.zeros_like(xy)
-        weights[used] = np.linalg.lstsq(xx[np.ix_(used, used)] + penalty * np.diag(used > 0), xy[used])[0]
+        weights[used] = solve(xx[np.ix_(used, used)] + penalty * np.diag(used > 0), xy[used])
         return LinearModel(weights)
 
     def mse(self, model: LinearModel) -> np.ndarray:
