@@ -11,7 +11,8 @@ import pytest
 from tests.support import assert_same_rows, read_rows, rows_of, session_settings, sql_rows, write_table
 from wakeline.functions.ais import MEASUREMENTS
 from wakeline.operators.features import INPUTS, SIGNALS, forecast_rows
-from wakeline.operators.rollout import Recursion, roll_forward
+from wakeline.operators.recursions import Recursion
+from wakeline.operators.rollout import roll_forward
 from wakeline.operators.skew import SMALL_GROUP_ROWS_SETTING
 from wakeline.plans import replay
 from wakeline.plans.features import track_features

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from wakeline.functions.ais import MEASUREMENTS
 from wakeline.functions.arrow import map_matrix
 from wakeline.functions.geo import COORDINATES
-from wakeline.models.weight_tables import load_table_model
+from wakeline.models.weight_tables import TableModel, load_table_model
 from wakeline.operators import features, loading
 from wakeline.operators.deliveries import REPORT_KEY
 from wakeline.operators.features import ABSOLUTE_INPUTS, INPUTS, SIGNALS
 from wakeline.operators.publishing import publish, with_fallbacks, wrapped
-from wakeline.operators.rollout import Recursion, follow_moves, roll_forward
+from wakeline.operators.recursions import AffineRecursion, Recursion
+from wakeline.operators.rollout import AnyRecursion, follow_moves, roll_forward
 from wakeline.operators.scoring import PREDICTED
 from wakeline.operators.skew import MeasuredTable, lookup
 from wakeline.operators.tracks import VESSEL, last_positions
@@ -30,6 +31,11 @@ def _named_outputs(names: tuple[str, ...]) -> dict[str, Column]:
     return {name: F.col("outputs")[position] for position, name in enumerate(names)}
 
 
+def _recursion(inputs: tuple[str, ...], length: int, fed_back: tuple[str, ...], *models: TableModel) -> AnyRecursion:
+    recursion = Recursion(inputs, length, fed_back, *models)
+    return AffineRecursion.of(recursion) if all(model.is_affine for model in models) else recursion
+
+
 @job
 def replay_absolute_model(spark: SparkSession, data_dir: str, *, model: str = "absolute", length: int = 8) -> DataFrame:
     """Forecast each request's raw state from its vessel's last fully measured reports and earlier forecasts."""
@@ -37,7 +43,7 @@ def replay_absolute_model(spark: SparkSession, data_dir: str, *, model: str = "a
     stacked = features.stack(REPORTS.read(spark, data_dir).dropna(subset=MEASUREMENTS), REQUESTS.read(spark, data_dir))
     listed = materialize(features.forecast_rows(stacked, length))
     rows = features.absolute_features(listed, order=("origin", *features.ROW_ORDER)).rows
-    recursion = Recursion(ABSOLUTE_INPUTS, length, MEASUREMENTS, predict, affine=predict.is_affine)
+    recursion = _recursion(ABSOLUTE_INPUTS, length, MEASUREMENTS, predict)
     steps = roll_forward(rows, recursion).withColumns(_named_outputs(MEASUREMENTS)).drop("outputs")
     return steps.withColumnsRenamed({name: f"{name}_predicted" for name in COORDINATES})
 
@@ -46,12 +52,12 @@ def _reports_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return REPORTS.read(spark, data_dir), REQUESTS.read(spark, data_dir)
 
 
-def _delta_recursion(weights: DataFrame, model: str, length: int) -> Recursion:
+def _delta_recursion(weights: DataFrame, model: str, length: int) -> AnyRecursion:
     predict = load_table_model(weights, model, INPUTS, length, (*SIGNALS, *MOVES))
-    return Recursion(INPUTS, length, SIGNALS, predict, affine=predict.is_affine)
+    return _recursion(INPUTS, length, SIGNALS, predict)
 
 
-def _replay_moves(reports: DataFrame, requests: DataFrame, recursion: Recursion) -> DataFrame:
+def _replay_moves(reports: DataFrame, requests: DataFrame, recursion: AnyRecursion) -> DataFrame:
     """Run a recursion that gives signals and moves, and follow the moves from each last position."""
     fleet = features.stack(reports, requests)
     wanted = MeasuredTable.of(features.requested_vessels(requests))
@@ -146,7 +152,7 @@ def replay_imputer_model(
     weights = MODEL_WEIGHTS.read(spark, data_dir)
     impute = load_table_model(weights, imputer, INPUTS, length, SIGNALS)
     move = load_table_model(weights, mover, INPUTS, length, MOVES)
-    recursion = Recursion(INPUTS, length, SIGNALS, impute, move, affine=impute.is_affine and move.is_affine)
+    recursion = _recursion(INPUTS, length, SIGNALS, impute, move)
     return _replay_moves(*_reports_and_requests(spark, data_dir), recursion).select(*STEP, "sog", *MOVES, *PREDICTED)
 
 
