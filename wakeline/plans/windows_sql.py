@@ -31,6 +31,9 @@ SELECT * REPLACE ({each(_STANDARDIZED, "time_diff, " + OUTPUTS)}) FROM ({TRACK_F
 """
 TRAINING_WINDOWS = _windows(_STANDARDIZED_ROWS, INPUTS, OUTPUTS, 8)
 
+_COMPLETE_ROWS = f"SELECT * FROM ({TRACK_FEATURES}) WHERE complete"
+UNSCALED_SHORT_WINDOWS = _windows(_COMPLETE_ROWS, INPUTS, OUTPUTS, 3)
+
 _ABSOLUTE_ROWS = f"""
 SELECT * REPLACE ({each(_MIN_MAX_SCALED, "time_diff, " + MEASUREMENTS)})
 FROM (
