@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, with_clashing_columns
 from tests.support import read_rows
-from wakeline.llm.html_text import extract_main_text, main_text
+from wakeline.llm.html_text import PUNCTUATION, STOP_WORDS, extract_main_text, main_text
 from wakeline.llm.queries import page_texts
 from wakeline.llm.tables import PAGES
 
@@ -58,11 +58,68 @@ def test_marked_boilerplate_goes_and_all_of_the_article_stays(article):
     assert main_text(page).split("\n") == ["A title", "Hi.", KEYWORDS, f"{FIRST} More follows.", SECOND, "Bye."]
 
 
-def test_the_headline_marks_the_article_unless_little_stands_with_it():
-    assert main_text(f"<main><div><h1>Title</h1><p>{KEYWORDS * 3}</div><div><p>{OTHER}") == f"Title\n{KEYWORDS * 3}"
+def test_a_headline_vouches_for_its_element_without_ruling_out_the_others():
+    kept = main_text(f"<div><h1>Title</h1><p>{KEYWORDS * 3}</div><div><p>{OTHER}</div><div>{KEYWORDS}</div>")
+    assert kept == f"Title\n{KEYWORDS * 3}\n{OTHER}"
     assert main_text(f"<div><h1>Title</h1></div><div><p>{FIRST}</div>") == f"Title\n{FIRST}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><section><h1>Title</h1><p>{}</section><section><p>{}</section><section><p>{}</section></main>",
+        '<article class="post tag-social"><h2>Title</h2><p>{}<p>{}<p>{}</article>',
+        '<article class="comments-open"><h2>Title</h2><p>{}<p>{}<p>{}</article>',
+        '<h1>Title</h1><div class="has-sidebar"><p>{}<p>{}<p>{}<div class="sidebar">Top ten</div></div>',
+        '<article><h1>Title</h1><p>{}<p>{}<section id="related-work"><p>{}</section></article>',
+        "<article><header><h1>Title</h1><p>{}</header><p>{}<p>{}</article>",
+        "<div><h1>Title</h1><p>{0}<p>{1}<p>{2}</div><div><h3>3 comments</h3><p>{0}<div><p>{1}</div></div>",
+        "<main><h1>Title</h1><p>{0}<p>{1}<div><h3>Comments (1)</h3><h4>Al</h4><p>{0}</div><p>{2}</main>",
+    ],
+)
+def test_all_prose_of_the_article_stays_whatever_its_names_and_comments_go(page):
+    assert main_text(LINKS + page.format(FIRST, SECOND, OTHER) + LINKS).split("\n") == ["Title", FIRST, SECOND, OTHER]
+
+
+def plain_two_passes(sections: list[list[str]]) -> list[str]:
+    """The block rules alone, for sections of blocks that still have their inline markup."""
+    blocks = []
+    for section, marked_up in ((number, block) for number, own in enumerate(sections) for block in own):
+        if words := html.unescape(re.sub("<[^>]*>", "", marked_up)).split():
+            text, stops = " ".join(words), sum(word.lower().strip(PUNCTUATION) in STOP_WORDS for word in words)
+            label = "good" if stops >= 0.2 * len(words) - 1e-9 and len(text) >= 200 else "nearly good"
+            label = "short" if len(text) < 70 else "bad" if stops < 0.1 * len(words) - 1e-9 else label
+            label = "bad" if "<a " in marked_up or "©" in text else label
+            blocks.append({"text": text, "label": label, "section": section, "heading": "</h2>" in marked_up})
+    ambiguous = [block for block in blocks if block["label"] not in ("good", "bad")]
+    if ambiguous and all(block["label"] != "good" for block in blocks):
+        max(ambiguous, key=lambda block: len(block["text"]))["label"] = "good"
+
+    def is_good(place: int) -> bool:
+        block, edge = blocks[place], {"label": "bad"}
+        sides = (blocks[place::-1], blocks[place:])
+        above, below = (next((other for other in side if other["label"] in ("good", "bad")), edge) for side in sides)
+        good = [other for other in (above, below) if other["label"] == "good"]
+        if len(good) != 1:
+            return bool(good)
+        is_heading_above = block["heading"] and good[0] is below
+        return block["label"] == "nearly good" or good[0]["section"] == block["section"] or is_heading_above
+
+    return [block["text"] for place, block in enumerate(blocks) if is_good(place)]
+
+
+def test_without_landmarks_and_names_the_two_passes_find_most_of_the_supplied_articles(medium_dir):
+    found, wanted = set(), set()
+    for page in (row["html"] for row in read_rows(medium_dir, PAGES)):
+        body = re.sub(r"<(/?)(nav|div|article|footer)\b[^>]*>", r"<\1div>", page.partition("<body>")[2])
+        body = re.sub("<(/?)h1>", r"<\1h2>", body)
+        sections = [re.split("<p>|<li>", section) for section in body.split("<div>")]
+        assert main_text(body) == "\n".join(plain_two_passes(sections))
+        found.update(main_text(body).split("\n"))
+        wanted.update(main_text(page).split("\n"))
+    assert len(found & wanted) > max(0.9 * len(wanted), 0.99 * len(found))
+
+
 def test_a_form_around_the_whole_page_is_no_boilerplate():
     assert main_text(f"<form>{LINKS}<h1>Title</h1><p>{FIRST}</form>") == f"Title\n{FIRST}"
 

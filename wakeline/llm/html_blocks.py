@@ -26,6 +26,11 @@ BOILERPLATE_WORDS = frozenset(
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Words that say where or in what shape something stands, but not what it is.
+LAYOUT_WORDS = ARTICLE_WORDS | set(
+    """area bar block body bottom box buttons container form inner item left links list page panel posts primary reader
+    right section site slot text thread top unit user wrap wrapper""".split()
+)
 # An element of these kinds ends where another of the kinds beside it begins.
 ENDED_BY_SIBLINGS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "a": {"a"}} | {
     tag: set(pair) for pair in (("dd", "dt"), ("td", "th")) for tag in pair
@@ -35,38 +40,46 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(slots=True)
-class Block:
-    text: str
-    link_density: float
-    heading: str | None
-    container: int
-
-
 class Claim(IntEnum):
     """The ways in which an element may claim to be the article, from the least clear."""
 
     NONE = 0
-    NAME = 1
-    MAIN = 2
-    HEADLINE = 3
+    HEADLINE = 1
+    NAME = 2
+    MAIN = 3
     ARTICLE = 4
 
 
-@dataclass(slots=True)
+class Mark(IntEnum):
+    """How clearly an element is marked as boilerplate: by a word in a name like `related-work`, or as a whole."""
+
+    NONE = 0
+    HINT = 1
+    PLAIN = 2
+
+
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element and the range of blocks in it."""
+    """An element and the range of blocks in it. One that cannot hold paragraphs has a `container` that can."""
 
     tag: str
     first: int
-    container: int
+    container: "Element | None" = None
     heading: str | None = None
     invisible: bool = False
-    boilerplate: bool = False
+    mark: Mark = Mark.NONE
     claim: Claim = Claim.NONE
     end: int = 0
 
 
+@dataclass(slots=True)
+class Block:
+    text: str
+    link_density: float
+    heading: str | None
+    container: Element
+
+
 def segment(html: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks in page order, and the elements that are marked as boilerplate or as the article."""
     segmenter = _Segmenter()
@@ -82,8 +95,8 @@ class _Segmenter(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.marked: list[Element] = []
-        self._open, self._open_tags = [Element("", 0, 0)], Counter()
-        self._parts, self._linked, self._containers, self._after_break = [], 0, 0, False
+        self._open, self._open_tags = [Element("", 0)], Counter()
+        self._parts, self._linked, self._after_break = [], 0, False
 
     def handle_starttag(self, tag, attrs):
         is_block = tag in BLOCK_TAGS
@@ -122,27 +135,28 @@ class _Segmenter(HTMLParser):
         self._end_block()
         while len(self._open) > 1:
             self._end_element()
+        self._open[0].end = len(self.blocks)
 
     def _begin_element(self, tag: str, attributes: dict, is_block: bool) -> None:
         parent = self._open[-1]
-        element = Element(tag, len(self.blocks), parent.container, tag if tag in HEADING_TAGS else parent.heading)
+        element = Element(tag, len(self.blocks), heading=tag if tag in HEADING_TAGS else parent.heading)
         is_hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
         element.invisible = parent.invisible or tag in INVISIBLE_TAGS or is_hidden
-        if is_block and tag not in PARAGRAPH_TAGS:
-            element.container = self._containers = self._containers + 1
+        if not is_block or tag in PARAGRAPH_TAGS:
+            element.container = parent.container or parent
         if is_block and tag not in ("html", "body"):
             _read_marks(element, attributes)
-        if tag == "h1" and parent.tag in ("div", "main", "section", "td") and not parent.boilerplate:
+        if tag == "h1" and parent.tag in ("div", "main", "section", "td") and parent.mark < Mark.PLAIN:
             parent.claim = max(parent.claim, Claim.HEADLINE)
         self._open.append(element)
         self._open_tags[tag] += 1
 
     def _end_element(self) -> str:
         element = self._open[-1]
-        if element.boilerplate or element.claim:
+        if element.mark or element.claim:
             self._end_block()
-            element.end = len(self.blocks)
             self.marked.append(element)
+        element.end = len(self.blocks)
         self._open_tags[self._open.pop().tag] -= 1
         return element.tag
 
@@ -150,15 +164,20 @@ class _Segmenter(HTMLParser):
         if self._parts and (words := "".join(self._parts).split()):
             text, element = " ".join(words), self._open[-1]
             link_density = self._linked / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, link_density, element.heading, element.container))
+            self.blocks.append(Block(text, link_density, element.heading, element.container or element))
         self._parts, self._linked, self._after_break = [], 0, False
 
 
 def _read_marks(element: Element, attributes: dict) -> None:
     role, names = attributes.get("role"), f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    has_boilerplate_name = not words.isdisjoint(BOILERPLATE_WORDS)
-    element.boilerplate = element.tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES or has_boilerplate_name
+    each_name = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()]
+    words, suspect = set().union(*each_name), [name for name in each_name if name & BOILERPLATE_WORDS]
+    is_named_so = any(name - BOILERPLATE_WORDS <= LAYOUT_WORDS and "header" not in name for name in suspect)
+    if is_named_so or role in BOILERPLATE_ROLES or element.tag in BOILERPLATE_TAGS and element.tag != "header":
+        element.mark = Mark.PLAIN
+    elif suspect or element.tag == "header":
+        # A header may be the article's own.
+        element.mark = Mark.HINT
     if element.tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         element.claim = Claim.ARTICLE
     elif "main" in (element.tag, role):

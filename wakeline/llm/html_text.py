@@ -3,13 +3,14 @@
 The first pass classifies each block by itself, from its length, link density and stop-word density. That leaves
 short blocks ambiguous, and in the second pass they inherit the label of their nearest decided neighbours.
 
-Markup sets the scene for both. What a page itself marks as a menu, advert, comment and so on is out. Where it
-marks its article, by name or by the headline, only that is classified, and its edges count as good neighbours.
-The page's own edges are bad ones.
+Markup is further evidence for the first pass: it moves a block's label up inside the article, and down in what is
+marked as a menu, advert, comment and so on. A mere hint in a class name never outweighs the article's prose. The
+article's edges count as good neighbours, and the page's own as bad ones.
 """
 
+import re
 from dataclasses import dataclass
-from enum import Enum
+from enum import IntEnum
 from itertools import accumulate
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.batches import map_texts
-from wakeline.llm.html_blocks import Block, Claim, Element, segment
+from wakeline.llm.html_blocks import Block, Claim, Element, Mark, segment
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -30,15 +31,24 @@ STOP_WORDS = frozenset(
     al como con del el ha las lo los más no o para pero por su sus una y""".split()
 )
 PUNCTUATION = ".,;:!?\"'()«»„“”"
-# An element's claim to be the article is believed if it has this share of the page's unlinked text.
-LEAST_ARTICLE_SHARE = 0.25
+# Headings above reader comments, in the same languages.
+COMMENTS_HEADING = re.compile(
+    r"(\d+ |no |reader )?(comments?|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
+    r"|\d+ (responses?|reply|replies)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+# By how many labels markup moves the article's headline, its other blocks, those beside it, and marked ones.
+HEADLINE, INSIDE, OUTSIDE, MARKED = 2, 1, -3, {Mark.HINT: -2, Mark.PLAIN: -5}
+
 
+class Label(IntEnum):
+    """No markup lifts a list of `LINKS` above `BAD`, whereas inside an article, text without stop words is a table."""
 
-class Label(Enum):
-    BAD = "bad"
-    SHORT = "short"
-    NEARLY_GOOD = "nearly good"
-    GOOD = "good"
+    LINKS = -1
+    BAD = 0
+    SHORT = 1
+    NEARLY_GOOD = 2
+    GOOD = 3
 
 
 @dataclass(frozen=True)
@@ -53,19 +63,18 @@ class BlockRules:
     high_stop_density: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
-    def classify(self, block: Block, in_article: bool) -> Label:
-        max_link_density = self.max_link_density_in_article if in_article else self.max_link_density
-        if block.link_density > max_link_density and not (in_article and block.heading == "h1"):
-            return Label.BAD
-        if "©" in block.text and not in_article:
+    def classify(self, block: Block) -> Label:
+        """The label that the block's own text earns."""
+        if block.link_density > self.max_link_density_in_article and block.heading != "h1":
+            return Label.LINKS
+        if block.link_density > self.max_link_density or "©" in block.text:
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
         words = block.text.lower().split()
         stop_density = sum(word.strip(PUNCTUATION) in self.stop_words for word in words) / len(words)
         if stop_density < self.low_stop_density:
-            # Within an article this is a table, a listing or another language, rather than a list of keywords.
-            return Label.SHORT if in_article else Label.BAD
+            return Label.BAD
         is_prose = stop_density >= self.high_stop_density and len(block.text) >= self.long_length
         return Label.GOOD if is_prose else Label.NEARLY_GOOD
 
@@ -87,44 +96,76 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks, in_article = _eligible_blocks(*segment(html))
-    labels = [rules.classify(block, in_article) for block in blocks]
+    blocks, marked = segment(html)
+    labels = list(map(rules.classify, blocks))
+    evidence, in_article = _weigh_markup(blocks, labels, [*marked, *_comment_sections(blocks)])
+    labels = [min(max(label + moved, Label.BAD), Label.GOOD) for label, moved in zip(labels, evidence)]
     return "\n".join(block.text for block, good in zip(blocks, _inherit(blocks, labels, in_article)) if good)
 
 
-def _eligible_blocks(blocks: list[Block], marked: list[Element]) -> tuple[list[Block], bool]:
-    """The blocks that the markup does not rule out, and whether they are those of a marked article."""
-    lengths = [0, *accumulate(len(block.text) * (1 - block.link_density) for block in blocks)]
+def _comment_sections(blocks: list[Block]) -> list[Element]:
+    """From each heading of comments to the end of its container, or to the next heading that is no lower."""
+    sections, next_of_rank = [], {}
+    for place, block in reversed(list(enumerate(blocks))):
+        if block.heading:
+            if block.heading != "h1" and COMMENTS_HEADING.fullmatch(block.text):
+                ends = (later for rank, later in next_of_rank.items() if rank <= block.heading)
+                sections.append(Element("section", place, mark=Mark.PLAIN, end=min([block.container.end, *ends])))
+            next_of_rank[block.heading] = place
+    return sections
+
+
+def _weigh_markup(blocks: list[Block], labels: list[Label], marked: list[Element]) -> tuple[list[int], list[bool]]:
+    """For each block, by how many labels the markup moves it, and whether it lies in the article."""
+
+    def lengths(least: Label, left_out: list[bool]) -> list[float]:
+        counted = (label >= least and not out for label, out in zip(labels, left_out))
+        return [0, *accumulate(len(block.text) * (1 - block.link_density) * yes for block, yes in zip(blocks, counted))]
+
     headlines = [0, *accumulate(block.heading == "h1" for block in blocks)]
+    everything = lengths(Label.BAD, [False] * len(blocks))
+
+    def wraps_page(element: Element) -> bool:
+        return _within(headlines, element) > 0 and _within(everything, element) > everything[-1] / 2
 
-    def wraps_article(element: Element) -> bool:
-        """A form or a `has-sidebar` may be laid around the whole page."""
-        has_most = _within(lengths, element) > lengths[-1] / 2
-        return element.tag != "header" and _within(headlines, element) > 0 and has_most
+    plain = _cover([each for each in marked if each.mark is Mark.PLAIN and not wraps_page(each)], len(blocks))
+    text, prose = lengths(Label.BAD, plain), lengths(Label.NEARLY_GOOD, plain)
+    articles, is_sole = _articles([each for each in marked if _within(text, each)], headlines, text, prose)
+    inside = _cover(articles, len(blocks))
 
-    ruled_out = _cover([each for each in marked if each.boilerplate and not wraps_article(each)], len(blocks))
-    claimed = _cover([each for each in marked if each.claim and not each.boilerplate], len(blocks))
-    # An article's own header holds its headline.
-    allowed = [not out or block.heading == "h1" and own for block, out, own in zip(blocks, ruled_out, claimed)]
+    def is_outweighed(hint: Element) -> bool:
+        own_prose = _within(prose, hint)
+        return own_prose > _within(text, hint) / 2 and (inside[hint.first] or own_prose > prose[-1] / 2)
 
-    articles = _articles([block if is_allowed else None for block, is_allowed in zip(blocks, allowed)], marked)
-    inside = _cover(articles, len(blocks)) if articles else allowed
-    return [block for block, *tests in zip(blocks, allowed, inside) if all(tests)], bool(articles)
+    hints = [each for each in marked if each.mark is Mark.HINT and each.claim < Claim.MAIN and not wraps_page(each)]
+    hinted = _cover([each for each in hints if not is_outweighed(each)], len(blocks))
 
+    def evidence(block: Block, is_inside: bool, is_hinted: bool, is_plain: bool) -> int:
+        if is_inside and block.heading == "h1":
+            return HEADLINE + MARKED[Mark.PLAIN] * is_plain
+        marks = MARKED[Mark.HINT] * is_hinted + MARKED[Mark.PLAIN] * is_plain
+        return marks + (INSIDE if is_inside else OUTSIDE * is_sole)
 
-def _articles(blocks: list[Block | None], marked: list[Element]) -> list[Element]:
-    """The elements with the clearest believable claim to be the article."""
-    lengths = [0, *accumulate(len(block.text) * (1 - block.link_density) if block else 0 for block in blocks)]
-    headlines = [0, *accumulate(block is not None and block.heading == "h1" for block in blocks)]
+    return list(map(evidence, blocks, inside, hinted, plain)), inside
 
-    def is_believable(element: Element) -> bool:
-        has_headline_and_more = _within(headlines, element) > 0 and element.end - element.first > 1
-        is_large = _within(lengths, element) > LEAST_ARTICLE_SHARE * lengths[-1]
-        return is_large or element.claim is Claim.ARTICLE and has_headline_and_more
 
-    believable = [element for element in marked if element.claim and is_believable(element)]
-    clearest = max((element.claim for element in believable), default=Claim.NONE)
-    return [element for element in believable if element.claim == clearest]
+def _articles(
+    elements: list[Element], headlines: list[int], text: list[float], prose: list[float]
+) -> tuple[list[Element], bool]:
+    """The elements that are taken for the article, and whether nothing of it can lie elsewhere.
+
+    That is so for an `article` with its headline, and for the clearest claim whose text outweighs all other prose.
+    Failing those, a headline vouches for the element around it, but says nothing against that one's siblings.
+    """
+    for claim in (Claim.ARTICLE, Claim.MAIN, Claim.NAME):
+        if claiming := [element for element in elements if element.claim is claim]:
+            inside = _cover(claiming, len(text) - 1)
+            own = sum(text[place + 1] - text[place] for place, yes in enumerate(inside) if yes)
+            other = sum(prose[place + 1] - prose[place] for place, yes in enumerate(inside) if not yes)
+            has_headline = any(_within(headlines, each) and each.end - each.first > 1 for each in claiming)
+            if own > other or claim is Claim.ARTICLE and has_headline:
+                return claiming, True
+    return [element for element in elements if element.claim and _within(headlines, element)], False
 
 
 def _within(running_totals: list[float], element: Element) -> float:
@@ -140,31 +181,31 @@ def _cover(elements: list[Element], blocks: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(steps[:-1])]
 
 
-def _inherit(blocks: list[Block], labels: list[Label], in_article: bool) -> list[bool]:
+def _inherit(blocks: list[Block], labels: list[int], in_article: list[bool]) -> list[bool]:
     """The second pass: whether each block is good.
 
-    If the two neighbours disagree, an ambiguous block sides with the good one when it is nearly good itself,
-    stands in the same container or marked article, or is the heading above it.
+    If the two neighbours disagree, an ambiguous block sides with the good one when it is nearly good itself, stands
+    in the same container, or is the heading above it. Inside the article, a nearly good one has that for a neighbour.
     """
-    ambiguous = [place for place, label in enumerate(labels) if label in (Label.SHORT, Label.NEARLY_GOOD)]
-    if ambiguous and not in_article and Label.GOOD not in labels:
+    labels = [Label.GOOD if own and label == Label.NEARLY_GOOD else label for label, own in zip(labels, in_article)]
+    ambiguous = [place for place, label in enumerate(labels) if Label.BAD < label < Label.GOOD]
+    if ambiguous and Label.GOOD not in labels:
         # A brief page has no long prose; its best block is all there is to start from.
-        best = max(ambiguous, key=lambda place: (labels[place] is Label.NEARLY_GOOD, len(blocks[place].text)))
-        labels = [Label.GOOD if place == best else label for place, label in enumerate(labels)]
+        labels[max(ambiguous, key=lambda place: (labels[place], len(blocks[place].text)))] = Label.GOOD
 
-    def nearest_decided(places: range) -> list[tuple[bool, int | None]]:
-        nearest, found = (in_article, None), []
+    def nearest_decided(places: range) -> list[tuple[bool, Element | None]]:
+        nearest, found = (False, None), []
         for place in places:
             if labels[place] in (Label.GOOD, Label.BAD):
-                nearest = (labels[place] is Label.GOOD, blocks[place].container)
+                nearest = (labels[place] == Label.GOOD, blocks[place].container)
             found.append(nearest)
         return found
 
-    def is_good(block: Block, label: Label, above: tuple, below: tuple) -> bool:
+    def is_good(block: Block, label: int, above: tuple, below: tuple) -> bool:
         if above[0] == below[0]:
             return above[0]
         beside_good = (True, block.container) in (above, below)
-        return in_article or label is Label.NEARLY_GOOD or beside_good or bool(block.heading and below[0])
+        return label == Label.NEARLY_GOOD or beside_good or bool(block.heading and below[0])
 
     places = range(len(blocks))
     return list(map(is_good, blocks, labels, nearest_decided(places), nearest_decided(places[::-1])[::-1]))
