@@ -4,8 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A notice may differ from its relatives in a word or two, which similarity would overlook.
+
+    `telling` is then a pattern for those, over lower-case words between single spaces. A span without it is given
+    only the label of the `family`.
+    """
+
     label: str
     text: str
+    telling: str = ""
+    family: str | None = None
 
 
 # Names that settle a licence's family.
@@ -26,7 +34,34 @@ _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or
     materials provided with the distribution."""
 _BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to
     endorse or promote products derived from this software without specific prior written permission."""
-_CREATIVE_COMMONS = "This work is licensed under a Creative Commons {terms} 4.0 International License."
+_CREATIVE_COMMONS = "This work is licensed under a Creative Commons {terms} {version} License."
+_CREATIVE_COMMONS_VERSIONS = ("3.0 Unported", "4.0 International")
+# Each condition's name in those two versions, and a pattern for its spellings.
+_CONDITIONS = {
+    "by": ("Attribution", "Attribution", "attribution"),
+    "nc": ("NonCommercial", "NonCommercial", "non ?commercial"),
+    "nd": ("NoDerivs", "NoDerivatives", r"no ?deriv\w*( works)?"),
+    "sa": ("ShareAlike", "ShareAlike", "share ?alike"),
+}
+_RESTRICTED = ("by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa")
+
+
+def _creative_commons(conditions: str) -> list[Template]:
+    *names, patterns = zip(*(_CONDITIONS[condition] for condition in conditions.split("-")))
+    templates = []
+    for terms, version in zip(names, _CREATIVE_COMMONS_VERSIONS):
+        label, number = f"cc-{conditions}", r"\d"
+        if conditions not in _RESTRICTED:
+            label, number = f"{label}-{version[:3]}", f"{version[0]} 0"
+        text = _CREATIVE_COMMONS.format(terms="-".join(terms), version=version)
+        templates.append(Template(label, text, " ".join([*patterns, number]), "creative-commons"))
+    return templates
+
+
+def _gnu(label: str, work: str, name: str, version: str) -> Template:
+    text = _GNU_NOTICE.format(work=work, name=name, version=version)
+    return Template(label, text, f"gnu {name.lower().split()[0]} .* version {version.replace('.', ' ')} of", "gnu")
+
 
 NOTICES = (
     Template("all-rights-reserved", "All rights reserved"),
@@ -38,20 +73,15 @@ NOTICES = (
     ),
     Template("bsd-2-clause", _BSD_CONDITIONS),
     Template("bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"),
-    Template("cc-by-4.0", _CREATIVE_COMMONS.format(terms="Attribution")),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", _CREATIVE_COMMONS.format(terms="Attribution-NonCommercial")),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-nd", _CREATIVE_COMMONS.format(terms="Attribution-NoDerivatives")),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", _CREATIVE_COMMONS.format(terms="Attribution-ShareAlike")),
-    Template("agpl-3.0", _GNU_NOTICE.format(work="program", name="Affero General Public License", version=3)),
+    *(notice for conditions in ("by", *_RESTRICTED) for notice in _creative_commons(conditions)),
+    *(Template(f"cc-{conditions}", f"CC {conditions.upper()}") for conditions in _RESTRICTED),
+    _gnu("agpl-3.0", "program", "Affero General Public License", "3"),
     Template("gpl-2.0", "GNU General Public License, version 2"),
-    Template("gpl-2.0", _GNU_NOTICE.format(work="program", name="General Public License", version=2)),
+    _gnu("gpl-2.0", "program", "General Public License", "2"),
     Template("gpl-3.0", "GNU General Public License, version 3"),
-    Template("gpl-3.0", _GNU_NOTICE.format(work="program", name="General Public License", version=3)),
-    Template("lgpl-2.1", _GNU_NOTICE.format(work="library", name="Lesser General Public License", version=2.1)),
-    Template("lgpl-3.0", _GNU_NOTICE.format(work="program", name="Lesser General Public License", version=3)),
+    _gnu("gpl-3.0", "program", "General Public License", "3"),
+    _gnu("lgpl-2.1", "library", "Lesser General Public License", "2.1"),
+    _gnu("lgpl-3.0", "program", "Lesser General Public License", "3"),
     Template(
         "isc",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is

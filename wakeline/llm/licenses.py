@@ -47,8 +47,8 @@ def find_licenses(
     """`doc_id`, `n_words` and the `matches` in the whole text, in order of their place.
 
     Words are runs of ASCII letters, digits and any other than ASCII characters, with A to Z in lower case. Of
-    notices that overlap, the one that fits best is given, or on a tie the first. Short templates are given
-    wherever they occur exactly.
+    notices that overlap, the one that fits best is given, or on a tie the first. One whose telling words are
+    missing comes last, and has only its family's label. Short templates are given wherever they occur exactly.
 
     A null or empty text has no words and no matches. Every row gets its own result, also a repeated one or one
     without an id. No rows give no rows; other columns are ignored.
@@ -129,16 +129,18 @@ def _verified(templates: Sequence[Template], wordings: list[list[str]], least_si
     def in_text_order(match: Match) -> tuple:
         return match.first_word, match.template
 
-    def measured(band: dict) -> tuple[Match, int]:
+    def measured(band: dict) -> tuple[Match, tuple[bool, int]]:
         """A band's match and fit. Shared words count for it and others against, so a notice beats its own part."""
         number, wording = band["template"], wordings[band["template"]]
         first, words = band["first_word"], band["words"]
         shared, total = common_subsequence_length(wording, words), len(wording) + len(words)
-        match = Match(number, templates[number].label, first, first + len(words) - 1, 2 * shared / total)
-        return match, shared - (total - 2 * shared)
+        label, _, telling, family = templates[number]
+        is_told = bool(re.search(telling, " ".join(words)))
+        match = Match(number, label if is_told else family, first, first + len(words) - 1, 2 * shared / total)
+        return match, (is_told, shared - (total - 2 * shared))
 
     def matches_of(bands: list[dict]) -> list[Match]:
-        exact, notices, last_fit = [], [], 0
+        exact, notices, last_fit = [], [], None
         for match, fit in sorted(map(measured, bands), key=lambda pair: in_text_order(pair[0])):
             if match.similarity < least_similarity:
                 continue
