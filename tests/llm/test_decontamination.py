@@ -14,13 +14,15 @@ from wakeline.llm import queries_sql
 from wakeline.llm.decontamination import (
     Item,
     Retrieval,
+    Windows,
+    _indexes,
     drop_contaminated,
     examine,
     find_leaks,
     flag_contaminated,
     is_leak,
 )
-from wakeline.llm.latent import Vocabulary, leading_directions
+from wakeline.llm.latent import PASSAGE_WORDS, Vocabulary, leading_directions
 from wakeline.llm.queries import contaminated_documents
 from wakeline.llm.tables import BENCHMARK
 from wakeline.llm.words import common_subsequence_length, folded_words
@@ -101,6 +103,36 @@ def test_quoted_items_of_every_length_are_found_in_a_large_benchmark(spark):
     assert set(leaks.where("overlap = 1").select("doc_id", "item_id").collect()) == expected
 
 
+def test_latent_search_alone_finds_reworded_items_of_every_length_and_spares_clean_text(spark):
+    draw = np.random.default_rng(0)
+
+    def words(count: int) -> str:
+        """Words as unevenly frequent as those of a language."""
+        return " ".join(f"w{rank}" for rank in (100_000 ** draw.random(count)).astype(int))
+
+    items, clean = [words(10 + number % 50) for number in range(12_000)], [words(320) for _ in range(100)]
+    reworded = [edited(item, seed, len(item.split()) // 5) for seed, item in enumerate(items[:500])]
+    texts = [f"{words(64 + seed % 32)} {item} {words(64)}" for seed, item in enumerate(reworded)]
+    [shared] = _indexes(documents(spark, texts + clean), benchmark(spark, items), Retrieval())
+    index = shared.value
+
+    def candidates(own_texts: list[str]) -> list[tuple[int, int]]:
+        found = folded_words(pa.array(own_texts))
+        windows = Windows.of(found, index.vocabulary)
+        return [(windows.texts[at], index.item_ids[item]) for at, item, _ in index.latent_candidates(found, windows)]
+
+    is_found = np.isin(np.arange(500), [text for text, item_id in candidates(texts) if text == item_id])
+    assert is_found.reshape(10, 10, 5).mean(axis=(0, 2)).min() >= 0.9
+    # Of all 12,000 items, fewer than one is examined per ten windows.
+    assert len(candidates(clean)) < 0.1 * len(clean) * 320 / PASSAGE_WORDS
+
+
+def test_of_equally_good_places_the_last_is_given(spark):
+    item = prose(1, 20, "lo")
+    leak = find_leaks(documents(spark, [f"{item} {prose(2, 300)} {item} {prose(3, 50)}"]), benchmark(spark, [item]))
+    assert leak.select("first_word", "overlap").collect() == [(320, 1.0)]
+
+
 def test_the_answer_decides_about_a_loose_paraphrase_and_order_matters(spark):
     question, answer = prose(1, 24, "lo"), "forty two knots"
     halves = question.split()[:12], question.split()[12:]

@@ -1,12 +1,13 @@
 """Finding benchmark items in documents, also where they were reworded.
 
 1. Items and documents are cut into passages, which are mapped into a latent semantic space (`latent`).
-2. Every *window* of two consecutive document passages is compared with all item passages by cosine. An item
-   passage that occurs in a document lies wholly inside one of its windows.
-3. The space blurs short items and excerpts, the more so the more items it holds. So a window in which a quotation
-   begins is a candidate whatever its cosine; an exact index finds those (`quotations`).
+2. A *window* is two consecutive document passages. An item passage that occurs in a document lies wholly inside one.
+   An inverted file leads each window to the item passages with which it shares rare terms, and those that are close
+   to it by cosine are its candidates.
+3. A window in which a quotation begins is a candidate whatever its cosine; an exact index finds those (`quotations`).
 4. Around each candidate window, the words are checked against the whole item: how much of it occurs in order
-   (the longest common subsequence), and whether its answer is given.
+   (the longest common subsequence), and whether its answer is given. Most are settled beforehand, and without loss,
+   by counting how much of it occurs there at all.
 """
 
 import math
@@ -14,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.arguments import require_count
 from wakeline.functions.arrow import to_lists
-from wakeline.llm.batches import map_texts, positions_within, text_chunks
-from wakeline.llm.latent import PASSAGE_WORDS, Vocabulary, fold_in, inverse_frequencies, leading_directions
+from wakeline.llm.batches import map_texts, positions_within, run_starts, text_chunks
+from wakeline.llm.latent import PASSAGE_WORDS, LatentSpace, Vocabulary, inverse_frequencies, leading_directions
 from wakeline.llm.quotations import RunIndex
-from wakeline.llm.words import Words, common_subsequence_length, folded_words
+from wakeline.llm.words import ODD_CONSTANT, Words, common_subsequence_length, folded_words
 from wakeline.operators.skew import lookup
 from wakeline.session import materialize_table, share
 
@@ -38,8 +39,10 @@ CLOSING_WORDS = 4
 LEAST_REWORDED_WORDS = 8
 # A reworded item may be this many times as long.
 STRETCH = 1.5
-SCORES_AT_ONCE = 2**20
-PASSAGES_PER_TASK = 1024
+# A filed term's share of its passage is counted in these parts of the share that a window must have.
+SHARE_BITS = 7
+POSTINGS_AT_ONCE, PAIRS_AT_ONCE = 2**20, 2**12
+PASSAGES_PER_TASK = 4096
 
 LEAKS = pa.schema(
     {
@@ -63,8 +66,8 @@ class Retrieval:
     `sample_passages` documents, which together weigh `corpus_weight` times as much as the items. Term weights are
     counted over all documents, and all their passages are searched.
 
-    A window is a candidate if its cosine with an item passage reaches `least_cosine` and it holds `least_share`
-    of that passage's weight. It is a leak if the share `least_overlap` of the item's words stands there in order,
+    A window is a candidate if it holds `least_share` of the weight of an item passage's rarer half, and if their
+    cosine reaches `least_cosine`. It is a leak if the share `least_overlap` of the item's words stands there in order,
     or `least_overlap_with_answer` and also the answer, or an excerpt of `least_run` words. A benchmark of more
     than `block_bytes` is searched for in blocks of about that size, which bounds the index that every task holds.
 
@@ -75,8 +78,8 @@ class Retrieval:
     rank: int = 128
     sample_passages: int = 5000
     corpus_weight: float = 0.1
-    least_cosine: float = 0.3
-    least_share: float = 0.35
+    least_cosine: float = 0.2
+    least_share: float = 0.25
     least_overlap: float = 0.6
     least_overlap_with_answer: float = 0.4
     least_run: int = 13
@@ -100,56 +103,187 @@ class Evidence(NamedTuple):
     answer_found: bool
 
 
+class Lists(NamedTuple):
+    """Numbered lists of `values`, one after the other."""
+
+    values: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, lengths: np.ndarray) -> Self:
+        return cls(values, np.cumsum(lengths) - lengths, lengths)
+
+    def expand(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every value of those lists, the position of its list among the `numbers`, and the value."""
+        lengths = self.lengths[numbers]
+        owners = np.repeat(np.arange(len(numbers)), lengths)
+        return owners, self.values[self.starts[numbers][owners] + positions_within(lengths)]
+
+
+class Windows(NamedTuple):
+    """The passages of some texts, each with its text and its number in that. Each begins a window."""
+
+    rows: np.ndarray
+    texts: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, vocabulary: Vocabulary) -> Self:
+        rows, counts = vocabulary.passages(words)
+        return cls(rows, np.repeat(np.arange(len(counts)), counts), positions_within(counts))
+
+    def unit_vectors(self, chosen: np.ndarray, space: LatentSpace) -> np.ndarray:
+        following = np.minimum(chosen + 1, len(self.rows) - 1)
+        needed, halves = np.unique([chosen, following], return_inverse=True)
+        first, second = space.fold_in(self.rows[needed])[halves]
+        return _unit(first + second * (self.numbers[following] > self.numbers[chosen])[:, None])
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The items, and their passages' latent vectors as columns, divided by their squared lengths."""
+    """The items, their passages' latent vectors, and per term the passages that are `filed` under it."""
 
     settings: Retrieval
-    items: list[Item]
+    item_ids: list[int | None]
+    words: Lists
+    answers: Lists
+    word_keys: Lists
+    answer_keys: Lists
     vocabulary: Vocabulary
-    term_vectors: np.ndarray
-    passage_items: np.ndarray
+    space: LatentSpace
+    passages: Lists
     passage_vectors: np.ndarray
+    filed: Lists
     runs: RunIndex
 
-    def candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """The text, first word, item and cosine of every window that quotes that item or is close to its passages."""
-        rows, counts = self.vocabulary.passages(words)
-        texts, numbers = np.repeat(np.arange(len(counts)), counts), positions_within(counts)
-        inverse_lengths = np.linalg.norm(self.passage_vectors, axis=0)
-        step = max(SCORES_AT_ONCE // max(self.passage_vectors.shape), PASSAGE_WORDS)
-        first_rows, quoted = (np.cumsum(counts) - counts).tolist(), defaultdict(set)
+    @classmethod
+    def of(cls, items: pa.Table, vocabulary: Vocabulary, space: LatentSpace, settings: Retrieval) -> Self:
+        """A passage is filed under the rarer half of its terms. No single one has enough weight to be probed by."""
+        words, answers = (folded_words(items[name].combine_chunks()) for name in ("text", "answer"))
+        answers = [own if len(own) else text[-CLOSING_WORDS:] for own, text in zip(answers.by_text(), words.by_text())]
+        rows, counts = vocabulary.passages(words, evenly=True)
+        rarest_first = np.take_along_axis(rows, np.argsort(-space.weights[rows], axis=1, kind="stable"), axis=1)
+        weights = space.weights[rarest_first] ** 2
+        weights *= np.arange(PASSAGE_WORDS) <= np.count_nonzero(weights, axis=1, keepdims=True) // 2
+        passages, ranks = np.nonzero(weights)
+        terms, shares = rarest_first[passages, ranks], weights[passages, ranks] / weights.sum(axis=1)[passages]
+        parts = np.ceil(2**SHARE_BITS * shares / settings.least_share).astype(int).clip(max=2**SHARE_BITS - 1)
+        postings = (passages << SHARE_BITS | parts)[np.argsort(terms, kind="stable")]
+        return cls(
+            settings,
+            items["item_id"].to_pylist(),
+            Lists.of(*words),
+            Lists.of(np.concatenate(answers), np.array(list(map(len, answers)))),
+            _by_word_and_repeat(words.by_text()),
+            _by_word_and_repeat(list(map(_pair_hashes, answers))),
+            vocabulary,
+            space,
+            Lists.of(np.arange(len(rows)), counts),
+            _unit(space.fold_in(rows)),
+            Lists.of(postings, np.bincount(terms, minlength=len(vocabulary))),
+            RunIndex.of(words, settings.least_run),
+        )
+
+    def item(self, number: int) -> Item:
+        parts = (values[starts[number] :][: lengths[number]] for values, starts, lengths in (self.words, self.answers))
+        return Item(self.item_ids[number], *(part.tolist() for part in parts))
+
+    def latent_candidates(self, words: Words, windows: Windows) -> Iterator[tuple[int, int, float]]:
+        """The window, item and cosine of every close pair around which enough of the item occurs for a leak."""
+        placed = [_by_word_and_place(hashes) for hashes in (words.hashes, _pair_hashes(words.hashes))]
+        for chosen, passages in self._probe(windows):
+            cosines = self._cosines(windows, chosen, passages)
+            close = np.flatnonzero(cosines >= self.settings.least_cosine)
+            items = np.searchsorted(self.passages.starts, passages[close], "right") - 1
+            may_leak = self._may_leak(words, placed, windows, chosen[close], items)
+            yield from zip(*(values[may_leak].tolist() for values in (chosen[close], items, cosines[close])))
+
+    def quoted_candidates(self, words: Words, windows: Windows) -> Iterator[tuple[int, int, float]]:
+        """The same of every window in which a quotation begins, with its cosine to the item's nearest passage."""
+        first_windows, quoted = np.searchsorted(windows.texts, np.arange(len(words.counts))).tolist(), set()
         for text, place, items in self.runs.find(words):
-            quoted[first_rows[text] + place // PASSAGE_WORDS].update(items)
-        for first in range(0, len(rows), step):
-            windows = fold_in(rows[first : first + step + 1], self.term_vectors)
-            windows[:-1] += windows[1:] * (numbers[first + 1 : first + step + 1, None] > 0)
-            shares = windows[:step] @ self.passage_vectors
-            close = np.flatnonzero(shares.max(axis=1) >= self.settings.least_share)
-            cosines = shares[close] / np.outer(np.linalg.norm(windows[close], axis=1), inverse_lengths).clip(1e-12)
-            is_candidate = (cosines >= self.settings.least_cosine) & (shares[close] >= self.settings.least_share)
-            for window, passage in np.argwhere(is_candidate).tolist():
-                row, cosine = first + close[window], min(float(cosines[window, passage]), 1.0)
-                yield int(texts[row]), int(numbers[row]) * PASSAGE_WORDS, int(self.passage_items[passage]), cosine
-            for row in quoted.keys() & range(first, min(first + step, len(rows))):
-                length = np.linalg.norm(windows[row - first])
-                for item in quoted[row]:
-                    own = slice(*np.searchsorted(self.passage_items, [item, item + 1]))
-                    cosine = (shares[row - first, own] / (length * inverse_lengths[own]).clip(1e-12)).max()
-                    yield int(texts[row]), int(numbers[row]) * PASSAGE_WORDS, item, min(float(cosine), 1.0)
+            quoted.update((first_windows[text] + place // PASSAGE_WORDS, item) for item in items)
+        for window, item in quoted:
+            _, passages = self.passages.expand(np.array([item]))
+            yield window, item, float(self._cosines(windows, np.full(len(passages), window), passages).max())
 
     def leaks(self, texts: pa.Array) -> pa.RecordBatch:
         """The best confirmed occurrence of each item in each text, whose `doc_id` is its place in the array."""
-        words, best = folded_words(texts), {}
-        by_text = words.by_text()
-        for text, start, item, cosine in self.candidates(words):
-            evidence = examine(self.items[item], by_text[text], start, start + 2 * PASSAGE_WORDS)
-            if is_leak(self.items[item], evidence, self.settings):
-                found = (evidence.overlap, round(cosine, 4), evidence)
-                best[text, item] = max(found, best.get((text, item), found))
-        rows = [(text, self.items[item].item_id, *found, cosine) for (text, item), (_, cosine, found) in best.items()]
+        words, cosines, best = folded_words(texts), {}, {}
+        windows, by_text = Windows.of(words, self.vocabulary), words.by_text()
+        for window, item, cosine in (*self.latent_candidates(words, windows), *self.quoted_candidates(words, windows)):
+            cosines[window, item] = max(cosine, cosines.get((window, item), cosine))
+        for (window, number), cosine in cosines.items():
+            text, start = int(windows.texts[window]), int(windows.numbers[window]) * PASSAGE_WORDS
+            item = self.item(number)
+            evidence = examine(item, by_text[text], start, start + 2 * PASSAGE_WORDS)
+            if is_leak(item, evidence, self.settings):
+                found = (evidence.overlap, evidence, round(min(cosine, 1.0), 4))
+                best[text, number] = max(found, best.get((text, number), found))
+        rows = [(text, self.item_ids[item], *found, cosine) for (text, item), (_, found, cosine) in best.items()]
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(LEAKS)))
 
+    def _probe(self, windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In bounded parts, each window with the passages of whose filed terms it has `least_share`."""
+        postings, size = self.filed.lengths[windows.rows], len(self.passage_vectors)
+        bounds = np.append(run_starts(np.cumsum(postings.sum(axis=1)) // POSTINGS_AT_ONCE), len(postings)).tolist()
+        for first, end in zip(bounds, bounds[1:]):
+            rows, places = np.nonzero(postings[first : end + 1])
+            owners, hits = self.filed.expand(windows.rows[first + rows, places])
+            rows = first + rows[owners]
+            hits += rows * (size << SHARE_BITS)
+            # A passage is also the second half of the window before.
+            earlier = hits[(windows.numbers[rows] > 0) & (rows > first)] - (size << SHARE_BITS)
+            hits = np.sort(np.append(hits[rows < end], earlier))
+            starts = run_starts(hits >> SHARE_BITS)
+            pairs = hits[starts[np.add.reduceat(hits & (2**SHARE_BITS - 1), starts) >= 2**SHARE_BITS]] >> SHARE_BITS
+            for at in range(0, len(pairs), PAIRS_AT_ONCE):
+                yield np.divmod(pairs[at : at + PAIRS_AT_ONCE], size)
+
+    def _cosines(self, windows: Windows, chosen: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        distinct, uses = np.unique(chosen, return_inverse=True)
+        return np.vecdot(windows.unit_vectors(distinct, self.space)[uses], self.passage_vectors[passages])
+
+    def _may_leak(
+        self, words: Words, placed: list[np.ndarray], windows: Windows, chosen: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        """Whether the stretch that `examine` would read has enough of the item's words, in any order.
+
+        It can hold the answer only if it has each of its pairs of neighbouring words.
+        """
+        lengths, texts, ends = self.words.lengths[items], windows.texts[chosen], np.cumsum(words.counts)
+        reach, text_start = np.ceil(STRETCH * lengths).astype(int), (ends - words.counts)[texts]
+        start = text_start + PASSAGE_WORDS * windows.numbers[chosen]
+        low = np.maximum(start - reach, text_start).view(np.uint64)
+        high = np.minimum(start + 2 * PASSAGE_WORDS + reach + self.answers.lengths[items], ends[texts]).view(np.uint64)
+
+        def shares(keys: Lists, found: np.ndarray) -> np.ndarray:
+            owners, wanted = keys.expand(items)
+            word, repeats = wanted >> 32 << 32, (wanted & 0xFFFFFFFF).view(np.int64)
+            occurs = found.take(np.searchsorted(found, word | low[owners]) + repeats, mode="clip") < word | high[owners]
+            return 1 - np.bincount(owners, ~occurs, len(items)) / keys.lengths[items].clip(1)
+
+        overlap, answer = map(shares, (self.word_keys, self.answer_keys), placed)
+        least = np.where(answer == 1, self.settings.least_overlap_with_answer, self.settings.least_overlap)
+        return (overlap >= least - 1e-9) & (lengths >= LEAST_REWORDED_WORDS)
+
+
+def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    return hashes[:-1] * ODD_CONSTANT + hashes[1:]
+
+
+def _by_word_and_place(hashes: np.ndarray) -> np.ndarray:
+    """Each hash's leading half followed by its place, sorted, so that one search finds a word within a stretch."""
+    return np.append(np.sort(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)), ~np.uint64(0))
+
+
+def _by_word_and_repeat(lists: list[np.ndarray]) -> Lists:
+    """Each hash's leading half followed by how often its list has had it before."""
+    lengths = np.array(list(map(len, lists)))
+    keys = np.sort(np.repeat(np.arange(len(lists), dtype=np.uint64), lengths) << 32 | np.concatenate(lists) >> 32)
+    return Lists.of(keys << 32 | positions_within(np.diff(run_starts(keys), append=len(keys))).view(np.uint64), lengths)
+
 
 def examine(item: Item, text: np.ndarray, start: int, end: int) -> Evidence:
     """Compare the item with the stretch of a text, in or near the given words, that has the most of its words."""
@@ -189,8 +323,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Retrieval = Retr
     given. If either table is empty, so is the result. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    none = docs.sparkSession.createDataFrame(LEAKS.empty_table())
-    return reduce(DataFrame.union, (_search(docs, index) for index in _indexes(docs, benchmark, settings)), none)
+    found = [docs.sparkSession.createDataFrame(LEAKS.empty_table())]
+    for index in _indexes(docs, benchmark, settings):
+        found.append(materialize_table(_search(docs, index)))
+        index.destroy()
+    return reduce(DataFrame.union, found)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
@@ -226,33 +363,50 @@ def _indexes(docs: DataFrame, benchmark: DataFrame, settings: Retrieval) -> Iter
     items = benchmark.select(F.col("item_id").cast("bigint"), "text", answer).where(F.isnotnull("text"))
     size = items.agg(F.sum(PASSAGE_WORDS + F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0]
     blocks = math.ceil((size or 0) / settings.block_bytes)
+    everything = _vocabulary_of(items)
+    if not len(everything.buckets):
+        return
+    weights, sample = inverse_frequencies(docs, everything), _sample_texts(docs, settings)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct().toArrow()
-        if index := _build_index(docs, rows.sort_by([(name, "ascending") for name in items.columns]), settings):
-            yield share(docs.sparkSession, index)
-
-
-def _build_index(docs: DataFrame, items: pa.Table, settings: Retrieval) -> BenchmarkIndex | None:
-    """Fit the space for some items (`item_id`, `text`, `answer`); there is none if they have no words."""
-    words, answers = (folded_words(items[name].combine_chunks()) for name in ("text", "answer"))
-    if not len(words.hashes):
-        return None
-    vocabulary = Vocabulary.of(words)
-    weights = inverse_frequencies(docs, vocabulary)
-    rows, counts = vocabulary.passages(words, evenly=True)
-    own = docs.sparkSession.createDataFrame(pa.table(_passage_batch(rows, len(rows) ** -0.5)))
-    tasks = math.ceil((len(rows) + settings.sample_passages) / PASSAGES_PER_TASK)
-    passages = materialize_table(own.union(_sample_passages(docs, vocabulary, settings)).repartition(tasks))
-
-    term_vectors = weights[:, None] * leading_directions(passages, weights, settings.rank)
-    vectors = fold_in(rows, term_vectors).T
-    known = [
-        Item(item_id, text.tolist(), (answer if len(answer) else text[-CLOSING_WORDS:]).tolist())
-        for item_id, text, answer in zip(items["item_id"].to_pylist(), words.by_text(), answers.by_text())
-    ]
-    owners = np.repeat(np.arange(len(counts)), counts)
-    vectors, runs = vectors / (vectors**2).sum(0).clip(1e-9), RunIndex.of(words, settings.least_run)
-    return BenchmarkIndex(settings, known, vocabulary, term_vectors, owners, vectors, runs)
+        rows = rows.sort_by([(name, "ascending") for name in items.columns])
+        if len((words := folded_words(rows["text"].combine_chunks())).hashes):
+            vocabulary = Vocabulary.of(words)
+            space = _fit_space(words, sample, vocabulary, weights[vocabulary.within(everything)], settings)
+            yield share(docs.sparkSession, BenchmarkIndex.of(rows, vocabulary, space, settings))
+
+
+def _vocabulary_of(items: DataFrame) -> Vocabulary:
+    """The terms of all blocks, so that the corpus is counted once. The number of buckets bounds them."""
+
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield pa.record_batch({"bucket": Vocabulary.of(folded_words(chunk["text"])).buckets.view(np.int64)})
+
+    found = items.select("text").mapInArrow(buckets, "bucket bigint").distinct().toArrow()
+    return Vocabulary(np.sort(found["bucket"].to_numpy()).view(np.uint64))
+
+
+def _fit_space(
+    items: Words, sample: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, settings: Retrieval
+) -> LatentSpace:
+    """The space of the items' passages and the middle passages of the sampled texts."""
+    length = (settings.corpus_weight / max(sample.count(), 1)) ** 0.5
+
+    def middle_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            own, counts = vocabulary.passages(folded_words(chunk["text"]))
+            yield _passage_batch(own[(np.cumsum(counts) - 1 - counts // 2)[counts > 0]], length)
+
+    rows, _ = vocabulary.passages(items, evenly=True)
+    passages = sample.sparkSession.createDataFrame(pa.table(_passage_batch(rows, len(rows) ** -0.5)))
+    passages = passages.union(sample.mapInArrow(middle_passages, "terms array<int>, length double"))
+    passages = passages.repartition(math.ceil((len(rows) + settings.sample_passages) / PASSAGES_PER_TASK))
+    return LatentSpace.of(weights, leading_directions(materialize_table(passages), weights, settings.rank))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)
 
 
 def _null_safe_id() -> Column:
@@ -270,8 +424,9 @@ def _longest_run(item: list[int], words: list[int]) -> int:
     for place, word in enumerate(item):
         places[word].append(place)
     for word in words:
-        runs = {place: runs.get(place - 1, 0) + 1 for place in places.get(word, ())}
-        longest = max(longest, 0, *runs.values())
+        runs = {place: runs.get(place - 1, 0) + 1 for place in places[word]} if word in places else {}
+        if runs:
+            longest = max(longest, *runs.values())
     return longest
 
 
@@ -280,18 +435,10 @@ def _passage_batch(rows: np.ndarray, length: float) -> pa.RecordBatch:
     return pa.record_batch({"terms": terms, "length": np.full(len(rows), length)})
 
 
-def _sample_passages(docs: DataFrame, vocabulary: Vocabulary, settings: Retrieval) -> DataFrame:
-    """The middle passage of some documents, chosen by the hash of their id."""
-    total = max(docs.count(), 1)
-    length = (settings.corpus_weight / min(settings.sample_passages, total)) ** 0.5
-
-    def middle_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            rows, counts = vocabulary.passages(folded_words(chunk["text"]))
-            yield _passage_batch(rows[(np.cumsum(counts) - 1 - counts // 2)[counts > 0]], length)
-
-    chosen = F.isnotnull("doc_id") & (F.pmod(F.xxhash64("doc_id"), F.lit(total)) < settings.sample_passages)
-    return docs.where(chosen).select("text").mapInArrow(middle_passages, "terms array<int>, length double")
+def _sample_texts(docs: DataFrame, settings: Retrieval) -> DataFrame:
+    """Some documents, chosen by the hash of their id."""
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1)))
+    return materialize_table(docs.where(F.isnotnull("doc_id") & (draw < settings.sample_passages)).select("text"))
 
 
 def _search(docs: DataFrame, index: Broadcast) -> DataFrame:

@@ -18,12 +18,12 @@ from wakeline.session import share
 
 PASSAGE_WORDS = 32
 NO_TERM = 0
-# Beyond this many, terms share numbers. It bounds every matrix that leaves the executors.
-MAX_TERMS = 2**15
+# Beyond this many, terms share columns of the matrix, though not their weights. It bounds what leaves the executors.
+MAX_COLUMNS = 2**15
 BUCKET_BITS = 22
 OVERSAMPLING = 10
 POWER_ITERATIONS = 1
-DENSE_ROWS = 256
+DENSE_ROWS, FOLDED_ROWS = 256, 32
 
 
 @dataclass
@@ -37,7 +37,7 @@ class Vocabulary:
         return cls(np.unique(words.hashes >> (64 - BUCKET_BITS)))
 
     def __len__(self) -> int:
-        return min(len(self.buckets) + 1, MAX_TERMS)
+        return len(self.buckets) + 1
 
     def __getstate__(self) -> dict:
         """The lookup table is far larger than the buckets, so it is rebuilt rather than sent."""
@@ -45,10 +45,17 @@ class Vocabulary:
 
     @cached_property
     def _numbers(self) -> np.ndarray:
-        numbers = np.full(2**BUCKET_BITS, NO_TERM, np.int16)
-        numbers[self.buckets] = 1 + np.arange(len(self.buckets)) % (MAX_TERMS - 1)
+        numbers = np.full(2**BUCKET_BITS, NO_TERM, np.min_scalar_type(len(self)))
+        numbers[self.buckets] = np.arange(1, len(self))
         return numbers
 
+    def terms(self, words: Words) -> np.ndarray:
+        return self._numbers.take((words.hashes >> (64 - BUCKET_BITS)).view(np.int64))
+
+    def within(self, larger: "Vocabulary") -> np.ndarray:
+        """Each term's number in a vocabulary that has them all."""
+        return np.append(NO_TERM, 1 + np.searchsorted(larger.buckets, self.buckets))
+
     def passages(self, words: Words, evenly: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """All texts cut into passages, and how many each has. Cutting `evenly` leaves no short last passage."""
         counts = -(-words.counts // PASSAGE_WORDS)
@@ -58,8 +65,7 @@ class Vocabulary:
         else:
             lengths = lengths - numbers * PASSAGE_WORDS
         rows = np.full((len(lengths), PASSAGE_WORDS), NO_TERM, np.int32)
-        terms = self._numbers.take((words.hashes >> (64 - BUCKET_BITS)).view(np.int64))
-        rows[np.arange(PASSAGE_WORDS) < lengths[:, None]] = terms
+        rows[np.arange(PASSAGE_WORDS) < lengths[:, None]] = self.terms(words)
         rows.sort(axis=1)
         rows[:, 1:] *= rows[:, 1:] != rows[:, :-1]
         return rows, counts
@@ -88,6 +94,7 @@ def leading_directions(passages: DataFrame, weights: np.ndarray, rank: int, seed
     `passages` has `terms` and the `length` that its row is scaled to. This is the randomised subspace iteration
     of Halko, Martinsson and Tropp (2011). The matrix stays on the executors, which multiply a basis by it.
     """
+    columns = min(len(weights), MAX_COLUMNS)
 
     def times_gram_matrix(basis: np.ndarray) -> np.ndarray:
         shared = share(passages.sparkSession, basis.astype(np.float32))
@@ -96,26 +103,38 @@ def leading_directions(passages: DataFrame, weights: np.ndarray, rank: int, seed
             product = np.zeros_like(shared.value)
             for first in range(0, len(batch), DENSE_ROWS):
                 part = batch[first : first + DENSE_ROWS]
-                terms, rows = to_matrix(part["terms"]), np.zeros((len(part), len(weights)), np.float32)
+                terms, rows = to_matrix(part["terms"]), np.zeros((len(part), columns), np.float32)
                 scales = part["length"].to_numpy() / np.linalg.norm(weights[terms], axis=1).clip(1e-9)
-                np.put_along_axis(rows, terms, weights[terms] * scales[:, None], axis=1)
+                np.add.at(rows, (np.arange(len(part))[:, None], terms % columns), weights[terms] * scales[:, None])
                 product += rows.T @ (rows @ shared.value)
             return product
 
         return sum_over_batches(passages, multiply, basis.shape)
 
-    basis = np.random.default_rng(seed).standard_normal((len(weights), min(rank + OVERSAMPLING, len(weights))))
+    basis = np.random.default_rng(seed).standard_normal((columns, min(rank + OVERSAMPLING, columns)))
     for _ in range(1 + POWER_ITERATIONS):
         basis, _ = np.linalg.qr(times_gram_matrix(basis))
     _, rotation = np.linalg.eigh(basis.T @ times_gram_matrix(basis))
     return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
 
 
-def fold_in(rows: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
-    """The latent vector of each passage: the sum of its terms' weighted directions."""
-    vectors = np.zeros((len(rows), term_vectors.shape[1]), np.float32)
-    for first in range(0, len(rows), DENSE_ROWS):
-        part = vectors[first : first + DENSE_ROWS]
-        for terms in rows[first : first + DENSE_ROWS].T:
-            part += term_vectors.take(terms, axis=0)
-    return vectors
+@dataclass(frozen=True)
+class LatentSpace:
+    """Each term's weight, and the direction of each column."""
+
+    weights: np.ndarray
+    directions: np.ndarray
+
+    @classmethod
+    def of(cls, weights: np.ndarray, singular_vectors: np.ndarray) -> "LatentSpace":
+        """Truncation keeps less of a rare term the more passages there are, so all directions get one length."""
+        return cls(weights, singular_vectors / np.linalg.norm(singular_vectors, axis=1, keepdims=True).clip(1e-12))
+
+    def fold_in(self, rows: np.ndarray) -> np.ndarray:
+        """The latent vector of each passage: the sum of its terms' weighted directions."""
+        vectors = np.empty((len(rows), 1, self.directions.shape[1]), np.float32)
+        for first in range(0, len(rows), FOLDED_ROWS):
+            terms = rows[first : first + FOLDED_ROWS]
+            directions = self.directions.take(terms % len(self.directions), axis=0)
+            vectors[first : first + FOLDED_ROWS] = self.weights[terms][:, None] @ directions
+        return vectors[:, 0]
