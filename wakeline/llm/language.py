@@ -84,7 +84,8 @@ def fit_languages(docs: DataFrame, sample_size: int = 1000, centroids: int = 4)
     each language, chosen by their hash, so that the order of rows is of no account.
 
     Rows without a language or without a letter are passed over. A model that has seen no others calls every text
-    `und`, and rejects only those without a letter.
+    `und`, and rejects only those without a letter. Every task holds all centroids, so more languages than
+    `MAX_CENTROIDS` over `centroids`, by default 256, are refused; ask for fewer centroids then.
     """
     require_count("sample_size", sample_size)
     require_count("centroids", centroids)
