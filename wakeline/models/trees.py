@@ -11,10 +11,11 @@ from functools import cached_property
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.arrow import to_matrix
+from wakeline.functions.arrow import to_lists, to_matrix
 from wakeline.functions.numeric import vector
 from wakeline.operators.splits import uniform_draw
 from wakeline.session import materialize
@@ -26,6 +27,7 @@ TARGET_BITS = 26
 # Bin edges are placed by about this many rows. Every row is learned from.
 EDGE_SAMPLE_ROWS = 50_000
 EDGE_SAMPLE_SEED = 1
+MAX_BINS = 2**15 - 1
 
 
 def feature_vector(features: Sequence[str], fills: Mapping[str, float] | None = None) -> Column:
@@ -50,6 +52,14 @@ class Binning:
         """One row of bins per feature."""
         return np.array([np.searchsorted(edges, values) for edges, values in zip(self.edges, x.T)], np.int16)
 
+    def bins(self, x: Column) -> Column:
+        """The column `bins`, with the bin of each feature."""
+
+        def to_bins(batch: pa.Array) -> pa.Array:
+            return to_lists(self.apply(to_matrix(batch)).T.ravel(), np.full(len(batch), len(self.edges)))
+
+        return F.arrow_udf(to_bins, "array<smallint>")(x).alias("bins")
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -82,8 +92,8 @@ class TrainingSet:
 
     def binning(self, bins: int) -> Binning:
         """At most that many bins per feature, of about equally many rows. The lowest value has its own."""
-        if not 2 <= bins < 2**15:
-            raise ValueError(f"There must be from 2 to {2**15 - 1} bins, not {bins}")
+        if not 2 <= bins <= MAX_BINS:
+            raise ValueError(f"There must be from 2 to {MAX_BINS} bins, not {bins}")
         edges = []
         for values in np.sort(self._sample, axis=0).T:
             distinct, quantiles = np.unique(values), values[np.arange(bins - 1) * len(values) // (bins - 1)]
