@@ -70,10 +70,11 @@ def test_held_out_error_relative_to_that_of_the_last_position(spark, posed_dir,
     assert_same_rows(read_submission(spark, str(written)), rows_of(forecast.drop("basis")))
 
 
-def test_default_boosted_forecast_searches_depths_with_a_hundred_trees(spark, posed_dir, posed_forecasts):
+def test_default_boosted_forecast_searches_depths_on_all_features(spark, posed_dir, posed_forecasts):
     saved = Store(spark, f"{posed_dir}/forecast_delta_boosted/models/signals_and_move").newest()
-    assert len(saved.facts["origin"]["settings"]["grid"]["max_depth"]) > 1
-    assert saved.facts["details"]["trees"] == [100] * 7
+    grid = saved.facts["origin"]["settings"]["grid"]
+    assert grid["max_depth"] == [4, 5] and not grid.keys() & {"feature_share", "bins"}
+    assert saved.facts["details"]["trees"] == grid["trees"] * 7
     assert 0 < saved.facts["details"]["cv_mse"] < 1
 
 

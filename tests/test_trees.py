@@ -12,9 +12,10 @@ from tests.support import session_settings
 from wakeline.functions.arrow import from_matrix
 from wakeline.models import boosting, residuals
 from wakeline.models.boosting import BoostingSettings, Fit, TreeEnsemble, boost, cross_validate
-from wakeline.models.forests import ForestSettings, bootstrap_weight, grow_forest
+from wakeline.models.forests import TOP_LEVELS, ForestSettings, bootstrap_weight, grow_forest
+from wakeline.models.gradient_trees import GradientTrees, with_predictions
 from wakeline.models.trees import MISSING, TrainingSet
-from wakeline.operators.skew import SMALL_GROUP_ROWS_SETTING
+from wakeline.operators.skew import BROADCAST_BYTES_SETTING, SMALL_GROUP_ROWS_SETTING
 
 RANDOM = np.random.default_rng(5)
 X = RANDOM.integers(0, 40, (600, 3)).astype(float)
@@ -63,16 +64,28 @@ def test_each_tree_moves_from_the_mean_by_the_learning_rate(spark):
     assert [step.train_rmse for step in models[1].curve] == pytest.approx(np.hypot(1, [5, 4.5, 4.05]))
 
 
-def test_boosting_equals_the_textbook_without_overlap_and_is_as_accurate_with_it(data):
+def test_boosting_equals_the_textbook_also_beside_other_models(data):
     settings, expected = BoostingSettings(trees=4, max_depth=3, learning_rate=0.3, leaf_size=10), Y[:, 0].mean()
     for _ in range(settings.trees):
         expected = expected + 0.3 * tree_fit(X, Y[:, 0] - expected, 3, 10)
-    slower = replace(settings, trees=15, learning_rate=0.1)
-    longer = [Fit(replace(slower, overlap=overlap), 1, range(100)) for overlap in (False, True)]
-    short, plain, overlapped = boost(data, [Fit(replace(settings, overlap=False), 0), *longer])
-    assert predictions([short])[:, 0] == pytest.approx(expected, abs=1e-4)
-    assert overlapped.errors.validation_rmse == pytest.approx(plain.errors.validation_rmse, rel=0.02)
-    assert overlapped.errors.validation_rmse**2 == pytest.approx(np.mean((predictions([overlapped]) - Y)[:100, 1] ** 2))
+    others = [Fit(replace(settings, trees=1 + at % 5, max_depth=at % 4), 1, range(100 + at)) for at in range(12)]
+    plain, *_, validated = boost(data, [Fit(settings, 0), *others])
+    assert predictions([plain])[:, 0] == pytest.approx(expected, abs=1e-4)
+    assert validated.errors.validation_rmse**2 == pytest.approx(np.mean((predictions([validated]) - Y)[:111, 1] ** 2))
+
+
+def test_mllib_boosts_like_the_textbook_after_a_first_tree_of_full_weight(data):
+    settings, expected = BoostingSettings(trees=4, max_depth=3, learning_rate=0.3, leaf_size=10), 0
+    for rate in (1, 0.3, 0.3, 0.3):
+        expected = expected + rate * tree_fit(X, Y[:, 0] - expected, 3, 10)
+    predicted = with_predictions(GradientTrees(data, settings).fit(), data.rows, F.col("x"), "outputs")
+    assert [row.outputs[0] for row in predicted.sort("key").collect()] == pytest.approx(expected)
+
+
+def test_patient_mllib_models_end_at_their_best_round(data):
+    trees = GradientTrees(data, BoostingSettings(trees=6, max_depth=3, learning_rate=1, patience=2), F.col("key") < 200)
+    best = [1 + np.argmin([step.validation_rmse for step in curve]) for curve in trees.curves()]
+    assert [model.getNumTrees for model in trees.fit()] == best and min(best) < 4
 
 
 def test_seeded_boosting_does_not_depend_on_partitions_or_on_sharing_passes(spark, data, monkeypatch):
@@ -123,13 +136,18 @@ def test_a_forests_tree_equals_a_plain_tree_on_its_bootstrap_sample(data):
     assert forest_predictions(grow_forest(data, settings))[drawn] == pytest.approx(expected, abs=1e-4)
 
 
-@pytest.mark.parametrize("max_depth", [1, 25])
-def test_a_forest_is_the_same_if_its_upper_levels_are_split_by_aggregation(spark, data, max_depth):
+def test_no_task_grows_a_whole_tree(data):
+    subtrees = grow_forest(data, ForestSettings(trees=2)).subtrees.where("size(left) > 1").collect()
+    assert len(subtrees) > 2 * 4 and min(row.node for row in subtrees) >= 2**TOP_LEVELS
+
+
+@pytest.mark.parametrize(("max_depth", "broadcast_bytes"), [(1, 2**20), (25, 2**20), (25, 0)])
+def test_a_forest_is_the_same_if_more_levels_are_split_by_aggregation(spark, data, max_depth, broadcast_bytes):
     settings = ForestSettings(trees=2, max_depth=max_depth)
     expected = forest_predictions(grow_forest(data, settings))
-    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "35"}):
+    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "35", BROADCAST_BYTES_SETTING: str(broadcast_bytes)}):
         forest = grow_forest(training_set(spark, partitions=5), settings)
-        assert len(forest.levels) > 1
+        assert len(forest.levels) > min(max_depth, TOP_LEVELS)
         assert forest_predictions(forest) == pytest.approx(expected, abs=1e-9)
 
 

@@ -25,8 +25,8 @@ COUNT_BITS = 15
 COUNT_MASK = BLOCK_ROWS = 2**COUNT_BITS - 1
 BATCHES_PER_BLOCK = 6
 # Rows times models times features: fewer per task cost more in scheduling than they gain, more would not stay cached.
-MIN_TASK_CELLS, MAX_TASK_CELLS = 2**18, 2**28
-PASSES_PER_CACHE, PASSES_PER_CHECKPOINT = 2, 16
+MIN_TASK_CELLS, MAX_TASK_CELLS = 2**21, 2**28
+PASSES_PER_CACHE, PASSES_PER_CHECKPOINT = 3, 24
 TALLIES_PER_MERGE = 32
 
 
@@ -48,9 +48,9 @@ class Level(NamedTuple):
 
 
 class Progress(NamedTuple):
-    """A new level for each of a model's growing trees, and the oldest one's leaf values if that completes it."""
+    """A new level of a model's growing tree, and the leaf values if that completes it."""
 
-    levels: list[Level]
+    level: Level
     leaves: np.ndarray | None
 
 
@@ -64,7 +64,7 @@ class Wanted(NamedTuple):
 
 
 class Residuals:
-    """Blocks of rows. Each has keys and bins, and per model the residuals and each row's node in the growing trees."""
+    """Blocks of rows. Each has keys and bins, and per model the residuals and each row's node in the growing tree."""
 
     def __init__(self, data: TrainingSet, binning: Binning, bins: int, subjects: Mapping[int, Subject]):
         spark, cells = data.rows.sparkSession, data.count * len(subjects) * len(binning.edges)
@@ -76,12 +76,12 @@ class Residuals:
         self._blocks = packed.rdd.map(partial(_unpack, subjects)).persist(StorageLevel.MEMORY_AND_DISK)
         self._cached = [self._blocks]
 
-    def tally(self, wanted: Mapping[int, list[Wanted]]) -> dict[int, tuple[np.ndarray, list[np.ndarray]]]:
-        """Per model, its squared errors in training and validation, and the histograms of its growing trees.
+    def tally(self, wanted: Mapping[int, Wanted]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Per model, its squared errors in training and validation if a tree begins, and the tree's histograms.
 
-        A tree's array holds the residuals' sums and then their counts, each by node, feature and bin.
+        Their array holds the residuals' sums and then their counts, each by node, feature and bin.
         """
-        shapes = [(tree.nodes, len(tree.features), self._bins) for trees in wanted.values() for tree in trees]
+        shapes = [(tree.nodes, len(tree.features), self._bins) for tree in wanted.values()]
         ends = np.cumsum([0, *map(math.prod, shapes)])
         tallies = self._blocks.map(partial(_tally, self._subjects, wanted, self._bins))
         while (tasks := tallies.getNumPartitions()) > TALLIES_PER_MERGE:
@@ -91,7 +91,7 @@ class Residuals:
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         histograms = (totals[:, start:end].reshape(2, *shape) for shape, start, end in zip(shapes, ends, ends[1:]))
-        return {model: (own, list(islice(histograms, len(wanted[model])))) for model, own in zip(wanted, errors)}
+        return dict(zip(wanted, zip(errors, histograms)))
 
     def advance(self, progress: Mapping[int, Progress]) -> None:
         """Move the rows on, and forget the models that are not named. This is done as part of the next pass."""
@@ -118,24 +118,23 @@ def _pack(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _unpack(subjects: Mapping[int, Subject], row: Row) -> tuple:
     keys = np.frombuffer(row[0], np.int64)
     bins, targets = np.frombuffer(row[1], np.int16).reshape(-1, len(keys)), np.frombuffer(row[2]).reshape(-1, len(keys))
-    return keys, bins, {model: ((targets[it.target] - it.base).astype(np.int32), []) for model, it in subjects.items()}
+    states = {model: ((targets[it.target] - it.base).astype(np.int32), None) for model, it in subjects.items()}
+    return keys, bins, states
 
 
 def _advance(progress: Mapping[int, Progress], block: tuple) -> tuple:
     keys, bins, states = block
     places, moved = np.arange(len(keys)), {}
-    for model, (levels, leaves) in progress.items():
-        residuals, growing = states[model]
-        children = []
-        for level, nodes in zip(levels, [*growing, np.zeros(len(keys), int)]):
-            nodes = nodes.astype(int)
-            goes_right = bins.take((level.feature * len(keys)).take(nodes) + places) > level.cut.take(nodes)
-            children.append(level.left.astype(np.min_scalar_type(level.left[-1] + 1)).take(nodes) + goes_right)
-        moved[model] = (residuals, children) if leaves is None else (residuals - leaves.take(children[0]), children[1:])
+    for model, (level, leaves) in progress.items():
+        residuals, nodes = states[model]
+        nodes = 0 if nodes is None else nodes.astype(int)
+        goes_right = bins.take((level.feature * len(keys)).take(nodes) + places) > level.cut.take(nodes)
+        children = level.left.astype(np.min_scalar_type(level.left[-1] + 1)).take(nodes) + goes_right
+        moved[model] = (residuals, children) if leaves is None else (residuals - leaves.take(children), None)
     return keys, bins, moved
 
 
-def _tally(subjects: Mapping[int, Subject], wanted: Mapping[int, list[Wanted]], bin_count: int, block: tuple) -> tuple:
+def _tally(subjects: Mapping[int, Subject], wanted: Mapping[int, Wanted], bin_count: int, block: tuple) -> tuple:
     """The models' squared errors, the histogram cells that have rows, and those cells' sums and counts."""
     if not gc.get_freeze_count():
         # A worker collects garbage after every task, and going through all imported modules outlasts a pass.
@@ -149,21 +148,22 @@ def _tally(subjects: Mapping[int, Subject], wanted: Mapping[int, list[Wanted]],
         return train, np.flatnonzero(validates), bins.take(train, axis=1).astype(int)
 
     errors, filled, totals, earlier_cells = [], [np.zeros(0, int)], [np.zeros(0, int)], 0
-    for model, trees in wanted.items():
-        residuals, growing = states[model]
+    for model, tree in wanted.items():
+        residuals, nodes = states[model]
         train, validation, train_bins = subsets(subjects[model].held_out, subjects[model].end)
-        errors.append([np.square(residuals.take(rows), dtype=float).sum() for rows in (train, validation)])
+        squares = (np.square(residuals.take(rows), dtype=float).sum() for rows in (train, validation))
+        errors.append(list(squares) if nodes is None else [0.0, 0.0])
         entries = (residuals.take(train).astype(int) << COUNT_BITS) + 1
-        for tree, nodes in zip(trees, [*growing, np.zeros(len(keys), np.uint8)]):
-            drawn = entries if tree.row_share == 1 else entries * (_chances(keys[train], tree.draw) < tree.row_share)
-            node_cells = len(tree.features) * bin_count
-            offsets, histogram = nodes.take(train).astype(int) * node_cells, np.zeros(tree.nodes * node_cells, int)
-            for place, feature in enumerate(tree.features.tolist()):
-                np.add.at(histogram[place * bin_count :], offsets + train_bins[feature], drawn)
-            cells = np.flatnonzero(histogram != 0)
-            filled.append(earlier_cells + cells)
-            totals.append(histogram.take(cells))
-            earlier_cells += len(histogram)
+        drawn = entries if tree.row_share == 1 else entries * (_chances(keys[train], tree.draw) < tree.row_share)
+        node_cells = len(tree.features) * bin_count
+        offsets = 0 if nodes is None else nodes.take(train).astype(int) * node_cells
+        histogram = np.zeros(tree.nodes * node_cells, int)
+        for place, feature in enumerate(tree.features.tolist()):
+            np.add.at(histogram[place * bin_count :], offsets + train_bins[feature], drawn)
+        cells = np.flatnonzero(histogram != 0)
+        filled.append(earlier_cells + cells)
+        totals.append(histogram.take(cells))
+        earlier_cells += len(histogram)
     cells, totals = np.concatenate(filled).astype(np.min_scalar_type(earlier_cells)), np.concatenate(totals)
     return np.array(errors), cells, totals >> COUNT_BITS, (totals & COUNT_MASK).astype(np.uint16)
 

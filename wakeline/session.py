@@ -36,14 +36,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wakeline").config(map=chosen).getOrCreate()
 
 
-def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A session on the same cluster with some SQL settings of its own, so that the caller's stay as they are."""
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach and none takes down with it.
 
