@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.odd_fleet import TRACK_LENGTHS
 from tests.support import assert_same_rows, read_rows, rows_of, session_settings, write_table
+from wakeline.operators.publishing import publish_as
 from wakeline.plans.audit import vessel_daily_distance
 from wakeline.plans.maps import export_trajectory_lines, export_trajectory_points
 from wakeline.plans.states import forest_training_rows, state_as_of_horizons
@@ -132,6 +133,25 @@ def test_named_submissions_are_replaced_whole_and_unfit_names_give_way(spark, tm
     assert sorted(read_submission(spark, f"{output}/A.1").collect()) == [(1, None, None), (2, 200.0, 2.0)]
 
 
+def test_many_names_take_one_write_and_an_obstructed_one_gives_way(spark, tmp_path, monkeypatch):
+    writes, write, output = [], DataFrameWriter.csv, tmp_path / "out"
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda *given, **options: writes.append(1) or write(*given, **options))
+    output.mkdir()
+    (output / "007").write_text("a file in the way")
+    rows = [dict(zip(tables.SUBMISSIONS.columns, (f"{number:03}", 1, float(number), 0.0))) for number in range(40)]
+    write_table(tmp_path, tables.OBSERVED_POSITIONS, [{"request_id": 1}])
+    stored = publish_named_submissions(spark, write_table(tmp_path, tables.SUBMISSIONS, rows), output=str(output))
+    assert len(writes) == 1 and sorted(row.mean_longitude for row in stored.collect()) == list(range(40))
+    (moved,) = stored.where("NOT name_kept").collect()
+    assert read_submission(spark, f"{output}/{moved.stored_name}").collect() == [(1, 7.0, 0.0)]
+
+
+def test_a_single_forecast_is_published_for_the_required_ids(spark, tmp_path):
+    forecast = spark.createDataFrame([(1, 2.0, 3.0), (9, 0.0, 0.0)], tables.SAMPLE_SUBMISSION.schema)
+    assert publish_as(forecast, spark.range(2).toDF("request_id"), str(tmp_path), "may") == "may"
+    assert read_submission(spark, f"{tmp_path}/may").sort("request_id").collect() == [(0, None, None), (1, 2.0, 3.0)]
+
+
 def test_submission_is_ordered_by_id_under_a_fresh_name(spark, odd_dir, tmp_path):
     for _ in range(2):
         submit_last_position_forecast(spark, odd_dir, output=str(tmp_path))

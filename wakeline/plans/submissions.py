@@ -1,6 +1,6 @@
 """Writing, checking and inspecting submissions."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.numeric import all_present
@@ -11,9 +11,9 @@ from wakeline.operators.skew import lookup
 from wakeline.operators.statistics import describe
 from wakeline.operators.tracks import VESSEL, last_positions
 from wakeline.registry import job
-from wakeline.session import map_concurrently, materialize, materialize_table, output_folder
+from wakeline.session import materialize, materialize_table, output_folder
 from wakeline.sources.store import Store
-from wakeline.sources.submissions import read_submission, write_named_submissions
+from wakeline.sources.submissions import read_submission, write_each_submission, write_named_submissions
 from wakeline.sources.tables import OBSERVED_POSITIONS, REPORTS, REQUESTS, SAMPLE_SUBMISSION, SUBMISSIONS
 
 
@@ -44,25 +44,19 @@ def publish_named_submissions(spark: SparkSession, data_dir: str, *, output: str
     """Publish each submission for the observed ids under its own name, and describe it as read back.
 
     It replaces an earlier submission of that name in `output`. A name that is unfit for a path gives way to a
-    fresh one. Each name is a write of its own, from a copy of the rows that is partitioned by name.
+    fresh one. To publish a single forecast, call `publishing.publish_as`.
     """
-    folder, required = output_folder(spark, output), OBSERVED_POSITIONS.read(spark, data_dir)
-    rows = SUBMISSIONS.read(spark, data_dir).withColumn("part", F.xxhash64("submission_name"))
-    rows = materialize_table(rows, "part")
-
-    def published(entry: Row) -> tuple:
-        part, name = entry
-        own = rows.where((F.col("part") == part) & (F.col("submission_name") == name))
-        stored_name = publishing.publish_as(own, required, folder, name)
-        summary = F.count("*"), F.count_if(~all_present(PREDICTED)), *map(F.avg, PREDICTED)
-        stored = read_submission(spark, f"{folder}/{stored_name}")
-        return name, stored_name, stored_name == name, *stored.agg(*summary).first()
-
-    return spark.createDataFrame(
-        map_concurrently(spark, published, rows.select("part", "submission_name").distinct().collect()),
-        "submission_name string, stored_name string, name_kept boolean, stored_rows bigint, incomplete_rows bigint, "
-        "mean_longitude double, mean_latitude double",
-    )
+    aligned = publishing.align_each(OBSERVED_POSITIONS.read(spark, data_dir), SUBMISSIONS.read(spark, data_dir))
+    summary = {
+        "stored_rows": F.count("*"),
+        "incomplete_rows": F.count_if(~all_present(PREDICTED)),
+        "mean_longitude": F.avg("longitude_predicted"),
+        "mean_latitude": F.avg("latitude_predicted"),
+    }
+    aggregates = [column.alias(name) for name, column in summary.items()]
+    stored = write_each_submission(materialize_table(aligned), output_folder(spark, output), aggregates)
+    name_kept = (F.col("stored_name") == F.col("submission_name")).alias("name_kept")
+    return stored.select("submission_name", "stored_name", name_kept, *summary)
 
 
 @job

@@ -1,4 +1,4 @@
-"""Small-file access through the session's Hadoop file systems. Nothing here deletes or overwrites."""
+"""Small-file access through the session's Hadoop file systems. Nothing here deletes or overwrites a file."""
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +49,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path; fails if that exists."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def remove_empty_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    if not child_names(spark, path):
+        system.delete(location, False)

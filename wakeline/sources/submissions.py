@@ -3,12 +3,14 @@
 import logging
 import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.session import materialize
 from wakeline.sources import files
 from wakeline.sources.store import Store
 from wakeline.sources.tables import SAMPLE_SUBMISSION
@@ -66,9 +68,60 @@ def write_named_submissions(forecasts: DataFrame, folder: str) -> str:
     return path
 
 
+def write_each_submission(forecasts: DataFrame, folder: str, summary: Sequence[Column]) -> DataFrame:
+    """`write_submission` for every `submission_name`, in the same few jobs however many there are.
+
+    All are written as partitions of one hidden batch and read back, and each partition is then moved to its place.
+    Returns each name with its `stored_name`, and the aggregates `summary` of its rows as read back.
+    """
+    spark, name, run = forecasts.sparkSession, F.col("submission_name"), uuid.uuid4()
+    fresh_name = F.concat(F.lit(f"submission-{run}-"), F.md5(name))
+    stored_name = F.when(name.rlike(rf"\A{KEPT_NAME.pattern}\z"), name).otherwise(fresh_name).alias("stored_name")
+    rows = _as_submitted(forecasts, stored_name)
+    writer = rows.orderBy("stored_name", *rows.columns[:-1]).write.partitionBy("stored_name")
+    for attempt in range(1, WRITE_ATTEMPTS + 1):
+        batch = f"{folder}/.batch-{run}-{attempt}"
+        try:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(f"{batch}/rows", header=True)
+            break
+        except (Py4JJavaError, PySparkException):
+            if attempt == WRITE_ATTEMPTS:
+                raise
+            log.warning("Writing %s failed; trying a new batch", batch, exc_info=True)
+
+    found = _read_csv(spark, f"{batch}/rows", "stored_name string").groupBy("stored_name").agg(*summary)
+    found = materialize(forecasts.select(name).distinct().select(name, stored_name).join(found, "stored_name"))
+    renamed = {}
+    for (wanted,) in found.select("stored_name").toLocalIterator():
+        if (given := _place(spark, f"{batch}/rows/stored_name={wanted}", folder, wanted)) != wanted:
+            renamed[wanted] = given
+    for emptied in (f"{batch}/rows", batch):
+        files.remove_empty_folder(spark, emptied)
+    return found.replace(renamed, subset="stored_name") if renamed else found
+
+
+def _place(spark: SparkSession, written: str, folder: str, name: str) -> str:
+    """Make the written files the newest submission of that name, or if that fails, one of a fresh name."""
+    try:
+        version = Store(spark, f"{folder}/{name}").begin()
+        files.move_folder(spark, written, version.path)
+    except (Py4JJavaError, OSError):
+        log.warning("Storing a submission as %s failed; trying a new name", name, exc_info=True)
+        name = f"submission-{uuid.uuid4()}"
+        files.move_folder(spark, written, f"{folder}/{name}")
+    else:
+        version.commit()
+    return name
+
+
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
     """The submission at that path, or the newest one if it has been replaced."""
     if version := Store(spark, path).newest():
         path = version.path
-    rows = spark.read.csv(path, header=True, schema="ID bigint, longitude_predicted double, latitude_predicted double")
+    return _read_csv(spark, path)
+
+
+def _read_csv(spark: SparkSession, path: str, *partitions: str) -> DataFrame:
+    schema = ", ".join(["ID bigint", "longitude_predicted double", "latitude_predicted double", *partitions])
+    rows = spark.read.csv(path, header=True, schema=schema)
     return SAMPLE_SUBMISSION.nulled(rows.withColumnRenamed("ID", "request_id"))
