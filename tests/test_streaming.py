@@ -72,8 +72,8 @@ def test_shuffled_odd_rows_with_a_crash_restarts_and_a_compaction(spark, odd_dir
     assert_same_rows(run(), sql_rows(odd_dir, sql))
     assert {version.facts["batch_id"] for version in Store(spark, str(output)).history()} == set(range(PARTS))
     if job is jobs.stream_submission_scores:
-        waiting, observed = map(Store(spark, str(output)).read, ("waiting", "observed"))
-        assert waiting.join(observed, "request_id").isEmpty()
+        # Waiting rows are the stream's state, which no batch rewrites.
+        assert {table for version in Store(spark, str(output)).history() for table in version.schemas} == {"scores"}
     if job is jobs.stream_ingest_reports:
         judged = f"({JUDGED_REPORT_LINES}) NATURAL JOIN report_lines"
         rejected = f"SELECT file_name, line_text, status AS reason FROM {judged}"

@@ -126,8 +126,8 @@ def stream_submission_scores(
 ) -> DataFrame:
     """Keep running scores while forecasts and observed positions both arrive, in any order."""
     run = StreamRun(spark, data_dir, output, files_per_batch, interval)
-    arrivals = run.read(SUBMISSIONS).unionByName(run.read(OBSERVED_POSITIONS), allowMissingColumns=True)
-    return run.commit_batches(arrivals, steps.add_scores).read("scores").drop("cost_km")
+    pairs = steps.pair_streams(run.read(SUBMISSIONS), run.read(OBSERVED_POSITIONS))
+    return run.commit_batches(pairs, steps.add_scores).read("scores").drop("cost_km")
 
 
 @job

@@ -12,13 +12,15 @@ from wakeline.functions.temporal import calendar_date, days, period_number, whol
 from wakeline.operators import scoring
 from wakeline.operators.deliveries import OK, REPORT_KEY, REPORT_VALUES, judge_report_lines
 from wakeline.operators.loading import QUARANTINE, parsed_once, rejected_lines
-from wakeline.operators.skew import MeasuredTable, lookup, skew_join
+from wakeline.operators.skew import MeasuredTable, lookup
 from wakeline.operators.tracks import TRACK_ORDER, VESSEL, tracks
 from wakeline.session import materialize
 from wakeline.sources.store import Store, Tables, append, upsert
 
 POSITION = (*VESSEL, *TRACK_ORDER, *COORDINATES)
 VESSEL_DAY = (*VESSEL, "report_date")
+# Part of the state's key, so a running stream must keep it.
+SHARES_PER_REQUEST = 8
 REQUEST = ("request_id",)
 MAX_NAMED_DATES = 1000
 
@@ -112,43 +114,29 @@ def merge_segments(batch: DataFrame, store: Store) -> Tables:
     return {"segments": upsert(segments.drop("segment"), VESSEL)}
 
 
-def add_scores(batch: DataFrame, store: Store) -> Tables:
-    """Add the pairs that a mixed batch of forecasts and observations completes to the running `scores`.
+def pair_streams(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
+    """Each forecast of a stream of Parquet files with its observation, whichever of the two arrives first.
 
-    Observations are kept for forecasts yet to come, sorted by id so that a batch reads only the range that it
-    asks for. A forecast waits only until its observation arrives. A stream-stream join would keep both sides for
-    good, and all forecasts of a hot request id in one task.
+    Both wait in Spark's stream state, which a batch reads and writes only for its own ids. Since no row is ever too
+    late, none leaves it. One id's forecasts are dealt to several tasks, and its observation is copied to those.
     """
-    is_forecast = F.isnotnull("submission_name")
-    forecasts = batch.where(is_forecast).select("submission_name", "request_id", *scoring.PREDICTED).dropna()
-    arrived = batch.where(~is_forecast).select("request_id", *COORDINATES, "scaling_factor")
-    resumed, observed = store.has("scores"), arrived
-    if resumed:
-        asked = MeasuredTable.of(forecasts.select(*REQUEST).distinct())
-        in_range = F.col("request_id").between(*asked.rows.agg(F.min(*REQUEST), F.max(*REQUEST)).first())
-        asked_for = lookup(store.read("observed").where(in_range), asked, REQUEST, "left_semi")
-        observed = materialize(arrived.unionByName(asked_for))
-    pairs, unpaired = scoring.pair_up(forecasts, observed), skew_join(forecasts, observed, REQUEST, "left_anti")
-    waiting = append(unpaired)
-    if resumed:
-        earlier, arrivals = store.read("waiting"), MeasuredTable.of(arrived)
-        completed = lookup(earlier, arrivals, REQUEST, "inner")
-        if not completed.isEmpty():
-            pairs = pairs.unionByName(completed)
-            waiting = lookup(earlier, arrivals, REQUEST, "left_anti").unionByName(unpaired).hint("rebalance")
+    dealt = forecasts.withColumn("_share", F.col("_metadata.row_index") % SHARES_PER_REQUEST).dropna()
+    copied = observed.select(*REQUEST, *COORDINATES, "scaling_factor").dropna()
+    copied = copied.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SHARES_PER_REQUEST - 1))))
+    return dealt.join(copied, [*REQUEST, "_share"])
+
+
+def add_scores(pairs: DataFrame, store: Store) -> Tables:
+    """Add a batch of new pairs to the running `scores`."""
     parts = scoring.with_sphere_error(pairs).select(
         "submission_name", F.lit(1).alias("pairs"), F.col("error_km").alias("max_km"), "cost_km"
     )
-    if resumed:
+    if store.has("scores"):
         parts = parts.unionByName(store.read("scores").drop("score_km"))
     scores = parts.groupBy("submission_name").agg(
         F.sum("pairs").alias("pairs"), F.max("max_km").alias("max_km"), F.sum("cost_km").alias("cost_km")
     )
-    return {
-        "observed": append(arrived, REQUEST),
-        "waiting": waiting,
-        "scores": scores.withColumn("score_km", F.col("cost_km") / F.col("pairs")),
-    }
+    return {"scores": scores.withColumn("score_km", F.col("cost_km") / F.col("pairs"))}
 
 
 def answer(requests: DataFrame, positions: MeasuredTable) -> Tables:
