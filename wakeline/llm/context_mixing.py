@@ -10,6 +10,7 @@ Nothing that one gate learns affects another. So the bytes of one text under one
 a batch of texts advance together. A text ends with a byte that UTF-8 never uses.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,6 +28,8 @@ END_OF_TEXT = 0xFF
 HISTORY_BYTES = 8
 # A slot has one cell for each value of a half-byte. A context takes one slot, and one more for each first half.
 CELLS = 16
+# A slot and a byte are sorted together as 32 bits.
+MOST_SLOTS = 2**24
 GATES = HISTORY_BYTES // 2 + 1
 # Each outcome of a bit is counted this much before any text is seen.
 PRIOR_COUNT = 0.25
@@ -83,27 +86,37 @@ class Symbols(NamedTuple):
         word_bytes = np.minimum(since_space[HISTORY_BYTES - 1 : -1], HISTORY_BYTES).astype(np.uint8)[is_symbol]
         return cls(byte, history, word_bytes), counts
 
-    def cells(self, order: int | None, slots: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Part by part, the table cells of both halves of each byte. Without an `order`, the word is the context."""
+    def slots(self, order: int | None, table_slots: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Part by part, the first slot of each byte's context. Without an `order`, the word is the context."""
         for first in range(0, len(self.byte), _SYMBOLS_AT_ONCE):
             part = slice(first, first + _SYMBOLS_AT_ONCE)
             hashed = self.history[part] >> (64 - 8 * (order or self.word_bytes[part]))
             hashed *= ODD_CONSTANT
             hashed >>= 32
-            hashed *= slots - CELLS
+            hashed *= table_slots - CELLS
             hashed >>= 32
-            hashed *= CELLS
-            first_cell, byte = hashed.view(np.int64), self.byte[part]
-            yield part, first_cell + (byte >> 4), first_cell + CELLS + byte
+            yield part, hashed.view(np.int64)
+
+
+def _cells(slots: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The table cells of both halves of each byte."""
+    first = CELLS * slots
+    return first + (byte >> 4), first + CELLS + byte
 
 
 def count_half_bytes(texts: pa.Array, settings: Mixing, tables: Sequence[np.ndarray]) -> None:
-    """Add the texts to each predictor's flat table of counts."""
+    """Add the texts to each predictor's flat table of counts. Sorting first costs less than jumping about in it."""
     symbols, _ = Symbols.of(texts)
+    pairs = np.empty(len(symbols.byte), np.uint32)
     for order, table in zip((*settings.orders, None), tables):
-        for _, *halves in symbols.cells(order, len(table) // CELLS):
-            for cells in halves:
-                np.add.at(table, cells, table.dtype.type(1))
+        for part, slots in symbols.slots(order, len(table) // CELLS):
+            pairs[part] = slots << 8
+        pairs |= symbols.byte
+        pairs.sort()
+        starts = run_starts(pairs)
+        distinct, counts = pairs[starts], np.diff(starts, append=len(pairs)).astype(table.dtype)
+        for cells in _cells(distinct >> 8, distinct & 0xFF):
+            np.add.at(table, cells, counts)
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -117,6 +130,18 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     return odds.ravel()
 
 
+class Scratch:
+    """Memory for one large array at a time, which a worker keeps, as fresh pages cost more than filling them."""
+
+    def __init__(self):
+        self._memory = np.empty(0, np.uint32)
+
+    def take(self, shape: tuple[int, ...]) -> np.ndarray:
+        if len(self._memory) < (size := math.prod(shape)):
+            self._memory = np.empty(size + size // 16, np.uint32)
+        return self._memory[:size].reshape(shape)
+
+
 class Mixed(NamedTuple):
     """What each text costs, and the mean of the weights with which the lanes ended."""
 
@@ -142,6 +167,10 @@ class Mixer:
         nodes = (CELLS + np.arange(CELLS)[:, None]) >> np.arange(4, 0, -1)
         return [table.reshape(-1, CELLS).take(nodes, axis=1).view(np.uint32).ravel() for table in self.tables]
 
+    @cached_property
+    def _scratch(self) -> Scratch:
+        return Scratch()
+
     def run(self, texts: pa.Array) -> Mixed:
         """Predict every bit of the texts, and learn from it before the next. No text affects another."""
         symbols, counts = Symbols.of(texts)
@@ -152,18 +181,20 @@ class Mixer:
         weights = self.weights[:, lanes.gates].reshape(len(inputs), -1) * ODDS_STEP
         corrections, nats = np.zeros(weights.shape[1] * BANDS, np.float32), np.zeros(weights.shape[1], np.float32)
         first_bands, first = np.arange(0, len(corrections), BANDS), 0
+        limit, mixer_rate = np.float32(MOST_LOG_ODDS), self.settings.mixer_rate * ODDS_STEP**2
         for width in (8 * lanes.active).tolist():
-            opinions, bit = inputs[:, first : first + width].astype(np.float32), bits[first : first + width]
-            bit, first = bit.astype(np.float32), first + width
-            mixed = (weights[:, :width] * opinions).sum(axis=0).clip(-MOST_LOG_ODDS, MOST_LOG_ODDS)
-            opinions *= (bit - _squash(mixed)) * (self.settings.mixer_rate * ODDS_STEP**2)
-            weights[:, :width] += opinions
-
-            bands = first_bands[:width] + ((mixed + BANDS) / 2).astype(np.int32)
-            correction = corrections.take(bands)
-            error = bit - _squash((mixed + correction).clip(-MOST_LOG_ODDS, MOST_LOG_ODDS))
+            opinions, own_weights = inputs[:, first : first + width].astype(np.float32), weights[:, :width]
+            bit, first = bits[first : first + width].astype(np.float32), first + width
+            mixed = np.add.reduce(own_weights * opinions).clip(-limit, limit)
+            opinions *= _error(bit, mixed) * mixer_rate
+            own_weights += opinions
+
+            bands = ((mixed + BANDS) * 0.5).astype(np.intp)
+            bands += first_bands[:width]
+            correction = corrections.take(bands, mode="clip")
+            error = _error(bit, (mixed + correction).clip(-limit, limit))
             corrections[bands] = correction + self.settings.map_rate * error
-            nats[:width] -= np.log(1 - np.abs(error))
+            nats[:width] -= np.log(1 - np.abs(error, out=error), out=error)
 
         lane_bits = nats.reshape(-1, 8).sum(axis=1, dtype=float) / np.log(2)
         drift = weights.reshape(len(inputs), -1, 8) / ODDS_STEP - self.weights[:, lanes.gates]
@@ -173,10 +204,10 @@ class Mixer:
 
     def _inputs(self, symbols: Symbols) -> np.ndarray:
         """A row per predictor, with its log-odds for each bit of each symbol."""
-        inputs = np.empty((len(self.tables), len(symbols.byte), 2), np.uint32)
+        inputs = self._scratch.take((len(self.tables), len(symbols.byte), 2))
         for order, paths, row in zip((*self.settings.orders, None), self._paths, inputs):
-            for part, high, low in symbols.cells(order, len(paths) // CELLS):
-                row[part, 0], row[part, 1] = paths.take(high), paths.take(low)
+            for part, slots in symbols.slots(order, len(paths) // CELLS):
+                row[part, 0], row[part, 1] = (paths[cells] for cells in _cells(slots, symbols.byte[part]))
         return inputs.view(np.int8).reshape(len(inputs), -1)
 
 
@@ -207,5 +238,9 @@ class _Lanes(NamedTuple):
         return cls(*np.divmod(owners[starts], GATES), lengths, active, places)
 
 
-def _squash(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-odds))
+def _error(bit: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """The bit minus the probability that the log-odds give it of being set."""
+    values = np.negative(odds)
+    np.exp(values, out=values)
+    values += 1
+    return np.subtract(bit, np.reciprocal(values, out=values), out=values)
