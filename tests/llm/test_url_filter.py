@@ -84,6 +84,15 @@ def test_listed_rules_equal_their_sql(spark, medium_dir, tmp_path):
     assert {row.verdict for row in verdicts.collect()} == {"allow", "block"}
 
 
+def test_job_blocks_unlisted_urls_by_the_labels_and_learns_nothing_from_its_list(spark, tmp_path):
+    labelled = labelled_urls(200, 3)
+    urls = [url for url, _ in labelled] + ["https://a.net/es/x"] * 50 + ["https://casino.org/", "https://b.net/x/es/"]
+    write_table(tmp_path, PAGES, [{"page_id": key, "url": url} for key, url in enumerate(urls)])
+    labels = [{"doc_id": key, "quality": 1, "toxic": int(unwanted)} for key, (_, unwanted) in enumerate(labelled)]
+    *_, casino, innocent = by_id(url_verdicts(spark, write_table(tmp_path, LABELS, labels)))
+    assert (casino.rule, casino.verdict, casino.mined_rule, innocent.verdict) == (None, "block", "host:casino", "allow")
+
+
 def test_odd_rows(spark):
     rows = [("x://casino.spam", True)] * 10 + [(None, True), ("", False), ("x://spam", None)]
     labelled = with_clashing_columns(spark.createDataFrame(rows, LABELLED))

@@ -20,7 +20,7 @@ from wakeline.llm.secret_scan import BASE_RULES, find_secrets
 from wakeline.llm.spans import format_spans
 from wakeline.llm.spelling import group_variants, letter_runs
 from wakeline.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES, read_spread
-from wakeline.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, listed_rule, mine_rules
+from wakeline.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules
 
 LISTED_RULES = (
     ListedRule(ALLOW, "com", "/"),
@@ -34,14 +34,13 @@ LISTED_RULES = (
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL.
 
-    Rules are mined from all pages with a label. That is the list's verdict if there is one, and else whether the
-    `labels` row with the page's id says toxic or low in quality.
+    A list decides first. The other rules are mined from the labels alone: a page is unwanted if the `labels` row
+    with its id says toxic or low in quality.
     """
     pages = PAGES.read(spark, data_dir)
     labels = LABELS.read(spark, data_dir).withColumnRenamed("doc_id", "page_id")
-    listed = listed_rule(F.col("url"), LISTED_RULES)["verdict"]
-    unwanted = F.coalesce(listed == BLOCK, (F.col("toxic") == 1) | (F.col("quality") == 0))
-    labelled = pages.join(labels, "page_id", "left").select("url", unwanted.alias("unwanted"))
+    unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labelled = pages.join(labels, "page_id").select("url", unwanted.alias("unwanted"))
     return judge_urls(pages, LISTED_RULES, mine_rules(labelled))
 
 
