@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,26 @@ def test_estimates_withstand_a_cluster_of_outliers(spark):
         assert factor @ factor.T == pytest.approx(truth, abs=0.15)
 
 
-def test_a_text_is_judged_by_its_own_source_or_else_by_its_language(spark):
+def test_a_small_cohort_equals_the_best_of_all_subsets_and_exposes_an_odd_correlation(spark):
+    line = np.array([[0, 0.1], [1, 0.8], [2, 2.1], [3, 3.2], [4, 3.9], [5, 5.0], [6.5, 6.4]])
+    points = np.vstack([line, [[30, -20], [-25, -40], [1.5, 4]]])
+    best = min(map(np.array, combinations(points, 6)), key=lambda subset: np.linalg.det(np.cov(subset.T)))
+
+    def distances(subset: np.ndarray, share: float) -> np.ndarray:
+        # In two dimensions, the innermost share of a normal distribution has this part of its variance.
+        covariance = np.cov(subset.T, bias=True) / (1 + (1 - share) * np.log(1 - share) / share)
+        return np.sum((points - subset.mean(axis=0)) @ np.linalg.inv(covariance) * (points - subset.mean(axis=0)), 1)
+
+    rows = spark.createDataFrame(pa.table([range(10), ["a"] * 10, *points.T], ["id", "cohort", "x0", "x1"]))
+    estimator = RobustCovariance([1e-5, 1e-5])
+    found = by_id(estimator.with_distance(rows.join(estimator.fit(rows).rows, "cohort")).drop("cohort"))
+    expected = distances(points[distances(best, 0.6) <= -2 * np.log(0.025)], 0.975)
+    assert [row.squared_distance for row in found] == pytest.approx(expected, rel=1e-5)
+    # The last point is ordinary in either measurement alone.
+    assert expected[-1] > 100 > 10 > expected[:7].max()
+
+
+def test_a_text_is_judged_by_its_own_source_and_the_smaller_that_is_the_more_by_its_language(spark):
     def row(source: str | None, seed: int, shouting: bool) -> dict:
         text = prose(seed, 150 + seed)
         return {"doc_id": seed, "text": text.upper() if shouting else text, "lang": "ka", "source": source}
@@ -63,7 +83,5 @@ def test_a_text_is_judged_by_its_own_source_or_else_by_its_language(spark):
 def test_odd_rows(spark):
     docs = odd_documents(spark, prose(1, 20))
     failed = [(0, True, False, None)] * 3
-    for least_cohort, distance in ((3, 0.0), (50, None)):
-        rows = by_id(judge_quality(docs, least_cohort=least_cohort))
-        assert [(row.n_words, *row[-3:]) for row in rows] == failed + [(20, False, True, distance)] * 3
+    assert [(row.n_words, *row[-3:]) for row in by_id(judge_quality(docs))] == failed + [(20, False, True, 0.0)] * 3
     assert judge_quality(docs.limit(0)).isEmpty()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wakeline.arguments import require_count
 from wakeline.llm.expressions import let, word_runs
-from wakeline.llm.robust import RobustCovariance, chi_squared_quantile
-from wakeline.operators.skew import MeasuredTable, lookup
+from wakeline.llm.robust import RobustCovariance, Shrinkage, chi_squared_quantile
+from wakeline.operators.skew import lookup
 from wakeline.session import materialize_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,20 +25,21 @@ BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repea
 
 
 class Measurement(NamedTuple):
-    """A statistic, transformed to scatter evenly, and the least deviation in it that is of any interest."""
+    """A statistic, transformed to scatter evenly, and the variance that chance alone gives it in a text that long."""
 
     expression: str
-    floor: float
+    sampling_variance: str
 
 
 MEASUREMENTS = (
-    Measurement("ln(n_words)", 1.0),
-    Measurement("ln(word_chars / n_words)", 0.06),
-    Measurement("asin(sqrt(n_symbols / word_chars))", 0.04),
-    Measurement("asin(sqrt(n_capitals / word_chars))", 0.06),
-    Measurement("asin(sqrt(n_non_letters / word_chars))", 0.08),
-    Measurement("asin(sqrt(n_dup_lines / n_lines))", 0.12),
-    Measurement("asin(sqrt(n_repeat_words / n_words))", 0.12),
+    Measurement("ln(n_words)", "1 / n_words"),
+    Measurement("ln(word_chars / n_words)", "1 / word_chars"),
+    Measurement("asin(sqrt(n_symbols / word_chars))", "1 / (4 * word_chars)"),
+    Measurement("asin(sqrt(n_capitals / word_chars))", "1 / (4 * word_chars)"),
+    Measurement("asin(sqrt(n_non_letters / word_chars))", "1 / (4 * word_chars)"),
+    Measurement("asin(sqrt(n_dup_lines / n_lines))", "1 / (4 * n_lines)"),
+    # Words repeat two windows at a time.
+    Measurement("asin(sqrt(n_repeat_words / n_words))", f"{2 * WINDOW_WORDS} / (4 * n_words)"),
 )
 
 
@@ -71,35 +72,30 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
     return counted.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | is_repetitive)
 
 
-def judge_quality(docs: DataFrame, significance: float = 1e-4, least_cohort: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, significance: float = 1e-7, even_cohort: int = 12) -> DataFrame:
     """`doc_id`, the `BASE_STATISTICS`, `base_failed`, `kept` and the robust Mahalanobis `distance`.
 
-    A document that passes the base rules is compared with those of its `lang` and `source` that do. If these are
-    fewer than `least_cohort`, its whole language stands in, and then the whole corpus. It is kept unless a normal
-    distribution would put less than the share `significance` as far out. In a corpus too small for any estimate,
-    the distance is null and only the base rules apply.
+    A document that passes the base rules is compared with those of its `lang` and `source` that do. Their estimate
+    is shrunk towards that of the language, and that towards the corpus's, by half at `even_cohort` documents. The
+    ridge is the texts' mean sampling variance. A document is kept unless a normal distribution would put less than
+    the share `significance` as far out; real texts have much heavier tails.
 
     A null or empty text has no words and fails them; a long one counts in full. A null language or source is one
     like any other. Every row is judged and counts, also a repeated one or one without an id, and equal rows get
     equal results. No rows give no rows; other columns are ignored.
     """
-    require_count("least_cohort", least_cohort)
+    require_count("even_cohort", even_cohort)
     statistics = materialize_table(text_statistics(docs, ("doc_id", "lang", "source")))
     passed, axes = ~F.col("base_failed"), [f"x{axis}" for axis in range(len(MEASUREMENTS))]
-    levels = {"of_source": F.to_json(F.array("lang", "source")), "of_language": F.to_json(F.array("lang"))}
     measurements = {axis: F.when(passed, F.expr(each.expression)) for axis, each in zip(axes, MEASUREMENTS)}
-    rows = statistics.withColumns(measurements | levels)
-
-    memberships = rows.where(passed).select(F.explode(F.array(*levels, F.lit(WHOLE_CORPUS))).alias("cohort"), *axes)
-    large = MeasuredTable.of(memberships.groupBy("cohort").count().where(F.col("count") >= least_cohort))
-    for level in levels:
-        names = large.part(F.lit(True), F.col("cohort").alias(level), F.col("cohort").alias(f"large_{level}"))
-        rows = lookup(rows, names, [level])
-    rows = rows.withColumn("cohort", F.coalesce(*(f"large_{level}" for level in levels), F.lit(WHOLE_CORPUS)))
-    in_use = lookup(rows.where(passed).select("cohort").distinct(), large, ["cohort"], "left_semi")
-
-    estimator = RobustCovariance([each.floor for each in MEASUREMENTS])
-    estimates = estimator.fit(materialize_table(lookup(memberships, in_use, ["cohort"], "left_semi")))
+    rows = statistics.withColumns(measurements | {"cohort": F.to_json(F.array("lang", "source"))})
+    cohorts = F.array("cohort", F.to_json(F.array("lang")), F.lit(WHOLE_CORPUS))
+    memberships = materialize_table(rows.where(passed).select(F.explode(cohorts).alias("cohort"), *axes))
+
+    ridge = rows.where(passed).agg(*(F.sqrt(F.avg(F.expr(each.sampling_variance))) for each in MEASUREMENTS)).first()
+    estimator, names = RobustCovariance([least or 1.0 for least in ridge]), F.from_json("cohort", "array<string>")
+    parent = F.to_json(F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))))
+    estimates = estimator.fit(memberships, Shrinkage(parent, 2, even_cohort))
     scored = estimator.with_distance(lookup(rows, estimates, ["cohort"]))
     is_regular = F.zeroifnull("squared_distance") <= chi_squared_quantile(1 - significance, len(MEASUREMENTS))
     return scored.select(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.skew import MeasuredTable, lookup
+from wakeline.session import materialize
 
 BANDS_PER_DOUBLING = 16
 REWEIGHTED_SHARE = 0.975
@@ -37,6 +38,28 @@ def chi_squared_quantile(share: float, degrees: int) -> float:
     return high
 
 
+@dataclass(frozen=True)
+class Shrinkage:
+    """Blends each cohort's moments with those of its `parent`, over so many `levels`. The top is its own parent.
+
+    Both weigh alike at `even_rows` regular rows. Beyond that the parent's weight falls with the third power, since
+    even a little of a parent that lies far off would hide the cohort's own outliers.
+    """
+
+    parent: Column
+    levels: int
+    even_rows: int
+
+    def apply(self, moments: DataFrame, terms: Sequence[str]) -> DataFrame:
+        blended = own = materialize(moments)
+        weight = f"(1 / (1 + pow(n / {self.even_rows}, 3)))"
+        for _ in range(self.levels):
+            above = blended.select(F.col("cohort").alias("parent"), F.struct(*terms).alias("above"))
+            blended = lookup(own.withColumn("parent", self.parent), above, ["parent"])
+            blended = blended.selectExpr("cohort", *(f"{t} + {weight} * (above.{t} - {t}) AS {t}" for t in terms))
+        return blended
+
+
 @dataclass(frozen=True)
 class RobustCovariance:
     """Estimates for rows with a `cohort` and the measurements `x0`, `x1` and so on.
@@ -51,7 +74,7 @@ class RobustCovariance:
     tolerance: float = 0.01
     max_steps: int = 30
 
-    def fit(self, rows: DataFrame) -> MeasuredTable:
+    def fit(self, rows: DataFrame, shrinkage: Shrinkage | None = None) -> MeasuredTable:
         """Each `cohort`'s means and Cholesky factor: the better of two starts, reweighted for efficiency."""
         estimates = MeasuredTable.of(self._starts(rows))
         twice = rows.withColumn("start", F.explode(F.array(F.lit("moments"), F.lit("quartiles"))))
@@ -62,7 +85,8 @@ class RobustCovariance:
         best = estimates.rows.groupBy("cohort").agg(F.min(F.struct("log_det", *self._parameters)).alias("best"))
         scored = self.with_distance(lookup(rows, best.select("cohort", "best.*"), ["cohort"], "inner"))
         regular = scored.where(F.col("squared_distance") <= chi_squared_quantile(REWEIGHTED_SHARE, len(self.floors)))
-        moments = regular.groupBy("cohort").agg(*self._aggregates("avg"))
+        moments = regular.groupBy("cohort").agg(F.count("*").alias("n"), *self._aggregates("avg"))
+        moments = shrinkage.apply(moments, list(self._terms)) if shrinkage else moments
         return MeasuredTable.of(self._factorize(moments, ["cohort"], self._consistency(REWEIGHTED_SHARE)))
 
     def with_distance(self, rows: DataFrame) -> DataFrame:
