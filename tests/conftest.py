@@ -18,6 +18,7 @@ def spark():
             # A zone with daylight saving exposes any conversion of the zone-free report times.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
         }
     )
     session.sparkContext.setLogLevel("OFF")
