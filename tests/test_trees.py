@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import session_settings
 from wakeline.functions.arrow import from_matrix
-from wakeline.models import boosting, residuals
+from wakeline.models import boosting, tree_growth
 from wakeline.models.boosting import BoostingSettings, Fit, TreeEnsemble, boost, cross_validate
 from wakeline.models.forests import TOP_LEVELS, ForestSettings, bootstrap_weight, grow_forest
 from wakeline.models.gradient_trees import GradientTrees, with_predictions
@@ -91,25 +91,33 @@ def test_patient_mllib_models_end_at_their_best_round(data):
 def test_seeded_boosting_does_not_depend_on_partitions_or_on_sharing_passes(spark, data, monkeypatch):
     fits = [Fit(BoostingSettings(trees=3, max_depth=3, row_share=0.5, feature_share=0.7), at) for at in (0, 1)]
     *expected, other_seed = boost(data, [*fits, Fit(replace(fits[0].settings, seed=1), 0)])
-    monkeypatch.setattr(residuals, "MIN_TASK_CELLS", 1)
-    monkeypatch.setattr(residuals, "TALLIES_PER_MERGE", 3)
-    monkeypatch.setattr(residuals, "BLOCK_ROWS", 30)
+    monkeypatch.setattr(tree_growth, "MIN_TASK_VALUES", 1)
     monkeypatch.setattr(boosting, "MAX_HISTOGRAM_CELLS", 1)
-    assert np.array_equal(predictions(boost(training_set(spark, partitions=7), fits)), predictions(expected))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        assert np.array_equal(predictions(boost(training_set(spark, partitions=7), fits)), predictions(expected))
     assert not np.array_equal(predictions([other_seed]), predictions(expected[:1]))
 
 
+@pytest.mark.parametrize("small_rows", ["1", "20"])
+def test_boosted_trees_are_the_same_if_more_nodes_are_split_by_aggregation(spark, data, small_rows):
+    settings = BoostingSettings(trees=2, max_depth=5, row_share=0.8, leaf_size=3, min_gain=2.0)
+    fits = [Fit(settings, 0, range(100, 200)), Fit(replace(settings, feature_share=0.7), 1)]
+    expected = predictions(boost(data, fits))
+    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: small_rows}):
+        assert np.array_equal(predictions(boost(data, fits)), expected)
+
+
 def test_boosting_recovers_from_losing_everything_that_is_cached(spark, data, monkeypatch):
-    fits, tally = [Fit(BoostingSettings(trees=8, max_depth=2), 0)], residuals.Residuals.tally
+    fits, grow = [Fit(BoostingSettings(trees=8, max_depth=2), 0)], tree_growth.ResidualTable.grow
     expected = predictions(boost(data, fits))
 
-    def tally_after_a_loss(self, wanted):
+    def grow_after_a_loss(*arguments):
         for number in list(spark.sparkContext._jsc.getPersistentRDDs()):
             spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(number, True)
-        return tally(self, wanted)
+        return grow(*arguments)
 
-    monkeypatch.setattr(residuals.Residuals, "tally", tally_after_a_loss)
-    monkeypatch.setattr(residuals, "PASSES_PER_CHECKPOINT", 6)
+    monkeypatch.setattr(tree_growth.ResidualTable, "grow", grow_after_a_loss)
+    monkeypatch.setattr(tree_growth, "TREES_PER_CHECKPOINT", 3)
     assert np.array_equal(predictions(boost(data, fits)), expected)
 
 
@@ -160,6 +168,7 @@ def test_a_single_row_is_predicted_as_it_is(spark):
 def test_unusable_settings_and_no_rows_are_refused(data):
     for attempt in (
         lambda: BoostingSettings(learning_rate=0),
+        lambda: BoostingSettings(max_depth=64),
         lambda: ForestSettings(leaf_size=0),
         lambda: data.binning(1),
         lambda: boost(data, [Fit(BoostingSettings(), 0, range(len(X)))]),

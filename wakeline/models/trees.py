@@ -28,6 +28,8 @@ TARGET_BITS = 26
 EDGE_SAMPLE_ROWS = 50_000
 EDGE_SAMPLE_SEED = 1
 MAX_BINS = 2**15 - 1
+# A node's number holds its path from the root, and must fit 64 bits.
+MAX_DEPTH = 60
 
 
 def feature_vector(features: Sequence[str], fills: Mapping[str, float] | None = None) -> Column:
