@@ -12,6 +12,7 @@ from tests.support import read_rows
 from wakeline.llm import confirming
 from wakeline.llm.components import LINKS, connected_components
 from wakeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shingle_sets
+from wakeline.llm.prefix_filter import split_neighbourhoods
 from wakeline.llm.queries import near_duplicate_documents
 from wakeline.llm.tables import DOCUMENTS
 
@@ -47,6 +48,19 @@ def all_pairs_groups(texts: dict, width: int) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), label, doc_id == label) for doc_id, label in labels.items()]
 
 
+@pytest.fixture
+def dealt(monkeypatch) -> list[int]:
+    """How many full sets each step has sent to tiles."""
+
+    def compare_tiles(sets, *arguments):
+        counts.append(sets.count())
+        return compare(sets, *arguments)
+
+    counts, compare = [], confirming._compare_tiles
+    monkeypatch.setattr(confirming, "_compare_tiles", compare_tiles)
+    return counts
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from([*"aAbéÉ \t\n\x00\xa0", "x" * 20])).map("".join), min_size=1))
 def test_shingle_sets_have_the_sizes_and_overlaps_of_the_plain_sets(texts):
@@ -99,22 +113,40 @@ def test_a_crowd_that_only_its_original_connects_and_a_template_leave_no_fringe(
     assert fringes[0].isEmpty()
 
 
-def test_crowds_that_are_near_each_other_but_not_linked_take_linear_work(spark, monkeypatch):
-    def compare_tiles(sets, *arguments):
-        dealt.append(sets.count())
-        return compare(sets, *arguments)
-
+def test_crowds_that_are_near_each_other_but_not_linked_take_linear_work(spark, dealt):
     def member(doc_id: int) -> set:
         original = [*range(82), *range(100 * (1 + doc_id % 3), 100 * (1 + doc_id % 3) + 18)]
         return {*random.Random(doc_id).sample(original, 97), *range(1000 + 3 * doc_id, 1003 + 3 * doc_id)}
 
-    dealt, compare = [], confirming._compare_tiles
-    monkeypatch.setattr(confirming, "_compare_tiles", compare_tiles)
     rows = [(doc_id, 0, member(doc_id)) for doc_id in range(1500)]
     assert confirmed_labels(spark, rows, block_size=16) == {doc_id: doc_id % 3 for doc_id in range(1500)}
     assert sum(dealt) <= 3 * len(rows)
 
 
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_pairs_of_near_copies_under_one_template_take_linear_work(spark, dealt, count):
+    template, bodies = prose(1, 120), [prose(seed, 25) for seed in range(2, 2 + count // 2)]
+    texts = [f"{template} {version}" for body in bodies for version in (body, edited(body, len(body), 1))]
+    found = by_id(near_duplicate_groups(documents(spark, texts)))
+    assert [row.component_id for row in found] == [doc_id - doc_id % 2 for doc_id in range(count)]
+    assert count < sum(dealt) <= 2.5 * count
+
+
+def test_splitting_by_rare_elements_parts_no_linked_sets_and_joins_no_neighbourhoods(spark, either_path):
+    draw, rows = random.Random(2), []
+    for neighbourhood in range(300):
+        template = range(draw.randint(1, 40))
+        for _ in range(8):
+            kept = draw.sample(template, len(template) - draw.randint(0, len(template) // 6))
+            elements = [*kept, *draw.sample(range(100, 130), draw.randint(0, len(template) // 3))]
+            rows.append((len(rows), neighbourhood, len(elements), elements))
+    sets = spark.createDataFrame(rows, "draw bigint, neighbourhood bigint, size bigint, shingles array<bigint>")
+    part = dict(split_neighbourhoods(sets, 80).select("draw", "neighbourhood").collect())
+    links = [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and is_link(set(a[3]), set(b[3]))]
+    assert len(links) > 500 and all(part[left] == part[right] for left, right in links)
+    assert len({(row[1], part[row[0]]) for row in rows}) == len(set(part.values())) > 600
+
+
 def test_drifting_families_around_the_threshold_are_linked_as_by_all_pairs(spark):
     draw, rows = random.Random(0), []
     for neighbourhood in range(24):

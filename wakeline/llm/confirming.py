@@ -8,7 +8,9 @@ neighbourhood is one tile. A larger one is cut into random blocks, and settled e
    *core*, at linear cost, and pairs within the core need not be looked at any more.
 3. The other sets are the *fringe*, unless they have too many elements of their own to be linked with any partner.
    Each meets only that part of the core which is near enough to it, judging by the core's most central set.
-4. A fringe that is large, but clearly smaller than its neighbourhood, may hold further crowds, and is the
+4. A fringe of more than a few blocks is split by its rarest elements (`prefix_filter`), which parts the many small
+   groups that only a template has brought together.
+5. A part that is large, but clearly smaller than its neighbourhood, may hold further crowds, and is the
    neighbourhood of the next round. In any other, every two blocks make a tile.
 """
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.arrow import list_lengths, list_values, to_lists
 from wakeline.llm.batches import row_chunks, run_starts, whole_groups
 from wakeline.llm.components import LINKS, connected_components, star_links
+from wakeline.llm.prefix_filter import split_neighbourhoods
 from wakeline.llm.words import mix
 from wakeline.operators.ordered import top_rows
 from wakeline.operators.skew import MeasuredTable, lookup
@@ -33,6 +36,8 @@ from wakeline.session import materialize_table
 USUAL_SET_SIZE = 1024
 HUBS = 4
 BANDS_PER_DOUBLING = 16
+# Pairing fewer blocks than this moves less data than ranking their elements would.
+LEAST_BLOCKS_FOR_SPLIT = 8
 # A fringe gets a round of its own if it has at least so many blocks, and at most this share of those before.
 LEAST_BLOCKS_FOR_ROUND = 16
 MOST_SHARE_FOR_ROUND = 0.9
@@ -93,7 +98,7 @@ def _rounds(sets: DataFrame, percent: int, block_size: int) -> Iterator[DataFram
     large = materialize_table(lookup(large, needed, ["draw"], "inner"))
     yield _links_to_core(_with_pivot_overlap(large, centres), percent, block_size)
 
-    outside = large.where(~F.col("in_core"))
+    outside = _split_fringes(large.where(~F.col("in_core")), percent, block_size)
     goes_on = F.col("fringe_blocks").between(LEAST_BLOCKS_FOR_ROUND, MOST_SHARE_FOR_ROUND * F.col("blocks"))
     paired = outside.where(~goes_on).withColumn("other", _every_block("fringe_blocks"))
     yield _compare_tiles(paired, [F.sort_array(F.array(_block_of("fringe_blocks"), "other"))], percent)
@@ -101,6 +106,16 @@ def _rounds(sets: DataFrame, percent: int, block_size: int) -> Iterator[DataFram
         yield from _rounds(outside.where(goes_on).select(sets.columns), percent, block_size)
 
 
+def _split_fringes(fringes: DataFrame, percent: int, block_size: int) -> DataFrame:
+    """The same sets, with each part of a large fringe as a `neighbourhood` of its own number of `fringe_blocks`."""
+    is_large = F.col("fringe_blocks") >= LEAST_BLOCKS_FOR_SPLIT
+    if fringes.where(is_large).isEmpty():
+        return fringes
+    split = split_neighbourhoods(fringes.where(is_large).drop("fringe_blocks"), percent)
+    parts = split.groupBy("neighbourhood").agg(_blocks(block_size).alias("fringe_blocks"))
+    return materialize_table(fringes.where(~is_large).unionByName(lookup(split, parts, ["neighbourhood"])))
+
+
 def _blocks(block_size: int) -> Column:
     return F.ceil(F.sum(F.greatest("size", F.lit(USUAL_SET_SIZE))) / (block_size * USUAL_SET_SIZE))
 
