@@ -54,6 +54,32 @@ def plain_spans(text: str) -> list[str]:
     return [span for *_, span in sorted(found)]
 
 
+def made_up_identifier(draw: random.Random) -> tuple[str, str]:
+    def digits(count: int) -> str:
+        return "".join(draw.choices("0123456789", k=count))
+
+    card = digits(15)
+    identifiers = {
+        "email": f"{prose(draw.randrange(999), 2).replace(' ', '.')}@{prose(draw.randrange(999), 1)}.example",
+        "ip": ".".join(str(draw.randrange(256)) for _ in range(4)),
+        "card": next(card + check for check in "0123456789" if passes_luhn(card + check)),
+        "phone": f"+{digits(draw.randint(9, 11))}",
+    }
+    return draw.choice(list(identifiers.items()))
+
+
+def in_disguise(plain: str, draw: random.Random) -> str:
+    """Every separator and, if the draw says so, every digit is spelled out. Then single characters are swapped."""
+    forms = {"@": [" [at] ", "(at)", " {AT} ", "@"], ".": [" [dot] ", "(.)", " dot ", "[.]"], "+": ["plus ", "+"]}
+    text = "".join(draw.choice(forms.get(character, [character])) for character in plain)
+    if draw.random() < 0.5:
+        words = "zero one two three four five six seven eight nine".split()
+        text = re.sub("[0-9]+", lambda run: " ".join(words[int(digit)] for digit in run[0]), text)
+    look_alikes = {"a": "\u0430", "e": "\u0435", "o": "\u03bf", "k": "k\u200b"}
+    look_alikes |= {str(digit): chr(0xFF10 + digit) for digit in range(10)}
+    return "".join(draw.choice([character, look_alikes.get(character, character)]) for character in text)
+
+
 def test_check_digits():
     assert [passes_luhn(f"7992739871{digit}") for digit in range(10)] == [digit == 3 for digit in range(10)]
 
@@ -79,6 +105,22 @@ def test_disguised_data_is_found_at_its_source_characters(spark):
     assert [row.spans for row in by_id(find_personal_data(documents(spark, texts)))] == expected + [[]] * len(HARMLESS)
 
 
+def test_identifiers_in_random_disguises_are_traced_back_to_where_they_were_put(spark):
+    draw, texts, expected = random.Random(0), [], []
+    for seed in range(300):
+        text, spans = "", []
+        for kind, plain in (made_up_identifier(draw) for _ in range(3)):
+            text += f"{prose(seed, 4, 'mu')}: "
+            disguise = in_disguise(plain, draw)
+            spans.append((len(text), len(text + disguise), kind))
+            text += f"{disguise}; "
+        texts.append(text)
+        expected.append(spans)
+    for text, spans, row in zip(texts, expected, by_id(find_personal_data(documents(spark, texts))), strict=True):
+        planted = {f"{kind}:{start}:{end}" for start, end, kind in spans}
+        assert {f"{span.kind}:{span.start}:{span.end}" for span in row.spans} == planted | set(plain_spans(text))
+
+
 def test_very_long_texts_and_runs(spark):
     runs = [prose(1, 100_000), "a" * 300_000, "1" * 300_000 + ".1.1.1", " " * 300_000, "one " * 50_000, "a@" * 100_000]
     found = by_id(find_personal_data(documents(spark, [f"{run}; a@b.c" for run in runs])))
