@@ -1,4 +1,6 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +8,14 @@ import pytest
 
 from tests.llm.corpus import by_id, documents, frame, odd_documents, prose
 from tests.support import read_rows, write_table
-from wakeline.llm.language import count_grams, fit_languages, identify_languages, keep_known_languages
+from wakeline.llm.language import (
+    FEATURE_BITS,
+    MAX_CENTROIDS,
+    count_grams,
+    fit_languages,
+    identify_languages,
+    keep_known_languages,
+)
 from wakeline.llm.queries import document_languages
 from wakeline.llm.tables import DOCUMENTS
 
@@ -66,6 +75,48 @@ def test_weights_and_typical_cosines_cover_the_texts_beyond_the_sample(spark):
     assert language.typical_cosines == pytest.approx(medians, abs=0.001)
 
 
+def test_predictions_equal_a_plain_classifier_that_takes_one_gram_after_the_other(spark):
+    def feature(gram: str) -> int:
+        hashed = 0
+        for character in gram.replace(" ", "\0"):
+            hashed = (hashed + ord(character) + 1) * 0x9E3779B1 % 2**32
+            hashed ^= hashed >> 15
+        return hashed >> (32 - FEATURE_BITS)
+
+    def grams(text: str) -> Counter:
+        spaced = f" {text} "
+        found = (spaced[start : start + size] for size in (1, 2, 3) for start in range(len(spaced) - size + 1))
+        return Counter(feature(gram) for gram in found if gram != " ")
+
+    def unit(vector: dict) -> Counter:
+        length = math.hypot(*vector.values())
+        return Counter({gram: value / length for gram, value in vector.items()})
+
+    def weighted(text: str) -> Counter:
+        weights = {gram: 1 + math.log((1 + len(labelled)) / (1 + containing[gram])) for gram in grams(text)}
+        return unit({gram: math.sqrt(count) * weights[gram] for gram, count in grams(text).items()})
+
+    names = ("ka", "lo", "mu")
+    labelled = [{"lang": name, "text": prose(seed, 20 + seed, name)} for name in names for seed in range(20)]
+    containing = Counter(gram for row in labelled for gram in grams(row["text"]))
+    vectors = {name: [weighted(row["text"]) for row in labelled if row["lang"] == name] for name in names}
+    centroids = {name: unit(sum(own, Counter())) for name, own in vectors.items()}
+
+    mixed = [f"{prose(seed, 12, names[seed % 3])} {prose(seed, 5, names[seed % 2])}" for seed in range(100, 160)]
+    found = by_id(identify_languages(documents(spark, mixed), fit_languages(frame(spark, DOCUMENTS, labelled))))
+    for vector, row in zip(map(weighted, mixed), found, strict=True):
+        cosines = {name: sum(value * centroids[name][gram] for gram, value in vector.items()) for name in names}
+        assert row.lang_pred == max(cosines, key=cosines.get)
+        assert row.score == pytest.approx(cosines[row.lang_pred], abs=1e-4)
+
+
+def test_more_languages_than_the_model_has_room_for_need_fewer_centroids(spark):
+    docs = frame(spark, DOCUMENTS, [{"lang": name, "text": prose(1, 20, name)} for name in ("ka", "lo", "mu")])
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_languages(docs, centroids=MAX_CENTROIDS // 2)
+    assert len(fit_languages(docs, centroids=MAX_CENTROIDS // 3).languages) == 3
+
+
 def test_a_very_long_text_counts_to_its_end(spark, model):
     text = f"{prose(1, 2000)} {prose(2, 150_000, 'lo')}"
     assert identify_languages(documents(spark, [text]), model).first().lang_pred == "lo"

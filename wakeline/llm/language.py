@@ -237,8 +237,12 @@ def _typical_cosines(
 
     known = labelled.where(F.col("lang").isin(*centres))
     texts = known.mapInArrow(measure, "lang string, draw bigint, size bigint, cosine double").distinct()
-    point = F.array(F.median("size"), F.median("cosine")).alias("point")
-    curves = texts.groupBy("lang", F.floor(F.log2("size"))).agg(point).groupBy("lang").agg(F.collect_list("point"))
+    band, measures = ["lang", "doubling"], ["size", "cosine"]
+    values = texts.withColumn("doubling", F.floor(F.log2("size"))).unpivot(band, measures, "measure", "value")
+    # Counting by value spreads even the commonest language and size over all tasks.
+    counted = values.groupBy(*band, "measure", "value").count()
+    medians = (F.percentile(F.when(F.col("measure") == name, F.col("value")), 0.5, F.col("count")) for name in measures)
+    curves = counted.groupBy(*band).agg(F.array(*medians).alias("point")).groupBy("lang").agg(F.collect_list("point"))
     return {name: np.array(sorted(points)).T for name, points in curves.collect()}
 
 
