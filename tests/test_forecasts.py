@@ -12,8 +12,8 @@ from wakeline.models.catalog import Recipe
 from wakeline.models.direct import last_position_forecast
 from wakeline.models.recursive import METHODS, recursive_forecast
 from wakeline.operators.publishing import publish
-from wakeline.operators.scoring import SubmissionError, hold_out_last_days, pair_up, with_sphere_error
-from wakeline.plans import backtests, tree_forecasts, window_forecasts
+from wakeline.operators.scoring import PREDICTED, SubmissionError, hold_out_last_days, pair_up, with_sphere_error
+from wakeline.plans import backtests, own_models, tree_forecasts, window_forecasts
 from wakeline.plans.backtests_sql import LAST_DAYS_BASELINE
 from wakeline.plans.submissions_sql import LAST_POSITIONS
 from wakeline.sources import tables
@@ -70,6 +70,15 @@ def test_held_out_error_relative_to_that_of_the_last_position(spark, posed_dir,
     assert_same_rows(read_submission(spark, str(written)), rows_of(forecast.drop("basis")))
 
 
+def test_held_out_error_of_trees_that_mllib_fits_and_that_advance_in_lock_step(spark, posed_dir):
+    observed = tables.OBSERVED_POSITIONS.read(spark, posed_dir)
+    reports, requests = tables.REPORTS.read(spark, posed_dir), tables.REQUESTS.read(spark, posed_dir)
+    baseline = last_position_forecast(reports, requests).positions
+    both = own_models.forecast_with_own_model(spark, posed_dir)
+    forecast = both.select("request_id", "tree_longitude", "tree_latitude").toDF("request_id", *PREDICTED)
+    assert median_error_km(forecast, observed) <= 3 * median_error_km(baseline, observed)
+
+
 def test_default_boosted_forecast_searches_depths_on_all_features(spark, posed_dir, posed_forecasts):
     saved = Store(spark, f"{posed_dir}/forecast_delta_boosted/models/signals_and_move").newest()
     grid = saved.facts["origin"]["settings"]["grid"]
