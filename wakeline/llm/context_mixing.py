@@ -39,6 +39,8 @@ MOST_LOG_ODDS = 11.99
 BANDS = 12
 
 _SYMBOLS_AT_ONCE = 2**15
+# Per byte, as one value, how far the cells of its two halves lie from the first cell of the context.
+_CELL_PAIRS = np.array([(byte >> 4, CELLS + byte) for byte in range(256)], np.int32).view(np.int64).ravel()
 
 
 @dataclass(frozen=True)
@@ -98,10 +100,11 @@ class Symbols(NamedTuple):
             yield part, hashed.view(np.int64)
 
 
-def _cells(slots: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The table cells of both halves of each byte."""
-    first = CELLS * slots
-    return first + (byte >> 4), first + CELLS + byte
+def _cells(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The table cells of both halves of each byte. They lie close together, so they are visited in one go."""
+    pairs = slots * np.int64(CELLS << 32 | CELLS)
+    pairs += offsets
+    return pairs.view(np.int32).reshape(-1, 2)
 
 
 def count_half_bytes(texts: pa.Array, settings: Mixing, tables: Sequence[np.ndarray]) -> None:
@@ -115,8 +118,8 @@ def count_half_bytes(texts: pa.Array, settings: Mixing, tables: Sequence[np.ndar
         pairs.sort()
         starts = run_starts(pairs)
         distinct, counts = pairs[starts], np.diff(starts, append=len(pairs)).astype(table.dtype)
-        for cells in _cells(distinct >> 8, distinct & 0xFF):
-            np.add.at(table, cells, counts)
+        cells = _cells(distinct >> 8, _CELL_PAIRS.take(distinct & 0xFF))
+        np.add.at(table, cells.ravel(), np.repeat(counts, 2))
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -176,38 +179,42 @@ class Mixer:
         symbols, counts = Symbols.of(texts)
         lanes = _Lanes.of((symbols.word_bytes + 1) // 2, counts, self.settings.lane_bytes)
         symbols = Symbols(*(values.take(lanes.places) for values in symbols))
-        inputs, bits = self._inputs(symbols), np.unpackbits(symbols.byte)
+        inputs, signs = self._inputs(symbols), 2 * np.unpackbits(symbols.byte).view(np.int8) - 1
 
-        weights = self.weights[:, lanes.gates].reshape(len(inputs), -1) * ODDS_STEP
-        corrections, nats = np.zeros(weights.shape[1] * BANDS, np.float32), np.zeros(weights.shape[1], np.float32)
+        # Log-odds are halved here. A bit's sign less their tanh is then twice the bit less its probability.
+        unit, limit = ODDS_STEP / 2, np.float32(MOST_LOG_ODDS / 2)
+        mixer_rate, map_rate = self.settings.mixer_rate * unit**2, self.settings.map_rate / 4
+        weights = self.weights[:, lanes.gates].reshape(len(inputs), -1) * unit
+        corrections, saved = np.zeros(weights.shape[1] * BANDS, np.float32), np.zeros(weights.shape[1], np.float32)
         first_bands, first = np.arange(0, len(corrections), BANDS), 0
-        limit, mixer_rate = np.float32(MOST_LOG_ODDS), self.settings.mixer_rate * ODDS_STEP**2
         for width in (8 * lanes.active).tolist():
             opinions, own_weights = inputs[:, first : first + width].astype(np.float32), weights[:, :width]
-            bit, first = bits[first : first + width].astype(np.float32), first + width
-            mixed = np.add.reduce(own_weights * opinions).clip(-limit, limit)
-            opinions *= _error(bit, mixed) * mixer_rate
+            sign, first = signs[first : first + width].astype(np.float32), first + width
+            mixed = np.einsum("ij,ij->j", own_weights, opinions)
+            mixed.clip(-limit, limit, out=mixed)
+            opinions *= (sign - np.tanh(mixed)) * mixer_rate
             own_weights += opinions
 
-            bands = ((mixed + BANDS) * 0.5).astype(np.intp)
-            bands += first_bands[:width]
-            correction = corrections.take(bands, mode="clip")
-            error = _error(bit, (mixed + correction).clip(-limit, limit))
-            corrections[bands] = correction + self.settings.map_rate * error
-            nats[:width] -= np.log(1 - np.abs(error, out=error), out=error)
+            bands = first_bands[:width] + (mixed + BANDS // 2).astype(np.int32)
+            correction = corrections.take(bands, mode="wrap")
+            mixed += correction
+            error = sign - np.tanh(mixed.clip(-limit, limit, out=mixed), out=mixed)
+            correction += map_rate * error
+            corrections[bands] = correction
+            saved[:width] += np.log2(2 - np.abs(error, out=error), out=error)
 
-        lane_bits = nats.reshape(-1, 8).sum(axis=1, dtype=float) / np.log(2)
-        drift = weights.reshape(len(inputs), -1, 8) / ODDS_STEP - self.weights[:, lanes.gates]
+        lane_bits = 8 * lanes.lengths - saved.reshape(-1, 8).sum(axis=1, dtype=float)
+        drift = weights.reshape(len(inputs), -1, 8) / unit - self.weights[:, lanes.gates]
         shares = (lanes.gates == np.arange(GATES)[:, None]) * lanes.lengths.astype(np.float32)
         mean_drift = (shares / shares.sum(axis=1, keepdims=True).clip(1)) @ drift
         return Mixed(np.bincount(lanes.texts, lane_bits, len(counts)), self.weights + mean_drift)
 
     def _inputs(self, symbols: Symbols) -> np.ndarray:
         """A row per predictor, with its log-odds for each bit of each symbol."""
-        inputs = self._scratch.take((len(self.tables), len(symbols.byte), 2))
+        inputs, offsets = self._scratch.take((len(self.tables), len(symbols.byte), 2)), _CELL_PAIRS.take(symbols.byte)
         for order, paths, row in zip((*self.settings.orders, None), self._paths, inputs):
             for part, slots in symbols.slots(order, len(paths) // CELLS):
-                row[part, 0], row[part, 1] = (paths[cells] for cells in _cells(slots, symbols.byte[part]))
+                paths.take(_cells(slots, offsets[part]), out=row[part], mode="wrap")
         return inputs.view(np.int8).reshape(len(inputs), -1)
 
 
@@ -236,11 +243,3 @@ class _Lanes(NamedTuple):
         active = np.searchsorted(-lengths, -np.arange(lengths[0]))
         places = np.concatenate([by_gate.take(starts[:lanes] + step) for step, lanes in enumerate(active.tolist())])
         return cls(*np.divmod(owners[starts], GATES), lengths, active, places)
-
-
-def _error(bit: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """The bit minus the probability that the log-odds give it of being set."""
-    values = np.negative(odds)
-    np.exp(values, out=values)
-    values += 1
-    return np.subtract(bit, np.reciprocal(values, out=values), out=values)
