@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import session_settings
 from wakeline.functions.arrow import from_matrix
-from wakeline.models import boosting, tree_growth
+from wakeline.models import boosting, forests, tree_growth
 from wakeline.models.boosting import BoostingSettings, Fit, TreeEnsemble, boost, cross_validate
 from wakeline.models.forests import TOP_LEVELS, ForestSettings, bootstrap_weight, grow_forest
 from wakeline.models.gradient_trees import GradientTrees, with_predictions
@@ -159,6 +159,21 @@ def test_a_forest_is_the_same_if_more_levels_are_split_by_aggregation(spark, dat
         assert forest_predictions(forest) == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_forest_is_the_same_however_its_rows_are_packed_and_its_nodes_are_dealt(spark, data, monkeypatch):
+    settings = ForestSettings(trees=2)
+    expected = forest_predictions(grow_forest(data, settings))
+    monkeypatch.setattr(forests, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(forests, "MAX_TASK_CELLS", 3 * X.shape[1] * settings.bins)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        assert np.array_equal(forest_predictions(grow_forest(data, settings)), expected)
+
+
+def test_a_forest_predicts_without_repeating_each_row_for_each_tree(data, capsys):
+    grow_forest(data, ForestSettings(trees=2)).predict(data.rows, "key", F.col("x"), ["y0", "y1"]).explain()
+    # The one generator makes the copies of busy subtrees.
+    assert capsys.readouterr().out.count("Generate explode") == 1
+
+
 def test_a_single_row_is_predicted_as_it_is(spark):
     single = training_set(spark, X[:1], Y[:1])
     assert forest_predictions(grow_forest(single, ForestSettings())) == pytest.approx(Y[:1])
