@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, session_settings
+from wakeline.operators import skew
 from wakeline.operators.ordered import SLICE, Ordered, Span, earliest, latest, least, total
 from wakeline.operators.skew import SMALL_GROUP_ROWS_SETTING, lookup
 
@@ -86,3 +87,12 @@ def test_copies_of_one_row_are_joined_without_meeting_in_one_task(spark, as_if_h
         per_task = lookup(rows, table, ["key"], "inner").groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in per_task) == 6000
     assert max(count for _, count in per_task) < 2000
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(skew.FILTER_WORDS, 30), (1, 3000)])
+def test_sifting_loses_no_match_even_if_the_filter_is_crowded(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    wanted = spark.range(0, 3000, 100).select(F.col("id").cast("int"))
+    passed, others = ([row.id for row in part.collect()] for part in skew.sift_by(spark.range(3000), wanted, ["id"]))
+    assert sorted(passed + others) == list(range(3000))
+    assert set(passed) >= set(range(0, 3000, 100)) and len(passed) <= most_passed
