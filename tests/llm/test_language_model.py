@@ -129,3 +129,25 @@ def test_job_equals_sql_and_predicts_held_out_texts(spark, medium_dir):
     scores = document_likelihoods(spark, medium_dir)
     assert_same_rows(scores.drop("score", "bits_per_byte"), sql_rows(medium_dir, WORD_LIKELIHOODS))
     assert np.median([row.bits_per_byte for row in scores.where("held_out").collect()]) < 2.8
+
+
+def test_starting_weights_are_tuned_on_every_text_to_its_end(spark):
+    def weights(ending: str, partitions: int) -> np.ndarray:
+        texts = [*(prose(seed, 3000) for seed in range(5)), f"{prose(5, 3000)} {ending}"]
+        return fit_language_model(documents(spark, texts).repartition(partitions)).mixer.weights
+
+    tuned = weights("", 1)
+    assert np.abs(tuned - Mixing().even_weights()).max() > 0.05
+    assert weights("", 3) == pytest.approx(tuned, abs=1e-4)
+    assert weights(prose(6, 500, "lo"), 1) != pytest.approx(tuned, abs=1e-3)
+
+
+def test_derivatives_count_every_bit():
+    settings, text = Mixing(), prose(1, 3000)
+    # Tables in which every predictor gives every bit the log-odds 1.
+    mixer = Mixer(settings, [np.full(CELLS * 2**6, 16, np.int8)] * 4, settings.even_weights())
+    expected = np.zeros((context_mixing.GATES, 8, 4, 5))
+    for bit, gate, _ in bits_in_context(text, settings.orders):
+        error = bit - 1 / (1 + math.exp(-1))
+        expected[gate] += [error, *[abs(error) / 2] * 4]
+    assert mixer.derivatives(pa.array([text])) == pytest.approx(expected, rel=1e-4, abs=1e-2)

@@ -39,6 +39,7 @@ MOST_LOG_ODDS = 11.99
 BANDS = 12
 
 _SYMBOLS_AT_ONCE = 2**15
+_BITS_AT_ONCE = 2**14
 # Per byte, as one value, how far the cells of its two halves lie from the first cell of the context.
 _CELL_PAIRS = np.array([(byte >> 4, CELLS + byte) for byte in range(256)], np.int32).view(np.int64).ravel()
 
@@ -146,10 +147,9 @@ class Scratch:
 
 
 class Mixed(NamedTuple):
-    """What each text costs, and the mean of the weights with which the lanes ended."""
+    """What each text costs."""
 
     bits: np.ndarray
-    weights: np.ndarray
 
 
 @dataclass
@@ -204,10 +204,30 @@ class Mixer:
             saved[:width] += np.log2(2 - np.abs(error, out=error), out=error)
 
         lane_bits = 8 * lanes.lengths - saved.reshape(-1, 8).sum(axis=1, dtype=float)
-        drift = weights.reshape(len(inputs), -1, 8) / unit - self.weights[:, lanes.gates]
-        shares = (lanes.gates == np.arange(GATES)[:, None]) * lanes.lengths.astype(np.float32)
-        mean_drift = (shares / shares.sum(axis=1, keepdims=True).clip(1)) @ drift
-        return Mixed(np.bincount(lanes.texts, lane_bits, len(counts)), self.weights + mean_drift)
+        return Mixed(np.bincount(lanes.texts, lane_bits, len(counts)))
+
+    def derivatives(self, texts: pa.Array) -> np.ndarray:
+        """Per gate, bit and predictor: how fast the texts' cost falls with that starting weight, then its curvatures.
+
+        A bit's curvature is taken as half its error. That is right on average for a calibrated mixer, and unlike the
+        true curvature it does not vanish where the mixer is sure and wrong, from where a step would overshoot.
+        """
+        symbols, _ = Symbols.of(texts)
+        gates, predictors = (symbols.word_bytes + 1) // 2, len(self.tables)
+        by_gate, ends = np.argsort(gates, kind="stable"), (8 * np.cumsum(np.bincount(gates))).tolist()
+        symbols = Symbols(*(values.take(by_gate) for values in symbols))
+        inputs, signs = self._inputs(symbols), 2 * np.unpackbits(symbols.byte).view(np.int8) - 1
+        sums = np.zeros((GATES, 8, predictors, 1 + predictors))
+        for gate, (start, end) in enumerate(zip([0, *ends], ends)):
+            weights = np.ascontiguousarray(self.weights[:, gate].T[:, None]) * (ODDS_STEP / 2)
+            for first in range(start, end, _BITS_AT_ONCE):
+                part = slice(first, min(first + _BITS_AT_ONCE, end))
+                opinions = inputs[:, part].reshape(predictors, -1, 8).transpose(2, 0, 1).astype(np.float32, order="C")
+                terms = np.empty((8, 1 + predictors, opinions.shape[2]), np.float32)
+                np.subtract(signs[part].reshape(-1, 1, 8).T, np.tanh(weights @ opinions), out=terms[:, :1])
+                np.multiply(opinions, np.abs(terms[:, :1]), out=terms[:, 1:])
+                sums[gate] += opinions @ terms.mT
+        return sums * (ODDS_STEP / 2) ** np.array([1, *[2] * predictors])
 
     def _inputs(self, symbols: Symbols) -> np.ndarray:
         """A row per predictor, with its log-odds for each bit of each symbol."""

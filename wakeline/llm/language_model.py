@@ -7,7 +7,7 @@ of any size: tasks know the commonest words, and all others are looked up by a j
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.arguments import require_count
-from wakeline.functions.arrow import from_matrix, to_lists
-from wakeline.llm.batches import text_chunks
+from wakeline.functions.arrow import to_lists
+from wakeline.llm.batches import sum_over_batches, text_chunks
 from wakeline.llm.context_mixing import CELLS, MOST_SLOTS, Mixer, Mixing, Scratch, count_half_bytes, log_odds
 from wakeline.llm.words import spaced_words
 from wakeline.operators.skew import skew_join
@@ -29,8 +29,8 @@ BYTES_PER_COUNT = 2**31
 SLOTS_PER_STRETCH = 2**12
 # Like a vocabulary, the contexts of a corpus grow about with the square root of its words.
 SLOTS_PER_ROOT_OF_WORDS = 40
-TUNING_TEXT_BYTES = 2**13
-TUNING_PASSES = 4
+# Draws the mixer's starting weights toward even ones, where the texts say little about them.
+WEIGHT_PENALTY = 50.0
 
 _PARTIAL_SCORES = (
     "doc_id bigint, n_bytes bigint, bits double, n_words bigint, known bigint, log_counts double, rare array<bigint>"
@@ -42,17 +42,18 @@ class Training:
     """How a model is fitted, and the bounds on what a task holds of it.
 
     A predictor's table grows with the corpus up to `most_slots`, each of which takes 80 bytes in a task. Contexts
-    that hash to one slot share its counts; none is left out. The mixer's starting weights, and nothing else, are
-    tuned on a sample of at most `tuning_texts` short texts. Tasks know the words that make up more than one in
+    that hash to one slot share its counts; none is left out. The mixer's starting weights are tuned on all whole
+    texts, by one step for each of the `tuning_passes` over them. Tasks know the words that make up more than one in
     `common_words` tokens, and so never more than that many.
     """
 
     mixing: Mixing = Mixing()
     most_slots: int = 2**20
-    tuning_texts: int = 256
+    tuning_passes: int = 1
     common_words: int = 2**22
 
     def __post_init__(self) -> None:
+        require_count("tuning_passes", self.tuning_passes)
         require_count("common_words", self.common_words)
         if not 0 < self.most_slots <= MOST_SLOTS:
             raise ValueError(f"most_slots must lie between 1 and {MOST_SLOTS}, not {self.most_slots}")
@@ -81,17 +82,15 @@ def fit_language_model(docs: DataFrame, settings: Training = Training()) -> Lang
 
     Without rows, the model knows nothing: each byte then costs about eight bits.
     """
-    docs = docs.select("doc_id", "text")
-    vocabulary, texts = materialize_table(_count_words(docs.select("text"))), docs.count()
+    docs = docs.select("text")
+    vocabulary, texts = materialize_table(_count_words(docs)), docs.count()
     distinct, words = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    short = docs.where(F.octet_length("text") <= TUNING_TEXT_BYTES).orderBy(F.xxhash64("doc_id", "text"))
-    sample = materialize_table(short.limit(min(settings.tuning_texts, texts // 4)).select("text"))
+    # Copies of a text fall into the same half.
+    halves = [docs.where(F.pmod(F.xxhash64(F.ifnull("text", F.lit(""))), 2) == half) for half in (0, 1)]
 
-    slots = settings.table_slots(words + texts)
-    tables, without_sample = _gather_odds(docs.select("text"), sample, settings.mixing, slots)
+    tables, *of_halves = _gather_odds(halves, settings.mixing, settings.table_slots(words + texts))
     # On texts that its tables have seen, a mixer would learn to trust the longest context blindly.
-    weights = _tune(sample, Mixer(settings.mixing, without_sample, settings.mixing.even_weights()))
-    mixer = Mixer(settings.mixing, tables, weights)
+    mixer = Mixer(settings.mixing, tables, _tune(halves, of_halves[::-1], settings))
     return LanguageModel(settings, mixer, vocabulary, texts, words + texts, distinct + bool(texts))
 
 
@@ -198,37 +197,43 @@ def _count_contexts(texts: DataFrame, settings: Mixing, slots: list[int]) -> Dat
     return texts.mapInArrow(count, "stretch bigint, counts binary")
 
 
-def _gather_odds(texts: DataFrame, sample: DataFrame, settings: Mixing, slots: list[int]) -> list[list[np.ndarray]]:
-    """The predictors' tables of log-odds from all texts, and from all but the sample."""
+def _gather_odds(halves: list[DataFrame], settings: Mixing, slots: list[int]) -> list[list[np.ndarray]]:
+    """The predictors' tables of log-odds from all texts, and from each half of them."""
     size, ends = SLOTS_PER_STRETCH * CELLS, CELLS * np.cumsum(slots)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, size), np.int64)
         for batch in batches:
             for row in batch.to_pylist():
-                totals[row["sampled"]] += np.frombuffer(pa.decompress(row["counts"], 4 * size, "zstd"), np.uint32)
-        odds = log_odds(np.stack([totals[0], totals[0] - totals[1]]))
-        yield pa.record_batch({"stretch": [row["stretch"]], "odds": [odds.tobytes()]})
+                totals[row["half"]] += np.frombuffer(pa.decompress(row["counts"], 4 * size, "zstd"), np.uint32)
+        odds = log_odds(np.stack([totals.sum(axis=0), *totals]))
+        yield pa.record_batch({"stretch": [row["stretch"]], "odds": [pa.compress(odds, "zstd", asbytes=True)]})
 
-    counts, sampled = (_count_contexts(rows, settings, slots) for rows in (texts, sample))
-    counts = counts.withColumn("sampled", F.lit(0)).union(sampled.withColumn("sampled", F.lit(1)))
-    tables = np.zeros((2, ends[-1] // size, size), np.int8)
+    first, second = (_count_contexts(texts, settings, slots) for texts in halves)
+    counts = first.withColumn("half", F.lit(0)).union(second.withColumn("half", F.lit(1)))
+    tables = np.zeros((3, ends[-1] // size, size), np.int8)
     for stretch, odds in counts.groupBy("stretch").applyInArrow(add_up, "stretch bigint, odds binary").collect():
-        tables[:, stretch] = np.frombuffer(odds, np.int8).reshape(2, size)
+        tables[:, stretch] = np.frombuffer(pa.decompress(odds, 3 * size, "zstd"), np.int8).reshape(3, size)
     return [np.split(cells.ravel(), ends[:-1]) for cells in tables]
 
 
-def _tune(sample: DataFrame, mixer: Mixer) -> np.ndarray:
-    """Starting weights: those to which the sample's lanes adapt on average, when each pass starts from the last."""
-    shared = share(sample.sparkSession, mixer)
+def _tune(parts: list[DataFrame], tables: list[list[np.ndarray]], settings: Training) -> np.ndarray:
+    """Starting weights, by Newton steps on the cost of every bit when each part is predicted from its `tables`."""
+    weights = even = settings.mixing.even_weights()
+    for _ in range(settings.tuning_passes):
+        sums = sum(_derivatives(texts, Mixer(settings.mixing, own, weights)) for texts, own in zip(parts, tables))
+        descent = sums[..., :1] - WEIGHT_PENALTY * np.moveaxis(weights - even, 0, -1)[..., None]
+        step = np.linalg.solve(sums[..., 1:] + WEIGHT_PENALTY * np.eye(len(even)), descent)
+        weights = weights + np.moveaxis(step[..., 0], -1, 0).astype(np.float32)
+    return weights
 
-    def tune(lists: pa.Array) -> pa.Array:
-        texts, tuned = lists.flatten(), replace(shared.value)
-        for _ in range(TUNING_PASSES if len(texts) else 0):
-            tuned.weights = tuned.run(texts).weights
-        return from_matrix(tuned.weights.reshape(1, -1))
 
-    gathered = sample.agg(F.sort_array(F.collect_list("text")).alias("texts"))
-    [[weights]] = gathered.select(F.arrow_udf(tune, "array<double>")("texts")).collect()
+def _derivatives(texts: DataFrame, mixer: Mixer) -> np.ndarray:
+    shared, (predictors, *sets) = share(texts.sparkSession, mixer), mixer.weights.shape
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(shared.value.derivatives(chunk["text"]) for chunk in text_chunks([batch]))
+
+    sums = sum_over_batches(texts, of_batch, (*sets, predictors, 1 + predictors))
     shared.destroy()
-    return np.array(weights, np.float32).reshape(mixer.weights.shape)
+    return sums
