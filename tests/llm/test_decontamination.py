@@ -178,3 +178,13 @@ def test_odd_rows(spark):
     for wordless in (items.limit(0), items.limit(3)):
         assert by_id(drop_contaminated(docs, wordless)) == by_id(docs)
     assert flag_contaminated(docs.limit(0), items).isEmpty()
+
+
+def test_the_space_is_fitted_on_every_passage_of_every_document(spark):
+    # The two items meet only at the very end of a long document without an id.
+    text = " ".join(["filler"] * 10 * PASSAGE_WORDS + ["anchor", "buoy"])
+    docs = spark.createDataFrame([(None, text)], "doc_id bigint, text string")
+    items = benchmark(spark, ["anchor", "buoy", "cargo", "cargo"])
+    (index,) = (shared.value for shared in _indexes(docs, items, Retrieval(rank=1, corpus_weight=100)))
+    anchor, buoy = index.space.directions[index.vocabulary.terms(folded_words(pa.array(["anchor buoy"])))]
+    assert anchor @ buoy == pytest.approx(1)

@@ -25,9 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.arguments import require_count
-from wakeline.functions.arrow import to_lists
 from wakeline.llm.batches import map_texts, positions_within, run_starts, text_chunks
-from wakeline.llm.latent import PASSAGE_WORDS, LatentSpace, Vocabulary, inverse_frequencies, leading_directions
+from wakeline.llm.latent import (
+    PASSAGE_WORDS,
+    LatentSpace,
+    Vocabulary,
+    corpus_passages,
+    inverse_frequencies,
+    leading_directions,
+    pack_passages,
+)
 from wakeline.llm.quotations import RunIndex
 from wakeline.llm.words import ODD_CONSTANT, Words, common_subsequence_length, folded_words
 from wakeline.operators.skew import lookup
@@ -42,7 +49,7 @@ STRETCH = 1.5
 # A filed term's share of its passage is counted in these parts of the share that a window must have.
 SHARE_BITS = 7
 POSTINGS_AT_ONCE, PAIRS_AT_ONCE = 2**20, 2**12
-PASSAGES_PER_TASK = 4096
+PASSAGES_PER_ROW = 4096
 
 LEAKS = pa.schema(
     {
@@ -62,9 +69,9 @@ LEAKS = pa.schema(
 class Retrieval:
     """How leaks are searched for.
 
-    The space has `rank` dimensions. It is fitted on all item passages and on one passage each of about
-    `sample_passages` documents, which together weigh `corpus_weight` times as much as the items. Term weights are
-    counted over all documents, and all their passages are searched.
+    The space has `rank` dimensions. It is fitted on all passages of the items and of the documents, of which the latter
+    together weigh `corpus_weight` times as much as the former. Term weights are counted over all documents, and all
+    their passages are searched.
 
     A window is a candidate if it holds `least_share` of the weight of an item passage's rarer half, and if their
     cosine reaches `least_cosine`. It is a leak if the share `least_overlap` of the item's words stands there in order,
@@ -76,7 +83,6 @@ class Retrieval:
     """
 
     rank: int = 128
-    sample_passages: int = 5000
     corpus_weight: float = 0.1
     least_cosine: float = 0.2
     least_share: float = 0.25
@@ -366,13 +372,14 @@ def _indexes(docs: DataFrame, benchmark: DataFrame, settings: Retrieval) -> Iter
     everything = _vocabulary_of(items)
     if not len(everything.buckets):
         return
-    weights, sample = inverse_frequencies(docs, everything), _sample_texts(docs, settings)
+    corpus = materialize_table(corpus_passages(docs, everything))
+    weights = inverse_frequencies(corpus, everything)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct().toArrow()
         rows = rows.sort_by([(name, "ascending") for name in items.columns])
         if len((words := folded_words(rows["text"].combine_chunks())).hashes):
             vocabulary = Vocabulary.of(words)
-            space = _fit_space(words, sample, vocabulary, weights[vocabulary.within(everything)], settings)
+            space = _fit_space(words, corpus, vocabulary, everything, weights, settings)
             yield share(docs.sparkSession, BenchmarkIndex.of(rows, vocabulary, space, settings))
 
 
@@ -388,21 +395,17 @@ def _vocabulary_of(items: DataFrame) -> Vocabulary:
 
 
 def _fit_space(
-    items: Words, sample: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, settings: Retrieval
+    items: Words, corpus: DataFrame, own: Vocabulary, everything: Vocabulary, weights: np.ndarray, settings: Retrieval
 ) -> LatentSpace:
-    """The space of the items' passages and the middle passages of the sampled texts."""
-    length = (settings.corpus_weight / max(sample.count(), 1)) ** 0.5
-
-    def middle_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            own, counts = vocabulary.passages(folded_words(chunk["text"]))
-            yield _passage_batch(own[(np.cumsum(counts) - 1 - counts // 2)[counts > 0]], length)
-
-    rows, _ = vocabulary.passages(items, evenly=True)
-    passages = sample.sparkSession.createDataFrame(pa.table(_passage_batch(rows, len(rows) ** -0.5)))
-    passages = passages.union(sample.mapInArrow(middle_passages, "terms array<int>, length double"))
-    passages = passages.repartition(math.ceil((len(rows) + settings.sample_passages) / PASSAGES_PER_TASK))
-    return LatentSpace.of(weights, leading_directions(materialize_table(passages), weights, settings.rank))
+    """The space of a block's `own` terms, from its items' passages and all `corpus_passages` under `everything`."""
+    count = corpus.agg(F.sum("passages")).first()[0] or 1
+    rows, _ = everything.passages(items, evenly=True)
+    groups = list(map(pack_passages, np.array_split(rows, math.ceil(len(rows) / PASSAGES_PER_ROW))))
+    packed = corpus.sparkSession.createDataFrame(pa.Table.from_batches(groups))
+    packed = packed.withColumn("length", F.lit(len(rows) ** -0.5))
+    packed = packed.union(corpus.withColumn("length", F.lit((settings.corpus_weight / count) ** 0.5)))
+    terms = own.within(everything)
+    return LatentSpace.of(weights[terms], leading_directions(packed, weights[terms], settings.rank, terms=terms))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -430,17 +433,6 @@ def _longest_run(item: list[int], words: list[int]) -> int:
     return longest
 
 
-def _passage_batch(rows: np.ndarray, length: float) -> pa.RecordBatch:
-    terms = to_lists(rows.ravel(), np.full(len(rows), PASSAGE_WORDS))
-    return pa.record_batch({"terms": terms, "length": np.full(len(rows), length)})
-
-
-def _sample_texts(docs: DataFrame, settings: Retrieval) -> DataFrame:
-    """Some documents, chosen by the hash of their id."""
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1)))
-    return materialize_table(docs.where(F.isnotnull("doc_id") & (draw < settings.sample_passages)).select("text"))
-
-
 def _search(docs: DataFrame, index: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

@@ -4,6 +4,7 @@ A passage is a row of `PASSAGE_WORDS` term numbers, each at most once, filled up
 the words of the queries: no other word could add to a passage's similarity with one of them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wakeline.functions.arrow import to_matrix
-from wakeline.llm.batches import positions_within, sum_over_batches, text_chunks
+from wakeline.llm.batches import positions_within, run_starts, sum_over_batches, text_chunks
 from wakeline.llm.words import Words, folded_words
 from wakeline.session import share
 
@@ -23,7 +24,7 @@ MAX_COLUMNS = 2**15
 BUCKET_BITS = 22
 OVERSAMPLING = 10
 POWER_ITERATIONS = 1
-DENSE_ROWS, FOLDED_ROWS = 256, 32
+DENSE_ROWS, FOLDED_ROWS = 16, 32
 
 
 @dataclass
@@ -71,42 +72,76 @@ class Vocabulary:
         return rows, counts
 
 
-def inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Each term's smoothed IDF, counted over all passages of all texts."""
-    shared, size = share(docs.sparkSession, vocabulary), len(vocabulary)
+def pack_passages(rows: np.ndarray) -> pa.RecordBatch:
+    """Many passages as one row of a table: their number as `passages`, and their terms compressed as `packed`."""
+    return pa.record_batch({"passages": [len(rows)], "packed": [pa.compress(rows.tobytes(), "zstd", asbytes=True)]})
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for count, packed in zip(batch["passages"].to_pylist(), batch["packed"]):
+        terms = pa.decompress(packed.as_buffer(), 4 * PASSAGE_WORDS * count, "zstd")
+        yield np.frombuffer(terms, np.int32).reshape(count, PASSAGE_WORDS)
+
+
+def corpus_passages(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """All passages of all texts, as rows of `pack_passages`, so that later passes need not cut the texts again."""
+    shared = share(docs.sparkSession, vocabulary)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            rows, _ = shared.value.passages(folded_words(chunk["text"]))
+            if len(rows):
+                yield pack_passages(rows)
+
+    return docs.select("text").mapInArrow(cut, "passages bigint, packed binary")
+
+
+def inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Each term's smoothed IDF, counted over all `corpus_passages`."""
+    size = len(vocabulary)
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         totals = np.zeros(size + 1)
-        for chunk in text_chunks([batch]):
-            rows, _ = shared.value.passages(folded_words(chunk["text"]))
+        for rows in _unpacked(batch):
             totals += np.append(np.bincount(rows.ravel(), minlength=size), len(rows))
         return totals
 
-    totals = sum_over_batches(docs.select("text"), count, (size + 1,))
+    totals = sum_over_batches(corpus, count, (size + 1,))
     weights = (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
     weights[NO_TERM] = 0
     return weights
 
 
-def leading_directions(passages: DataFrame, weights: np.ndarray, rank: int, seed: int = 0) -> np.ndarray:
+def leading_directions(
+    passages: DataFrame, weights: np.ndarray, rank: int, seed: int = 0, terms: np.ndarray | None = None
+) -> np.ndarray:
     """The first right singular vectors, as columns, of the matrix with one TF-IDF row per passage.
 
-    `passages` has `terms` and the `length` that its row is scaled to. This is the randomised subspace iteration
-    of Halko, Martinsson and Tropp (2011). The matrix stays on the executors, which multiply a basis by it.
+    `passages` has `terms`, or else the columns of `pack_passages`, and the `length` that a passage's row is scaled to.
+    If its vocabulary is larger than that of the `weights`, the argument `terms` has the latter's numbers in it.
+
+    This is the randomised subspace iteration of Halko, Martinsson and Tropp (2011). The matrix stays on the executors,
+    which multiply a basis by it.
     """
-    columns = min(len(weights), MAX_COLUMNS)
+    columns, terms = min(len(weights), MAX_COLUMNS), np.arange(len(weights)) if terms is None else terms
+
+    def groups(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        lengths, numbers = batch["length"].to_numpy(), np.full(terms.max() + 2, NO_TERM, np.int32)
+        numbers[terms] = np.arange(len(terms))
+        is_packed = "packed" in batch.column_names
+        for rows, length in zip(_unpacked(batch), lengths) if is_packed else [(to_matrix(batch["terms"]), lengths)]:
+            yield numbers.take(rows, mode="clip"), length
 
     def times_gram_matrix(basis: np.ndarray) -> np.ndarray:
-        shared = share(passages.sparkSession, basis.astype(np.float32))
+        shared = share(passages.sparkSession, np.ascontiguousarray(basis, np.float32))
 
         def multiply(batch: pa.RecordBatch) -> np.ndarray:
             product = np.zeros_like(shared.value)
-            for first in range(0, len(batch), DENSE_ROWS):
-                part = batch[first : first + DENSE_ROWS]
-                terms, rows = to_matrix(part["terms"]), np.zeros((len(part), columns), np.float32)
-                scales = part["length"].to_numpy() / np.linalg.norm(weights[terms], axis=1).clip(1e-9)
-                np.add.at(rows, (np.arange(len(part))[:, None], terms % columns), weights[terms] * scales[:, None])
-                product += rows.T @ (rows @ shared.value)
+            for rows, length in groups(batch):
+                values = weights.take(rows)
+                scales = (length / np.linalg.norm(values, axis=1).clip(1e-9)).astype(np.float32)
+                for used, dense in _dense_parts(rows % columns, values * scales[:, None]):
+                    product[used] += dense @ (dense.T @ shared.value.take(used, axis=0))
             return product
 
         return sum_over_batches(passages, multiply, basis.shape)
@@ -118,6 +153,19 @@ def leading_directions(passages: DataFrame, weights: np.ndarray, rank: int, seed
     return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
 
 
+def _dense_parts(columns: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every `DENSE_ROWS` rows of a sparse matrix, the few columns that they use, and their values by column."""
+    places = np.flatnonzero(values)
+    cells = np.sort((places // (DENSE_ROWS * values.shape[1]) * MAX_COLUMNS + columns.take(places)) << 32 | places)
+    places, cells = cells & 0xFFFFFFFF, cells >> 32
+    is_new = np.diff(cells, prepend=-1) > 0
+    parts, used = np.divmod(cells[is_new], MAX_COLUMNS)
+    dense, rows = np.zeros((len(used), DENSE_ROWS), np.float32), places // values.shape[1] % DENSE_ROWS
+    np.add.at(dense.ravel(), (np.cumsum(is_new) - 1) * DENSE_ROWS + rows, values.take(places).astype(np.float32))
+    starts = run_starts(parts)[1:]
+    return zip(np.split(used, starts), np.split(dense, starts))
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """Each term's weight, and the direction of each column."""
