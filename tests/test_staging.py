@@ -1,11 +1,13 @@
 import math
 import re
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
+from wakeline.models.recursive import examples_of
 from wakeline.operators.encoding import encode
 from wakeline.operators.ordered import SLICE
 from wakeline.operators.splits import with_random_subset
@@ -88,6 +90,29 @@ def test_windows_are_cut_from_the_stored_features_without_shuffling_them_again(s
         assert min(max(row[1:] for row in spread.collect())) > 3
 
 
+@pytest.mark.parametrize("spec", [WindowSpec("moves", 3, 2, "none"), WindowSpec("absolute", 7, 1, "none")])
+def test_staged_runs_hold_exactly_the_sliding_windows(spark, odd_dir, tmp_path, either_path, monkeypatch, spec):
+    monkeypatch.setattr("wakeline.operators.windows.WINDOWS_PER_RUN", 5)
+    inputs = REPORTS.read(spark, odd_dir), REQUESTS.read(spark, odd_dir)
+    staged, _ = ensure_stage(Store(spark, str(tmp_path)), *inputs, spec)
+    stage = FeatureStage.of(*inputs, spec.layout)
+    expected = rows_of(stage.windows(stage.window_ranges(spec.length, spec.target_length)).sort("window_id"))
+    assert rows_of(staged.windows.sort("window_id")) == expected != []
+
+
+def test_a_stage_does_not_repeat_each_row_for_each_of_its_windows(spark, small_dir, tmp_path):
+    store, spec = Store(spark, str(tmp_path)), WindowSpec("absolute", 16)
+    staged, _ = ensure_stage(store, REPORTS.read(spark, small_dir), REQUESTS.read(spark, small_dir), spec)
+    (stored_values,) = store.read("windows").agg(F.sum(F.size("x"))).first()
+    assert stored_values < 2 * len(staged.layout.inputs) * staged.positions.count()
+
+    chunks = list(examples_of(staged).reader()(staged.runs.sort("window_id").toArrow().to_batches()))
+    windows = rows_of(staged.windows.sort("window_id"))
+    for name in ("x", "y"):
+        expected = np.array([window[name] for window in windows], float)
+        assert np.array_equal(np.vstack([getattr(chunk, name) for chunk in chunks]), expected, equal_nan=True)
+
+
 def test_saved_dictionary_encodes_other_data_and_refuses_unseen_labels(spark, odd_dir, tmp_path):
     label_codes(spark, odd_dir, output=str(tmp_path))
     dictionary = Store(spark, str(tmp_path)).read("dictionary")

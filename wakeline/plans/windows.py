@@ -81,7 +81,7 @@ def resume_staged_windows(spark: SparkSession, data_dir: str, *, stage: str | No
     run(8)
     run(8)
     shorter = run(3)
-    store.begin().write({"windows": shorter.windows})
+    store.begin().write({"windows": shorter.runs})
     run(3)
     run(3)
     counts = "train_windows bigint, validation_windows bigint, forecast_rows bigint"
