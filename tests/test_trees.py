@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import session_settings
 from wakeline.functions.arrow import from_matrix
-from wakeline.models import boosting, forests, tree_growth
+from wakeline.models import boosting, forests, subtrees, tree_growth
 from wakeline.models.boosting import BoostingSettings, Fit, TreeEnsemble, boost, cross_validate
 from wakeline.models.forests import TOP_LEVELS, ForestSettings, bootstrap_weight, grow_forest
 from wakeline.models.gradient_trees import GradientTrees, with_predictions
@@ -168,6 +168,17 @@ def test_a_forest_is_the_same_however_its_rows_are_packed_and_its_nodes_are_deal
         assert np.array_equal(forest_predictions(grow_forest(data, settings)), expected)
 
 
+@pytest.mark.parametrize("bundle_rows", [1, 50])
+@pytest.mark.parametrize("leaf_size", [1, 4])
+def test_a_subtree_is_the_same_from_histograms_as_from_sorted_rows(monkeypatch, bundle_rows, leaf_size):
+    weights = 1.0 + np.arange(len(X)) % 3
+    rows = subtrees.DrawnRows(5, X.T.astype(np.int16), np.stack([weights * np.rint(Y[:, 0]), weights]))
+    rule = subtrees.SubtreeRule(tree=1, bins=40, max_depth=12, leaf_size=leaf_size)
+    expected = rule.grow(rows)
+    monkeypatch.setattr(subtrees, "BUNDLE_ROWS", bundle_rows)
+    assert np.array_equal(rule.grow(rows), expected) and expected.depth == 12
+
+
 def test_a_forest_predicts_without_repeating_each_row_for_each_tree(data, capsys):
     grow_forest(data, ForestSettings(trees=2)).predict(data.rows, "key", F.col("x"), ["y0", "y1"]).explain()
     # The one generator makes the copies of busy subtrees.
