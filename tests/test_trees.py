@@ -14,6 +14,7 @@ from wakeline.models import boosting, forests, subtrees, tree_growth
 from wakeline.models.boosting import BoostingSettings, Fit, TreeEnsemble, boost, cross_validate
 from wakeline.models.forests import TOP_LEVELS, ForestSettings, bootstrap_weight, grow_forest
 from wakeline.models.gradient_trees import GradientTrees, with_predictions
+from wakeline.models.splitting import SplitRule
 from wakeline.models.trees import MISSING, TrainingSet
 from wakeline.operators.skew import BROADCAST_BYTES_SETTING, SMALL_GROUP_ROWS_SETTING
 
@@ -107,6 +108,25 @@ def test_boosted_trees_are_the_same_if_more_nodes_are_split_by_aggregation(spark
         assert np.array_equal(predictions(boost(data, fits)), expected)
 
 
+def test_boosting_reads_blocks_of_rows_and_is_the_same_for_any_size_of_them(spark, data, monkeypatch):
+    def blocks() -> int:
+        return tree_growth.ResidualTable.of(data, data.binning(8), [F.col("y")[0]]).blocks.count()
+
+    fits = [Fit(BoostingSettings(trees=5, max_depth=3, row_share=0.8), 0, range(100))]
+    expected, few = predictions(boost(data, fits)), blocks()
+    monkeypatch.setattr(tree_growth, "BLOCK_ROWS", 50)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        assert few == 2 and 10 <= blocks() <= 12
+        assert np.array_equal(predictions(boost(data, fits)), expected)
+
+
+@pytest.mark.parametrize("residual", [-(2**31), 2**31 - 1])
+def test_histograms_are_exact_for_many_extreme_residuals_in_one_bin(residual):
+    rule, rows = SplitRule(np.arange(1), 2, 1, 1, 0.0), 200_000
+    sums = rule.histograms(np.ones((1, rows), np.int16), np.full(rows, residual, np.int32), np.zeros(rows, int), 1)
+    assert sums.ravel().tolist() == [0, rows * residual, 0, rows]
+
+
 def test_boosting_recovers_from_losing_everything_that_is_cached(spark, data, monkeypatch):
     fits, grow = [Fit(BoostingSettings(trees=8, max_depth=2), 0)], tree_growth.ResidualTable.grow
     expected = predictions(boost(data, fits))
