@@ -141,6 +141,41 @@ def test_boosting_recovers_from_losing_everything_that_is_cached(spark, data, mo
     assert np.array_equal(predictions(boost(data, fits)), expected)
 
 
+def test_only_the_smaller_of_two_children_is_added_up(spark, data, monkeypatch):
+    counted, added_up = [], tree_growth._added_up
+
+    def recorded(histograms, plantings, nodes):
+        found = list(added_up(histograms, plantings, nodes))
+        counted.extend(sums[:, 1, 0].sum() for _, sums, _ in found)
+        return found
+
+    monkeypatch.setattr(tree_growth, "_added_up", recorded)
+    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "1"}):
+        models = boost(data, [Fit(BoostingSettings(trees=1, max_depth=3, learning_rate=1, leaf_size=10), 0)])
+    assert counted[0] == len(X) and max(counted[1:3]) <= len(X) / 2
+    assert predictions(models)[:, 0] == pytest.approx(tree_fit(X, Y[:, 0], 3, 10), abs=1e-4)
+
+
+@pytest.mark.parametrize("is_lost", [False, True])
+def test_cached_residuals_give_the_same_trees_and_are_released(spark, data, monkeypatch, is_lost):
+    fits, grow = [Fit(BoostingSettings(trees=4, max_depth=2), 0, range(50, 90), 500)], tree_growth.ResidualTable.grow
+    expected, others = predictions(boost(data, fits)), set(spark.sparkContext._jsc.getPersistentRDDs())
+    held = []
+
+    def watched_grow(table, *arguments):
+        held.append(set(spark.sparkContext._jsc.getPersistentRDDs()) - others)
+        for number in held[-1] if is_lost else ():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(number, True)
+        assert not table.steps
+        return grow(table, *arguments)
+
+    monkeypatch.setattr(tree_growth.ResidualTable, "grow", watched_grow)
+    monkeypatch.setattr(tree_growth, "CACHED_RESIDUALS", 1)
+    monkeypatch.setattr(tree_growth, "CACHED_TREES_PER_CHECKPOINT", 3)
+    assert np.array_equal(predictions(boost(data, fits)), expected)
+    assert list(map(len, held)) == [0, 1, 1, 0] and set(spark.sparkContext._jsc.getPersistentRDDs()) <= others
+
+
 def test_cross_validation_that_shares_fits_equals_separate_fits(spark, data):
     short, long = BoostingSettings(trees=2, max_depth=2), BoostingSettings(trees=4, max_depth=2)
     separate = boost(training_set(spark, X[250:500], Y[250:500]), [Fit(short, 1)])
