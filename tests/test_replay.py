@@ -149,3 +149,17 @@ def test_a_nonlinear_recursion_gives_the_same_in_legs_as_in_one_go(spark, odd_di
     in_one_go = rows_of(roll_forward(rows, recursion))
     with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "12"}):
         assert_same_rows(roll_forward(rows, recursion), in_one_go)
+
+
+def test_the_working_copy_of_merged_reports_holds_only_what_a_forecast_reads(spark, small_dir, monkeypatch):
+    copies, materialize_table = [], replay.materialize_table
+
+    def recorded(*given, **options):
+        copies.append(materialize_table(*given, **options))
+        return copies[-1]
+
+    monkeypatch.setattr(replay, "materialize_table", recorded)
+    assert replay.forecast_delivered_round(spark, small_dir).where("basis = 'model'").count()
+    (copy,) = copies
+    assert set(copy.columns) == {"vessel_id", "report_time", "navstat", *MEASUREMENTS}
+    assert copy.count() == len(sql_rows(small_dir, MERGED_REPORTS))

@@ -124,9 +124,9 @@ def forecast_deliveries(
     def merged_reports() -> DataFrame:
         loading.start_report_table(history, stored_reports)
         loading.merge_reports(history, loading.delivery_from(history, report_files))
-        # Vessel and time are unique after the merge, so ids never decide an order.
-        numbered = history.read("reports").withColumn("report_id", F.xxhash64(*REPORT_KEY))
-        return materialize_table(numbered.select(*REPORTS.columns))
+        measured = history.read("reports").select(*REPORT_KEY, "navstat", *MEASUREMENTS)
+        # Vessel and time are unique after the merge, so ids never decide an order. Stored, they would not compress.
+        return materialize_table(measured, compression="zstd").withColumn("report_id", F.xxhash64(*REPORT_KEY))
 
     def loaded_requests() -> DataFrame:
         loading.load_requests(asked, loading.delivery_from(asked, request_files))
