@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of, sql_rows
-from wakeline.models import direct
+from wakeline.models import direct, gradient_trees
 from wakeline.models.catalog import load_model
 from wakeline.models.forests import ForestSettings
 from wakeline.models.trees import MISSING
@@ -47,6 +47,29 @@ def test_tabular_forecast_can_take_its_settings_from_a_search(spark, small_dir):
     assert tuned.select("latitude_predicted").dropna().distinct().count() > 1
 
 
+@pytest.fixture
+def on_packed_blocks(monkeypatch):
+    monkeypatch.setattr(gradient_trees, "MAX_MLLIB_VALUES", 0)
+
+
+def test_enriched_forecast_on_packed_blocks_answers_every_known_vessel(spark, odd_dir, tmp_path, on_packed_blocks):
+    rows = tree_forecasts.forecast_enriched_boosted(spark, odd_dir, settings={"trees": 2}, output=str(tmp_path))
+    sql = f"""
+    SELECT request_id, if(vessel_id IN (SELECT vessel_id FROM {tables_sql.REPORTS} WHERE navstat IS DISTINCT FROM 5),
+        'model', 'none') AS basis
+    FROM ais_test
+    """
+    assert_same_rows(rows.select("request_id", "basis"), sql_rows(odd_dir, sql))
+    assert rows.dropna().count() == rows.where("basis = 'model'").count()
+    assert Store(spark, str(tmp_path)).read("importances").toPandas().importance.sum() == pytest.approx(1)
+
+
+def test_boosting_on_packed_blocks_keeps_up_with_the_last_position(spark, medium_dir, on_packed_blocks):
+    scores = backtests.compare_models_backtest(spark, medium_dir, kinds=["boosted"]).first()
+    (baseline,) = sql_rows(medium_dir, LAST_DAYS_BASELINE)
+    assert scores.targets == baseline["targets"] and scores.median_km <= 2 * baseline["median_km"]
+
+
 def test_previous_position_matters_most(spark, medium_dir):
     ranked = tree_training.feature_importance_selection(spark, medium_dir, settings={"trees": 10}).collect()
     assert sorted(row.feature for row in ranked) == sorted(tabular.ENRICHED_FEATURES)

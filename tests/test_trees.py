@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import session_settings
 from wakeline.functions.arrow import from_matrix
-from wakeline.models import boosting, forests, subtrees, tree_growth
+from wakeline.models import boosting, direct, forests, gradient_trees, subtrees, tree_growth
 from wakeline.models.boosting import BoostingSettings, Fit, TreeEnsemble, boost, cross_validate
 from wakeline.models.forests import TOP_LEVELS, ForestSettings, bootstrap_weight, grow_forest
-from wakeline.models.gradient_trees import GradientTrees, with_predictions
-from wakeline.models.splitting import SplitRule
+from wakeline.models.gradient_trees import GradientTrees, PackedGradientTrees, importances, with_predictions
+from wakeline.models.splitting import UNDECIDED, Nodes, SplitRule
 from wakeline.models.trees import MISSING, TrainingSet
 from wakeline.operators.skew import BROADCAST_BYTES_SETTING, SMALL_GROUP_ROWS_SETTING
 
@@ -240,6 +240,121 @@ def test_a_forest_predicts_without_repeating_each_row_for_each_tree(data, capsys
     assert capsys.readouterr().out.count("Generate explode") == 1
 
 
+def test_a_round_takes_one_stage_per_level_unless_the_histograms_are_many(spark, data, monkeypatch):
+    def boosted(group: str) -> tuple[np.ndarray, int]:
+        context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            models = boost(data, [Fit(BoostingSettings(trees=int(group[-1]), max_depth=3), 0, range(100))])
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return predictions(models), sum(len(tracker.getJobInfo(at).stageIds) for at in tracker.getJobIdsForGroup(group))
+
+    data.binning(8)
+    monkeypatch.setattr(tree_growth, "CACHED_RESIDUALS", 1)
+    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "1"}):
+        (_, fewer), (expected, stages) = boosted("collected 1"), boosted("collected 3")
+        assert stages - fewer == 2 * 3
+        monkeypatch.setattr(tree_growth, "MAX_COLLECTED_CELLS", 0)
+        predicted, grouped_stages = boosted("grouped 3")
+    assert np.array_equal(predicted, expected) and grouped_stages > stages
+
+
+@pytest.mark.parametrize("min_gain", [0.0, 3000.0])
+def test_a_large_set_is_boosted_on_packed_blocks_into_the_trees_of_mllib(data, monkeypatch, min_gain):
+    def outputs(models) -> np.ndarray:
+        return np.array([row.z for row in with_predictions(models, data.rows, F.col("x"), "z").sort("key").collect()])
+
+    settings = BoostingSettings(trees=4, max_depth=3, learning_rate=0.3, leaf_size=10, min_gain=min_gain)
+    expected = direct.position_trees(data, settings).fit()
+    monkeypatch.setattr(gradient_trees, "MAX_MLLIB_VALUES", X.size - 1)
+    models = direct.position_trees(data, settings).fit()
+    assert isinstance(models[0], boosting.Boosted) and not isinstance(expected[0], boosting.Boosted)
+    assert outputs(models) == pytest.approx(outputs(expected), abs=1e-4)
+    for model, other in zip(models, expected):
+        assert importances(model) == pytest.approx(importances(other), abs=1e-5)
+
+
+def test_each_node_draws_its_own_features(spark, data):
+    trees = PackedGradientTrees(data, BoostingSettings(trees=2, max_depth=5, feature_share=0.3))
+    models = trees.fit()
+    assert all(len(set(tree.feature[np.isfinite(tree.threshold)])) == 3 for tree in models[0].trees[1:])
+    assert not np.allclose(predictions(models), predictions(replace(trees, settings=BoostingSettings(2, 5)).fit()))
+    with session_settings(spark, {SMALL_GROUP_ROWS_SETTING: "1"}):
+        assert np.array_equal(predictions(trees.fit()), predictions(models))
+
+
+def test_a_subtree_adds_up_only_the_smaller_child_of_a_large_node(monkeypatch):
+    counted, histograms = [], subtrees.SubtreeRule._histograms
+
+    def recorded(rule, bins, paired, rows):
+        counted.append(len(rows))
+        return histograms(rule, bins, paired, rows)
+
+    monkeypatch.setattr(subtrees.SubtreeRule, "_histograms", recorded)
+    bins = np.minimum(np.arange(5000), 4)[None].astype(np.int16)
+    measures = np.stack([np.where(bins[0] < 4, 16.0 ** (4 - bins[0]), 0), np.ones(5000)])
+    nodes = subtrees.SubtreeRule(0, 5, 25, 1).grow(subtrees.DrawnRows(1, bins, measures))
+    assert counted == [5000, 1, 1, 1, 1] and (nodes.depth, nodes.size[-1]) == (4, 4996)
+
+
+def packed_forest_block() -> tuple[pa.RecordBatch, Nodes, np.ndarray, np.ndarray]:
+    """A block of one target and one bootstrap sample, a top that splits the first feature, and those two columns."""
+    y, weights = np.int32(np.rint(100 * Y[:, 0])), np.int8(np.arange(len(X)) % 3)
+    packed = {"bins": X.T.astype(np.int16), "targets": y, "weights": weights}
+    block = pa.record_batch({"size": [len(X)]} | {name: [values.tobytes()] for name, values in packed.items()})
+    return block, Nodes(*np.array([[1, 2, 3], [0, 0, 0], [9, UNDECIDED, UNDECIDED], [0] * 3, [0] * 3])), y, weights
+
+
+def test_a_forests_histograms_read_blocks_in_place_and_hold_the_drawn_rows_of_their_node():
+    block, top, y, weights = packed_forest_block()
+    assert [bins.shape for _, bins, _, _ in forests._tree_rows([block], [0])] == [X.T.shape]
+    (found,) = forests._histograms({0: top}, [(0, 3)], 3, 40, [block, block])
+    sums = np.frombuffer(pa.decompress(found["sums"][0].as_buffer(), 2 * 3 * 40 * 8, "zstd")).reshape(2, 3, 40)
+    own = 2.0 * weights * (X[:, 0] > 9)
+    assert np.array_equal(sums, [[np.bincount(x, added, 40) for x in np.int64(X.T)] for added in (own * y, own)])
+
+
+def test_a_blocks_drawn_rows_are_put_in_the_order_of_their_nodes_once():
+    block, top, y, weights = packed_forest_block()
+    sides = [np.flatnonzero((weights > 0) & ((X[:, 0] > 9) == side)) for side in (False, True)]
+    nodes, sizes, rows = forests._rows_by_node(top, X.T.astype(np.int16), np.flatnonzero(weights))
+    assert (nodes.tolist(), sizes.tolist()) == ([2, 3], list(map(len, sides)))
+    assert np.array_equal(rows, np.hstack(sides))
+    (pieces,) = forests._training_pieces({0: top}, [block])
+    assert pieces["y"].to_pylist() == [y[own].tobytes() for own in sides]
+
+
+@pytest.mark.parametrize(("keys", "width"), [([0, 200], 1), ([5, 2**31], 4), ([0, 2**63 - 1], 8), ([-1, 3], 8)])
+def test_a_blocks_keys_take_no_more_bytes_than_they_need(keys, width):
+    packed = tree_growth._Block(np.array(keys), np.zeros((1, 2), np.uint8), np.zeros((1, 2), np.int32)).packed()
+    (block,) = tree_growth._current_blocks([packed], [])
+    assert len(packed["keys"][0].as_py()) == 2 * width and block.keys.tolist() == keys
+
+
+def test_curves_on_packed_blocks_stop_where_those_of_mllib_do(data, monkeypatch):
+    settings = BoostingSettings(trees=8, max_depth=3, learning_rate=1, leaf_size=10, patience=2)
+    expected = direct.position_trees(data, settings).curves()
+    monkeypatch.setattr(gradient_trees, "MAX_MLLIB_VALUES", 0)
+    for curve, other in zip(direct.position_trees(data, settings).curves(), expected, strict=True):
+        assert np.array(curve) == pytest.approx(np.array(other), abs=1e-4)
+    assert min(map(len, expected)) < 8
+
+
+def test_blocks_carry_no_keys_if_every_tree_learns_from_all_rows(data, monkeypatch):
+    fit, key_bytes = Fit(BoostingSettings(trees=2, max_depth=3), 0), []
+    split_roots = tree_growth.ResidualTable.split_roots
+
+    def measured(table, plantings):
+        key_bytes.append(table.blocks.agg(F.sum(F.length("keys"))).first()[0] / len(X))
+        return split_roots(table, plantings)
+
+    monkeypatch.setattr(tree_growth.ResidualTable, "split_roots", measured)
+    alone, beside = boost(data, [fit]), boost(data, [fit, fit._replace(held_out=range(100))])
+    assert np.array_equal(predictions(alone), predictions(beside[:1])) and (key_bytes[0], key_bytes[-1]) == (1, 2)
+
+
 def test_a_single_row_is_predicted_as_it_is(spark):
     single = training_set(spark, X[:1], Y[:1])
     assert forest_predictions(grow_forest(single, ForestSettings())) == pytest.approx(Y[:1])
