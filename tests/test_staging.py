@@ -113,6 +113,14 @@ def test_a_stage_does_not_repeat_each_row_for_each_of_its_windows(spark, small_d
         assert np.array_equal(np.vstack([getattr(chunk, name) for chunk in chunks]), expected, equal_nan=True)
 
 
+def test_a_run_is_gathered_once_and_not_for_each_of_its_rows(spark, odd_dir, capsys):
+    stage = FeatureStage.of(REPORTS.read(spark, odd_dir), REQUESTS.read(spark, odd_dir), "absolute")
+    stage.runs(stage.window_ranges(3)).explain()
+    plan = capsys.readouterr().out
+    gathering = [line for line in plan.splitlines() if "collect_list" in line]
+    assert gathering and all("Aggregate" in line for line in gathering) and "lambdafunction" not in plan
+
+
 def test_saved_dictionary_encodes_other_data_and_refuses_unseen_labels(spark, odd_dir, tmp_path):
     label_codes(spark, odd_dir, output=str(tmp_path))
     dictionary = Store(spark, str(tmp_path)).read("dictionary")

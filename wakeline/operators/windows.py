@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.arguments import require_count
@@ -65,28 +65,23 @@ def window_runs(
     row_id, started = rows.cuts.order[-1], F.col("min_id") + F.col("row_no")
     first, last = F.greatest(started - (length + target_length - 1), "min_id"), F.least(started, "max_id")
     runs = F.sequence(*(F.floor((window - train_windows) / WINDOWS_PER_RUN) for window in (first, last)))
-    values = F.struct(row_id, *dict.fromkeys((*inputs, *targets)))
-    members = rows.where(first <= last).select(
-        *rows.keys, F.explode(runs).alias("_run"), started.alias("window_id"), values.alias("_row")
-    )
+    values = F.struct(started.alias("window_id"), row_id, vector(inputs).alias("x"), vector(targets).alias("y"))
+    members = rows.where(first <= last).select(*rows.keys, F.explode(runs).alias("_run"), values.alias("_row"))
     count = F.size("_rows") - (length + target_length - 1)
 
-    def flat(names: Sequence[str], start: int, per_window: int) -> Column:
-        covered = F.slice("_rows", start + 1, count + (per_window - 1))
-        return F.flatten(F.transform(covered, lambda row: vector(row[name] for name in names)))
+    def covered(name: str, start: int, per_window: int) -> Column:
+        return F.slice(F.col("_rows")[name], start + 1, count + (per_window - 1))
 
     def gather(frame: DataFrame, *partition: str) -> DataFrame:
-        run = Window.partitionBy(*partition, "_run").orderBy("window_id")
-        whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        gathered = {"_rows": F.collect_list("_row").over(whole), "_first": F.min("window_id").over(whole)}
-        heads = frame.withColumns(gathered).where(F.col("window_id") == F.col("_first"))
-        return heads.select(
-            "window_id",
+        # A window function would copy the whole run into each of its rows.
+        gathered = frame.groupBy(*partition, "_run").agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
+        return gathered.select(
+            F.col("_rows")[0]["window_id"].alias("window_id"),
             *rows.keys,
-            F.slice(F.col("_rows")[row_id], length + 1, count).alias("target_ids"),
+            covered(row_id, length, 1).alias("target_ids"),
             subset_label(F.col("_run") >= 0).alias("subset"),
-            flat(inputs, 0, length).alias("x"),
-            flat(targets, length, target_length).alias("y"),
+            F.flatten(covered("x", 0, length)).alias("x"),
+            F.flatten(covered("y", length, target_length)).alias("y"),
         )
 
     if not rows.cuts.count:
