@@ -6,6 +6,7 @@ import pytest
 from tests.support import session_settings
 from tests.test_trees import training_set
 from wakeline.models.boosting import BoostingSettings, Fit, boost
+from wakeline.models.forests import ForestSettings, grow_forest
 from wakeline.session import BATCH_BYTES_SETTING, SHORT_BATCH_BYTES, short_batches
 
 
@@ -42,3 +43,8 @@ def test_batches_stay_short_until_the_last_caller_leaves(spark):
 def test_boosting_reads_its_blocks_in_short_batches(spark, batch_limits):
     boost(training_set(spark), [Fit(BoostingSettings(trees=1, max_depth=2), 0)])
     assert set(batch_limits) == {str(SHORT_BATCH_BYTES)} and spark.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
+def test_forests_read_their_blocks_in_short_batches(spark, batch_limits):
+    grow_forest(training_set(spark), ForestSettings(trees=1, max_depth=3))
+    assert set(batch_limits) == {str(SHORT_BATCH_BYTES)} and spark.conf.get(BATCH_BYTES_SETTING, None) is None
