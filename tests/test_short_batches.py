@@ -1,11 +1,13 @@
 """Wide rows reach Python a few at a time, and the session keeps its own setting."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.support import session_settings
 from tests.test_trees import training_set
 from wakeline.models.boosting import BoostingSettings, Fit, boost
+from wakeline.models.examples import sum_over_tasks
 from wakeline.models.forests import ForestSettings, grow_forest
 from wakeline.session import BATCH_BYTES_SETTING, SHORT_BATCH_BYTES, short_batches
 
@@ -48,3 +50,8 @@ def test_boosting_reads_its_blocks_in_short_batches(spark, batch_limits):
 def test_forests_read_their_blocks_in_short_batches(spark, batch_limits):
     grow_forest(training_set(spark), ForestSettings(trees=1, max_depth=3))
     assert set(batch_limits) == {str(SHORT_BATCH_BYTES)} and spark.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
+def test_sums_over_windows_read_them_in_short_batches(spark, batch_limits):
+    sums = sum_over_tasks(spark.range(100), lambda batches: {0: np.array([sum(map(len, batches))], float)})
+    assert sums[0].tolist() == [100] and batch_limits == [str(SHORT_BATCH_BYTES)]

@@ -14,6 +14,7 @@ from wakeline.functions.arrow import list_lengths, list_values
 from wakeline.models.losses import Loss
 from wakeline.operators.splits import VALIDATION, in_subset
 from wakeline.operators.windows import single_windows
+from wakeline.session import short_batches
 
 # Tasks lay out windows of about this many values at a time, which still fit a processor's cache.
 VALUES_PER_CHUNK = 2**17
@@ -105,7 +106,8 @@ def sum_over_tasks(
             yield pa.record_batch(columns)
 
     partial = rows.mapInArrow(cells, "key bigint, cell bigint, value double")
-    sums = partial.groupBy("key", "cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    with short_batches(rows.sparkSession):
+        sums = partial.groupBy("key", "cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     keys, values = sums["key"].to_numpy(), sums["value"].to_numpy()
     return {int(key): values[keys == key] for key in np.unique(keys)}
 
